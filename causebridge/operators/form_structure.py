@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from causebridge.errors import InvalidDataError
 from causebridge.functions.lines import has_key
-from causebridge.operators.fanout import spread
 from causebridge.operators.joins import lookup_join
-from causebridge.operators.keys import with_cached_key
+from causebridge.operators.keys import label_keys, with_cached_key
+from causebridge.operators.skew import find_hot_keys, in_one_shuffle
 from causebridge.schema import COUNT, FORM, KEY
 from causebridge.session import ship_with_tasks
 from causebridge.sources.scratch import materialize
@@ -54,31 +54,14 @@ def infer_form_structure(
     at least ``min_forms``. ``es_total`` and ``grupo`` draft its dictionary entry. ``agreement``
     is the share of forms on which the subtotal matches the sum of its parts.
     """
-    spark = records.sparkSession
-    cells = materialize(
-        with_cached_key(records.where(F.col(FORM).isNotNull() & (F.col(COUNT) > 0)))
-        .where(has_key())
-        .groupBy(FORM, KEY)
-        .agg(F.max(COUNT).alias("count"))
-    )
-    keys, usage = _form_lines(cells, min_share, min_forms)
-    numbers = spark.createDataFrame(list(enumerate(keys)), f"line int, {KEY} string")
-    forms = materialize(
-        spread(lookup_join(cells, numbers, [KEY], "inner").drop(KEY), FORM)
-        .groupBy(FORM)
-        .agg(F.collect_list(F.struct("line", "count")).alias("cells"))
-        .drop(FORM)
-    )
-    candidates = _possible_parts(forms, len(keys))
+    on_forms = records.where(F.col(FORM).isNotNull() & (F.col(COUNT) > 0))
+    keys = _form_lines(on_forms, min_share, min_forms)
+    forms = _form_vectors(on_forms, keys)
+    candidates, usage = _possible_parts(forms, len(keys))
     parts = _fitted_parts(forms, len(keys), candidates)
-    agreement = {
-        line: agreeing / seen
-        for line, (agreeing, seen) in _sum_over_forms(forms, len(keys), parts, _agreement).collect()
-        if agreeing >= MIN_AGREEMENT * seen and seen >= MIN_EVIDENCE * len(candidates[line]) ** 0.5
-    }
+    agreement = _agreements(forms, len(keys), parts)
     subtotals = {line: parts[line] for line in sorted(agreement)}
-    names = dict(enumerate(keys))
-    groups = _groups(subtotals, usage)
+    names, groups = dict(enumerate(keys)), _groups(subtotals, usage)
     rows = [
         (key, usage[line], line in subtotals, names.get(groups.get(line)))
         + (names.get(whole), agreement.get(whole))
@@ -86,19 +69,40 @@ def infer_form_structure(
         for whole in [whole for whole in subtotals if line in subtotals[whole]] or [None]
     ]
     columns = "forms long, es_total boolean, grupo string, part_of string, agreement double"
-    return spark.createDataFrame(rows, f"{KEY} string, {columns}")
+    return records.sparkSession.createDataFrame(rows, f"{KEY} string, {columns}")
 
 
-def _form_lines(cells: DataFrame, min_share: float, min_forms: int) -> tuple[list[str], list[int]]:
-    """The keys that are lines of the form, most used first, and the number of forms with each."""
-    needed = F.greatest(cells.agg(F.count_distinct(FORM)).scalar() * min_share, F.lit(min_forms))
-    usual = cells.groupBy(KEY).agg(F.count("*").alias("forms")).where(F.col("forms") >= needed)
-    lines = usual.orderBy(F.desc("forms"), KEY).take(MAX_FORM_LINES + 1)
+def _form_lines(records: DataFrame, min_share: float, min_forms: int) -> list[str]:
+    """The keys that are lines of the form, most used first. Their places are the line numbers."""
+    needed = F.greatest(records.agg(F.count_distinct(FORM)).scalar() * min_share, F.lit(min_forms))
+    usual = (
+        label_keys(records)
+        .where(has_key())
+        .groupBy(KEY)
+        .agg(F.sum("records").alias("records"))
+        .where(F.col("records") >= needed)
+    )
+    lines = usual.orderBy(F.desc("records"), KEY).take(MAX_FORM_LINES + 1)
     if len(lines) > MAX_FORM_LINES:
         raise InvalidDataError(
             f"over {MAX_FORM_LINES} form lines: pass one kind of form, or raise min_share"
         )
-    return [line[KEY] for line in lines], [line["forms"] for line in lines]
+    return [line[KEY] for line in lines]
+
+
+def _form_vectors(records: DataFrame, keys: list[str]) -> DataFrame:
+    """One stored row per form, with one cell per line that it has."""
+
+    def gather(lines: DataFrame) -> DataFrame:
+        cells = lines.groupBy(FORM, "line").agg(F.max(COUNT).alias("count"))
+        return cells.groupBy(FORM).agg(F.collect_list(F.struct("line", "count")).alias("cells"))
+
+    numbers = pa.table({KEY: pa.array(keys, pa.string()), "line": np.arange(len(keys))})
+    lines = lookup_join(
+        with_cached_key(records), records.sparkSession.createDataFrame(numbers), [KEY], "inner"
+    ).select(FORM, "line", COUNT)
+    vectors = in_one_shuffle(lines, [FORM], find_hot_keys(records, [FORM]), gather)
+    return materialize(vectors.drop(FORM))
 
 
 def _sum_over_forms(forms: DataFrame, width: int, parts: Parts, statistic: Statistic) -> DataFrame:
@@ -138,22 +142,24 @@ def _moments(whole: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.vstack([fractions.T @ fractions, fractions.sum(axis=0) * _SCALE])
 
 
-def _agreement(whole: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _matches(whole: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The forms on which the others add up to the whole, and all forms."""
     close = np.abs(others.sum(axis=1, keepdims=True) - whole) <= SUM_TOLERANCE * whole
     return np.array([close.sum(), len(whole)])
 
 
-def _possible_parts(forms: DataFrame, width: int) -> Parts:
+def _possible_parts(forms: DataFrame, width: int) -> tuple[Parts, list[int]]:
+    """The lines that could be part of each line, and the number of forms that have each line."""
     everything = dict.fromkeys(range(width), list(range(width)))
-    candidates = {}
+    candidates, usage = {}, [0] * width
     for line, sums in _sum_over_forms(forms, width, everything, _meetings).collect():
         met, exceeded = np.reshape(sums, (2, width))
+        usage[line] = int(met[line])
         possible = (met >= MIN_EVIDENCE) & (exceeded <= MAX_EXCESS_RATE * met)
         possible[line] = False
         if possible.sum() > 1:
             candidates[line] = np.flatnonzero(possible).tolist()
-    return candidates
+    return candidates, usage
 
 
 def _fitted_parts(forms: DataFrame, width: int, candidates: Parts) -> Parts:
@@ -178,6 +184,15 @@ def _solve(candidates: Parts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 yield pa.record_batch([[line], [parts]], ["line", "parts"])
 
 
+def _agreements(forms: DataFrame, width: int, parts: Parts) -> dict[int, float]:
+    """The lines that their parts really add up to, with the share of forms on which they do."""
+    return {
+        line: agreeing / seen
+        for line, (agreeing, seen) in _sum_over_forms(forms, width, parts, _matches).collect()
+        if agreeing >= MIN_AGREEMENT * seen and seen >= MIN_EVIDENCE * len(parts[line])
+    }
+
+
 def _groups(subtotals: Parts, usage: list[int]) -> dict[int, int]:
     """The subtotal that names each line's group.
 

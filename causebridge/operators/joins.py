@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from causebridge.functions.columns import named
-from causebridge.sources.scratch import materialize
+from causebridge.operators.skew import find_hot_keys
 
 BROADCAST_LIMIT_SETTING = "spark.causebridge.broadcastLimitBytes"
-HOT_KEY_SETTING = "spark.causebridge.hotKeyRows"
 
 _BROADCAST_LIMIT = 64 * 2**20
-_HOT_KEY_ROWS = 100_000
-_MAX_HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -68,28 +65,9 @@ def lookup_join(
 
     if fits_broadcast(lookup):
         return join(facts, F.broadcast(lookup))
-    if facts.isStreaming:
+    hot = None if facts.isStreaming else find_hot_keys(facts, keys)
+    if hot is None:
         return join(facts, lookup)
-    hot = _hot_keys(facts, keys)
-    if hot.isEmpty():
-        return join(facts, lookup)
-
-    def by_heat(df: DataFrame, columns: Sequence[str], side: str) -> DataFrame:
-        return df.join(F.broadcast(hot), _key_hash(columns) == F.col("_hot"), side)
-
-    hot_lookup = broadcast_if_small(by_heat(lookup, list(aliases.values()), "left_semi"))
-    return join(by_heat(facts, keys, "left_semi"), hot_lookup).union(
-        join(by_heat(facts, keys, "left_anti"), lookup)
-    )
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(named, keys))
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the heaviest keys. One left out holds under 1 / ``_MAX_HOT_KEYS`` of the rows."""
-    threshold = int(facts.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
-    sizes = facts.groupBy(_key_hash(keys).alias("_hot")).count()
-    heaviest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count"))
-    return materialize(heaviest.limit(_MAX_HOT_KEYS).select("_hot"))
+    hot_facts, other_facts = hot.split(facts, keys)
+    hot_lookup, _ = hot.split(lookup, list(aliases.values()))
+    return join(hot_facts, broadcast_if_small(hot_lookup)).union(join(other_facts, lookup))

@@ -14,6 +14,7 @@ from causebridge.schema import COUNT, FACILITY, MANAGEMENT_GROUP
 from causebridge.sources.scratch import materialize
 
 SAMPLE_SIZE = 2048
+SAMPLES = 3
 STARTS = 32
 # Once no mean moves further, no facility is nearer to another cluster by more than twice this.
 TOLERANCE = 4e-4
@@ -47,18 +48,24 @@ def cluster_mixes(mixes: DataFrame, k: int = 5, sample_size: int = SAMPLE_SIZE)
     There are ``k`` clusters, or one per distinct mix if those are fewer. They are numbered in
     the order of their smallest facility.
     """
+    if not 0 < k <= sample_size:
+        raise ValueError("k must lie between 1 and the sample size")
     mixes = materialize(mixes)
-    example = mixes.first()
+    example = mixes.orderBy(FACILITY).first()
     if example is None:
         return mixes.drop("mix").withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
-    points, weights = _weighted_sample(mixes, len(example["mix"]), max(sample_size, k))
-    centres = _best_start(points, weights, min(k, len(points)))
+    centres = np.array([example["mix"]])
+    for _ in range(SAMPLES):
+        points, weights = _weighted_sample(mixes, centres, sample_size)
+        centres = _best_start(points, weights, min(k, len(points)))
+        if len(points) < sample_size:
+            break
     while True:
-        assigned = mixes.withColumn("cluster", _nearest(centres)["cluster"])
+        assigned = _assign(mixes, centres)
         clusters = _summaries(assigned, centres.shape[1])
         means = np.array([cluster["mean"] for cluster in clusters])
         if len(means) < len(centres):
-            farthest = mixes.orderBy(F.desc(_nearest(means)["distance"]), "mix").first()
+            farthest = _assign(mixes, means).orderBy(F.desc("error"), "mix").first()
             spare = [farthest["mix"]] * (len(centres) - len(means))
             means = np.vstack([means, *spare])
         elif np.linalg.norm(means - centres, axis=1).max() <= TOLERANCE:
@@ -78,40 +85,47 @@ def _squared_distance(centre: Column) -> Column:
     return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """A struct with the squared ``distance`` to the nearest centre and its index, ``cluster``."""
+def _assign(mixes: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``cluster``, the index of the nearest centre, and ``error``, its squared distance."""
 
     def option(centre: Column, index: Column) -> Column:
-        return F.struct(_squared_distance(centre).alias("distance"), index.alias("cluster"))
+        return F.struct(_squared_distance(centre).alias("error"), index.alias("cluster"))
 
-    return F.array_min(F.transform(F.lit(centres.tolist()), option))
+    nearest = F.array_min(F.transform(F.lit(centres.tolist()), option))
+    return mixes.withColumn("nearest", nearest).select(*mixes.columns, "nearest.*")
 
 
 def _summaries(assigned: DataFrame, width: int) -> list[Row]:
-    """One row per non-empty cluster, in order: its ``mean``, ``size`` and ``first`` facility."""
+    """One row per non-empty cluster, in order: its mean, size, error and first facility."""
     totals = [F.sum(F.col("mix")[axis].cast(_EXACT)).cast("double") for axis in range(width)]
     summaries = assigned.groupBy("cluster").agg(
         F.array(*(total / F.count("*") for total in totals)).alias("mean"),
         F.count("*").alias("size"),
+        F.sum(F.col("error").cast(_EXACT)).alias("error"),
         F.min(FACILITY).alias("first"),
     )
     return sorted(summaries.collect())
 
 
-def _weighted_sample(mixes: DataFrame, width: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_sample(
+    mixes: DataFrame, centres: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
     """At most ``size`` distinct mixes, and how many facilities each stands for.
 
-    Mixes far from the overall mean are drawn more readily, so a small outlying group is not
-    missed (lightweight coresets; Bachem, Lucic and Krause, KDD 2018).
+    Mixes in a small cluster, or far from all ``centres`` found so far, are drawn more readily, so
+    that an outlying group is not missed (sensitivity sampling; Feldman and Langberg, STOC 2011).
     """
-    (overall,) = _summaries(mixes.withColumn("cluster", F.lit(0)), width)
-    distance = _squared_distance(F.lit(overall["mean"]))
-    typical = mixes.agg(F.sum(distance.cast(_EXACT)).cast("double") / overall["size"]).scalar()
+    assigned = _assign(mixes, centres)
+    clusters = _summaries(assigned, centres.shape[1])
+    members = {cluster["cluster"]: float(cluster["size"]) for cluster in clusters}
+    sizes = F.lit([members.get(number, 0.0) for number in range(len(centres))])
+    error = float(sum(cluster["error"] for cluster in clusters)) or 1.0
+    importance = 1 / (len(clusters) * sizes[F.col("cluster")]) + F.col("error") / error
     lot = (F.pmod(F.xxhash64("mix"), F.lit(2**32)) + 1) / 2**32
     drawn = (
-        mixes.groupBy("mix")
+        assigned.groupBy("mix", "cluster", "error")
         .count()
-        .withColumn("appeal", F.col("count") * (1 + F.zeroifnull(F.try_divide(distance, typical))))
+        .withColumn("appeal", F.col("count") * importance)
         .withColumn("priority", F.col("appeal") / lot)
         .orderBy(F.desc("priority"), "mix")
         .take(size + 1)

@@ -1,145 +1,80 @@
-"""Checks on the records themselves: unusable rows, repeats, sums that disagree and silences."""
+"""Checks on coded forms and series: sums that disagree, causes counted twice and silences."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import named, sum_or_zero, sums
+from causebridge.functions.columns import sum_or_zero, sums
 from causebridge.functions.dates import STUDY_PERIOD, StudyPeriod, care_year
-from causebridge.functions.lines import (
-    has_key,
-    is_administrative,
-    is_clinical,
-    is_mapped,
-    is_subtotal,
-)
+from causebridge.functions.lines import is_administrative, is_clinical, is_mapped, is_subtotal
 from causebridge.operators.curation import coded, visit_tally
-from causebridge.operators.joins import lookup_join
-from causebridge.operators.keys import common_spellings, with_cached_key
 from causebridge.operators.resolver import rival_wordings
-from causebridge.schema import (
-    AGE_BANDS,
-    ARRIVAL,
-    CARE_DATE,
-    CODE,
-    COUNT,
-    FACILITY,
-    FORM,
-    KEY,
-    MANAGEMENT_GROUP,
-)
-from causebridge.sources.scratch import materialize
+from causebridge.operators.screening import line_hash
+from causebridge.operators.skew import find_hot_keys, in_one_shuffle
+from causebridge.schema import CARE_DATE, CODE, COUNT, FACILITY, FORM, MANAGEMENT_GROUP, RECORD_ID
 
-_COPIES_PER_CHUNK = 10_000
 
+def _form_lines(records: DataFrame) -> DataFrame:
+    return records.dropna(subset=[FORM]).select("*", line_hash(records))
 
-def line_columns(records: DataFrame) -> list[str]:
-    """The columns in which a line that was sent again equals its original: all but arrival."""
-    return records.drop(ARRIVAL).columns
 
+def subtotal_mismatches(records: DataFrame, resolver: DataFrame) -> DataFrame:
+    """The forms and management groups whose reported subtotal is not the sum of their causes.
 
-def mark_repeats(records: DataFrame) -> DataFrame:
-    """The same rows with ``is_repeat``, false for exactly one earliest arrival of each line.
-
-    A window would sort all copies of a line in one task. Here they are counted before the
-    shuffle, and only the few lines that have copies are looked at again.
+    A line that was sent twice counts once.
     """
-    line = line_columns(records)
-    originals = materialize(
-        records.groupBy(*map(named, line)).agg(
-            F.min(ARRIVAL).alias(ARRIVAL), F.count("*").alias("_copies")
-        )
-    )
-    resent = originals.where(F.col("_copies") > 1).select(
-        *map(named, line), F.col(ARRIVAL).alias("_first")
-    )
-    arrivals = (
-        lookup_join(records, resent, line, "inner", nulls_match=True)
-        .groupBy(*map(named, line), ARRIVAL, "_first")
-        .agg((F.count("*") - F.equal_null(ARRIVAL, "_first").cast("long")).alias("_copies"))
-    )
-    repeats = _replicate(arrivals.where(F.col("_copies") > 0), F.col("_copies"))
-    columns = list(map(named, records.columns))
-    return originals.select(*columns, F.lit(False).alias("is_repeat")).union(
-        repeats.select(*columns, F.lit(True))
-    )
 
+    def reconcile(lines: DataFrame) -> DataFrame:
+        return (
+            lines.distinct()
+            .groupBy(FORM, MANAGEMENT_GROUP)
+            .agg(
+                F.max(F.when(F.col("es_total"), F.col(COUNT))).alias("reported"),
+                sum_or_zero(COUNT, ~F.col("es_total")).alias("detail"),
+                F.count_if(F.col(MANAGEMENT_GROUP).isNull()).alias("unmapped"),
+            )
+            .withColumn("difference", F.col("reported") - F.col("detail"))
+            .withColumn("unmapped_lines", F.sum("unmapped").over(Window.partitionBy(FORM)))
+            .where(F.col("difference") != 0)
+            .drop("unmapped")
+        )
 
-def _replicate(df: DataFrame, copies: Column) -> DataFrame:
-    """Each row ``copies`` times, dealt out in chunks so that no task writes a huge group alone."""
-    starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))
-    chunks = df.withColumn("_start", F.explode(starts))
-    size = F.least(copies - F.col("_start"), F.lit(_COPIES_PER_CHUNK))
-    return (
-        chunks.repartition(*map(named, chunks.columns))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-        .drop("_start", "_copy")
+    on_forms = _form_lines(records)
+    lines = (
+        coded(on_forms, resolver)
+        .where(~is_mapped() | ~is_administrative())
+        .select(FORM, MANAGEMENT_GROUP, "es_total", COUNT, RECORD_ID, "line_hash")
     )
+    return in_one_shuffle(lines, [FORM], find_hot_keys(on_forms, [FORM]), reconcile)
 
 
-def screen_records(records: DataFrame, period: StudyPeriod = STUDY_PERIOD) -> DataFrame:
-    """Every record with ``reasons``: the rules it breaks, separated by commas; empty if none."""
-    count = F.col(COUNT)
-    rules = {
-        "no_label": F.col(KEY).isNull() | ~has_key(),
-        "no_facility": F.col(FACILITY).isNull(),
-        "bad_date": F.col(CARE_DATE).isNull() | ~period.covers_record(),
-        "bad_total": count.isNull() | (count < 0),
-        "age_mismatch": sum(F.col(band).cast("long") for band in AGE_BANDS) != count,
-        "repeat": F.col("is_repeat"),
-    }
-    reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    keyed = with_cached_key(mark_repeats(records), spellings=common_spellings(records))
-    return keyed.select(*map(named, records.columns), reasons.alias("reasons"))
-
-
-def reason_counts(quarantine: DataFrame) -> DataFrame:
-    """The number of quarantined records that break each rule."""
-    reasons = quarantine.select(F.explode(F.split("reasons", ",")).alias("reason"))
-    return reasons.groupBy("reason").agg(F.count("*").alias("records"))
-
-
-def distinct_form_lines(records: DataFrame) -> DataFrame:
-    """The lines of every identified form, each once however often it was sent."""
-    return records.dropna(subset=[FORM]).drop(ARRIVAL).distinct()
+def form_code_collisions(records: DataFrame, resolver: DataFrame) -> DataFrame:
+    """The forms that report one code under several wordings, and the visits counted in excess.
 
+    A line that was sent twice counts once.
+    """
 
-def subtotal_mismatches(records: DataFrame, resolver: DataFrame) -> DataFrame:
-    """The forms and management groups whose reported subtotal is not the sum of their causes."""
-    groups = (
-        coded(distinct_form_lines(records), resolver, common_spellings(records))
-        .groupBy(FORM, MANAGEMENT_GROUP)
-        .agg(
-            F.max(F.when(is_subtotal(), F.col(COUNT))).alias("reported"),
-            sum_or_zero(COUNT, is_clinical()).alias("detail"),
-            F.count_if(~is_mapped()).alias("unmapped"),
+    def collide(lines: DataFrame) -> DataFrame:
+        return (
+            lines.distinct()
+            .groupBy(FORM, CODE, "orden")
+            .agg(F.count("*").alias("n_lines"), sum_or_zero(COUNT).alias("visits"))
+            .groupBy(FORM, CODE)
+            .agg(
+                F.count("*").alias("n_keys"),
+                *sums("n_lines", "visits"),
+                (F.sum("visits") - F.max("visits")).alias("excess"),
+            )
+            .where(F.col("n_keys") > 1)
         )
-    )
-    return groups.select(
-        FORM,
-        MANAGEMENT_GROUP,
-        "reported",
-        "detail",
-        (F.col("reported") - F.col("detail")).alias("difference"),
-        F.sum("unmapped").over(Window.partitionBy(FORM)).alias("unmapped_lines"),
-    ).where(F.col("difference") != 0)
 
-
-def form_code_collisions(records: DataFrame, resolver: DataFrame) -> DataFrame:
-    """The forms that report one code under several wordings, and the visits counted in excess."""
+    on_forms = _form_lines(records)
     # Only lines whose code has a second wording can collide, so only they are shuffled.
-    lines = coded(records, rival_wordings(resolver)).where(is_mapped())
-    return (
-        distinct_form_lines(lines)
-        .groupBy(FORM, CODE, KEY)
-        .agg(F.count("*").alias("n_lines"), sum_or_zero(COUNT).alias("visits"))
-        .groupBy(FORM, CODE)
-        .agg(
-            F.count("*").alias("n_keys"),
-            *sums("n_lines", "visits"),
-            (F.sum("visits") - F.max("visits")).alias("excess"),
-        )
-        .where(F.col("n_keys") > 1)
+    lines = (
+        coded(on_forms, rival_wordings(resolver))
+        .where(is_mapped())
+        .select(FORM, CODE, "orden", COUNT, RECORD_ID, "line_hash")
     )
+    return in_one_shuffle(lines, [FORM], find_hot_keys(on_forms, [FORM]), collide)
 
 
 def double_count_report(records: DataFrame, resolver: DataFrame) -> DataFrame:

@@ -152,10 +152,10 @@ def unresolved_codes(
 
 
 def rival_wordings(resolver: DataFrame) -> DataFrame:
-    """The clinical keys, with their code, that share that code with another clinical key."""
+    """The clinical entries that share their code with another clinical entry."""
     wordings = F.count("*").over(Window.partitionBy(CODE))
     clinical = resolver.where(is_clinical()).withColumn("wordings", wordings)
-    return clinical.where(F.col("wordings") > 1).select(KEY, CODE)
+    return clinical.where(F.col("wordings") > 1).drop("wordings")
 
 
 def with_old_chapter(resolver: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from causebridge.functions.dates import care_year
 from causebridge.functions.lines import has_key, is_mapped
 from causebridge.operators.curation import coded
 from causebridge.operators.joins import lookup_join
-from causebridge.operators.keys import with_key
+from causebridge.operators.keys import common_spellings, with_key
 from causebridge.operators.ordering import top_per_group
 from causebridge.schema import CODE, KEY, LABEL, RECORD_ID
 from causebridge.sources.scratch import materialize
@@ -59,17 +59,20 @@ def review_sample(
 ) -> DataFrame:
     """A repeatable simple random sample of ``size`` records per code and year.
 
-    The units with the smallest hashes are drawn, so neither row order nor a retried task changes
-    the sample. ``weight`` is the number of units that a drawn one stands for.
+    A unit is a distinct record id and label. Its lot is a hash, and the lowest lots are drawn, so
+    neither row order nor a retried task changes the sample. ``weight`` is the number of units
+    that a drawn one stands for.
     """
     stratum = [CODE, "year"]
-    units = coded(records, resolver).select(CODE, care_year(), RECORD_ID, LABEL).distinct()
+    spellings = materialize(common_spellings(records))
+    rows = coded(records, resolver, spellings).select(CODE, care_year(), RECORD_ID, LABEL)
+    # The hash only has to tell apart the labels of one record id, and is far smaller to shuffle.
+    units = F.count_distinct(RECORD_ID, F.xxhash64(LABEL))
+    sizes = materialize(rows.groupBy(*stratum).agg(units.alias("stratum_size")))
     lot = F.xxhash64(F.lit(seed), RECORD_ID, LABEL)
-    drawn = top_per_group(units, stratum, [lot, RECORD_ID, LABEL], size, "draw_no")
-    sizes = units.groupBy(F.struct(*stratum).alias("stratum")).agg(
-        F.count("*").alias("stratum_size")
-    )
+    # Only low lots are worth sorting. The odds that fewer than ``size`` pass are below 1e-40.
+    is_low = (lot / 2.0**64 + 0.5) * F.col("stratum_size") <= 4 * size + 100
+    contenders = lookup_join(rows, sizes, stratum, "inner", nulls_match=True).where(is_low)
+    drawn = top_per_group(contenders.distinct(), stratum, [lot, RECORD_ID, LABEL], size, "draw_no")
     weight = F.try_divide("stratum_size", F.least("stratum_size", F.lit(size))).alias("weight")
-    return drawn.join(sizes, F.struct(*stratum) == F.col("stratum")).select(
-        *stratum, "draw_no", RECORD_ID, LABEL, "stratum_size", weight
-    )
+    return drawn.select(*stratum, "draw_no", RECORD_ID, LABEL, "stratum_size", weight)

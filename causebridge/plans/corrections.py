@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from causebridge.functions.columns import sum_or_zero, sums
 from causebridge.functions.dates import care_month
 from causebridge.operators.changes import CORRECTIONS, apply_corrections, rejected_changes
-from causebridge.plans.build import store_findings
 from causebridge.plans.upsert import files_holding, upsert
 from causebridge.plans.warehouse import Warehouse
 from causebridge.schema import CODE, COUNT, RECORD_ID
@@ -15,9 +14,7 @@ from causebridge.sources.scratch import materialize
 MONTHLY_TOTALS = "monthly_totals"
 
 
-def merge_corrections(
-    warehouse: Warehouse, corrections: DataFrame, report_name: str = "rejected_corrections"
-) -> None:
+def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Replace, add and withdraw records, and set aside the corrections with an unknown action.
 
     The last correction applied to each record is remembered, deletions included. Corrections may
@@ -27,7 +24,7 @@ def merge_corrections(
     """
     table, applied = warehouse.curated, warehouse.applied_corrections
     base, resolver = warehouse.curated_version(), warehouse.read_resolver()
-    store_findings(warehouse, report_name, rejected_changes(corrections))
+    upsert(warehouse.rejected_corrections, rejected_changes(corrections), [CORRECTIONS.id])
     winners = CORRECTIONS.winners(corrections)
     if applied.exists():
         known = applied.read().select(RECORD_ID, CORRECTIONS.position().alias("applied"))

@@ -5,22 +5,34 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from causebridge.operators.quality import reason_counts, screen_records
+from causebridge.operators.screening import reason_counts, screen_records
 from causebridge.plans.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-ACCEPTED, QUARANTINE = "accepted_records", "quarantined_records"
+SCREENED = "screened_records"
 
 
-def store_screened(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Store accepted records unchanged and the rest with their reasons; return the latter."""
-    screened = screen_records(records)
-    is_clean = F.col("reasons") == ""
-    quarantine = warehouse.table(QUARANTINE)
-    warehouse.table(ACCEPTED).overwrite(screened.where(is_clean).drop("reasons"))
-    quarantine.overwrite(screened.where(~is_clean))
+def store_screened(warehouse: Warehouse, records: DataFrame) -> dict[str, int]:
+    """Store the records as accepted or quarantined; store and return the counts per reason.
+
+    One pass writes both folders, so the records are shuffled once and the two always add up to
+    the input.
+    """
+    verdict = F.when(F.col("reasons").isNull(), "accepted").otherwise("quarantined")
+    warehouse.table(SCREENED).overwrite(screen_records(records), folders={"verdict": verdict})
     report = warehouse.report("quarantine_reasons")
-    report.overwrite(reason_counts(quarantine.read()))
-    log.info("quarantined records by reason: %s", dict(report.read().collect()))
-    return quarantine.read()
+    report.overwrite(reason_counts(quarantined_records(warehouse)))
+    counts = dict(report.read().collect())
+    log.info("quarantined records by reason: %s", counts)
+    return counts
+
+
+def accepted_records(warehouse: Warehouse) -> DataFrame:
+    """The stored records that break no rule, as they came."""
+    return warehouse.table(SCREENED).read().where(F.col("reasons").isNull()).drop("reasons")
+
+
+def quarantined_records(warehouse: Warehouse) -> DataFrame:
+    """The stored records that break a rule, whole and with their ``reasons``."""
+    return warehouse.table(SCREENED).read().where(F.col("reasons").isNotNull())

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from causebridge.operators import form_structure, quality, sketches
-from causebridge.plans.screening import store_screened
+from causebridge.plans.screening import quarantined_records, store_screened
 from causebridge.queries.inputs import Inputs, open_warehouse
 from causebridge.schema import ARRIVAL, RECORD_ID
 
 
 def record_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store accepted and quarantined records apart, and list the latter with their reasons."""
-    quarantine = store_screened(open_warehouse(spark, out_dir), Inputs(spark, data_dir).records)
-    return quarantine.select(RECORD_ID, ARRIVAL, "reasons")
+    warehouse = open_warehouse(spark, out_dir)
+    store_screened(warehouse, Inputs(spark, data_dir).records)
+    return quarantined_records(warehouse).select(RECORD_ID, ARRIVAL, "reasons")
 
 
 def subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a Python call site for every column operation slows planning severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The default, INT96, has no column statistics, so filters on arrival could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

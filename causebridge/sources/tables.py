@@ -95,13 +95,24 @@ class StoredTable:
         ]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
-    def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Start the table afresh as a plain Parquet folder, one file per task."""
+    def overwrite(
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        folders: dict[str, Column] | None = None,
+    ) -> Version:
+        """Start the table afresh as a plain Parquet folder, one file per task.
+
+        ``folders`` sorts the files into subfolders by values that the table itself does not keep.
+        """
         inside = files.full_uri(self.spark, self.path) + "/"
         if any(f"{path}/".startswith(inside) for path in rows.inputFiles()):
             raise BuildError(f"overwriting {self.path} would destroy the input of the same job")
-        rows.write.parquet(self.path, mode="overwrite", compression=COMPRESSION)
-        written = self._data_files(self.path, rows.schema)
+        folders = folders or {}
+        rows.withColumns(folders).write.parquet(
+            self.path, mode="overwrite", partitionBy=list(folders), compression=COMPRESSION
+        )
+        written = self._data_files(self.path, rows.schema, depth=len(folders))
         return self._publish(
             Version(uuid.uuid4().hex, 0, rows.schema.jsonValue(), written, notes or {})
         )
@@ -113,11 +124,10 @@ class StoredTable:
 
         ``rows`` may bring new columns, which read as null from the files that stay.
         """
-        change = f"_changes/{uuid.uuid4().hex}"
-        folder = files.join(self.path, change)
+        folder = files.join(self.path, "_changes", uuid.uuid4().hex)
         rows.write.parquet(folder, compression=COMPRESSION)
         in_force = [path for path in base.files if basename(path) not in replaced]
-        in_force += [f"{change}/{name}" for name in self._data_files(folder, rows.schema)]
+        in_force += self._data_files(folder, rows.schema, depth=2)
         notes = base.notes | (notes or {})
         return self._publish(
             Version(base.build_id, base.number + 1, rows.schema.jsonValue(), in_force, notes)
@@ -136,8 +146,10 @@ class StoredTable:
     def _has_version(self, number: int) -> bool:
         return files.exists(self.spark, self._marker(number))
 
-    def _data_files(self, folder: str, schema: StructType) -> list[str]:
-        return sorted(map(basename, self.spark.read.schema(schema).parquet(folder).inputFiles()))
+    def _data_files(self, folder: str, schema: StructType, depth: int) -> list[str]:
+        """The files in ``folder``, which lie ``depth`` folders deep, relative to the table."""
+        uris = self.spark.read.schema(schema).parquet(folder).inputFiles()
+        return sorted("/".join(uri.split("/")[-1 - depth :]) for uri in uris)
 
     def _publish(self, version: Version) -> Version:
         try:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,14 @@ def read_classification(spark: SparkSession, path: str) -> DataFrame:
     found = load(
         spark, path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]"
     )
-    if not found.inputFiles():
+    listed = found.inputFiles()
+    if not listed:
         return read_parquet(spark, path)
-    return found.select(
+    # Spark's scan passes over empty files, which should be reported like any other bad upload.
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in listed]
+    names = spark.createDataFrame(pa.table({"path": paths}))
+    empty = names.join(found.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    return found.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("path").alias("workbook_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").alias("published_at"),

@@ -32,8 +32,8 @@ def start_corrections(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     corrections in the feed are applied again.
     """
 
-    def merge(corrections: DataFrame, batch_id: int) -> None:
-        merge_corrections(warehouse, corrections, f"rejected_stream_corrections/batch={batch_id}")
+    def merge(corrections: DataFrame, _batch_id: int) -> None:
+        merge_corrections(warehouse, corrections)
         refresh_monthly_totals(warehouse)
 
     name = f"corrections-{warehouse.curated_version().build_id}"

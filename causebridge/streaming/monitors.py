@@ -13,10 +13,10 @@ from causebridge.operators.coverage import precision_counts
 from causebridge.operators.curation import coded
 from causebridge.operators.joins import lookup_join
 from causebridge.operators.ordering import top_per_group
-from causebridge.operators.quality import line_columns
+from causebridge.operators.screening import line_hash
 from causebridge.plans.upsert import upsert
 from causebridge.plans.warehouse import Warehouse
-from causebridge.schema import ARRIVAL, CODE, COUNT, FACILITY, KEY, RECORD_SCHEMA
+from causebridge.schema import ARRIVAL, CODE, COUNT, FACILITY, KEY, RECORD_ID, RECORD_SCHEMA
 from causebridge.streaming.feed import Feed, start_revisions
 
 DAILY_COVERAGE = "daily_coverage"
@@ -81,16 +81,15 @@ def start_weekly_series(
 ) -> StreamingQuery:
     """Keep ``weekly_series``: clinical visits per week and code, counting re-sent lines once.
 
-    A line can be sent again at any time, so the state keeps a digest of every clinical line in
-    the period.
+    A line can be sent again at any time, so the state keeps the id and hash of every clinical
+    line in the period.
     """
     records = feed.read(warehouse.spark, RECORD_SCHEMA).where(period.covers_record())
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*line_columns(records))), 256))
     weeks = (
         coded(records, resolver, feed.spellings)
         .where(is_clinical())
-        .select(digest.alias("line"), care_week(), CODE, COUNT)
-        .dropDuplicates(["line"])
+        .select(RECORD_ID, line_hash(records), care_week(), CODE, COUNT)
+        .dropDuplicates([RECORD_ID, "line_hash"])
         .groupBy("week_start", CODE)
         .agg(F.count("*").alias("records"), sum_or_zero(COUNT).alias("visits"))
     )
