@@ -1,5 +1,6 @@
 """Change logs: the maintainers' edits to the dictionary and the facilities' corrections."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,16 @@ from causebridge.operators.joins import lookup_join
 from causebridge.operators.keys import with_cached_key
 from causebridge.operators.ordering import first_per_group
 from causebridge.operators.resolver import keyed_entries, precision_level
-from causebridge.schema import ARRIVAL, CODE, DICTIONARY_SCHEMA, KEY, RECORD_ID
+from causebridge.schema import (
+    ARRIVAL,
+    ATTRIBUTES,
+    CODE,
+    DICTIONARY_SCHEMA,
+    KEY,
+    LABEL,
+    RECORD_ID,
+    require_columns,
+)
 from causebridge.sources.scratch import materialize
 
 UPSERT, DELETE = "upsert", "delete"
@@ -52,6 +62,13 @@ class ChangeLog:
         actionable = changes.where(is_actionable())
         return first_per_group(actionable, [self.target], F.desc(self.time), F.desc(self.id))
 
+    def not_yet_applied(self, winners: DataFrame, applied: DataFrame) -> DataFrame:
+        """The ``winners`` that are newer than the last change ``applied`` to their target."""
+        offered = winners.select(self.target, self.position().alias("offered"))
+        is_settled = self.position() >= F.col("offered")
+        settled = lookup_join(applied, offered, [self.target], "left_semi", condition=is_settled)
+        return winners.join(settled, self.target, "left_anti")
+
 
 EDITS = ChangeLog(target="orden", time="editado_en", id="edicion_id")
 CORRECTIONS = ChangeLog(target=RECORD_ID, time="corregido_en", id="correccion_id")
@@ -111,11 +128,21 @@ def curate_as_of_arrival(records: DataFrame, dictionary: DataFrame, edits: DataF
     return traced.drop(KEY, "since", "until")
 
 
-def apply_corrections(curated: DataFrame, winners: DataFrame, resolver: DataFrame) -> DataFrame:
+def apply_corrections(
+    curated: DataFrame,
+    winners: DataFrame,
+    resolver: DataFrame,
+    label_col: str = LABEL,
+    attribute_cols: Iterable[str] = ATTRIBUTES,
+) -> DataFrame:
     """Curated rows after ``winners``, which holds at most one correction per record id.
 
-    A corrected record is coded afresh by its own label and carries its ``correccion_id``.
+    A corrected record is coded afresh by its own label and carries its ``correccion_id``. It has
+    null in any record column that its correction lacks.
     """
     untouched = lookup_join(curated, winners.select(RECORD_ID), [RECORD_ID], "left_anti")
-    corrected = curate(winners.where(is_upsert()).drop("accion", CORRECTIONS.time), resolver)
+    layout = curated.drop(*attribute_cols).limit(0)
+    upserts = winners.where(is_upsert()).drop("accion", CORRECTIONS.time)
+    require_columns(upserts, [label_col], "the table of corrections")
+    corrected = curate(layout.unionByName(upserts, allowMissingColumns=True), resolver, label_col)
     return untouched.unionByName(corrected, allowMissingColumns=True)

@@ -4,6 +4,10 @@ Normalisation costs far more than a hash lookup, and labels come from forms, so
 spellings cover nearly all records.
 """
 
+import math
+from posixpath import basename
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from causebridge.schema import KEY, LABEL
 # Together these bound the broadcast of common spellings at about 30 MB for any input.
 MAX_COMMON_SPELLINGS = 30_000
 MAX_COMMON_SPELLING_BYTES = 256
+FILES_TO_FILL_CACHE = 200
 
 
 def with_key(df: DataFrame, label_col: str = LABEL, key_col: str = KEY) -> DataFrame:
@@ -34,7 +39,7 @@ def label_keys(records: DataFrame) -> DataFrame:
 def common_spellings(records: DataFrame, label_col: str = LABEL) -> DataFrame:
     """The most used spellings with their keys: a cache of bounded size for ``with_cached_key``."""
     return (
-        spelling_counts(records, label_col)
+        spelling_counts(_cross_section(records), label_col)
         .where((F.col("records") > 1) & (F.octet_length(LABEL) <= MAX_COMMON_SPELLING_BYTES))
         .orderBy(F.desc("records"), LABEL)
         .limit(MAX_COMMON_SPELLINGS)
@@ -42,6 +47,19 @@ def common_spellings(records: DataFrame, label_col: str = LABEL) -> DataFrame:
     )
 
 
+def _cross_section(records: DataFrame) -> DataFrame:
+    """The rows of evenly spaced files, so that filling the cache costs the same for any table."""
+    paths = sorted(records.inputFiles())
+    if len(paths) <= FILES_TO_FILL_CACHE:
+        return records
+    try:
+        file_name = records.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return records
+    step = math.ceil(len(paths) / FILES_TO_FILL_CACHE)
+    return records.where(file_name.isin([basename(path) for path in paths[::step]]))
+
+
 def with_cached_key(
     records: DataFrame,
     label_col: str = LABEL,
@@ -51,8 +69,8 @@ def with_cached_key(
     """Add the key to every record, with the result of ``with_key`` and without a shuffle.
 
     Common spellings are looked up, and any other is normalised in place. ``spellings`` is an
-    earlier result of ``common_spellings``; without it, one extra scan of the label column finds
-    them. A stream cannot be scanned ahead, so it has a cache only if it is given one.
+    earlier result of ``common_spellings``; without it, they are found first. A stream cannot be
+    read ahead, so it has a cache only if it is given one.
     """
     if spellings is None:
         if records.isStreaming:

@@ -31,7 +31,7 @@ from causebridge.operators.resolver import (
     unresolved_codes,
 )
 from causebridge.operators.workbooks import latest_accepted_sheet
-from causebridge.plans.warehouse import UPSTREAM, Warehouse
+from causebridge.plans.warehouse import LABEL_NOTE, NAMES_NOTE, UPSTREAM, Warehouse
 from causebridge.schema import (
     CODE,
     LABEL,
@@ -109,12 +109,12 @@ def curate_stage(
     spark, table = warehouse.spark, warehouse.curated
     resolver_version = warehouse.resolver_version()
     source = fingerprint(spark, records)
-    made_from = {"source": source, "label_col": label_col, UPSTREAM: resolver_version.id}
+    made_from = {"source": source, LABEL_NOTE: label_col, UPSTREAM: resolver_version.id}
     if not (resume and _is_current(table, made_from)):
         raw = read_parquet(spark, records, [label_col])
         resolver = warehouse.resolver.read(resolver_version)
         check_unique_keys(resolver)
-        notes = made_from | {"attributes": attribute_names(raw.columns)}
+        notes = made_from | {NAMES_NOTE: attribute_names(raw.columns)}
         table.overwrite(curate(raw, resolver, label_col), notes)
     return report_figures("coverage", stored_coverage(warehouse))
 
@@ -143,7 +143,7 @@ def run_build(
 def stored_coverage(warehouse: Warehouse) -> DataFrame:
     """The coverage of the stored curated table; fails if that is missing or unfinished."""
     version = warehouse.curated.current()
-    code = F.col(version.notes["attributes"][CODE]).alias(CODE)
+    code = F.col(version.notes[NAMES_NOTE][CODE]).alias(CODE)
     return coverage(warehouse.curated.read(version).select(code))
 
 

@@ -7,13 +7,14 @@ from causebridge.functions.columns import sum_or_zero, sums
 from causebridge.functions.dates import care_month
 from causebridge.operators.changes import CORRECTIONS, apply_corrections, rejected_changes
 from causebridge.plans.upsert import files_holding, upsert
-from causebridge.plans.warehouse import Warehouse
+from causebridge.plans.warehouse import LABEL_NOTE, NAMES_NOTE, Warehouse
 from causebridge.schema import CODE, COUNT, RECORD_ID
-from causebridge.sources.scratch import materialize
+from causebridge.sources.scratch import materialize, scratch_scope
 
 MONTHLY_TOTALS = "monthly_totals"
 
 
+@scratch_scope()
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Replace, add and withdraw records, and set aside the corrections with an unknown action.
 
@@ -25,16 +26,15 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     table, applied = warehouse.curated, warehouse.applied_corrections
     base, resolver = warehouse.curated_version(), warehouse.read_resolver()
     upsert(warehouse.rejected_corrections, rejected_changes(corrections), [CORRECTIONS.id])
-    winners = CORRECTIONS.winners(corrections)
+    winners = materialize(CORRECTIONS.winners(corrections))
     if applied.exists():
-        known = applied.read().select(RECORD_ID, CORRECTIONS.position().alias("applied"))
-        is_newer = F.col("applied").isNull() | (CORRECTIONS.position() > F.col("applied"))
-        winners = winners.join(known, RECORD_ID, "left").where(is_newer).drop("applied")
-    winners = materialize(winners)
-    if applied.exists() and winners.isEmpty():
-        return
+        winners = materialize(CORRECTIONS.not_yet_applied(winners, applied.read()))
+        if winners.isEmpty():
+            return
     touched = files_holding(table, base, winners.select(RECORD_ID))
-    table.rewrite(base, touched, apply_corrections(table.read(base, touched), winners, resolver))
+    label_col, attributes = base.notes[LABEL_NOTE], base.notes[NAMES_NOTE].values()
+    rows = apply_corrections(table.read(base, touched), winners, resolver, label_col, attributes)
+    table.rewrite(base, touched, rows)
     upsert(applied, winners.select(RECORD_ID, CORRECTIONS.time, CORRECTIONS.id), [RECORD_ID])
 
 
@@ -51,24 +51,26 @@ def monthly_totals(curated: DataFrame, sign: int = 1) -> DataFrame:
 def refresh_monthly_totals(warehouse: Warehouse) -> None:
     """Bring the stored monthly totals in step with the curated table.
 
-    The totals note the version they reflect. Only the files that came or went since are read, so
-    a refresh can be repeated, or missed and caught up, without counting anything twice.
+    The totals note the version they reflect, so a refresh can be repeated, or missed and caught
+    up, without counting anything twice. It reads only the files that came or went since, unless
+    the whole table is fewer files than those.
     """
     curated, totals = warehouse.curated, warehouse.table(MONTHLY_TOTALS)
     now = curated.current()
     reflects = totals.current().notes if totals.exists() else {}
-    if reflects.get("build_id") != now.build_id:
-        rows = monthly_totals(curated.read(now))
-    elif reflects["number"] < now.number:
+    rows = monthly_totals(curated.read(now))
+    if reflects.get("build_id") == now.build_id:
+        if reflects["number"] == now.number:
+            return
         then = curated.version(reflects["number"])
-        rows = (
-            totals.read()
-            .union(monthly_totals(curated.read(now, now.file_names - then.file_names)))
-            .union(monthly_totals(curated.read(then, then.file_names - now.file_names), sign=-1))
-            .groupBy("month_start", CODE)
-            .agg(*sums("records", "corrected", "visits"))
-            .where(F.col("records") > 0)
-        )
-    else:
-        return
+        came, went = now.file_names - then.file_names, then.file_names - now.file_names
+        if len(came) + len(went) < len(now.files):
+            rows = (
+                totals.read()
+                .union(monthly_totals(curated.read(now, came)))
+                .union(monthly_totals(curated.read(then, went), sign=-1))
+                .groupBy("month_start", CODE)
+                .agg(*sums("records", "corrected", "visits"))
+                .where(F.col("records") > 0)
+            )
     totals.replace(rows, {"build_id": now.build_id, "number": now.number})

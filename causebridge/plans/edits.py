@@ -8,9 +8,9 @@ from causebridge.operators.changes import merge_dictionary, rejected_changes
 from causebridge.operators.curation import curate
 from causebridge.operators.keys import with_key
 from causebridge.plans.build import Figures, resolver_stage, store_findings
-from causebridge.plans.warehouse import UPSTREAM, Warehouse
+from causebridge.plans.warehouse import LABEL_NOTE, NAMES_NOTE, UPSTREAM, Warehouse
 from causebridge.schema import ATTRIBUTES, CODE, COUNT, KEY, SERIES_BREAK_CODES
-from causebridge.sources.scratch import materialize
+from causebridge.sources.scratch import materialize, scratch_scope
 from causebridge.sources.tables import distinct_file_names, file_name
 
 
@@ -28,6 +28,7 @@ def apply_dictionary_edits(
     return resolver_stage(warehouse, warehouse.dictionary.path, break_codes=break_codes)
 
 
+@scratch_scope()
 def recurate(warehouse: Warehouse) -> DataFrame:
     """Update the curated table to the stored resolver; return the stored report of what moved.
 
@@ -38,7 +39,7 @@ def recurate(warehouse: Warehouse) -> DataFrame:
     table, base = warehouse.curated, warehouse.curated.current()
     resolver_version = warehouse.resolver_version()
     resolver = warehouse.resolver.read(resolver_version)
-    label_col, stored_as = base.notes["label_col"], base.notes["attributes"]
+    label_col, stored_as = base.notes[LABEL_NOTE], base.notes[NAMES_NOTE]
     stored = table.read(base)
 
     old = F.struct(*(F.col(stored_as[name]).alias(name) for name in ATTRIBUTES))

@@ -8,6 +8,8 @@ from causebridge.sources.tables import StoredTable, Version
 
 # The note in which a table names the version of the earlier stage that it was made from.
 UPSTREAM = "upstream"
+# The curated table's notes of its label column, and of the name under which each attribute lies.
+LABEL_NOTE, NAMES_NOTE = "label_col", "attributes"
 
 
 class Warehouse:

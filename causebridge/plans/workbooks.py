@@ -6,7 +6,7 @@ from causebridge.operators.classification import master_profile
 from causebridge.operators.workbooks import rejected_workbooks, workbook_masters
 from causebridge.plans.build import store_findings
 from causebridge.plans.warehouse import Warehouse
-from causebridge.sources.scratch import materialize
+from causebridge.sources.scratch import materialize, scratch_scope
 from causebridge.sources.workbooks import (
     parse_workbooks,
     read_workbooks,
@@ -23,6 +23,7 @@ def ingest_workbooks(warehouse: Warehouse, workbooks: str) -> DataFrame:
     return sheet_rows(table.read())
 
 
+@scratch_scope()
 def build_workbook_masters(warehouse: Warehouse, workbooks: str) -> DataFrame:
     """Store and return the master of every valid workbook; report their profiles and the rest."""
     parsed = materialize(parse_workbooks(read_workbooks(warehouse.spark, workbooks)))

@@ -73,10 +73,19 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
-    path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``, removed when the application ends at the latest.
+
+    These are the only folders that this package ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

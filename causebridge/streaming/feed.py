@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from causebridge.plans.warehouse import Warehouse
 from causebridge.sources import files
+from causebridge.sources.scratch import scratch_scope
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,6 +60,7 @@ def start_revisions(
     is harmless. State is kept in RocksDB, off the heap, unless the session chose a store itself.
     """
 
+    @scratch_scope()
     def store_batch(revised: DataFrame, _batch_id: int) -> None:
         revised.persist()
         try:

@@ -7,8 +7,16 @@ from causebridge.operators.curation import clinical_only, curate
 from causebridge.operators.quality import subtotal_mismatches
 from causebridge.operators.series import series_by_break_risk
 from causebridge.operators.tabulations import collapse_by_code
-from causebridge.schema import CODE, LABEL
-from tests.support import in_order, plain_key, record, records_labelled, records_of, rows_of
+from causebridge.schema import CODE, LABEL, RECORD_SCHEMA
+from tests.support import (
+    in_order,
+    plain_key,
+    record,
+    records_labelled,
+    records_of,
+    rows_of,
+    write_file,
+)
 
 CODES = {
     "SECCIÓN 1. TOTAL ATENCIONES DE URGENCIA": "OP00",
@@ -42,6 +50,16 @@ def test_the_spelling_cache_never_changes_a_key(odd, monkeypatch, cache_size):
     assert rows_of(keys.with_cached_key(odd.records), LABEL, "glosa_norm") == expected
 
 
+def test_a_cache_filled_from_some_files_serves_them_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "FILES_TO_FILL_CACHE", 2)
+    for name in "abcdef":
+        write_file(tmp_path / f"{name} 1.parquet", RECORD_SCHEMA, [record(1, name)] * 2)
+    records = spark.read.parquet(str(tmp_path)).where("total > 0").select(LABEL)
+    assert rows_of(keys.common_spellings(records)) == [("a", "A"), ("d", "D")]
+    for table in (records, records.union(records), records.distinct()):
+        assert set(rows_of(keys.with_cached_key(table))) == set(zip("abcdef", "ABCDEF"))
+
+
 def test_unknown_columns_pass_through_and_clashes_get_a_suffix(spark, resolver):
     columns = ["Glosa.Causa", "ES_TOTAL", "es_total_right", "glosa_norm", "a`b"]
     records = spark.createDataFrame([("Influenza", "x", "y", "z", [1])], columns)

@@ -66,7 +66,8 @@ def test_loose_form_equals_decomposing_for_every_character(spark):
         kept = (c for c in unicodedata.normalize("NFD", key) if unicodedata.category(c) != "Mn")
         return re.sub("[^A-Z0-9]+", " ", "".join(kept)).strip()
 
-    special = [c for c in map(chr, range(sys.maxunicode)) if not unicodedata.is_normalized("NFD", c)]
+    characters = map(chr, range(sys.maxunicode))
+    special = [c for c in characters if not unicodedata.is_normalized("NFD", c)]
     keys = [f"A{c}1" for c in special + list(map(chr, range(0x400)))] + [" , A -- B. "]
     assert evaluate(spark, text.loose_form, keys) == {key: plain(key) for key in keys}
 

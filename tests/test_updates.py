@@ -1,9 +1,12 @@
 """Corrections, dictionary edits, deliveries and screening, including stops and replays."""
 
 from datetime import date
+from functools import reduce
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from causebridge.errors import MissingInputError, StaleTableError
 from causebridge.operators.curation import curate
@@ -71,6 +74,26 @@ def test_a_stopped_merge_leaves_a_whole_table_and_can_be_completed(built, place)
     assert rows_of(totals) == rows_of(monthly_totals(built.read_curated()))
 
 
+def test_totals_follow_a_small_change_without_reading_the_other_files(built):
+    before = built.curated.replace(reduce(DataFrame.union, [built.read_curated()] * 3))
+    refresh_monthly_totals(built)
+    replaced = {min(before.file_names)}
+    undated = built.curated.read(before, replaced).withColumn("fecha", F.lit(None).cast("date"))
+    after = built.curated.rewrite(before, replaced, undated)
+    expected = rows_of(monthly_totals(built.read_curated()))
+    for path in set(before.files) & set(after.files):
+        Path(built.curated.path, path).write_bytes(b"damaged on purpose, so that reading it fails")
+    refresh_monthly_totals(built)
+    assert rows_of(built.table(MONTHLY_TOTALS).read()) == expected
+
+
+def test_a_merge_leaves_no_scratch_tables_behind(spark, built):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    merge(built, correction(1, 1, "delete", 1))
+    assert set(shared.iterdir()) == before
+
+
 def test_edits_reach_the_curated_table_without_the_raw_records(spark, built):
     moment = instant(2024, 1, 1)
     changes = [edit(1, moment, "upsert", 50, "Tos", "CA00"), edit(2, moment, "propose", 1, "", "")]
