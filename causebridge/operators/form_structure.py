@@ -27,7 +27,7 @@ from causebridge.session import ship_with_tasks
 from causebridge.sources.scratch import materialize
 
 MAX_FORM_LINES = 1024
-# Forms on which a part must have met its subtotal, and forms that a subtotal needs per part.
+# Forms on which a part must have met its subtotal, and sums that a subtotal needs per part.
 MIN_EVIDENCE = 3
 # How often a part may exceed its subtotal, through typing errors.
 MAX_EXCESS_RATE = 0.05
@@ -143,9 +143,9 @@ def _moments(whole: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _matches(whole: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The forms on which the others add up to the whole, and all forms."""
-    close = np.abs(others.sum(axis=1, keepdims=True) - whole) <= SUM_TOLERANCE * whole
-    return np.array([close.sum(), len(whole)])
+    """All forms, those on which the others add up to the whole, and those on which several do."""
+    close = np.abs(others.sum(axis=1) - whole[:, 0]) <= SUM_TOLERANCE * whole[:, 0]
+    return np.array([len(whole), close.sum(), (close & ((others > 0).sum(axis=1) > 1)).sum()])
 
 
 def _possible_parts(forms: DataFrame, width: int) -> tuple[Parts, list[int]]:
@@ -186,10 +186,11 @@ def _solve(candidates: Parts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _agreements(forms: DataFrame, width: int, parts: Parts) -> dict[int, float]:
     """The lines that their parts really add up to, with the share of forms on which they do."""
+    counts = _sum_over_forms(forms, width, parts, _matches).collect()
     return {
         line: agreeing / seen
-        for line, (agreeing, seen) in _sum_over_forms(forms, width, parts, _matches).collect()
-        if agreeing >= MIN_AGREEMENT * seen and seen >= MIN_EVIDENCE * len(parts[line])
+        for line, (seen, agreeing, true_sums) in counts
+        if agreeing >= MIN_AGREEMENT * seen and true_sums >= MIN_EVIDENCE * len(parts[line])
     }
 
 

@@ -8,7 +8,7 @@ from causebridge.functions.dates import care_year
 from causebridge.functions.lines import has_key, is_mapped
 from causebridge.operators.curation import coded
 from causebridge.operators.joins import lookup_join
-from causebridge.operators.keys import common_spellings, with_key
+from causebridge.operators.keys import common_spellings, with_cached_key, with_key
 from causebridge.operators.ordering import top_per_group
 from causebridge.schema import CODE, KEY, LABEL, RECORD_ID
 from causebridge.sources.scratch import materialize
@@ -37,6 +37,27 @@ def majority_verdicts(reviews: DataFrame) -> DataFrame:
     )
 
 
+def coder_agreement(reviews: DataFrame, min_votes: int = 3) -> DataFrame:
+    """Per coder: reviews, those left uncoded, and agreement with verdicts of ``min_votes`` or more.
+
+    Verdicts with fewer votes are passed over, as they mostly echo the coder's own.
+    """
+    verdicts = materialize(majority_verdicts(reviews).where(F.col("votes") >= min_votes))
+    distinct = reviews.select("revision_id", "revisor_id", LABEL, ASSIGNED_CODE).distinct()
+    keyed = with_cached_key(distinct, spellings=common_spellings(reviews))
+    agrees = F.col(ASSIGNED_CODE) == F.col("verdict")
+    return (
+        lookup_join(keyed, verdicts, [KEY])
+        .groupBy("revisor_id")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count_if(F.col(ASSIGNED_CODE).isNull()).alias("gave_up"),
+            F.count(agrees).alias("compared"),
+            F.avg(agrees.cast("int")).alias("agreement"),
+        )
+    )
+
+
 def curate_with_reviews(records: DataFrame, resolver: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every record with a code from the dictionary or else from a verdict, and that ``source``."""
     verdicts = materialize(majority_verdicts(reviews).join(resolver, KEY, "left_anti"))

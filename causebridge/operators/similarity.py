@@ -1,7 +1,7 @@
 """Near matches for labels that the dictionary lacks. They are proposals; curation stays exact.
 
 No function compares all pairs. Each joins on signatures that every true match is certain to
-share, so the results are complete.
+share, so the results are complete. ``unknown`` is a result of ``curation.unmapped_keys``.
 """
 
 from fractions import Fraction
@@ -14,7 +14,6 @@ from causebridge.functions.lines import has_key
 from causebridge.functions.text import character_grams, loose_form
 from causebridge.operators.classification import one_row_per_code
 from causebridge.operators.components import connected_components
-from causebridge.operators.curation import unmapped_keys
 from causebridge.operators.fanout import spread, with_row_ids
 from causebridge.operators.joins import broadcast_if_small, lookup_join
 from causebridge.operators.keys import label_keys, with_key
@@ -26,7 +25,7 @@ from causebridge.sources.scratch import materialize
 _RARE_MATCHES = 3
 
 
-def loose_matches(records: DataFrame, resolver: DataFrame) -> DataFrame:
+def loose_matches(unknown: DataFrame, resolver: DataFrame) -> DataFrame:
     """Unknown keys with the known ones that differ only in accents, punctuation or spacing."""
     alike = Window.partitionBy("loose")
     candidates = (
@@ -35,17 +34,14 @@ def loose_matches(records: DataFrame, resolver: DataFrame) -> DataFrame:
         .withColumn("ambiguous", F.min(CODE).over(alike) != F.max(CODE).over(alike))
     )
     return (
-        unmapped_keys(records, resolver)
-        .withColumn("loose", evaluated_once(loose_form(KEY)))
+        unknown.withColumn("loose", evaluated_once(loose_form(KEY)))
         .join(candidates, "loose")
         .select(KEY, "candidate", CODE, "records", "ambiguous")
     )
 
 
-def nearest_labels(
-    records: DataFrame, resolver: DataFrame, max_distance: int = 3, count: int = 3
-) -> DataFrame:
-    """For each unknown key, the ``count`` nearest known keys within ``max_distance`` edits.
+def near_labels(unknown: DataFrame, resolver: DataFrame, max_distance: int) -> DataFrame:
+    """Every unknown key and known ``candidate`` within ``max_distance`` edits of each other.
 
     A known key is cut into one piece more than there are edits. One piece must then survive
     intact, close to its original place, and keys meet on that piece (Pass-Join; Li, Deng, Wang
@@ -73,9 +69,8 @@ def nearest_labels(
         )
     )
     places = pieces.select("key_length", "place").distinct()
-    near = (
-        unmapped_keys(records, resolver)
-        .withColumn("key_length", F.length(KEY))
+    return (
+        unknown.withColumn("key_length", F.length(KEY))
         .join(places, "key_length")
         .withColumn("text", F.substr(KEY, "place.start", "place.width"))
         .join(pieces, ["key_length", "place", "text"])
@@ -84,19 +79,23 @@ def nearest_labels(
         .withColumn("distance", evaluated_once(F.levenshtein(KEY, "candidate", max_distance)))
         .where(F.col("distance") >= 0)
     )
+
+
+def nearest_labels(
+    unknown: DataFrame, resolver: DataFrame, max_distance: int = 3, count: int = 3
+) -> DataFrame:
+    """For each unknown key, its ``count`` nearest candidates, numbered by ``choice``."""
+    near = near_labels(unknown, resolver, max_distance)
     nearest = top_per_group(near, [KEY], ["distance", "candidate"], count, "choice")
     return nearest.select(KEY, "choice", "candidate", "distance", CODE, "records")
 
 
 def similar_titles(
-    records: DataFrame,
-    resolver: DataFrame,
-    master: DataFrame,
-    threshold: Fraction = Fraction(7, 10),
+    unknown: DataFrame, master: DataFrame, threshold: Fraction = Fraction(7, 10)
 ) -> DataFrame:
     """Every unknown key and master code whose trigram sets reach a Jaccard ``threshold``."""
-    keys = with_row_ids(_with_trigrams(unmapped_keys(records, resolver).select(KEY)), "id")
-    entries = spread(one_row_per_code(master).select(STEM_CODE, "descripcion"), STEM_CODE)
+    keys = with_row_ids(_with_trigrams(unknown.select(KEY)), "id")
+    entries = spread(one_row_per_code(master).select(STEM_CODE, "descripcion"), "descripcion")
     titles = with_row_ids(_with_trigrams(with_key(entries, "descripcion")).drop(KEY), "id")
     shared = F.size(F.array_intersect("grams", "title_grams"))
     either = F.size("grams") + F.size("title_grams") - F.col("shared")

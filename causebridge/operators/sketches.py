@@ -14,6 +14,8 @@ from causebridge.schema import CARE_DATE, CODE, COUNT, FACILITY_TYPE, KEY, LABEL
 HLL_PRECISION = 14
 # A frequent-items sketch of this size errs by under 0.1% of the rows it has seen.
 TRACKED_KEYS = 4096
+# A year's sketches, one per input partition, are merged by this many tasks before they meet.
+SKETCH_MERGERS = 256
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -56,14 +58,18 @@ def frequent_unmapped(records: DataFrame, resolver: DataFrame, share: float = 0.
     cutoff = share - 4 / TRACKED_KEYS
     if cutoff < share / 2:
         raise ValueError(f"a share of {share} is too small for the sketch to resolve")
-    leaders = F.call_function(
-        "approx_top_k", F.col(KEY), F.lit(int(2 / cutoff)), F.lit(TRACKED_KEYS)
-    )
+    tracked, reported = F.lit(TRACKED_KEYS), F.lit(int(2 / cutoff))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(KEY), tracked)
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", combined, reported)
     return (
         coded(records.dropna(subset=[CARE_DATE]), resolver)
         .where(has_key() & ~is_mapped())
-        .groupBy(care_year())
-        .agg(leaders.alias("leaders"), F.count("*").alias("unmapped_records"))
+        .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
+        .groupBy(care_year(), "merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("unmapped_records"))
+        .groupBy("year")
+        .agg(leaders.alias("leaders"), *sums("unmapped_records"))
         .select("year", F.inline("leaders").alias(KEY, "estimated_records"), "unmapped_records")
         .where(F.col("estimated_records") >= cutoff * F.col("unmapped_records"))
     )

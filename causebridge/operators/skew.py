@@ -1,8 +1,9 @@
-"""Routing the rows of hot keys apart from the rest. Every row takes one of the two routes."""
+"""Keeping tasks balanced when one key, or one row's copies, make up much of a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,3 +60,18 @@ def in_one_shuffle(
         return steps(df.repartition(*keys))
     hot_rows, other_rows = hot.split(df, keys)
     return steps(other_rows.repartition(*keys)).union(steps(hot_rows))
+
+
+def distinct_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` for a stream whose ``keys`` determine its other columns.
+
+    On a stream Spark shuffles every copy of a row to one state partition. Here copies are first
+    combined within each Arrow batch, so a row that is sent millions of times arrives there seldom.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(combine, rows.schema).dropDuplicates(list(keys))

@@ -8,7 +8,7 @@ from causebridge.plans.corrections import merge_corrections
 from causebridge.plans.edits import apply_dictionary_edits, recurate
 from causebridge.queries.build import built_warehouse
 from causebridge.queries.inputs import CORRECTIONS, DICTIONARY, EDITS, SHEET, Inputs, open_warehouse
-from causebridge.schema import ARRIVAL, LABEL, RECORD_ID
+from causebridge.schema import ARRIVAL, LABEL, RECORD_ID, RESOLVER_COLUMNS
 
 
 def corrections_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def dictionary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     inputs, warehouse = Inputs(spark, data_dir), open_warehouse(spark, out_dir)
     master_stage(warehouse, inputs.path(SHEET), resume=True)
     apply_dictionary_edits(warehouse, inputs.read(DICTIONARY), inputs.read(EDITS))
-    return warehouse.read_resolver()
+    return warehouse.read_resolver().select(*RESOLVER_COLUMNS, "orden", changes.EDITS.id)
 
 
 def recurate_after_edits(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from causebridge import schema
 from causebridge.operators.classification import build_master
+from causebridge.operators.curation import unmapped_keys
 from causebridge.operators.resolver import build_resolver
 from causebridge.plans.warehouse import Warehouse
 from causebridge.sources import files
@@ -70,6 +71,11 @@ class Inputs:
         """The resolver with each code's official title and chapter."""
         return materialize(build_resolver(self.read(DICTIONARY), self.master))
 
+    @cached_property
+    def unknown_keys(self) -> DataFrame:
+        """The records' keys that the dictionary lacks."""
+        return unmapped_keys(self.records, self.resolver)
+
 
 def open_warehouse(spark: SparkSession, out_dir: str | None) -> Warehouse:
     """The warehouse at ``out_dir``, or a new one that lasts as long as the application."""

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from causebridge.operators import reviews, similarity
+from causebridge.operators import proposals, reviews, similarity
 from causebridge.operators.classification import coded_entries
 from causebridge.plans.suggestions import evaluate_model, suggest_codes
 from causebridge.queries.inputs import REVIEWS, Inputs, open_warehouse
@@ -17,13 +17,13 @@ HOLDOUT_START = datetime(2025, 1, 1, tzinfo=UTC)
 def loose_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match unknown keys to known ones regardless of accents, punctuation and spacing."""
     inputs = Inputs(spark, data_dir)
-    return similarity.loose_matches(inputs.records, inputs.resolver)
+    return similarity.loose_matches(inputs.unknown_keys, inputs.resolver)
 
 
 def nearest_dictionary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer up to three known keys within three edits of each unknown one."""
     inputs = Inputs(spark, data_dir)
-    return similarity.nearest_labels(inputs.records, inputs.resolver)
+    return similarity.nearest_labels(inputs.unknown_keys, inputs.resolver)
 
 
 def spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,18 @@ def spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_master_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the whole classification for titles that resemble each unknown key."""
     inputs = Inputs(spark, data_dir)
-    return similarity.similar_titles(inputs.records, inputs.resolver, coded_entries(inputs.sheet))
+    return similarity.similar_titles(inputs.unknown_keys, coded_entries(inputs.sheet))
+
+
+def proposed_dictionary_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft a dictionary entry for each unknown key that plainly respells a known one."""
+    inputs = Inputs(spark, data_dir)
+    return proposals.propose_entries(inputs.records, inputs.resolver, inputs.read(REVIEWS))
+
+
+def coder_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each human coder gives up, and agrees with well-established verdicts."""
+    return reviews.coder_agreement(Inputs(spark, data_dir).read(REVIEWS))
 
 
 def curate_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build compiles more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond this many groups in a task, 128 by default, sketch aggregates sort all their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The default, INT96, has no column statistics, so filters on arrival could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -140,6 +140,13 @@ class StoredTable:
         base = self.current()
         return self.rewrite(base, base.file_names, rows, notes)
 
+    def superseded_files(self, keep_versions: int = 2) -> list[str]:
+        """The files that the latest ``keep_versions`` no longer use; nothing here deletes them."""
+        versions = [self.version(number) for number in range(self.current().number + 1)]
+        in_use = {path for version in versions[-max(keep_versions, 1) :] for path in version.files}
+        unused = {path for version in versions for path in version.files} - in_use
+        return sorted(files.join(self.path, path) for path in unused)
+
     def _marker(self, number: int) -> str:
         return files.join(self.path, "_versions", f"{number:010d}.json")
 

@@ -12,8 +12,14 @@ from causebridge.plans.warehouse import Warehouse
 from causebridge.sources import files
 from causebridge.sources.scratch import scratch_scope
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept off the heap, checkpointed by its changes, and written without being read first.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -70,11 +76,12 @@ def start_revisions(
         finally:
             revised.unpersist()
 
-    writer = writer.outputMode("update").foreachBatch(store_batch)
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(STATE_STORE_SETTING, _ROCKSDB)
+    # A query takes its own copy of the settings as it starts, so the session gets them back.
+    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_STORE_DEFAULTS[name])
     try:
-        return writer.start()
+        return writer.outputMode("update").foreachBatch(store_batch).start()
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -14,6 +14,7 @@ from causebridge.operators.curation import coded
 from causebridge.operators.joins import lookup_join
 from causebridge.operators.ordering import top_per_group
 from causebridge.operators.screening import line_hash
+from causebridge.operators.skew import distinct_stream
 from causebridge.plans.upsert import upsert
 from causebridge.plans.warehouse import Warehouse
 from causebridge.schema import ARRIVAL, CODE, COUNT, FACILITY, KEY, RECORD_ID, RECORD_SCHEMA
@@ -85,11 +86,13 @@ def start_weekly_series(
     line in the period.
     """
     records = feed.read(warehouse.spark, RECORD_SCHEMA).where(period.covers_record())
-    weeks = (
+    lines = (
         coded(records, resolver, feed.spellings)
         .where(is_clinical())
         .select(RECORD_ID, line_hash(records), care_week(), CODE, COUNT)
-        .dropDuplicates([RECORD_ID, "line_hash"])
+    )
+    weeks = (
+        distinct_stream(lines, [RECORD_ID, "line_hash"])
         .groupBy("week_start", CODE)
         .agg(F.count("*").alias("records"), sum_or_zero(COUNT).alias("visits"))
     )

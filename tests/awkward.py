@@ -116,9 +116,10 @@ def tables() -> dict[str, list[dict]]:
             "revision_id": number,
             "glosa_causa": pick(LABELS[-24:]),
             "codigo_asignado": pick([None, "CA00", "CA00", "1E32"]),
+            "revisor_id": pick([None, 1, 2]),
             "revisado_en": pick(MOMENTS),
         }
-        for number in range(60)
+        for number in range(90)
     ]
     uploads = [workbook(*SHEET), workbook(*SHEET), workbook(*DRAFT), None, b""]
     return {

@@ -9,8 +9,10 @@ import pytest
 
 from causebridge.operators import similarity
 from causebridge.operators.classification import build_master
+from causebridge.operators.curation import unmapped_keys
+from causebridge.operators.proposals import propose_entries
 from causebridge.operators.resolver import build_resolver
-from causebridge.schema import DICTIONARY_SCHEMA, SHEET_SCHEMA
+from causebridge.schema import DICTIONARY_SCHEMA, REVIEW_SCHEMA, SHEET_SCHEMA
 from tests.support import (
     edit_distance,
     entry,
@@ -49,8 +51,9 @@ def test_nearest_labels_equal_comparing_all_pairs(spark, max_distance, count):
             for choice, (distance, known) in enumerate(ranked, 1)
             if distance <= max_distance
         ]
-    records = records_labelled(spark, [*labels, None])
-    found = similarity.nearest_labels(records, resolver_of(spark, codes), max_distance, count)
+    resolver = resolver_of(spark, codes)
+    unknown = unmapped_keys(records_labelled(spark, [*labels, None]), resolver)
+    found = similarity.nearest_labels(unknown, resolver, max_distance, count)
     assert rows_of(found) == in_order(expected)
 
 
@@ -70,12 +73,9 @@ def test_similar_titles_equal_comparing_all_pairs(spark, threshold):
             expected.append((key, str(code), f"{title} (x)", shared / either))
     rows = [(str(code), f"- {title} (x)") for code, title in enumerate(titles)]
     sheet = frame(spark, SHEET_SCHEMA, sheet_rows(*rows, ("1", titles[-9]), ("untitled", None)))
-    found = similarity.similar_titles(
-        records_labelled(spark, [*labels, None]),
-        resolver_of(spark, {titles[0]: "known"}),
-        build_master(sheet),
-        threshold,
-    )
+    records = records_labelled(spark, [*labels, None])
+    unknown = unmapped_keys(records, resolver_of(spark, {titles[0]: "known"}))
+    found = similarity.similar_titles(unknown, build_master(sheet), threshold)
     assert rows_of(found) == in_order(expected)
 
 
@@ -106,3 +106,22 @@ def test_a_slip_at_the_end_of_a_very_long_label_is_seen(spark):
     records = records_labelled(spark, [text + "AB", text + "AC", text + "XY"])
     found = similarity.spelling_families(records, resolver_of(spark, {}))
     assert rows_of(found, "family_size") == [(1,), (2,), (2,)]
+
+
+def test_only_undisputed_respellings_are_proposed_and_adding_them_maps_their_records(spark):
+    resolver = resolver_of(spark, {"NEUMONÍA AGUDA": "a", "GRADO I": "b", "GRADO II": "c"})
+    respelt = ["neumonia -- aguda.", *[" - Neumonía aguad"] * 2, "NEUMONÍA AGUAD"]
+    records = records_labelled(spark, [*respelt, "Grado IX", "Neumonía ayuda", "Otra", None])
+    votes = {"neumonía aguad": "a", "neumonía ayuda": "z"}
+    reviews = [
+        {"revision_id": number, "glosa_causa": label, "codigo_asignado": code}
+        for number, (label, code) in enumerate(votes.items())
+    ]
+    drafts = propose_entries(records, resolver, frame(spark, REVIEW_SCHEMA, reviews))
+    assert rows_of(drafts, "glosa_original", "codigo_tallo_cie11", "records", "confirmed") == [
+        (" - Neumonía aguad", "a", 3, True),
+        ("neumonia -- aguda.", "a", 1, False),
+    ]
+    entries = drafts.withColumnRenamed("records", "orden").select(DICTIONARY_SCHEMA.names)
+    remaining = unmapped_keys(records, resolver.unionByName(build_resolver(entries)))
+    assert rows_of(remaining) == [("GRADO IX", 1), ("NEUMONÍA AYUDA", 1), ("OTRA", 1)]

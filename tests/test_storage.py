@@ -39,6 +39,14 @@ def test_the_latest_version_is_found_and_earlier_ones_stay_readable(table):
     assert table.read(table.version(2)).first()["v"] == 2
 
 
+def test_superseded_files_are_listed_once_no_kept_version_uses_them(table):
+    first = sorted(map(str, Path(table.path).glob("*.parquet")))
+    table.replace(table.read())
+    assert table.superseded_files() == []
+    table.replace(table.read())
+    assert table.superseded_files() == first
+
+
 def test_a_writer_that_was_overtaken_fails(table):
     base = table.current()
     table.replace(table.read())
