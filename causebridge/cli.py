@@ -18,7 +18,6 @@ from causebridge.plans.warehouse import Warehouse
 from causebridge.queries.catalog import named_queries, stores_tables
 from causebridge.schema import CORRECTION_SCHEMA, EDIT_SCHEMA, LABEL, SERIES_BREAK_CODES
 from causebridge.session import create_session
-from causebridge.sources.dictionary import read_dictionary
 from causebridge.sources.scratch import materialize
 from causebridge.sources.tables import COMPRESSION, read_parquet
 from causebridge.streaming import curation, monitors
@@ -109,7 +108,7 @@ def _edit(spark: SparkSession, args: Namespace) -> build.Figures:
     """Apply dictionary edits to the resolver and the curated table."""
     warehouse = Warehouse(spark, args.out)
     edits = read_parquet(spark, args.edits, EDIT_SCHEMA.names)
-    figures = apply_dictionary_edits(warehouse, read_dictionary(spark, args.dictionary), edits)
+    figures = apply_dictionary_edits(warehouse, edits)
     recurate(warehouse)
     return figures | _coverage(spark, args)
 
@@ -164,7 +163,7 @@ def _parser() -> ArgumentParser:
     command(_curate, *for_records, *stage)
     command(_coverage, "--out")
     command(_correct, "--corrections", "--out")
-    command(_edit, "--edits", "--dictionary", "--out")
+    command(_edit, "--edits", "--out")
     command(_deliver, "--records", "--delivery", "--out")
     command(
         _stream, "--inbox", "--out", "--interval", "--files-per-batch", "--past-records"

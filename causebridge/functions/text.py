@@ -8,9 +8,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The 25 code points with the Unicode White_Space property. Java's \s and Spark's default trim
-# know only ASCII ones.
-WHITE_SPACE = "".join(
+# Unicode white space. Java's \s and Spark's trim know only the ASCII kind.
+_SPACE = "".join(
     chr(point)
     for point in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
     + (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -20,7 +19,7 @@ _SPACE = r"\p{IsWhite_Space}"
 _SPACE_BEFORE = rf"(?:\G|(?<!{_SPACE})){_SPACE}*+"
 
 # Characters that forms use to indent a label.
-_LABEL_INDENT = " -."
+_LABEL_INDENT = r"[ \-.]"
 # An ICD-10 category such as J12, and one with an optional subcategory such as U07.1.
 _OLD_CATEGORY = "[A-Z][0-9][0-9]"
 _OLD_CODE = rf"{_OLD_CATEGORY}(?:\.[0-9])?"
@@ -30,7 +29,7 @@ Step = Callable[[Column | str], Column]
 
 def trim_white_space(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
 def replace_nbsp(label: Column | str) -> Column:
@@ -40,7 +39,7 @@ def replace_nbsp(label: Column | str) -> Column:
 
 def strip_label_prefix(label: Column | str) -> Column:
     """Remove the spaces, hyphens and dots that indent a label on its form."""
-    return F.ltrim(label, F.lit(_LABEL_INDENT))
+    return F.regexp_replace(label, rf"\A{_LABEL_INDENT}++", "")
 
 
 def strip_parentheses(label: Column | str) -> Column:

@@ -13,7 +13,7 @@ from causebridge.functions.lines import has_key
 from causebridge.functions.text import character_grams
 from causebridge.operators.fanout import spread, with_row_ids
 from causebridge.operators.joins import lookup_join
-from causebridge.operators.keys import label_keys, with_cached_key
+from causebridge.operators.keys import common_spellings, label_keys, with_cached_key
 from causebridge.operators.reviews import ASSIGNED_CODE, review_votes
 from causebridge.schema import CODE, KEY, LABEL
 from causebridge.sources.scratch import materialize
@@ -94,7 +94,8 @@ def predict_reviews(reviews: DataFrame, model: DataFrame) -> DataFrame:
     keys = label_keys(reviews).where(has_key()).select(KEY).distinct()
     distinct = reviews.select("revision_id", LABEL, ASSIGNED_CODE).distinct()
     predictions = materialize(predict_codes(keys, model))
-    return lookup_join(with_cached_key(distinct), predictions, [KEY], "inner").drop(KEY)
+    keyed = with_cached_key(distinct, spellings=common_spellings(reviews))
+    return lookup_join(keyed, predictions, [KEY], "inner").drop(KEY)
 
 
 def accuracy(predicted_reviews: DataFrame) -> DataFrame:

@@ -181,7 +181,6 @@ def one_edit_links(keys: DataFrame) -> DataFrame:
         .select("node", F.array(F.struct(*gap), on_character).alias("holes"))
         .select("node", F.inline("holes"))
         .dropna()
-        .repartition("high", "low")
         # The keys around a hole differ in one character, so the alphabet bounds their number.
         .withColumn("first", F.min("node").over(Window.partitionBy("high", "low")))
         .where(F.col("first") != F.col("node"))

@@ -27,6 +27,11 @@ from causebridge.schema import (
 )
 
 
+def records_per_code(curated: DataFrame) -> DataFrame:
+    """The curated records under each code, title and chapter; all three are null if unmapped."""
+    return curated.groupBy(CODE, CODE_TITLE, CHAPTER_NAME).agg(F.count("*").alias("records"))
+
+
 def collapse_by_code(
     records: DataFrame, resolver: DataFrame, by: Sequence[str] = (CODE,), measure: str = COUNT
 ) -> DataFrame:

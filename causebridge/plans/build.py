@@ -96,8 +96,9 @@ def resolver_stage(
         store_findings(warehouse, "ignored_entries", ignored_entries(entries))
         unresolved = unresolved_codes(build_resolver(entries), master)
         count = store_findings(warehouse, "unresolved_codes", unresolved)
-        resolver = build_resolver(entries, master, break_codes)
-        table.overwrite(resolver, made_from | {"n_unresolved": count})
+        location = dictionary and files.absolute(spark, dictionary)
+        notes = made_from | {"dictionary": location, "n_unresolved": count}
+        table.overwrite(build_resolver(entries, master, break_codes), notes)
     findings = {"n_unresolved": table.current().notes["n_unresolved"]}
     return report_figures("resolver", resolver_profile(table.read())) | findings
 

@@ -7,25 +7,32 @@ from causebridge.functions.columns import named, sum_or_zero, sums
 from causebridge.operators.changes import merge_dictionary, rejected_changes
 from causebridge.operators.curation import curate
 from causebridge.operators.keys import with_key
+from causebridge.operators.resolver import check_entries
 from causebridge.plans.build import Figures, resolver_stage, store_findings
 from causebridge.plans.warehouse import LABEL_NOTE, NAMES_NOTE, UPSTREAM, Warehouse
 from causebridge.schema import ATTRIBUTES, CODE, COUNT, KEY, SERIES_BREAK_CODES
+from causebridge.sources.dictionary import read_dictionary
 from causebridge.sources.scratch import materialize, scratch_scope
 from causebridge.sources.tables import distinct_file_names, file_name
 
 
 def apply_dictionary_edits(
-    warehouse: Warehouse, dictionary: DataFrame, edits: DataFrame
+    warehouse: Warehouse, edits: DataFrame, dictionary: DataFrame | None = None
 ) -> Figures:
-    """Store the dictionary with its edits applied, and rebuild the resolver from it.
+    """Store a dictionary with the edits applied and rebuild the resolver; follow with ``recurate``.
 
-    The resolver keeps the break codes it was built with. Follow with ``recurate``.
+    The dictionary is by default the one behind the stored resolver, which also keeps its break
+    codes. Applying the same edits again changes nothing.
     """
-    earlier = warehouse.resolver.current().notes if warehouse.resolver.exists() else {}
+    resolver = warehouse.resolver
+    if dictionary is None:
+        dictionary = read_dictionary(warehouse.spark, resolver.current().notes["dictionary"])
+    codes = resolver.current().notes["break_codes"] if resolver.exists() else SERIES_BREAK_CODES
+    merged = merge_dictionary(dictionary, edits)
+    check_entries(merged)
     store_findings(warehouse, "ignored_edits", rejected_changes(edits))
-    warehouse.dictionary.replace(merge_dictionary(dictionary, edits))
-    break_codes = earlier.get("break_codes", SERIES_BREAK_CODES)
-    return resolver_stage(warehouse, warehouse.dictionary.path, break_codes=break_codes)
+    warehouse.dictionary.replace(merged)
+    return resolver_stage(warehouse, warehouse.dictionary.path, break_codes=codes)
 
 
 @scratch_scope()

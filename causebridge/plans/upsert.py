@@ -18,7 +18,7 @@ def files_holding(table: StoredTable, version: Version, keys: DataFrame) -> set[
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Add ``rows`` in place of any stored rows with their keys. Doing it twice changes nothing."""
     if not table.exists():
-        table.overwrite(rows)
+        table.overwrite(rows.hint("rebalance"))
     elif not rows.isEmpty():
         base, incoming = table.current(), rows.select(*keys)
         touched = files_holding(table, base, incoming)

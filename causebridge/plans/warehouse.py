@@ -23,7 +23,7 @@ class Warehouse:
         self.resolver = self.table("resolver")
         self.curated = self.table("curated")
         # Inside the curated table, so that a rebuild from raw records also forgets what was merged.
-        self.applied_corrections = self.table("curated", "_applied_corrections")
+        self.applied_corrections = self.table("curated", "_corrections", "applied")
         self.rejected_corrections = self.report("rejected_corrections")
 
     def path(self, *names: str) -> str:

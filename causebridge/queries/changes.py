@@ -23,7 +23,7 @@ def dictionary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Apply the edits to the dictionary and store the resolver that results."""
     inputs, warehouse = Inputs(spark, data_dir), open_warehouse(spark, out_dir)
     master_stage(warehouse, inputs.path(SHEET), resume=True)
-    apply_dictionary_edits(warehouse, inputs.read(DICTIONARY), inputs.read(EDITS))
+    apply_dictionary_edits(warehouse, inputs.read(EDITS), inputs.read(DICTIONARY))
     return warehouse.read_resolver().select(*RESOLVER_COLUMNS, "orden", changes.EDITS.id)
 
 
@@ -33,7 +33,7 @@ def recurate_after_edits(
     """Update the stored curated table to the edited dictionary, and report what moved."""
     inputs = Inputs(spark, data_dir)
     warehouse = built_warehouse(inputs, out_dir)
-    apply_dictionary_edits(warehouse, inputs.read(DICTIONARY), inputs.read(EDITS))
+    apply_dictionary_edits(warehouse, inputs.read(EDITS), inputs.read(DICTIONARY))
     return recurate(warehouse)
 
 

@@ -3,8 +3,9 @@
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -35,10 +36,15 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, spelt as ``DataFrame.inputFiles`` spells it."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path from its root, with its scheme."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toString()
+
+
+def input_paths(df: DataFrame) -> list[str]:
+    """The sorted files that ``df`` reads, spelt as ``absolute`` spells them and not as URIs."""
+    return sorted(unquote(uri).replace(":///", ":/", 1) for uri in df.inputFiles())
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -45,12 +45,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table and read that back.
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once into a scratch table and read that back, by default in its own session.
 
     This cuts the lineage, saves a second scan of the records where a result is used twice, and
     lets the optimizer choose later joins by the result's real size.
     """
-    path = files.join(scratch_folder(df.sparkSession), "rows")
+    spark = spark or df.sparkSession
+    path = files.join(scratch_folder(spark), "rows")
     df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

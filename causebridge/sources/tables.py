@@ -105,8 +105,8 @@ class StoredTable:
 
         ``folders`` sorts the files into subfolders by values that the table itself does not keep.
         """
-        inside = files.full_uri(self.spark, self.path) + "/"
-        if any(f"{path}/".startswith(inside) for path in rows.inputFiles()):
+        inside = files.absolute(self.spark, self.path) + "/"
+        if any(f"{path}/".startswith(inside) for path in files.input_paths(rows)):
             raise BuildError(f"overwriting {self.path} would destroy the input of the same job")
         folders = folders or {}
         rows.withColumns(folders).write.parquet(
@@ -155,8 +155,8 @@ class StoredTable:
 
     def _data_files(self, folder: str, schema: StructType, depth: int) -> list[str]:
         """The files in ``folder``, which lie ``depth`` folders deep, relative to the table."""
-        uris = self.spark.read.schema(schema).parquet(folder).inputFiles()
-        return sorted("/".join(uri.split("/")[-1 - depth :]) for uri in uris)
+        paths = files.input_paths(self.spark.read.schema(schema).parquet(folder))
+        return ["/".join(path.split("/")[-1 - depth :]) for path in paths]
 
     def _publish(self, version: Version) -> Version:
         try:

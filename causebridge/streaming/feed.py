@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from causebridge.plans.warehouse import Warehouse
 from causebridge.sources import files
-from causebridge.sources.scratch import scratch_scope
+from causebridge.sources.scratch import materialize, scratch_scope
 
 # State is kept off the heap, checkpointed by its changes, and written without being read first.
 STATE_STORE_DEFAULTS = {
@@ -68,13 +68,8 @@ def start_revisions(
 
     @scratch_scope()
     def store_batch(revised: DataFrame, _batch_id: int) -> None:
-        revised.persist()
-        try:
-            # Every state partition must run once, whichever of them ``store`` goes on to read.
-            revised.count()
-            store(revised)
-        finally:
-            revised.unpersist()
+        # The stateful plan must run exactly once, and its own session has no adaptive execution.
+        store(materialize(revised, spark))
 
     # A query takes its own copy of the settings as it starts, so the session gets them back.
     unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]

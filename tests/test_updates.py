@@ -20,7 +20,6 @@ from causebridge.plans.corrections import (
 from causebridge.plans.deliveries import DeliveryTable, backfill, delivery_summary
 from causebridge.plans.edits import apply_dictionary_edits, recurate
 from causebridge.schema import CODE, CORRECTION_SCHEMA, EDIT_SCHEMA, RECORD_ID, RECORD_SCHEMA
-from causebridge.sources.dictionary import bundled_dictionary
 from tests.support import (
     correction,
     edit,
@@ -61,7 +60,7 @@ def test_corrections_give_the_same_table_late_or_twice(built):
     assert rows_of(built.rejected_corrections.read(), "correccion_id") == [(7,)]
 
 
-@pytest.mark.parametrize("place", ["curated/_versions", "_applied_corrections"])
+@pytest.mark.parametrize("place", ["curated/_versions", "_corrections/applied"])
 def test_a_stopped_merge_leaves_a_whole_table_and_can_be_completed(built, place):
     refresh_monthly_totals(built)
     with stop_before_publishing(place):
@@ -99,7 +98,7 @@ def test_edits_reach_the_curated_table_without_the_raw_records(spark, built):
     changes = [edit(1, moment, "upsert", 50, "Tos", "CA00"), edit(2, moment, "propose", 1, "", "")]
     edits = frame(spark, EDIT_SCHEMA, changes)
     before = built.curated.current()
-    apply_dictionary_edits(built, bundled_dictionary(spark), edits)
+    apply_dictionary_edits(built, edits)
     assert rows_of(built.report("ignored_edits").read(), "edicion_id") == [(2,)]
     with stop_before_publishing("curated"):
         recurate(built)
@@ -113,7 +112,7 @@ def test_edits_reach_the_curated_table_without_the_raw_records(spark, built):
     assert len(before.file_names & built.curated.current().file_names) == 1
 
     once = rows_of(built.read_resolver())
-    apply_dictionary_edits(built, built.dictionary.read(), edits)
+    apply_dictionary_edits(built, edits)
     assert rows_of(built.read_resolver()) == once
     assert recurate(built).isEmpty()
 
