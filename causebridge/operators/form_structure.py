@@ -37,6 +37,16 @@ MIN_AGREEMENT = 0.6
 
 # Fractions become whole multiples of this, so that their sums are exact in any order.
 _SCALE = 256
+_STRUCTURE = pa.schema(
+    {
+        KEY: pa.string(),
+        "forms": pa.int64(),
+        "es_total": pa.bool_(),
+        "grupo": pa.string(),
+        "part_of": pa.string(),
+        "agreement": pa.float64(),
+    }
+)
 
 Parts = dict[int, list[int]]
 # Given a line's counts and the counts of some other lines on the same forms, sums to report.
@@ -63,13 +73,13 @@ def infer_form_structure(
     subtotals = {line: parts[line] for line in sorted(agreement)}
     names, groups = dict(enumerate(keys)), _groups(subtotals, usage)
     rows = [
-        (key, usage[line], line in subtotals, names.get(groups.get(line)))
-        + (names.get(whole), agreement.get(whole))
+        {KEY: key, "forms": usage[line], "es_total": line in subtotals}
+        | {"grupo": names.get(groups.get(line)), "part_of": names.get(whole)}
+        | {"agreement": agreement.get(whole)}
         for line, key in names.items()
         for whole in [whole for whole in subtotals if line in subtotals[whole]] or [None]
     ]
-    columns = "forms long, es_total boolean, grupo string, part_of string, agreement double"
-    return records.sparkSession.createDataFrame(rows, f"{KEY} string, {columns}")
+    return records.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _STRUCTURE))
 
 
 def _form_lines(records: DataFrame, min_share: float, min_forms: int) -> list[str]:
@@ -115,8 +125,8 @@ def _sum_over_forms(forms: DataFrame, width: int, parts: Parts, statistic: Stati
             table = np.zeros((len(batch), width))
             table[batch["cells"].value_parent_indices(), lines] = counts
             for line, others in parts.items():
-                rows = np.flatnonzero(table[:, line])
-                found = statistic(table[rows, line, None], table[np.ix_(rows, others)])
+                rows = table[table[:, line] > 0]
+                found = statistic(rows[:, line, None], rows.take(others, axis=1))
                 sums[line] = sums.get(line, 0) + found.ravel().astype(np.int64)
         for line, values in sums.items():
             slots = np.arange(len(values))
