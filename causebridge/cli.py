@@ -180,7 +180,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.run is None:
         for name, query in named_queries().items():
-            print(f"{name:28}{query.__doc__}")
+            print(f"{name:28}{query.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

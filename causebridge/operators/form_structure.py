@@ -56,16 +56,16 @@ ship_with_tasks(__name__)
 
 
 def infer_form_structure(
-    records: DataFrame, min_share: float = 0.005, min_forms: int = 10
+    records: DataFrame, min_share: float = 0.005, min_uses: int = 10
 ) -> DataFrame:
     """One row per form line and subtotal that includes it; ``part_of`` is null if none does.
 
-    A key is a form line, rather than a slip, if it stands on ``min_share`` of the forms and on
-    at least ``min_forms``. ``es_total`` and ``grupo`` draft its dictionary entry. ``agreement``
-    is the share of forms on which the subtotal matches the sum of its parts.
+    A key is a form line, rather than a slip, if it has ``min_share`` records per form and at least
+    ``min_uses`` in all. ``es_total`` and ``grupo`` draft its dictionary entry. ``agreement`` is the
+    share of forms on which the subtotal matches the sum of its parts.
     """
     on_forms = records.where(F.col(FORM).isNotNull() & (F.col(COUNT) > 0))
-    keys = _form_lines(on_forms, min_share, min_forms)
+    keys = _form_lines(on_forms, min_share, min_uses)
     forms = _form_vectors(on_forms, keys)
     candidates, usage = _possible_parts(forms, len(keys))
     parts = _fitted_parts(forms, len(keys), candidates)
@@ -82,9 +82,9 @@ def infer_form_structure(
     return records.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _STRUCTURE))
 
 
-def _form_lines(records: DataFrame, min_share: float, min_forms: int) -> list[str]:
+def _form_lines(records: DataFrame, min_share: float, min_uses: int) -> list[str]:
     """The keys that are lines of the form, most used first. Their places are the line numbers."""
-    needed = F.greatest(records.agg(F.count_distinct(FORM)).scalar() * min_share, F.lit(min_forms))
+    needed = F.greatest(records.agg(F.count_distinct(FORM)).scalar() * min_share, F.lit(min_uses))
     usual = (
         label_keys(records)
         .where(has_key())

@@ -1,5 +1,7 @@
 """Judging uploaded workbooks, from the rows that ``sources.workbooks.parse_workbooks`` gives."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from causebridge.operators.joins import lookup_join
 from causebridge.sources.scratch import materialize
 from causebridge.sources.workbooks import parse_workbooks, sheet_rows
 
+log = logging.getLogger(__name__)
+
 OK, BAD_DEPTH = "ok", "bad_depth"
 
 _FIRST_LOOK = 8
@@ -67,17 +71,26 @@ def latest_accepted_sheet(workbooks: DataFrame) -> tuple[int, DataFrame]:
     """The id and rows of the latest workbook that passes validation; ties go to the highest id.
 
     Nearly always it is among the newest few, so the whole archive is parsed only if none of
-    those passes.
+    those passes. Why the very newest does not pass is logged, or told in the error.
     """
-    newest_first = [F.desc("published_at"), F.desc("workbook_id")]
-    dates = workbooks.select("workbook_id", "published_at")
-    newest = [row["workbook_id"] for row in dates.orderBy(*newest_first).take(_FIRST_LOOK)]
-    is_new = F.col("workbook_id").isin(newest)
+    uploads = workbooks.select("published_at", "workbook_id", "file_name")
+    newest = uploads.orderBy(F.desc("published_at"), F.desc("workbook_id")).take(_FIRST_LOOK)
+    is_new = F.col("workbook_id").isin([upload["workbook_id"] for upload in newest])
+    verdict = F.struct(*uploads.columns, "status", "detail")
+    objection = None
     for candidates in (is_new, ~is_new):
         parsed = materialize(parse_workbooks(workbooks.where(candidates)))
-        accepted = workbook_verdicts(parsed).where(F.col("status") == OK)
-        dated = accepted.join(dates.where(candidates), "workbook_id")
-        if latest := dated.orderBy(*newest_first).first():
-            chosen = latest["workbook_id"]
+        latest, accepted = (
+            workbook_verdicts(parsed)
+            .join(uploads.where(candidates), "workbook_id")
+            .agg(F.max(verdict), F.max(F.when(F.col("status") == OK, verdict)))
+            .first()
+        )
+        if latest != accepted and not objection:
+            objection = "{file_name} is rejected as {status}: {detail}".format(**latest.asDict())
+        if accepted:
+            if objection:
+                log.warning("using the older %s, because %s", accepted["file_name"], objection)
+            chosen = accepted["workbook_id"]
             return chosen, sheet_rows(parsed).where(F.col("workbook_id") == chosen)
-    raise InvalidDataError("no workbook is readable and has the required headers and valid depths")
+    raise InvalidDataError(f"no workbook can be used; {objection or 'none was given'}")

@@ -42,6 +42,7 @@ from causebridge.schema import (
 )
 from causebridge.sources import files
 from causebridge.sources.dictionary import bundled_dictionary_csv, read_dictionary
+from causebridge.sources.scratch import scratch_scope
 from causebridge.sources.tables import Notes, StoredTable, fingerprint, read_parquet
 from causebridge.sources.workbooks import read_classification
 
@@ -50,21 +51,28 @@ log = logging.getLogger(__name__)
 Figures = dict[str, Any]
 
 
-def master_stage(warehouse: Warehouse, classification: str, *, resume: bool = False) -> Figures:
+@scratch_scope()
+def master_stage(
+    warehouse: Warehouse, classification: str, *, strict_depths: bool = True, resume: bool = False
+) -> Figures:
     """Store the code master and return its profile.
 
     ``classification`` is a sheet table in Parquet, or workbooks as XLSX files or as a Parquet
-    table. Of several workbooks, the latest that passes validation is used.
+    table. Of several workbooks, the latest that passes validation is used. A sheet table with a
+    bad depth fails the stage; without ``strict_depths``, which suits a master that only serves to
+    look codes up, that depth is stored as null.
     """
     spark, table = warehouse.spark, warehouse.master
-    made_from = {"source": fingerprint(spark, classification)}
+    made_from = {"source": fingerprint(spark, classification), "strict_depths": strict_depths}
     if not (resume and _is_current(table, made_from)):
-        sheet, workbook_id = read_classification(spark, classification), None
-        if "content" in sheet.columns:
-            workbooks = require_columns(sheet, WORKBOOK_SCHEMA.names, classification)
+        source = read_classification(spark, classification)
+        if "content" in source.columns:
+            workbooks = require_columns(source, WORKBOOK_SCHEMA.names, classification)
             workbook_id, sheet = latest_accepted_sheet(workbooks)
         else:
-            check_depths(require_columns(sheet, SHEET_SCHEMA.names, classification))
+            workbook_id, sheet = None, require_columns(source, SHEET_SCHEMA.names, classification)
+            if strict_depths:
+                check_depths(sheet)
         store_findings(warehouse, "sheet_ambiguities", sheet_ambiguities(sheet))
         table.overwrite(build_master(sheet), made_from | {"workbook_id": workbook_id})
     origin = {"workbook_id": table.current().notes["workbook_id"]}

@@ -15,20 +15,27 @@ from causebridge.sources.workbooks import (
 )
 
 
-def ingest_workbooks(warehouse: Warehouse, workbooks: str) -> DataFrame:
+def ingest_workbooks(warehouse: Warehouse, path: str) -> DataFrame:
     """Store and return the worksheet rows of all workbooks, and report those that were skipped."""
-    table = warehouse.table("parsed_workbooks")
-    table.overwrite(parse_workbooks(read_workbooks(warehouse.spark, workbooks)))
-    store_findings(warehouse, "skipped_workbooks", skipped_workbooks(table.read()))
+    workbooks, table = read_workbooks(warehouse.spark, path), warehouse.table("parsed_workbooks")
+    table.overwrite(parse_workbooks(workbooks))
+    skipped = _with_file_names(skipped_workbooks(table.read()), workbooks)
+    store_findings(warehouse, "skipped_workbooks", skipped)
     return sheet_rows(table.read())
 
 
 @scratch_scope()
-def build_workbook_masters(warehouse: Warehouse, workbooks: str) -> DataFrame:
+def build_workbook_masters(warehouse: Warehouse, path: str) -> DataFrame:
     """Store and return the master of every valid workbook; report their profiles and the rest."""
-    parsed = materialize(parse_workbooks(read_workbooks(warehouse.spark, workbooks)))
-    store_findings(warehouse, "rejected_workbooks", rejected_workbooks(parsed))
-    table = warehouse.table("workbook_masters")
+    workbooks, table = read_workbooks(warehouse.spark, path), warehouse.table("workbook_masters")
+    parsed = materialize(parse_workbooks(workbooks))
+    rejected = _with_file_names(rejected_workbooks(parsed), workbooks)
+    store_findings(warehouse, "rejected_workbooks", rejected)
     table.overwrite(workbook_masters(parsed, warehouse.report("rejected_workbooks").read()))
-    warehouse.report("workbook_profiles").overwrite(master_profile(table.read(), ["workbook_id"]))
+    profiles = _with_file_names(master_profile(table.read(), ["workbook_id"]), workbooks)
+    warehouse.report("workbook_profiles").overwrite(profiles)
     return table.read()
+
+
+def _with_file_names(report: DataFrame, workbooks: DataFrame) -> DataFrame:
+    return report.join(workbooks.select("workbook_id", "file_name"), "workbook_id")

@@ -10,11 +10,19 @@ from causebridge.queries.inputs import DICTIONARY, RECORDS, SHEET, WORKBOOKS, In
 from causebridge.schema import MASTER_COLUMNS, RESOLVER_COLUMNS
 
 
+def resolved_warehouse(inputs: Inputs, out_dir: str | None) -> Warehouse:
+    """The warehouse at ``out_dir``, with its master and resolver up to date with the inputs."""
+    warehouse = open_warehouse(inputs.spark, out_dir)
+    master_stage(warehouse, inputs.path(SHEET), strict_depths=False, resume=True)
+    resolver_stage(warehouse, inputs.path(DICTIONARY), resume=True)
+    return warehouse
+
+
 def built_warehouse(inputs: Inputs, out_dir: str | None) -> Warehouse:
     """The warehouse at ``out_dir``, built from the inputs if it has no curated table yet."""
     warehouse = open_warehouse(inputs.spark, out_dir)
     if not warehouse.curated.exists():
-        run_build(warehouse, inputs.path(SHEET), inputs.path(RECORDS), inputs.path(DICTIONARY))
+        curate_stage(resolved_warehouse(inputs, warehouse.root), inputs.path(RECORDS))
     return warehouse
 
 
@@ -39,17 +47,14 @@ def master_build(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def resolver_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the lookup from label keys to codes, after the master that it needs."""
-    inputs, warehouse = Inputs(spark, data_dir), open_warehouse(spark, out_dir)
-    master_stage(warehouse, inputs.path(SHEET), resume=True)
-    resolver_stage(warehouse, inputs.path(DICTIONARY))
+    warehouse = resolved_warehouse(Inputs(spark, data_dir), out_dir)
     return warehouse.read_resolver().select(*RESOLVER_COLUMNS)
 
 
 def curate_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every record with its code and attributes, after the two stages that it needs."""
-    inputs, warehouse = Inputs(spark, data_dir), open_warehouse(spark, out_dir)
-    master_stage(warehouse, inputs.path(SHEET), resume=True)
-    resolver_stage(warehouse, inputs.path(DICTIONARY), resume=True)
+    inputs = Inputs(spark, data_dir)
+    warehouse = resolved_warehouse(inputs, out_dir)
     curate_stage(warehouse, inputs.path(RECORDS))
     return warehouse.read_curated()
 

@@ -22,7 +22,7 @@ def corrections_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 def dictionary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the edits to the dictionary and store the resolver that results."""
     inputs, warehouse = Inputs(spark, data_dir), open_warehouse(spark, out_dir)
-    master_stage(warehouse, inputs.path(SHEET), resume=True)
+    master_stage(warehouse, inputs.path(SHEET), strict_depths=False, resume=True)
     apply_dictionary_edits(warehouse, inputs.read(EDITS), inputs.read(DICTIONARY))
     return warehouse.read_resolver().select(*RESOLVER_COLUMNS, "orden", changes.EDITS.id)
 

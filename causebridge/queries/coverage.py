@@ -8,7 +8,10 @@ from causebridge.queries.inputs import Inputs
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records with and without a code."""
+    """Count the records with and without a code.
+
+    ``plans.build.stored_coverage`` gives the same row from a stored curated table alone.
+    """
     inputs = Inputs(spark, data_dir)
     return coverage.coverage(tally(inputs.records, inputs.resolver), weight_col="records")
 

@@ -11,7 +11,7 @@ from causebridge.plans.build import (
     run_build,
     stored_coverage,
 )
-from causebridge.queries.build import full_build
+from causebridge.queries.build import full_build, resolver_build
 from causebridge.queries.inputs import DICTIONARY, DRAFT, RECORDS, SHEET
 from causebridge.queries.sql import statements
 from causebridge.schema import CODE, CODE_TITLE
@@ -54,6 +54,12 @@ def test_a_bad_depth_leaves_the_stored_master_alone(odd, warehouse):
     assert warehouse.master.current() == before
 
 
+def test_a_bad_depth_does_not_stop_a_query_that_only_looks_codes_up(spark, tmp_path):
+    awkward.write_tables(tmp_path, **{SHEET: awkward.tables()[DRAFT]})
+    resolver = resolver_build(spark, str(tmp_path))
+    assert_matches_sql(resolver, statements()["resolver_build"], tmp_path)
+
+
 def test_a_restart_keeps_finished_stages_and_redoes_the_rest(odd, warehouse):
     sheet, records, dictionary = map(odd.path, (SHEET, RECORDS, DICTIONARY))
     run_build(warehouse, sheet, records)

@@ -116,8 +116,9 @@ def test_masters_take_chapter_names_from_their_own_workbook(warehouse, tmp_path)
     table = write_file(tmp_path / "uploads.parquet", WORKBOOK_SCHEMA, contents)
     masters = build_workbook_masters(warehouse, table)
     assert rows_of(masters, "workbook_id", "nombre_capitulo") == [(1, "Mind"), (2, None)]
-    assert rows_of(warehouse.report("rejected_workbooks").read()) == [(3, "bad_depth", "row 2")]
-    profiles = warehouse.report("workbook_profiles").read()
+    rejected = warehouse.report("rejected_workbooks").read()
+    assert rows_of(rejected) == [(3, "bad_depth", "row 2", "same.xlsx")]
+    profiles = warehouse.report("workbook_profiles").read().drop("file_name")
     assert rows_of(profiles) == [(1, 1, 1, 1, 0), (2, 1, 1, 0, 0)]
 
 
@@ -130,14 +131,16 @@ def test_a_folder_of_files_is_ingested_and_bad_ones_are_listed(warehouse, tmp_pa
         (folder / name).write_bytes(content)
     sheet = ingest_workbooks(warehouse, str(folder))
     assert rows_of(sheet, "code") == [("6A00",)] * 2 + [(None,)] * 2
-    assert rows_of(warehouse.report("skipped_workbooks").read(), "problem") == [("unreadable",)] * 2
+    assert rows_of(warehouse.report("skipped_workbooks").read(), "file_name", "problem") == [
+        (f"file:{folder / name}", "unreadable") for name in ("b.xlsx", "é 50%.xlsx")
+    ]
 
 
 def test_the_latest_valid_workbook_is_found_behind_any_number_of_bad_ones(spark):
     rows = uploads(GOOD, GOOD, GOOD, *[with_depth(999)] * 20, day=lambda n: {1: 2, 3: 1}.get(n, n))
     chosen, sheet = latest_accepted_sheet(frame(spark, WORKBOOK_SCHEMA, rows))
     assert (chosen, sheet.count()) == (2, 2)
-    with pytest.raises(InvalidDataError, match="no workbook"):
+    with pytest.raises(InvalidDataError, match="same.xlsx is rejected as bad_depth: row 2"):
         latest_accepted_sheet(frame(spark, WORKBOOK_SCHEMA, rows[3:]))
 
 
