@@ -16,7 +16,10 @@ _SPACE = "".join(
 )
 _SPACE = r"\p{IsWhite_Space}"
 # Entered only at its first character, so a long run of padding is scanned once.
-_SPACE_BEFORE = rf"(?:\G|(?<!{_SPACE})){_SPACE}*+"
+_SPACE_BEFORE = rf"(?<!{_SPACE}){_SPACE}*+"
+# Up to a line's last visible character. Patterns step over a line with it once they know that it
+# holds no match, instead of trying again at every place; pasted text then takes linear time.
+_REST_OF_LINE = rf"[^\n]*(?<!{_SPACE})"
 
 # Characters that forms use to indent a label.
 _LABEL_INDENT = r"[ \-.]"
@@ -29,7 +32,7 @@ Step = Callable[[Column | str], Column]
 
 def trim_white_space(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.regexp_replace(text, rf"\A{_SPACE}++|{_SPACE_BEFORE}\z", "")
 
 
 def replace_nbsp(label: Column | str) -> Column:
@@ -47,12 +50,16 @@ def strip_parentheses(label: Column | str) -> Column:
 
     Groups do not nest: each ends at the first closing parenthesis.
     """
-    return F.regexp_replace(label, rf"{_SPACE_BEFORE}\([^\n)]*+\){_SPACE}*+", " ")
+    group = r"\([^\n)]*+\)"
+    word, unclosed = rf"[^({_SPACE}]++", rf"(?!{group})\({_REST_OF_LINE}"
+    kept = rf"(?:{_SPACE}*+(?:{word}|{unclosed}))*+"
+    return F.regexp_replace(label, rf"\G({kept}){_SPACE}*+{group}{_SPACE}*+", "$1 ")
 
 
 def strip_embedded_code(label: Column | str) -> Column:
     """Cut the last line at its first ICD-10 code, even where that lies inside a word."""
-    return F.regexp_replace(label, rf"{_SPACE_BEFORE}{_OLD_CATEGORY}[^\n]*+\z", "")
+    cut = rf"{_SPACE_BEFORE}{_OLD_CATEGORY}[^\n]*+\z"
+    return F.regexp_replace(label, rf"{cut}|({_OLD_CATEGORY}{_REST_OF_LINE})", "$1")
 
 
 def upper_and_strip(label: Column | str) -> Column:

@@ -101,7 +101,7 @@ def similar_titles(
     either = F.size("grams") + F.size("title_grams") - F.col("shared")
     return (
         _likely_pairs(keys, titles, threshold)
-        .join(keys, "id")
+        .join(keys.hint("merge"), "id")
         .join(titles.withColumnsRenamed({"id": "title_id", "grams": "title_grams"}), "title_id")
         .withColumn("shared", evaluated_once(shared))
         .where(F.col("shared") * threshold.denominator >= either * threshold.numerator)

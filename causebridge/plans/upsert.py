@@ -8,10 +8,12 @@ from causebridge.operators.joins import lookup_join
 from causebridge.sources.tables import StoredTable, Version, distinct_file_names, file_name
 
 
-def files_holding(table: StoredTable, version: Version, keys: DataFrame) -> set[str]:
+def files_holding(
+    table: StoredTable, version: Version, keys: DataFrame, nulls_match: bool = False
+) -> set[str]:
     """The names of the files with a row that matches one of ``keys``; reads only key columns."""
     located = table.read(version).select(*keys.columns, file_name())
-    matches = lookup_join(located, keys, keys.columns, "left_semi", nulls_match=True)
+    matches = lookup_join(located, keys, keys.columns, "left_semi", nulls_match=nulls_match)
     return distinct_file_names(matches)
 
 
@@ -21,6 +23,6 @@ def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
         table.overwrite(rows.hint("rebalance"))
     elif not rows.isEmpty():
         base, incoming = table.current(), rows.select(*keys)
-        touched = files_holding(table, base, incoming)
+        touched = files_holding(table, base, incoming, nulls_match=True)
         kept = lookup_join(table.read(base, touched), incoming, keys, "left_anti", nulls_match=True)
         table.rewrite(base, touched, kept.unionByName(rows).hint("rebalance"))

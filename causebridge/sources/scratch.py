@@ -49,9 +49,10 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table and read that back, by default in its own session.
 
     This cuts the lineage, saves a second scan of the records where a result is used twice, and
-    lets the optimizer choose later joins by the result's real size.
+    lets the optimizer choose later joins by the result's real size. Light compression keeps that
+    size close to the one in memory.
     """
     spark = spark or df.sparkSession
     path = files.join(scratch_folder(spark), "rows")
-    df.write.parquet(path, compression="zstd")
+    df.write.parquet(path, compression="snappy")
     return spark.read.schema(df.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 import re
 import sys
+import time
 import unicodedata
 
 import pyarrow as pa
@@ -56,9 +57,16 @@ def test_keys_equal_a_character_by_character_reading(spark, labels):
     assert evaluate(spark, text.normalize_label, labels) == {x: plain_key(x) for x in labels}
 
 
-def test_long_padding_is_handled_whole(spark):
-    label = "a" + " " * 300_000 + "b (c) D12"
-    assert evaluate(spark, text.normalize_label, [label])[label] == label[:-8].upper()
+def test_huge_labels_are_handled_whole_and_in_linear_time(spark):
+    padded, unclosed, codes = "A" + " " * 300_000 + "B", "(X " * 200_000, "J12 X " * 200_000
+    expected = {
+        f"{padded} (c) D12": padded,
+        f"{unclosed}\nend (x)": f"{unclosed}\nEND",
+        f"{codes}\nJ12 end": codes.strip(),
+    }
+    started = time.monotonic()
+    assert evaluate(spark, text.normalize_label, list(expected)) == expected
+    assert time.monotonic() - started < 60
 
 
 def test_loose_form_equals_decomposing_for_every_character(spark):
