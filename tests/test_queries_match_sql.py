@@ -1,5 +1,7 @@
 """Every query with an SQL statement returns what that statement does."""
 
+from pathlib import Path
+
 import pytest
 
 from causebridge.queries import sql
@@ -36,3 +38,8 @@ def test_on_awkward_data_in_another_time_zone(spark, odd, name):
 )
 def test_with_hot_keys_and_no_broadcasts(spark, odd, any_route, name):
     assert_matches_sql(QUERIES[name](spark, odd.data_dir), STATEMENTS[name], odd.data_dir)
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"### `{name}`" not in guide] == []
