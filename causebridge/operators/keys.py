@@ -52,12 +52,12 @@ def _cross_section(records: DataFrame) -> DataFrame:
     paths = sorted(records.inputFiles())
     if len(paths) <= FILES_TO_FILL_CACHE:
         return records
+    names = [basename(path) for path in paths[:: math.ceil(len(paths) / FILES_TO_FILL_CACHE)]]
     try:
-        file_name = records.metadataColumn("_metadata")["file_name"]
+        return records.where(records.metadataColumn("_metadata")["file_name"].isin(names))
     except AnalysisException:
+        # Rows that went through a union or an aggregate no longer know their file.
         return records
-    step = math.ceil(len(paths) / FILES_TO_FILL_CACHE)
-    return records.where(file_name.isin([basename(path) for path in paths[::step]]))
 
 
 def with_cached_key(

@@ -1,5 +1,6 @@
 """Corrections, dictionary edits, deliveries and screening, including stops and replays."""
 
+import json
 from datetime import date
 from functools import reduce
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from causebridge.cli import main
 from causebridge.errors import MissingInputError, StaleTableError
 from causebridge.operators.curation import curate
 from causebridge.plans import screening
@@ -20,6 +22,7 @@ from causebridge.plans.corrections import (
 from causebridge.plans.deliveries import DeliveryTable, backfill, delivery_summary
 from causebridge.plans.edits import apply_dictionary_edits, recurate
 from causebridge.schema import CODE, CORRECTION_SCHEMA, EDIT_SCHEMA, RECORD_ID, RECORD_SCHEMA
+from causebridge.streaming.curation import CURATED_STREAM
 from tests.support import (
     correction,
     edit,
@@ -158,3 +161,21 @@ def test_accepted_and_quarantined_records_add_up_to_the_input(odd, warehouse):
     lines = odd.records.drop("recibido_en")
     assert counts["repeat"] == lines.count() - lines.distinct().count()
     assert len(counts) == 6
+
+
+def test_the_command_line_corrects_edits_delivers_and_streams(spark, built, tmp_path, capsys):
+    def run(*command):
+        assert main([*command, "--out", built.root]) == 0
+        return json.loads(capsys.readouterr().out or "null")
+
+    corrections = write_file(tmp_path / "c", CORRECTION_SCHEMA, [correction(1, 1, "delete", 1)])
+    addition = edit(1, instant(2024, 1, 1), "upsert", 50, "Tos", "CA00")
+    edits = write_file(tmp_path / "e", EDIT_SCHEMA, [addition])
+    records = write_file(tmp_path / "r", RECORD_SCHEMA, [record(9, "tos")] * 2)
+
+    assert run("correct", "--corrections", corrections)["coverage"] == 2 / 3
+    assert run("edit", "--edits", edits)["coverage"] == 1
+    delivery = ("deliver", "--records", records, "--delivery", "1")
+    assert [run(*delivery)["added"] for _ in range(2)] == [True, False]
+    run("stream", "curation", "--inbox", records, "--past-records", records)
+    assert rows_of(spark.read.parquet(built.path(CURATED_STREAM)), CODE) == [("CA00",)] * 2
