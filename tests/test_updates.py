@@ -32,6 +32,7 @@ from tests.support import (
     records_of,
     rows_of,
     stop_before_publishing,
+    write_file,
 )
 
 
