@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from causebridge.functions.columns import sum_or_zero
+from causebridge.functions.dates import care_month
 from causebridge.functions.lines import has_key
-from causebridge.operators.curation import curate
+from causebridge.operators.curation import curate, visit_tally
 from causebridge.operators.joins import lookup_join
 from causebridge.operators.keys import with_cached_key
 from causebridge.operators.ordering import first_per_group
@@ -15,7 +17,9 @@ from causebridge.operators.resolver import keyed_entries, precision_level
 from causebridge.schema import (
     ARRIVAL,
     ATTRIBUTES,
+    CARE_DATE,
     CODE,
+    COUNT,
     DICTIONARY_SCHEMA,
     KEY,
     LABEL,
@@ -146,3 +150,22 @@ def apply_corrections(
     require_columns(upserts, [label_col], "the table of corrections")
     corrected = curate(layout.unionByName(upserts, allowMissingColumns=True), resolver, label_col)
     return untouched.unionByName(corrected, allowMissingColumns=True)
+
+
+def correction_impact(records: DataFrame, resolver: DataFrame, corrections: DataFrame) -> DataFrame:
+    """What merging the corrections would take out of, and bring into, each month and code."""
+    winners = materialize(CORRECTIONS.winners(corrections))
+    outgoing = lookup_join(records, winners.select(RECORD_ID), [RECORD_ID], "left_semi")
+    moves = outgoing.select(LABEL, CARE_DATE, COUNT, F.lit(-1).alias("sign")).union(
+        winners.where(is_upsert()).select(LABEL, CARE_DATE, COUNT, F.lit(1))
+    )
+    sign = F.col("sign")
+    return (
+        visit_tally(moves, resolver, care_month(), "sign")
+        .groupBy("month_start", CODE)
+        .agg(
+            sum_or_zero("records", sign < 0).alias("records_out"),
+            sum_or_zero("records", sign > 0).alias("records_in"),
+            F.sum(sign * F.col("visits")).alias("visits_change"),
+        )
+    )

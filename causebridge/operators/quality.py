@@ -7,10 +7,20 @@ from causebridge.functions.columns import sum_or_zero, sums
 from causebridge.functions.dates import STUDY_PERIOD, StudyPeriod, care_year
 from causebridge.functions.lines import is_administrative, is_clinical, is_mapped, is_subtotal
 from causebridge.operators.curation import coded, visit_tally
+from causebridge.operators.joins import lookup_join
 from causebridge.operators.resolver import rival_wordings
 from causebridge.operators.screening import line_hash
 from causebridge.operators.skew import find_hot_keys, in_one_shuffle
-from causebridge.schema import CARE_DATE, CODE, COUNT, FACILITY, FORM, MANAGEMENT_GROUP, RECORD_ID
+from causebridge.schema import (
+    CARE_DATE,
+    CODE,
+    COUNT,
+    FACILITY,
+    FACILITY_TYPE,
+    FORM,
+    MANAGEMENT_GROUP,
+    RECORD_ID,
+)
 
 
 def _form_lines(records: DataFrame) -> DataFrame:
@@ -77,6 +87,26 @@ def form_code_collisions(records: DataFrame, resolver: DataFrame) -> DataFrame:
     return in_one_shuffle(lines, [FORM], find_hot_keys(on_forms, [FORM]), collide)
 
 
+def implausible_counts(
+    records: DataFrame,
+    resolver: DataFrame,
+    limits: DataFrame,
+    factor: int = 10,
+    min_records: int = 100,
+) -> DataFrame:
+    """The clinical lines whose count is over ``factor`` times the 99th percentile of their like.
+
+    ``limits`` is a stored result of ``sketches.visit_quantiles``, for instance on past deliveries.
+    One that rests on fewer than ``min_records`` lines is not used, and one of 0 counts as 1.
+    """
+    like = [CODE, FACILITY_TYPE]
+    trusted = limits.where(F.col("records") >= min_records).select(*like, "p99")
+    large = coded(records.where(F.col(COUNT) > factor), resolver).where(is_clinical())
+    too_large = F.col(COUNT) / factor > F.col("p99")
+    found = lookup_join(large, trusted, like, "inner", condition=too_large, nulls_match=True)
+    return found.select(RECORD_ID, FACILITY, CARE_DATE, CODE, COUNT, "p99")
+
+
 def double_count_report(records: DataFrame, resolver: DataFrame) -> DataFrame:
     """Each year's visits by kind of line, and by what factor a naive sum overstates them."""
     return (

@@ -11,8 +11,10 @@ from causebridge.errors import InvalidDataError, MissingInputError
 from causebridge.functions.columns import sum_or_zero
 from causebridge.functions.dates import arrival_date, care_year
 from causebridge.operators.curation import curate
+from causebridge.operators.keys import common_spellings
 from causebridge.schema import ARRIVAL, CODE, COUNT
 from causebridge.sources import files
+from causebridge.sources.scratch import materialize, scratch_scope
 from causebridge.sources.tables import COMPRESSION
 
 log = logging.getLogger(__name__)
@@ -38,14 +40,20 @@ class DeliveryTable:
         names = files.names_in(self.spark, self._receipts)
         return sorted(int(name.removesuffix(".json")) for name in names)
 
-    def load(self, delivery: int, records: DataFrame, resolver: DataFrame) -> bool:
+    def load(
+        self,
+        delivery: int,
+        records: DataFrame,
+        resolver: DataFrame,
+        spellings: DataFrame | None = None,
+    ) -> bool:
         """Curate and add one delivery. Returns false, and changes nothing, if it is a replay."""
         if files.exists(self.spark, self._receipt(delivery)):
             log.info("delivery %d is already in %s", delivery, self.path)
             return False
         if clash := set(PARTITION_COLUMNS) & {name.lower() for name in records.columns}:
             raise InvalidDataError(f"rename the record columns {sorted(clash)}, which name folders")
-        rows = curate(records, resolver).withColumns(
+        rows = curate(records, resolver, spellings=spellings).withColumns(
             {"year": care_year(), "delivery": F.lit(delivery).cast("long")}
         )
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(
@@ -72,11 +80,13 @@ class DeliveryTable:
         return files.join(self._receipts, f"{delivery}.json")
 
 
+@scratch_scope()
 def backfill(table: DeliveryTable, records: DataFrame, resolver: DataFrame) -> None:
     """Load a history of records as one delivery per year of arrival, oldest first."""
     years = records.agg(F.array_sort(F.collect_set(F.year(arrival_date())))).first()[0]
+    spellings = materialize(common_spellings(records))
     for year in years:
-        table.load(year, arrivals_in(records, year), resolver)
+        table.load(year, arrivals_in(records, year), resolver, spellings)
 
 
 def arrivals_in(records: DataFrame, year: int) -> DataFrame:

@@ -19,6 +19,12 @@ def corrections_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse.read_curated()
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview how the corrections would change each month's totals per code."""
+    inputs = Inputs(spark, data_dir)
+    return changes.correction_impact(inputs.records, inputs.resolver, inputs.read(CORRECTIONS))
+
+
 def dictionary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the edits to the dictionary and store the resolver that results."""
     inputs, warehouse = Inputs(spark, data_dir), open_warehouse(spark, out_dir)

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Beyond this many groups in a task, 128 by default, sketch aggregates sort all their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Lets a task write into a few year folders at once instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # The default, INT96, has no column statistics, so filters on arrival could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

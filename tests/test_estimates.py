@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from causebridge.operators import reviews, sketches
 from causebridge.operators.curation import clinical_only, curate
+from causebridge.queries.inputs import RECORDS
 from causebridge.queries.labels import approx_label_cardinality
+from causebridge.queries.quality import implausible_counts
 from causebridge.schema import CODE, LABEL, RECORD_ID
-from tests.support import plain_key, rows_of
+from tests import awkward
+from tests.support import plain_key, record, rows_of
 
 
 def generated(spark, count, label, total="1L"):
@@ -73,6 +76,16 @@ def test_quantiles_lie_within_half_a_percent_in_rank(spark, odd):
             assert estimate in totals[code, kind][first - 1 : last]
 
 
+def test_only_counts_far_above_a_well_founded_limit_are_implausible(spark, tmp_path):
+    usual = [record(0, "Gripe", total=n % 5) for n in range(500)]
+    unusual = [record(1, "Gripe", total=41), record(2, "Gripe", total=40)]
+    exempt = [record(3, "Gripe", total=None), record(4, "Suma pulmón", total=999)]
+    exempt += [record(5, "Gripe", total=999, tipo_establecimiento="Rare"), record(6, "?", total=99)]
+    awkward.write_tables(tmp_path, **{RECORDS: usual + unusual + exempt})
+    found = implausible_counts(spark, str(tmp_path))
+    assert rows_of(found, RECORD_ID, CODE, "total", "p99") == [(1, "1E32", 41, 4)]
+
+
 def test_a_sample_takes_distinct_units_from_every_stratum_in_any_row_order(odd):
     units = defaultdict(set)
     for row in rows_of(curate(odd.records, odd.resolver), CODE, F.year("fecha"), RECORD_ID, LABEL):
