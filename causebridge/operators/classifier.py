@@ -37,11 +37,14 @@ def train_model(resolver: DataFrame, reviews: DataFrame) -> DataFrame:
     """The model learnt from the resolver's keys and the coded reviews.
 
     ``evidence`` is the log-likelihood that a trigram adds to a code, above that of an unseen
-    trigram. ``presence`` is how usual the trigram is in that code's labels.
+    trigram. ``presence`` is how usual the trigram is in that code's labels. A key weighs as the
+    square root of its votes, so one that is reviewed endlessly cannot drown a code's other labels.
     """
     known = resolver.select(KEY, CODE, F.lit(DICTIONARY_VOTES).alias("votes"))
+    damped = F.col("votes") / F.sqrt(F.sum("votes").over(Window.partitionBy(KEY)))
     counts = materialize(
         spread(review_votes(reviews).unionByName(known), KEY)
+        .withColumn("votes", F.ceil(damped * _FIXED_POINT))
         .select(F.explode(_trigrams()).alias("gram"), CODE, "votes")
         .groupBy("gram", CODE)
         .agg(*sums("votes"))

@@ -60,6 +60,15 @@ def test_slips_get_their_code_with_more_confidence_than_strangers(spark, odd, re
     assert all(found[key].confidence < usual_confidence / 2 for key in strangers)
 
 
+def test_a_label_reviewed_endlessly_does_not_crowd_out_its_code(spark, resolver, warehouse):
+    reviews = spark.range(20_000).selectExpr(
+        "id AS revision_id", "'Pulmones' AS glosa_causa", "'BA41' AS codigo_asignado"
+    )
+    records = records_labelled(spark, ["Infarto agudo miocadrio", "Pulmonez"])
+    suggestions = suggest_codes(warehouse, records, resolver, reviews)
+    assert rows_of(suggestions, "suggested_code") == [("BA41",)] * 2
+
+
 def clusters_of(spark, points, **options):
     rows = [(number, 1, point) for number, point in enumerate(points.tolist())]
     mixes = spark.createDataFrame(rows, "establecimiento long, visits long, mix array<double>")
