@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from causebridge.operators.skew import salted_join
 from causebridge.session import ship_with_tasks
 from causebridge.sources.scratch import materialize
 
@@ -30,24 +31,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = edges.select("a", "b", *lots).mapInArrow(_roots, "node long, root long, lot long")
         merge = materialize(roots.groupBy("node").agg(F.min_by("root", "lot").alias("component")))
         merges.append(merge)
-        edges = materialize(
-            edges.join(merge.toDF("a", "x"), "a")
-            .join(merge.toDF("b", "y"), "b")
-            .where(F.col("x") != F.col("y"))
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .distinct()
-        )
+        edges = materialize(_contracted(edges, merge))
     components = merges.pop()
     while merges:
-        later = components.toDF("component", "final")
-        components = materialize(
-            merges.pop()
-            .join(later, "component", "left")
-            .select("node", F.coalesce("final", "component").alias("component"))
-        )
+        components = materialize(relabelled(merges.pop(), components))
     return components
 
 
+def relabelled(members: DataFrame, merge: DataFrame) -> DataFrame:
+    """``members`` with each ``component`` that is a ``node`` of ``merge`` replaced by its own."""
+    joined = salted_join(members, merge.toDF("component", "merged"), ["component"], "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).select(members.columns)
+
+
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The distinct edges that remain between merged nodes."""
+    degrees = edges.groupBy("b").agg(F.count("*").alias("rows"))
+    one_end = salted_join(edges, merge.toDF("a", "x"), ["a"])
+    both_ends = salted_join(one_end, merge.toDF("b", "y"), ["b"], sizes=degrees)
+    between = both_ends.where(F.col("x") != F.col("y"))
+    return between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each chunk of edges, every node with the lowest-lot node that the chunk links it to."""
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):

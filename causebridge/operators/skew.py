@@ -17,6 +17,13 @@ _HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 100_000
 # How often a key on the threshold is expected to turn up while key sizes are estimated.
 _SIGHTINGS = 100
+# How many keys a join salts at most, and into how many parts it splits each.
+_SALTED_KEYS = 1024
+_SALTS = 1024
+
+
+def _hot_key_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -40,7 +47,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
     The estimate only chooses a route, never a result. It is stored, so both routes see the same.
     """
-    threshold = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
+    threshold = _hot_key_rows(df)
     rate = _SIGHTINGS / max(threshold, _SIGHTINGS)
     sizes = df.select(_key_hash(keys).alias("_hot")).sample(rate, seed=0).groupBy("_hot").count()
     heaviest = sizes.where(F.col("count") > threshold * rate).orderBy(F.desc("count"))
@@ -48,6 +55,35 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return None if hashes.isEmpty() else HotKeys(hashes)
 
 
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join of two tables that both grow, in which the facts' hot keys are split.
+
+    The facts of a hot key are dealt out by their input partition, and its lookup rows go to every
+    part. Only the hashes of the heaviest keys are broadcast. ``sizes`` gives the facts per key as
+    ``rows`` where they are known already. ``how`` is any join type that is decided per fact row.
+    """
+    if sizes is None:
+        sizes = facts.groupBy(*keys).agg(F.count("*").alias("rows"))
+    heavy = sizes.where(F.col("rows") > _hot_key_rows(facts))
+    heaviest = heavy.select(_key_hash(keys).alias("_hot"), "rows").orderBy(F.desc("rows"), "_hot")
+    hot = F.broadcast(heaviest.limit(_SALTED_KEYS).select("_hot").distinct())
+    parts = F.when(F.col("_hot").isNull(), 1).otherwise(_SALTS)
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        marked = df.join(hot, _key_hash(keys) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot")
+
+    left = salted(facts, F.spark_partition_id() % parts)
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
 def in_one_shuffle(
     df: DataFrame, keys: Sequence[str], hot: HotKeys | None, steps: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
