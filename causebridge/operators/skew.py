@@ -42,6 +42,14 @@ class HotKeys:
         return df.join(hashes, is_hot, "left_semi"), df.join(hashes, is_hot, "left_anti")
 
 
+def estimated_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` of the hot keys, from a sample just large enough to show them; stored."""
+    rate = _SIGHTINGS / max(_hot_key_rows(df), _SIGHTINGS)
+    sample = df.select(*map(named, keys)).sample(rate, seed=0)
+    sizes = sample.groupBy(*map(named, keys)).agg((F.count("*") / rate).alias("rows"))
+    return materialize(sizes.where(F.col("rows") > _hot_key_rows(df)))
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate which keys are hot, from one scan of the key columns; ``None`` if none is.
 
