@@ -48,7 +48,7 @@ def find_duplicates(
     A null text equals an empty one. A null id loses to any other. Of repeated winning rows exactly
     one is ``kept``. ``group_size`` counts the rows of ``docs``. No rows in, no rows out.
     """
-    prints = stored(with_copy_numbers(_fingerprints(docs)))
+    prints = with_copy_numbers(_fingerprints(docs))
     count, low, high = prints.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
     if index is None:
         middle = ((low or 0) + (high or 0)) // 2

@@ -1,5 +1,6 @@
 """Named corpus queries: each applies one operator to a whole table in a folder of inputs."""
 
+import os
 from collections.abc import Sequence
 from itertools import cycle
 
@@ -9,12 +10,18 @@ from pyspark.sql import functions as F
 from causebridge.llm import columns
 from causebridge.llm.chat import format_conversations
 from causebridge.llm.exact_dedup import find_duplicates
+from causebridge.llm.jaccard_join import near_duplicate_groups
+from causebridge.llm.language_id import fit_languages, predict_languages
+from causebridge.llm.language_model import score_documents
 from causebridge.llm.mixing import Mix, Source, mix_sources
+from causebridge.llm.piece_model import PieceModel, load_piece_model
 from causebridge.llm.quality import assess_quality, fit_references
 from causebridge.llm.sharding import assign_shards
+from causebridge.llm.tokenization import decode_ids, encode_documents
 from causebridge.sources import files
 
 SHARDS = 8
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
@@ -32,6 +39,28 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights, budget=1.5, max_epochs=2)
 
 
+def standard_pieces(tokenizer_dir: str | None = None) -> PieceModel:
+    """The vocabulary of 32,000 pieces in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
+    return load_piece_model(files.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model that learnt from six sevenths of them."""
+    return score_documents(read_table(spark, data_dir), held_out=columns.in_fold(7, 2))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token ids, and whether decoding them gives its text back."""
+    model = standard_pieces(tokenizer_dir)
+    decoded_digest = F.unhex(F.sha2(decode_ids(F.col("ids"), model), 256))
+    return encode_documents(read_table(spark, data_dir), model).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (decoded_digest == F.col("digest")).alias("round_trip"),
+    )
+
+
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no other continues, as ChatML, with the spans to train on."""
     return format_conversations(read_table(spark, data_dir, "conversations"))
@@ -51,6 +80,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("row.doc_id", *verdicts.columns[1:])
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a classifier that never saw a quarter of them."""
+    docs, held_out = read_table(spark, data_dir), columns.in_fold(4, 2)
+    predictions = predict_languages(docs, fit_languages(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from every document."""
     documents = standard_mix(read_table(spark, data_dir)).documents
@@ -72,3 +108,9 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id among the near duplicates that it is connected to."""
+    groups = near_duplicate_groups(read_table(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")

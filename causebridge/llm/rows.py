@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from causebridge.llm import columns
+from causebridge.llm.storage import stored
 from causebridge.operators.ordering import first_per_group
 
 # The most repeats of one row that a single task makes.
@@ -13,21 +14,10 @@ _RUN = 65_536
 _BUCKET_BITS = 12
 
 
-def repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, numbered from 0 in ``copy``."""
-    count, zero, start = F.col(times), F.lit(0).cast("long"), F.col("_start")
-    few = rows.where(count.between(1, _RUN)).withColumn("_start", zero)
-    many = rows.where(count > _RUN).withColumn(
-        "_start", F.explode(F.sequence(zero, count - 1, F.lit(_RUN)))
-    )
-    runs = few.union(many.repartition("_start"))
-    copy = F.explode(F.sequence(start, F.least(start + _RUN, count) - 1))
-    return runs.withColumn("copy", copy).drop("_start", times)
-
-
 def with_copy_numbers(rows: DataFrame) -> DataFrame:
-    """Tell identical rows apart by a ``copy`` number from 0, whatever the partitioning."""
-    return repeated(rows.groupBy(*rows.columns).agg(F.count("*").alias("_times")), "_times")
+    """Store the rows, and tell identical ones apart by a ``copy`` number from 0."""
+    counted = stored(rows.groupBy(*rows.columns).agg(F.count("*").alias("times")))
+    return _repeated(counted, _most_times(counted))
 
 
 def lot_bucket(lot: str) -> Column:
@@ -69,5 +59,20 @@ def chosen_documents(docs: DataFrame, choice: DataFrame, also_by: Sequence[str]
     key = F.struct(columns.doc_id(), columns.digest(), *also_by).alias("key")
     rest = F.to_json(F.col("row").withField("text", F.col("row.text").isNull()))
     distinct = first_per_group(docs.select(key, F.struct("*").alias("row")), ["key"], rest)
-    wanted = choice.select(F.struct("doc_id", "digest", *also_by).alias("key"), "times")
-    return repeated(distinct.join(wanted, "key"), "times").select("row.*")
+    named = choice.select(F.struct("doc_id", "digest", *also_by).alias("key"), "times")
+    wanted = stored(named.where(F.col("times") > 0))
+    return _repeated(distinct.join(wanted, "key"), _most_times(wanted)).select("row.*")
+
+
+def _most_times(rows: DataFrame) -> int:
+    return rows.agg(F.max("times")).first()[0] or 0
+
+
+def _repeated(rows: DataFrame, most: int) -> DataFrame:
+    """Each row so many ``times``, from 1 to ``most``; long runs of copies go to many tasks."""
+    times, start = F.col("times").cast("long"), F.col("_start")
+    runs = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), times - 1, F.lit(_RUN))))
+    if most > _RUN:
+        runs = runs.repartition(F.xxhash64(F.to_json(F.struct("*"))))
+    copy = F.explode(F.sequence(start, F.least(start + _RUN, times) - 1))
+    return runs.withColumn("copy", copy).drop("_start", "times")

@@ -34,8 +34,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         raise ValueError("there must be at least one shard")
     numbered = with_copy_numbers(rows.select(F.struct("*").alias("row")))
     lot = F.xxhash64(F.lit(seed), F.to_json("row"), "copy")
-    drawn = stored(numbered.select("row", lot.alias("lot")))
-    dealt = stored(_dealt(drawn, shards, seed))
+    dealt = stored(_dealt(numbered.select("row", lot.alias("lot")), shards, seed))
     placed = with_running_sums(dealt, ["shard"], lot_bucket("lot"), ["lot"], {"place": F.lit(1)})
     return placed.select("row", "shard", (F.col("place") - 1).alias("slot"))
 
