@@ -1,6 +1,8 @@
 """General-purpose column expressions."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,16 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def present(*names: str) -> Column:
+    """None of these columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return reduce(operator.and_, (named(name).isNotNull() for name in names))
+
+
+def row_hash(*values: Column) -> Column:
+    """A 64-bit hash. Spark's own skips nulls, so where they stand is hashed too."""
+    return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
 def evaluated_once(expression: Column) -> Column:
     """The same value, computed once per row at the place where it is selected.
 

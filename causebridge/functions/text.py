@@ -9,11 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space. Java's \s and Spark's trim know only the ASCII kind.
-_SPACE = "".join(
-    chr(point)
-    for point in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
-    + (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-)
 _SPACE = r"\p{IsWhite_Space}"
 # Entered only at its first character, so a long run of padding is scanned once.
 _SPACE_BEFORE = rf"(?<!{_SPACE}){_SPACE}*+"

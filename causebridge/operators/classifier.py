@@ -1,6 +1,9 @@
 """Coding misspelt labels with a naive Bayes model over character trigrams.
 
-The model is a table with one row per trigram and code, so training is an aggregation, scoring is
+Its classes are wordings, not codes: each dictionary key with the reviewed spellings that resemble
+it. So however often one wording of a code is reviewed, the others keep their own trigrams.
+
+The model is a table with one row per trigram and class, so training is an aggregation, scoring is
 a join, and neither the vocabulary nor the number of codes has to fit on one machine. Weights are
 whole numbers, which makes their sums, and thus the predictions, independent of partitioning.
 """
@@ -22,8 +25,11 @@ from causebridge.sources.scratch import materialize
 DICTIONARY_VOTES = 5
 # The probability given to a trigram that a code was never seen with.
 SMOOTHING = 1e-4
-# Trigrams this much rarer than a code's commonest stem from slips and wrong reviews.
-MIN_PRESENCE = 0.01
+# The share of their trigrams that a reviewed key has in common with the wording that it spells.
+MIN_LIKENESS = 0.3
+# A code's reviews that resemble none of its wordings form one more class. Many are mistakes, so it
+# starts as if it had this many trigrams that match nothing.
+STRAY_DOUBT = 100
 
 _FIXED_POINT = 10_000
 
@@ -36,31 +42,51 @@ def _trigrams() -> Column:
 def train_model(resolver: DataFrame, reviews: DataFrame) -> DataFrame:
     """The model learnt from the resolver's keys and the coded reviews.
 
-    ``evidence`` is the log-likelihood that a trigram adds to a code, above that of an unseen
-    trigram. ``presence`` is how usual the trigram is in that code's labels. A key weighs as the
-    square root of its votes, so one that is reviewed endlessly cannot drown a code's other labels.
+    ``evidence`` is the log-likelihood that a trigram adds to a ``wording``, above that of an unseen
+    trigram. ``presence`` is how usual the trigram is in that wording's spellings. A key weighs as
+    the square root of its votes, so one that is reviewed endlessly cannot drown the others.
     """
     known = resolver.select(KEY, CODE, F.lit(DICTIONARY_VOTES).alias("votes"))
     damped = F.col("votes") / F.sqrt(F.sum("votes").over(Window.partitionBy(KEY)))
+    examples = spread(review_votes(reviews).unionByName(known), KEY).withColumns(
+        {"votes": F.ceil(damped * _FIXED_POINT), "grams": _trigrams()}
+    )
     counts = materialize(
-        spread(review_votes(reviews).unionByName(known), KEY)
-        .withColumn("votes", F.ceil(damped * _FIXED_POINT))
-        .select(F.explode(_trigrams()).alias("gram"), CODE, "votes")
-        .groupBy("gram", CODE)
+        _with_wording(examples, resolver)
+        .select(F.explode("grams").alias("gram"), CODE, "wording", "is_stray", "votes")
+        .groupBy("gram", CODE, "wording", "is_stray")
         .agg(*sums("votes"))
     )
     votes = F.col("votes")
-    codes = counts.groupBy(CODE).agg(F.sum(votes).alias("all"), F.max(votes).alias("support"))
-    return (
-        counts.join(codes, CODE)
-        .where(votes >= MIN_PRESENCE * F.col("support"))
-        .select(
-            "gram",
-            CODE,
-            F.floor(F.log1p(votes / F.col("all") / SMOOTHING) * _FIXED_POINT).alias("evidence"),
-            F.floor(votes / F.col("support") * _FIXED_POINT).alias("presence"),
-            "support",
-        )
+    classes = counts.groupBy("wording").agg(
+        F.sum(votes).alias("all"), F.max(votes).alias("support")
+    )
+    doubt = F.col("is_stray").cast("int") * STRAY_DOUBT * _FIXED_POINT
+    evidence = F.log1p(votes / (F.col("all") + doubt) / SMOOTHING)
+    return lookup_join(counts, classes, ["wording"]).select(
+        "gram",
+        CODE,
+        "wording",
+        F.floor(evidence * _FIXED_POINT).alias("evidence"),
+        F.floor(votes / F.col("support") * _FIXED_POINT).alias("presence"),
+        "support",
+    )
+
+
+def _with_wording(examples: DataFrame, resolver: DataFrame) -> DataFrame:
+    """Add each key's class: the most similar ``wording`` of its code, unless it ``is_stray``."""
+
+    def scored(other: Column) -> Column:
+        shared = F.size(F.array_intersect("grams", other.grams))
+        likeness = shared / F.size(F.array_union("grams", other.grams))
+        return F.struct(likeness.alias("likeness"), other[KEY].alias(KEY))
+
+    wordings = F.collect_list(F.struct(KEY, _trigrams().alias("grams"))).alias("wordings")
+    joined = lookup_join(examples, resolver.groupBy(CODE).agg(wordings), [CODE])
+    compared = joined.withColumn("nearest", F.array_max(F.transform("wordings", scored)))
+    wording = F.when(F.col("nearest.likeness") >= MIN_LIKENESS, F.col("nearest")[KEY])
+    return compared.withColumns(
+        {"wording": F.xxhash64(CODE, wording), "is_stray": wording.isNull()}
     )
 
 
@@ -75,8 +101,10 @@ def predict_codes(keys: DataFrame, model: DataFrame) -> DataFrame:
     ranking = Window.partitionBy("_id").orderBy(F.desc("evidence"), CODE)
     best = (
         lookup_join(grams, model.drop("support"), ["gram"], "inner")
-        .groupBy("_id", CODE)
+        .groupBy("_id", CODE, "wording")
         .agg(*sums("evidence", "presence"))
+        .groupBy("_id", CODE)
+        .agg(F.max("evidence").alias("evidence"), F.max("presence").alias("presence"))
         .withColumn("lead", F.col("evidence") - F.lead("evidence", default=0).over(ranking))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") == 1)

@@ -1,7 +1,7 @@
 """Learning from counts alone which lines of a form are subtotals of which others.
 
-Each form becomes one sparse vector of counts. Three passes over those vectors follow, and each
-reduces its share of the forms to sums before anything is shuffled:
+Only lines that meet on a form are ever compared, and a line is judged by the forms that have it,
+however few they are among all. Three steps follow, each an aggregate over those meetings:
 
 1. A line can be part of another only if it almost never exceeds it.
 2. Least squares, with weights between 0 and 1, explains each line by its possible parts.
@@ -9,26 +9,30 @@ reduces its share of the forms to sums before anything is shuffled:
    sum usually agrees with it.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from causebridge.errors import InvalidDataError
+from causebridge.functions.columns import sums
 from causebridge.functions.lines import has_key
+from causebridge.operators.fanout import spread
 from causebridge.operators.joins import lookup_join
-from causebridge.operators.keys import label_keys, with_cached_key
-from causebridge.operators.skew import find_hot_keys, in_one_shuffle
+from causebridge.operators.keys import with_cached_key
+from causebridge.operators.ordering import first_per_group
 from causebridge.schema import COUNT, FORM, KEY
 from causebridge.session import ship_with_tasks
 from causebridge.sources.scratch import materialize
 
-MAX_FORM_LINES = 1024
+# A key on fewer forms is listed, but cannot be told from a slip.
+MIN_FORMS = 10
 # Forms on which a part must have met its subtotal, and sums that a subtotal needs per part.
 MIN_EVIDENCE = 3
+# The share of a subtotal's own forms on which a part must occur.
+MIN_MEETING_RATE = 0.002
 # How often a part may exceed its subtotal, through typing errors.
 MAX_EXCESS_RATE = 0.05
 # A misspelt line drops out of the sum, so a sum this close to the subtotal still agrees.
@@ -37,187 +41,156 @@ MIN_AGREEMENT = 0.6
 
 # Fractions become whole multiples of this, so that their sums are exact in any order.
 _SCALE = 256
-_STRUCTURE = pa.schema(
-    {
-        KEY: pa.string(),
-        "forms": pa.int64(),
-        "es_total": pa.bool_(),
-        "grupo": pa.string(),
-        "part_of": pa.string(),
-        "agreement": pa.float64(),
-    }
-)
-
-Parts = dict[int, list[int]]
-# Given a line's counts and the counts of some other lines on the same forms, sums to report.
-Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
+_PAIR = ["whole", "part"]
 
 ship_with_tasks(__name__)
 
 
-def infer_form_structure(
-    records: DataFrame, min_share: float = 0.005, min_uses: int = 10
-) -> DataFrame:
-    """One row per form line and subtotal that includes it; ``part_of`` is null if none does.
+def infer_form_structure(records: DataFrame) -> DataFrame:
+    """One row per key and subtotal that includes it; ``part_of`` is null if none does.
 
-    A key is a form line, rather than a slip, if it has ``min_share`` records per form and at least
-    ``min_uses`` in all. ``es_total`` and ``grupo`` draft its dictionary entry. ``agreement`` is the
-    share of forms on which the subtotal matches the sum of its parts.
+    Every key with a positive count on a form is listed. ``judged`` is false, and ``es_total`` null,
+    for one on too few ``forms``. ``es_total`` and ``grupo`` draft a line's dictionary entry.
+    ``agreement`` is the share of forms on which the subtotal matches the sum of its parts.
     """
-    on_forms = records.where(F.col(FORM).isNotNull() & (F.col(COUNT) > 0))
-    keys = _form_lines(on_forms, min_share, min_uses)
-    forms = _form_vectors(on_forms, keys)
-    candidates, usage = _possible_parts(forms, len(keys))
-    parts = _fitted_parts(forms, len(keys), candidates)
-    agreement = _agreements(forms, len(keys), parts)
-    subtotals = {line: parts[line] for line in sorted(agreement)}
-    names, groups = dict(enumerate(keys)), _groups(subtotals, usage)
-    rows = [
-        {KEY: key, "forms": usage[line], "es_total": line in subtotals}
-        | {"grupo": names.get(groups.get(line)), "part_of": names.get(whole)}
-        | {"agreement": agreement.get(whole)}
-        for line, key in names.items()
-        for whole in [whole for whole in subtotals if line in subtotals[whole]] or [None]
-    ]
-    return records.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _STRUCTURE))
-
-
-def _form_lines(records: DataFrame, min_share: float, min_uses: int) -> list[str]:
-    """The keys that are lines of the form, most used first. Their places are the line numbers."""
-    needed = F.greatest(records.agg(F.count_distinct(FORM)).scalar() * min_share, F.lit(min_uses))
-    usual = (
-        label_keys(records)
-        .where(has_key())
-        .groupBy(KEY)
-        .agg(F.sum("records").alias("records"))
-        .where(F.col("records") >= needed)
+    on_forms = with_cached_key(records.where(F.col(FORM).isNotNull() & (F.col(COUNT) > 0)))
+    largest = F.max(COUNT).alias("count")
+    cells = materialize(on_forms.where(has_key()).groupBy(FORM, KEY).agg(largest))
+    lines = materialize(
+        cells.groupBy(KEY, F.xxhash64(KEY).alias("line"))
+        .agg(F.count("*").alias("forms"))
+        .withColumn("judged", F.col("forms") >= MIN_FORMS)
     )
-    lines = usual.orderBy(F.desc("records"), KEY).take(MAX_FORM_LINES + 1)
-    if len(lines) > MAX_FORM_LINES:
-        raise InvalidDataError(
-            f"over {MAX_FORM_LINES} form lines: pass one kind of form, or raise min_share"
-        )
-    return [line[KEY] for line in lines]
-
-
-def _form_vectors(records: DataFrame, keys: list[str]) -> DataFrame:
-    """One stored row per form, with one cell per line that it has."""
-
-    def gather(lines: DataFrame) -> DataFrame:
-        cells = lines.groupBy(FORM, "line").agg(F.max(COUNT).alias("count"))
-        return cells.groupBy(FORM).agg(F.collect_list(F.struct("line", "count")).alias("cells"))
-
-    numbers = pa.table({KEY: pa.array(keys, pa.string()), "line": np.arange(len(keys))})
-    lines = lookup_join(
-        with_cached_key(records), records.sparkSession.createDataFrame(numbers), [KEY], "inner"
-    ).select(FORM, "line", COUNT)
-    vectors = in_one_shuffle(lines, [FORM], find_hot_keys(records, [FORM]), gather)
-    return materialize(vectors.drop(FORM))
+    usage = lines.where("judged").select("line", "forms")
+    sightings = materialize(_with_possible_parts(_meetings(cells, usage), usage))
+    parts = materialize(_fitted_parts(sightings))
+    subtotals = materialize(parts.join(_agreements(sightings, parts, usage), "whole"))
+
+    def name_of(column: str, name: str) -> DataFrame:
+        return lines.where("judged").select("line", KEY).toDF(column, name)
+
+    links = subtotals.join(name_of("whole", "part_of"), "whole").withColumnRenamed("part", "line")
+    groups = _groups(subtotals, usage).join(name_of("head", "grupo"), "head")
+    is_total = F.when(F.col("judged"), F.coalesce("is_total", F.lit(False))).alias("es_total")
+    described = lines.join(groups, "line", "left").join(links, "line", "left")
+    return described.select(KEY, "forms", "judged", is_total, "grupo", "part_of", "agreement")
+
+
+def _meetings(cells: DataFrame, usage: DataFrame) -> DataFrame:
+    """Any two judged lines of a form: ``whole`` with its ``total``, ``part`` with its ``count``."""
+    known = lookup_join(cells.withColumn("line", F.xxhash64(KEY)), usage, ["line"], "left_semi")
+    gathered = F.collect_list(F.struct("line", "count")).alias("cells")
+    forms = materialize(spread(known.drop(KEY), FORM).groupBy(FORM).agg(gathered))
+    wholes = forms.select(FORM, "cells", F.inline("cells").alias("whole", "total"))
+    pairs = wholes.select(FORM, "whole", "total", F.inline("cells").alias("part", "count"))
+    return pairs.where(F.col("whole") != F.col("part"))
+
+
+def _with_possible_parts(meetings: DataFrame, usage: DataFrame) -> DataFrame:
+    """One row per line on a form, with the ``cells`` of the lines there that could be its parts."""
+    met = F.col("met")
+    possible = (
+        meetings.groupBy(*_PAIR)
+        .agg(F.count("*").alias("met"), F.count_if(F.col("count") > F.col("total")).alias("over"))
+        .where((met >= MIN_EVIDENCE) & (F.col("over") <= MAX_EXCESS_RATE * met))
+        .join(usage.toDF("whole", "forms"), "whole")
+        .where(met >= MIN_MEETING_RATE * F.col("forms"))
+    )
+    candidates = lookup_join(meetings, materialize(possible.select(*_PAIR)), _PAIR, "left_semi")
+    cells = F.collect_list(F.struct("part", "count")).alias("cells")
+    gathered = candidates.repartition(FORM, "whole").groupBy(FORM, "whole", "total").agg(cells)
+    return gathered.drop(FORM)
 
 
-def _sum_over_forms(forms: DataFrame, width: int, parts: Parts, statistic: Statistic) -> DataFrame:
-    """For each ``line`` in ``parts``, the ``sums`` of a statistic over the forms that have it."""
+def _fitted_parts(sightings: DataFrame) -> DataFrame:
+    partial = sightings.sortWithinPartitions("whole").mapInArrow(
+        _moments, "whole long, a long, b long, product long, target long"
+    )
+    equations = partial.groupBy("whole", "a", "b").agg(*sums("product", "target"))
+    return equations.groupBy("whole").applyInArrow(_solve, "whole long, part long")
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            lines, counts = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-            table = np.zeros((len(batch), width))
-            table[batch["cells"].value_parent_indices(), lines] = counts
-            for line, others in parts.items():
-                rows = table[table[:, line] > 0]
-                found = statistic(rows[:, line, None], rows.take(others, axis=1))
-                sums[line] = sums.get(line, 0) + found.ravel().astype(np.int64)
-        for line, values in sums.items():
-            slots = np.arange(len(values))
-            yield pa.record_batch([slots * 0 + line, slots, values], ["line", "slot", "value"])
 
+def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The non-zero normal equations, on fractions of the whole so that no large form dominates."""
+    for batch in batches:
+        wholes = batch["whole"].to_numpy()
+        changes = np.flatnonzero(wholes[1:] != wholes[:-1]) + 1
+        for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+            rows = batch[start:stop]
+            parts, counts = (field.to_numpy() for field in rows["cells"].flatten().flatten())
+            names, columns = np.unique(parts, return_inverse=True)
+            forms = np.repeat(np.arange(len(rows)), rows["cells"].value_lengths())
+            table = np.zeros((len(rows), len(names)))
+            fractions = np.minimum(counts / rows["total"].to_numpy()[forms], 2)
+            table[forms, columns] = np.rint(fractions * _SCALE)
+            products = (table.T @ table).astype(np.int64)
+            a, b = products.nonzero()
+            targets = (a == b) * table.sum(axis=0).astype(np.int64)[a] * _SCALE
+            values = [np.full(len(a), wholes[start]), names[a], names[b], products[a, b], targets]
+            yield pa.record_batch(values, ["whole", "a", "b", "product", "target"])
+
+
+def _solve(equations: pa.Table) -> pa.Table:
+    """Bounded least squares for one line, by coordinate descent on its sparse equations."""
+    whole, a, b, products, targets = (
+        column.to_numpy() for column in equations.sort_by([("a", "ascending"), ("b", "ascending")])
+    )
+    names, starts = np.unique(a, return_index=True)
+    columns, diagonal = np.searchsorted(names, b), np.flatnonzero(a == b)
+    rows = [slice(*ends) for ends in pairwise([*starts, len(a)])]
+    weights, before = np.zeros(len(names)), np.ones(len(names))
+    while np.abs(weights - before).max() > 1e-3:
+        before = weights.copy()
+        for i in np.argsort(-targets[diagonal], kind="stable"):
+            explained = products[rows[i]] @ weights[columns[rows[i]]]
+            step = (targets[diagonal[i]] - explained) / products[diagonal[i]]
+            weights[i] = min(1, max(0, weights[i] + step))
+    parts = names[weights > 0.5]
+    return pa.table({"whole": whole[: len(parts)], "part": parts})
+
+
+def _agreements(sightings: DataFrame, parts: DataFrame, usage: DataFrame) -> DataFrame:
+    """The lines that several parts really add up to, with the share of forms on which they do."""
+    lists = parts.groupBy("whole").agg(F.collect_list("part").alias("parts"))
+    present = F.filter("cells", lambda cell: F.array_contains("parts", cell.part))
+    added = F.aggregate("present", F.lit(0.0), lambda so_far, cell: so_far + cell["count"])
+    agrees = F.abs(added - F.col("total")) <= SUM_TOLERANCE * F.col("total")
+    true_sums = F.count_if(agrees & (F.size("present") > 1))
     return (
-        forms.mapInArrow(partial_sums, "line long, slot long, value long")
-        .groupBy("line", "slot")
-        .agg(F.sum("value").alias("value"))
-        .groupBy("line")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "value")))["value"].alias("sums"))
+        lookup_join(sightings, lists, ["whole"], "inner")
+        .withColumn("present", present)
+        .groupBy("whole")
+        .agg(
+            F.count_if(agrees).alias("agreeing"),
+            (true_sums >= MIN_EVIDENCE * F.max(F.size("parts"))).alias("is_proven"),
+        )
+        .join(usage.toDF("whole", "forms"), "whole")
+        .where(F.col("is_proven") & (F.col("agreeing") >= MIN_AGREEMENT * F.col("forms")))
+        .select("whole", (F.col("agreeing") / F.col("forms")).alias("agreement"))
     )
 
 
-def _meetings(whole: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """How often each other line is present, and how often it is the greater."""
-    return np.stack([(others > 0).sum(axis=0), (others > whole).sum(axis=0)])
-
-
-def _moments(whole: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The normal equations, on fractions of the whole so that no large form dominates."""
-    fractions = np.rint(np.minimum(others / whole, 2) * _SCALE)
-    return np.vstack([fractions.T @ fractions, fractions.sum(axis=0) * _SCALE])
+def _groups(subtotals: DataFrame, usage: DataFrame) -> DataFrame:
+    """For each ``line`` in a group, the subtotal that is its ``head``, and whether it ``is_total``.
 
-
-def _matches(whole: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """All forms, those on which the others add up to the whole, and those on which several do."""
-    close = np.abs(others.sum(axis=1) - whole[:, 0]) <= SUM_TOLERANCE * whole[:, 0]
-    return np.array([len(whole), close.sum(), (close & ((others > 0).sum(axis=1) > 1)).sum()])
-
-
-def _possible_parts(forms: DataFrame, width: int) -> tuple[Parts, list[int]]:
-    """The lines that could be part of each line, and the number of forms that have each line."""
-    everything = dict.fromkeys(range(width), list(range(width)))
-    candidates, usage = {}, [0] * width
-    for line, sums in _sum_over_forms(forms, width, everything, _meetings).collect():
-        met, exceeded = np.reshape(sums, (2, width))
-        usage[line] = int(met[line])
-        possible = (met >= MIN_EVIDENCE) & (exceeded <= MAX_EXCESS_RATE * met)
-        possible[line] = False
-        if possible.sum() > 1:
-            candidates[line] = np.flatnonzero(possible).tolist()
-    return candidates, usage
-
-
-def _fitted_parts(forms: DataFrame, width: int, candidates: Parts) -> Parts:
-    equations = _sum_over_forms(forms, width, candidates, _moments)
-    fits = equations.mapInArrow(partial(_solve, candidates), "line long, parts array<long>")
-    return dict(fits.collect())
-
-
-def _solve(candidates: Parts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bounded least squares by coordinate descent; yields the lines with two parts or more."""
-    for batch in batches:
-        for line, sums in zip(batch["line"].to_pylist(), batch["sums"]):
-            others = np.array(candidates[line])
-            *gram, target = sums.values.to_numpy().astype(float).reshape(-1, len(others))
-            weights, before = np.zeros(len(others)), np.ones(len(others))
-            while np.abs(weights - before).max() > 1e-3:
-                before = weights.copy()
-                for i, row in enumerate(gram):
-                    step = (target[i] - row @ weights) / max(row[i], 1)
-                    weights[i] = min(1, max(0, weights[i] + step))
-            if len(parts := others[weights > 0.5]) > 1:
-                yield pa.record_batch([[line], [parts]], ["line", "parts"])
-
-
-def _agreements(forms: DataFrame, width: int, parts: Parts) -> dict[int, float]:
-    """The lines that their parts really add up to, with the share of forms on which they do."""
-    counts = _sum_over_forms(forms, width, parts, _matches).collect()
-    return {
-        line: agreeing / seen
-        for line, (seen, agreeing, true_sums) in counts
-        if agreeing >= MIN_AGREEMENT * seen and true_sums >= MIN_EVIDENCE * len(parts[line])
-    }
-
-
-def _groups(subtotals: Parts, usage: list[int]) -> dict[int, int]:
-    """The subtotal that names each line's group.
-
-    Subtotals with largely the same parts are wordings of one group, and the most used names it.
+    Subtotals with largely the same parts are wordings of one group, and the most used heads it.
     Any other line joins the group of the narrowest subtotal that includes it.
     """
-    sets = {line: set(parts) for line, parts in subtotals.items()}
-
-    def weight(lines: set[int]) -> int:
-        return sum(usage[line] for line in lines)
-
-    names = {
-        line: min(w for w in sets if 2 * weight(sets[w] & parts) > weight(sets[w] | parts))
-        for line, parts in sets.items()
-    }
-    widest_first = sorted(sets, key=lambda line: (-weight(sets[names[line]]), -line))
-    return {part: names[line] for line in widest_first for part in sets[line]} | names
+    weighted = materialize(subtotals.join(usage.toDF("part", "weight"), "part"))
+    widths = weighted.groupBy("whole").agg(F.sum("weight").alias("width"))
+    alike = (
+        weighted.join(weighted.select("part", F.col("whole").alias("head")), "part")
+        .groupBy("whole", "head")
+        .agg(F.sum("weight").alias("shared"))
+        .join(widths, "whole")
+        .join(widths.toDF("head", "head_width"), "head")
+        .where(3 * F.col("shared") > F.col("width") + F.col("head_width"))
+        .join(usage.toDF("head", "head_forms"), "head")
+    )
+    most_used = (F.desc("head_forms"), "head")
+    heads = materialize(first_per_group(alike, ["whole"], *most_used))
+    own = heads.withColumns({"line": F.col("whole"), "is_total": F.lit(True)})
+    inherited = heads.join(weighted.select("whole", F.col("part").alias("line")), "whole")
+    options = own.unionByName(inherited.withColumn("is_total", F.lit(False)))
+    chosen = first_per_group(options, ["line"], F.desc("is_total"), "head_width", *most_used)
+    return chosen.select("line", "head", "is_total")

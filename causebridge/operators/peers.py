@@ -1,26 +1,31 @@
 """Peer groups of facilities with a similar mix of causes, by k-means.
 
-A single random start can end far from the best division. Many starts are therefore tried on a
-weighted sample of bounded size, and only the best is refined over all facilities in Spark.
+A single random start can end far from the best division. Many starts therefore run side by side,
+each pass over all facilities serving them all, and the one with the least full error is kept. Only
+their centres ever reach the application.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from causebridge.functions.lines import is_clinical
 from causebridge.operators.curation import coded
 from causebridge.schema import COUNT, FACILITY, MANAGEMENT_GROUP
+from causebridge.session import ship_with_tasks
 from causebridge.sources.scratch import materialize
 
-SAMPLE_SIZE = 2048
-SAMPLES = 3
-STARTS = 32
+STARTS = 48
 # Once no mean moves further, no facility is nearer to another cluster by more than twice this.
 TOLERANCE = 4e-4
 
-# Sums of decimals, unlike sums of doubles, do not depend on the order of the rows.
-_EXACT = "decimal(28,18)"
+# Sums are taken in whole multiples of 1 / _UNIT, so that they do not depend on the order of rows.
+_UNIT = 2**40
+
+ship_with_tasks(__name__)
 
 
 def facility_mixes(records: DataFrame, resolver: DataFrame) -> DataFrame:
@@ -42,117 +47,99 @@ def facility_mixes(records: DataFrame, resolver: DataFrame) -> DataFrame:
     )
 
 
-def cluster_mixes(mixes: DataFrame, k: int = 5, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def cluster_mixes(mixes: DataFrame, k: int = 5) -> DataFrame:
     """Each facility's ``cluster_no`` and its ``distance`` from that cluster's mean mix.
 
     There are ``k`` clusters, or one per distinct mix if those are fewer. They are numbered in
     the order of their smallest facility.
     """
-    if not 0 < k <= sample_size:
-        raise ValueError("k must lie between 1 and the sample size")
+    if k < 1:
+        raise ValueError("there must be at least one cluster")
     mixes = materialize(mixes)
-    example = mixes.orderBy(FACILITY).first()
-    if example is None:
+    if mixes.isEmpty():
         return mixes.drop("mix").withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
-    centres = np.array([example["mix"]])
-    for _ in range(SAMPLES):
-        points, weights = _weighted_sample(mixes, centres, sample_size)
-        centres = _best_start(points, weights, min(k, len(points)))
-        if len(points) < sample_size:
-            break
-    while True:
-        assigned = _assign(mixes, centres)
-        clusters = _summaries(assigned, centres.shape[1])
-        means = np.array([cluster["mean"] for cluster in clusters])
-        if len(means) < len(centres):
-            farthest = _assign(mixes, means).orderBy(F.desc("error"), "mix").first()
-            spare = [farthest["mix"]] * (len(centres) - len(means))
-            means = np.vstack([means, *spare])
-        elif np.linalg.norm(means - centres, axis=1).max() <= TOLERANCE:
-            break
-        centres = means
-    numbers = np.argsort(np.argsort([cluster["first"] for cluster in clusters])) + 1
-    return assigned.select(
-        FACILITY,
-        "visits",
-        F.lit(numbers.tolist())[F.col("cluster")].alias("cluster_no"),
-        F.sqrt(_squared_distance(F.lit(means.tolist())[F.col("cluster")])).alias("distance"),
-    )
-
-
-def _squared_distance(centre: Column) -> Column:
-    gaps = F.zip_with("mix", centre, lambda share, mean: share - mean)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-
-
-def _assign(mixes: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``cluster``, the index of the nearest centre, and ``error``, its squared distance."""
+    centres, means = _best_start(mixes, _seeds(mixes, k))
 
-    def option(centre: Column, index: Column) -> Column:
-        return F.struct(_squared_distance(centre).alias("error"), index.alias("cluster"))
+    @F.arrow_udf("long")
+    def nearest(mix: pa.Array) -> pa.Array:
+        return pa.array(_squared_distances(_points(mix), centres).argmin(axis=1))
 
-    nearest = F.array_min(F.transform(F.lit(centres.tolist()), option))
-    return mixes.withColumn("nearest", nearest).select(*mixes.columns, "nearest.*")
+    assigned, cluster = mixes.withColumn("cluster", nearest("mix")), F.col("cluster")
+    firsts = dict(assigned.groupBy(cluster).agg(F.min(FACILITY)).collect())
+    number = F.array_position(F.lit(sorted(firsts, key=firsts.get)), cluster).cast("int")
+    distance = _distance_to(F.lit(means.tolist())[cluster])
+    described = assigned.withColumns({"cluster_no": number, "distance": distance})
+    return described.select(FACILITY, "visits", "cluster_no", "distance")
 
 
-def _summaries(assigned: DataFrame, width: int) -> list[Row]:
-    """One row per non-empty cluster, in order: its mean, size, error and first facility."""
-    totals = [F.sum(F.col("mix")[axis].cast(_EXACT)).cast("double") for axis in range(width)]
-    summaries = assigned.groupBy("cluster").agg(
-        F.array(*(total / F.count("*") for total in totals)).alias("mean"),
-        F.count("*").alias("size"),
-        F.sum(F.col("error").cast(_EXACT)).alias("error"),
-        F.min(FACILITY).alias("first"),
-    )
-    return sorted(summaries.collect())
-
-
-def _weighted_sample(
-    mixes: DataFrame, centres: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct mixes, and how many facilities each stands for.
-
-    Mixes in a small cluster, or far from all ``centres`` found so far, are drawn more readily, so
-    that an outlying group is not missed (sensitivity sampling; Feldman and Langberg, STOC 2011).
-    """
-    assigned = _assign(mixes, centres)
-    clusters = _summaries(assigned, centres.shape[1])
-    members = {cluster["cluster"]: float(cluster["size"]) for cluster in clusters}
-    sizes = F.lit([members.get(number, 0.0) for number in range(len(centres))])
-    error = float(sum(cluster["error"] for cluster in clusters)) or 1.0
-    importance = 1 / (len(clusters) * sizes[F.col("cluster")]) + F.col("error") / error
-    lot = (F.pmod(F.xxhash64("mix"), F.lit(2**32)) + 1) / 2**32
-    drawn = (
-        assigned.groupBy("mix", "cluster", "error")
-        .count()
-        .withColumn("appeal", F.col("count") * importance)
-        .withColumn("priority", F.col("appeal") / lot)
-        .orderBy(F.desc("priority"), "mix")
-        .take(size + 1)
-    )
-    cutoff = drawn.pop()["priority"] if len(drawn) > size else 0.0
-    weights = [row["count"] * max(1.0, cutoff / row["appeal"]) for row in drawn]
-    return np.array([row["mix"] for row in drawn]), np.array(weights)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The centres with the least weighted error among several k-means++ runs on the sample."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(points[:, None] - centres).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < k:
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        while True:
-            members = (distances(centres).argmin(axis=1) == np.arange(k)[:, None]) * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            means = np.divide(members @ points, sizes, out=centres.copy(), where=sizes > 0)
-            if np.allclose(means, centres, rtol=0, atol=1e-9):
-                return means
-            centres = means
-
-    return min((run() for _ in range(STARTS)), key=lambda c: weights @ distances(c).min(axis=1))
+def _distance_to(centre: Column) -> Column:
+    gaps = F.zip_with("mix", centre, lambda share, mean: share - mean)
+    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+
+
+def _points(mixes: pa.Array) -> np.ndarray:
+    return mixes.flatten().to_numpy().reshape(len(mixes), -1)
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.square(points[:, None] - centres).sum(axis=2)
+
+
+def _seeds(mixes: DataFrame, k: int) -> np.ndarray:
+    """The first centres by start, cluster and group, drawn as k-means++ draws them, a pass each."""
+    seeds: list[list[list[float]]] = [[] for _ in range(STARTS)]
+
+    def bids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _points(batch["mix"])
+            odds = [_squared_distances(points, np.array(s)).min(axis=1) if s else 1 for s in seeds]
+            offers = np.array([odd / wait for odd, wait in zip(odds, _points(batch["waits"]).T)])
+            best = [np.arange(STARTS), offers.max(axis=1), batch["mix"].take(offers.argmax(axis=1))]
+            yield pa.record_batch(best, ["start", "bid", "mix"])
+
+    for draw in range(k):
+        draws = F.sequence(F.lit(draw * STARTS + 1), F.lit((draw + 1) * STARTS))
+        lots = F.transform(draws, lambda number: F.xxhash64(FACILITY, number))
+        waits = F.transform(lots, lambda lot: -F.log((F.pmod(lot, F.lit(2**50)) + 0.5) / 2**50))
+        offers = mixes.select("mix", waits.alias("waits")).mapInArrow(
+            bids, "start long, bid double, mix array<double>"
+        )
+        winners = offers.where("bid > 0").groupBy("start").agg(F.max_by("mix", "bid")).collect()
+        for start, mix in winners:
+            seeds[start].append(mix)
+    return np.array(seeds)
+
+
+def _best_start(mixes: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Run Lloyd's iteration on every start until it settles; the best one's centres and means."""
+    settled = []
+    while len(centres):
+        totals = _cluster_totals(mixes, centres)
+        sizes, errors = totals[:, :, -2:-1], totals[:, :, -1].sum(axis=1)
+        means = np.divide(totals[:, :, :-2], sizes, out=centres.copy(), where=sizes > 0)
+        at_rest = np.linalg.norm(means - centres, axis=2).max(axis=1) <= TOLERANCE
+        empty = (sizes == 0).sum(axis=(1, 2))
+        settled += [(empty[s], errors[s], centres[s], means[s]) for s in np.flatnonzero(at_rest)]
+        centres = means[~at_rest]
+    return min(settled, key=lambda start: start[:2])[2:]
+
+
+def _cluster_totals(mixes: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """By start and cluster: the summed mixes of its members, their number, and their error."""
+    starts, k, width = centres.shape
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, totals = _points(batch["mix"]), []
+            for start in centres:
+                distances = _squared_distances(points, start)
+                terms = np.column_stack([points, np.ones(len(points)), distances.min(axis=1)])
+                members = distances.argmin(axis=1) == np.arange(k)[:, None]
+                totals.append(members @ np.rint(terms * _UNIT).astype(np.int64))
+            cells = np.ravel(totals)
+            yield pa.record_batch([np.arange(len(cells)), cells], ["cell", "value"])
+
+    parts = mixes.select("mix").mapInArrow(partial, "cell long, value long")
+    summed = parts.groupBy("cell").agg(F.sum(F.col("value").cast("decimal(20)")).cast("double"))
+    values = summed.toArrow().sort_by("cell")[1].to_numpy()
+    return values.reshape(starts, k, width + 2) / _UNIT

@@ -1,28 +1,31 @@
 """Drafting dictionary entries for unknown labels whose meaning is not in doubt."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from causebridge.functions.columns import most_frequent, sums
 from causebridge.functions.lines import has_key, is_mapped
 from causebridge.operators.curation import tally
 from causebridge.operators.ordering import first_per_group
-from causebridge.operators.reviews import majority_verdicts
+from causebridge.operators.reviews import majority_verdicts, review_votes
 from causebridge.operators.similarity import loose_matches, near_labels
 from causebridge.schema import CODE, ENTRY_MEANING, KEY, LABEL
 from causebridge.sources.scratch import materialize
 
 # Beyond this many edits a label is as likely to be another cause as a slip.
 MAX_SLIPS = 2
+# A shorter word, such as an abbreviation or a grade, becomes another by a single edit.
+MIN_WORD_LENGTH = 5
 
 
 def propose_entries(records: DataFrame, resolver: DataFrame, reviews: DataFrame) -> DataFrame:
     """A draft entry for each unknown key that is a respelling of a known one.
 
-    A key qualifies if all the known keys that it resembles, loosely or within two edits, mean the
-    same, and the coders have not voted for another code. The draft copies that meaning under the
-    key's most used spelling, so adding it maps exactly the key's ``records``. ``confirmed`` tells
-    whether the coders voted for the same code.
+    A key qualifies if it differs from a known one only in accents, punctuation and spacing, or by
+    one slip in each of at most two long words. All known keys that it resembles, loosely or within
+    two edits, must mean the same. If coders have voted on it, their majority must be for that code,
+    and it is ``confirmed``. The draft copies the meaning under the key's most used spelling, so
+    adding it maps exactly the key's ``records``.
     """
     unknown = materialize(
         tally(records, resolver)
@@ -30,22 +33,24 @@ def propose_entries(records: DataFrame, resolver: DataFrame, reviews: DataFrame)
         .groupBy(KEY)
         .agg(*sums("records"), most_frequent(F.col(LABEL), F.col("records")).alias("spelling"))
     )
-    loose = loose_matches(unknown, resolver).select(KEY, "candidate")
-    near = near_labels(unknown, resolver, MAX_SLIPS).select(KEY, "candidate")
+    loose = loose_matches(unknown, resolver).select(KEY, "candidate", F.lit(True))
+    near = near_labels(unknown, resolver, MAX_SLIPS).select(KEY, "candidate", _is_plain_slip())
     meanings = resolver.select(KEY, F.struct(*ENTRY_MEANING)).toDF("candidate", "means")
     rivals = Window.partitionBy(KEY)
     undisputed = (
         loose.union(near)
+        .toDF(KEY, "candidate", "is_plain")
         .join(meanings, "candidate")
         .withColumn("agreed", F.min("means").over(rivals) == F.max("means").over(rivals))
-        .where("agreed")
+        .where("agreed AND is_plain")
     )
     confirmed = F.equal_null("verdict", F.col("means")[CODE])
     return (
         first_per_group(undisputed, [KEY], "candidate")
         .join(unknown, KEY)
         .join(majority_verdicts(reviews), KEY, "left")
-        .where(F.col("verdict").isNull() | confirmed)
+        .join(review_votes(reviews).select(KEY, F.lit(True).alias("voted")).distinct(), KEY, "left")
+        .where(F.col("voted").isNull() | confirmed)
         .select(
             F.col("spelling").alias("glosa_original"),
             "means.*",
@@ -54,3 +59,11 @@ def propose_entries(records: DataFrame, resolver: DataFrame, reviews: DataFrame)
             confirmed.alias("confirmed"),
         )
     )
+
+
+def _is_plain_slip() -> Column:
+    """Only long words of the candidate changed, each by one edit or one swap of two letters."""
+    changed = F.array_except(F.split("candidate", " "), F.split(KEY, " "))
+    same_letters = F.sort_array(F.split(KEY, "")) == F.sort_array(F.split("candidate", ""))
+    slips = F.when(same_letters, 1).otherwise(F.col("distance"))
+    return (slips <= F.size(changed)) & F.forall(changed, lambda w: F.length(w) >= MIN_WORD_LENGTH)

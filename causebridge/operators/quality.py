@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import sum_or_zero, sums
+from causebridge.functions.columns import present, sum_or_zero, sums
 from causebridge.functions.dates import STUDY_PERIOD, StudyPeriod, care_year
 from causebridge.functions.lines import is_administrative, is_clinical, is_mapped, is_subtotal
+from causebridge.functions.text import trim_white_space
 from causebridge.operators.curation import coded, visit_tally
 from causebridge.operators.joins import lookup_join
+from causebridge.operators.keys import common_spellings
 from causebridge.operators.resolver import rival_wordings
 from causebridge.operators.screening import line_hash
 from causebridge.operators.skew import find_hot_keys, in_one_shuffle
@@ -21,10 +23,11 @@ from causebridge.schema import (
     MANAGEMENT_GROUP,
     RECORD_ID,
 )
+from causebridge.sources.scratch import materialize
 
 
 def _form_lines(records: DataFrame) -> DataFrame:
-    return records.dropna(subset=[FORM]).select("*", line_hash(records))
+    return records.where(present(FORM)).select("*", line_hash(records))
 
 
 def subtotal_mismatches(records: DataFrame, resolver: DataFrame) -> DataFrame:
@@ -87,24 +90,32 @@ def form_code_collisions(records: DataFrame, resolver: DataFrame) -> DataFrame:
     return in_one_shuffle(lines, [FORM], find_hot_keys(on_forms, [FORM]), collide)
 
 
-def implausible_counts(
-    records: DataFrame,
-    resolver: DataFrame,
-    limits: DataFrame,
-    factor: int = 10,
-    min_records: int = 100,
-) -> DataFrame:
-    """The clinical lines whose count is over ``factor`` times the 99th percentile of their like.
+def implausible_counts(records: DataFrame, resolver: DataFrame, factor: int = 10) -> DataFrame:
+    """The clinical lines whose count is over ``factor`` times the 99th percentile of their peers'.
 
-    ``limits`` is a stored result of ``sketches.visit_quantiles``, for instance on past deliveries.
-    One that rests on fewer than ``min_records`` lines is not used, and one of 0 counts as 1.
+    A line's ``peers`` are all other counted lines with its code and its facility type, whatever its
+    case and padding. Their exact percentile is ``p99``; below 1 it counts as 1. Every line is
+    judged by this rule, which cannot fail one without peers.
     """
-    like = [CODE, FACILITY_TYPE]
-    trusted = limits.where(F.col("records") >= min_records).select(*like, "p99")
-    large = coded(records.where(F.col(COUNT) > factor), resolver).where(is_clinical())
-    too_large = F.col(COUNT) / factor > F.col("p99")
-    found = lookup_join(large, trusted, like, "inner", condition=too_large, nulls_match=True)
-    return found.select(RECORD_ID, FACILITY, CARE_DATE, CODE, COUNT, "p99")
+    like, count = [CODE, "kind"], F.col(COUNT)
+    counted, spellings = records.where(present(COUNT)), materialize(common_spellings(records))
+    lines = coded(counted, resolver, spellings).where(is_clinical())
+    lines = lines.withColumn("kind", F.upper(trim_white_space(FACILITY_TYPE)))
+    # These windows hold one row per distinct count.
+    group = Window.partitionBy(*like)
+    histogram = lines.groupBy(*like, count).agg(F.count("*").alias("lines"))
+    peers, reached = F.sum("lines").over(group) - 1, F.sum("lines").over(group.orderBy(count))
+    summed = histogram.withColumns({"peers": peers, "reached": reached})
+    # A line that fails lies above the percentile, so leaving it out moves no rank up to there.
+    limits = materialize(
+        summed.where((F.col("peers") > 0) & (100 * F.col("reached") >= 99 * F.col("peers")))
+        .groupBy(*like, "peers")
+        .agg(F.min(count).alias("p99"))
+    )
+    too_large = count / factor > F.col("p99")
+    large = lines.where(count > factor)
+    found = lookup_join(large, limits, like, "inner", condition=too_large, nulls_match=True)
+    return found.select(RECORD_ID, FACILITY, CARE_DATE, CODE, COUNT, "p99", "peers")
 
 
 def double_count_report(records: DataFrame, resolver: DataFrame) -> DataFrame:

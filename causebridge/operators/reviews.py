@@ -1,9 +1,9 @@
 """Work with human coders: samples for them to check, and their verdicts as a source of codes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import named, sums
+from causebridge.functions.columns import named, present, sums
 from causebridge.functions.dates import care_year
 from causebridge.functions.lines import has_key, is_mapped
 from causebridge.operators.curation import coded
@@ -19,7 +19,7 @@ ASSIGNED_CODE = "codigo_asignado"
 def review_votes(reviews: DataFrame) -> DataFrame:
     """The ``votes`` for each key and code. A review that was stored twice votes once."""
     by_spelling = (
-        reviews.dropna(subset=[ASSIGNED_CODE])
+        reviews.where(present(ASSIGNED_CODE))
         .groupBy(LABEL, F.col(ASSIGNED_CODE).alias(CODE))
         .agg(F.count_distinct("revision_id").alias("votes"))
     )
@@ -37,17 +37,36 @@ def majority_verdicts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def coder_agreement(reviews: DataFrame, min_votes: int = 3) -> DataFrame:
-    """Per coder: reviews, those left uncoded, and agreement with verdicts of ``min_votes`` or more.
+def coder_agreement(reviews: DataFrame, min_coders: int = 2) -> DataFrame:
+    """Per coder: reviews, those left uncoded, and agreement with the verdicts of the other coders.
 
-    Verdicts with fewer votes are passed over, as they mostly echo the coder's own.
+    Each named coder has one vote for each code that they gave a key, however often. A verdict needs
+    ``min_coders`` of the others, and more than half of the others' votes.
     """
-    verdicts = materialize(majority_verdicts(reviews).where(F.col("votes") >= min_votes))
     distinct = reviews.select("revision_id", "revisor_id", LABEL, ASSIGNED_CODE).distinct()
-    keyed = with_cached_key(distinct, spellings=common_spellings(reviews))
+    keyed = materialize(with_cached_key(distinct, spellings=common_spellings(reviews)).drop(LABEL))
+    ballots = keyed.where(has_key() & present(ASSIGNED_CODE)).drop("revision_id").distinct()
+    by_code = ballots.groupBy(KEY, ASSIGNED_CODE).agg(F.count("revisor_id").alias("votes"))
+    # A key has one entry per code at most.
+    entries = F.collect_list(F.struct("votes", ASSIGNED_CODE))
+    tallies = by_code.groupBy(KEY).agg(entries.alias("all"))
+    choices = ballots.groupBy(KEY, "revisor_id").agg(F.collect_set(ASSIGNED_CODE).alias("own"))
+
+    def without_own(entry: Column) -> Column:
+        is_own = present("revisor_id") & F.array_contains("own", entry[ASSIGNED_CODE])
+        return entry.withField("votes", entry.votes - is_own.cast("int"))
+
+    others = F.transform("all", without_own)
+    leader = F.array_max(others)
+    cast = F.aggregate(others, F.lit(0).cast("long"), lambda total, entry: total + entry.votes)
+    verdicts = materialize(
+        lookup_join(choices, materialize(tallies), [KEY])
+        .where((leader.votes >= min_coders) & (2 * leader.votes > cast))
+        .select(KEY, "revisor_id", leader[ASSIGNED_CODE].alias("verdict"))
+    )
     agrees = F.col(ASSIGNED_CODE) == F.col("verdict")
     return (
-        lookup_join(keyed, verdicts, [KEY])
+        lookup_join(keyed, verdicts, [KEY, "revisor_id"], nulls_match=True)
         .groupBy("revisor_id")
         .agg(
             F.count("*").alias("reviews"),

@@ -6,7 +6,6 @@ from causebridge.operators import form_structure, quality, sketches
 from causebridge.plans.screening import quarantined_records, store_screened
 from causebridge.queries.inputs import Inputs, open_warehouse
 from causebridge.schema import ARRIVAL, RECORD_ID
-from causebridge.sources.scratch import materialize
 
 
 def record_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,10 +46,9 @@ def approx_visit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def implausible_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the clinical lines whose count lies far above the limit for their code and facility."""
+    """List the clinical lines whose count lies far above those of their code and facility type."""
     inputs = Inputs(spark, data_dir)
-    limits = materialize(sketches.visit_quantiles(inputs.records, inputs.resolver))
-    return quality.implausible_counts(inputs.records, inputs.resolver, limits)
+    return quality.implausible_counts(inputs.records, inputs.resolver)
 
 
 def form_structure_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,14 +76,19 @@ def test_quantiles_lie_within_half_a_percent_in_rank(spark, odd):
             assert estimate in totals[code, kind][first - 1 : last]
 
 
-def test_only_counts_far_above_a_well_founded_limit_are_implausible(spark, tmp_path):
+def test_every_line_is_judged_against_its_peers_without_itself(spark, tmp_path):
     usual = [record(0, "Gripe", total=n % 5) for n in range(500)]
     unusual = [record(1, "Gripe", total=41), record(2, "Gripe", total=40)]
+    few = [record(7, "Gripe", total=n % 3, tipo_establecimiento="POST") for n in range(20)]
+    few += [record(8, "Gripe", total=999, tipo_establecimiento=" post ")]
     exempt = [record(3, "Gripe", total=None), record(4, "Suma pulmón", total=999)]
-    exempt += [record(5, "Gripe", total=999, tipo_establecimiento="Rare"), record(6, "?", total=99)]
-    awkward.write_tables(tmp_path, **{RECORDS: usual + unusual + exempt})
+    exempt += [record(5, "Gripe", total=999, tipo_establecimiento="Lone"), record(6, "?", total=99)]
+    awkward.write_tables(tmp_path, **{RECORDS: usual + unusual + few + exempt})
     found = implausible_counts(spark, str(tmp_path))
-    assert rows_of(found, RECORD_ID, CODE, "total", "p99") == [(1, "1E32", 41, 4)]
+    assert rows_of(found, RECORD_ID, CODE, "total", "p99", "peers") == [
+        (1, "1E32", 41, 4, 501),
+        (8, "1E32", 999, 2, 20),
+    ]
 
 
 def test_a_sample_takes_distinct_units_from_every_stratum_in_any_row_order(odd):

@@ -125,3 +125,16 @@ def test_only_undisputed_respellings_are_proposed_and_adding_them_maps_their_rec
     entries = drafts.withColumnRenamed("records", "orden").select(DICTIONARY_SCHEMA.names)
     remaining = unmapped_keys(records, resolver.unionByName(build_resolver(entries)))
     assert rows_of(remaining) == [("GRADO IX", 1), ("NEUMONÍA AYUDA", 1), ("OTRA", 1)]
+
+
+def test_other_abbreviations_opposites_and_disputed_keys_are_not_proposed(spark):
+    resolver = resolver_of(spark, {"IRA ALTA": "a", "HIPERTENSIÓN": "b", "BRONQUITIS": "c"})
+    labels = ["ITU Alta", "Hipotensión", "Bronquitis B", "Bronquitos", "Bronquitiz", "Bronqutis"]
+    votes = [("Bronquitos", "x"), ("Bronquitos", "y"), ("Bronquitiz", "c"), ("Bronquitiz", "x")]
+    reviews = [
+        {"revision_id": number, "glosa_causa": label, "codigo_asignado": code}
+        for number, (label, code) in enumerate(votes)
+    ]
+    records = records_labelled(spark, labels)
+    drafts = propose_entries(records, resolver, frame(spark, REVIEW_SCHEMA, reviews))
+    assert rows_of(drafts, "glosa_original") == [("Bronqutis",)]
