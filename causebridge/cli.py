@@ -6,7 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from causebridge.errors import BuildError
 from causebridge.operators.keys import common_spellings
@@ -14,6 +14,8 @@ from causebridge.plans import build
 from causebridge.plans.corrections import merge_corrections, refresh_monthly_totals
 from causebridge.plans.deliveries import DeliveryTable
 from causebridge.plans.edits import apply_dictionary_edits, recurate
+from causebridge.plans.migration import migrate
+from causebridge.plans.reports import report_on_table
 from causebridge.plans.warehouse import Warehouse
 from causebridge.queries.catalog import named_queries, stores_tables
 from causebridge.schema import CORRECTION_SCHEMA, EDIT_SCHEMA, LABEL, SERIES_BREAK_CODES
@@ -54,6 +56,11 @@ OPTIONS = {
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
     "--past-records": {"help": "records whose common spellings are normalised ahead, for speed"},
     "--data": {"required": True, "help": "the folder that holds the input tables"},
+    "--table": {"required": True, "help": "a curated table from a build, deliveries or the stream"},
+    "--period": {"help": "the date column of the series (default: fecha, if there is one)"},
+    "--measure": {"help": "the column to sum as visits (default: total, if there is one)"},
+    "--sheet": {"required": True, "help": "Parquet table of the new release's worksheet"},
+    "--to": {"required": True, "help": "the folder for the migrated warehouse"},
     "--save": {"help": "store the result here as Parquet instead of printing its first rows"},
 }
 
@@ -96,6 +103,16 @@ def _coverage(spark: SparkSession, args: Namespace) -> build.Figures:
     return build.report_figures("coverage", build.stored_coverage(Warehouse(spark, args.out)))
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Report by precision, code and month from a stored curated table alone."""
+    _output(report_on_table(spark, args.table, args.period, args.measure), args)
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Store the finished build again, recoded to a new release of the classification."""
+    migrate(Warehouse(spark, args.out), args.sheet, Warehouse(spark, args.to))
+
+
 def _correct(spark: SparkSession, args: Namespace) -> build.Figures:
     """Merge corrections into the curated table."""
     warehouse = Warehouse(spark, args.out)
@@ -117,7 +134,9 @@ def _deliver(spark: SparkSession, args: Namespace) -> build.Figures:
     """Add one delivery of records to the table of deliveries."""
     warehouse = Warehouse(spark, args.out)
     table = DeliveryTable(spark, warehouse.path(DELIVERED))
-    added = table.load(args.delivery, read_parquet(spark, args.records), warehouse.read_resolver())
+    records = read_parquet(spark, args.records, open_schema=True)
+    resolver = warehouse.read_resolver()
+    added = table.load(args.delivery, records, resolver, label_col=args.label_column)
     return {"added": added, "deliveries": len(table.loaded())}
 
 
@@ -125,8 +144,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over arriving files."""
     warehouse, spellings = Warehouse(spark, args.out), None
     if args.past_records:
-        spellings = materialize(common_spellings(read_parquet(spark, args.past_records, [LABEL])))
-    feed = Feed(args.inbox, args.files_per_batch, args.interval, spellings)
+        past = read_parquet(spark, args.past_records, [args.label_column])
+        spellings = materialize(common_spellings(past, args.label_column))
+    feed = Feed(args.inbox, args.files_per_batch, args.interval, spellings, args.label_column)
     if args.job in RECORD_STREAMS:
         RECORD_STREAMS[args.job](warehouse, feed, warehouse.read_resolver()).awaitTermination()
     else:
@@ -137,6 +157,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of input tables."""
     query = named_queries()[args.name]
     result = query(spark, args.data, args.out) if stores_tables(query) else query(spark, args.data)
+    _output(result, args)
+
+
+def _output(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save, compression=COMPRESSION)
     else:
@@ -164,10 +188,12 @@ def _parser() -> ArgumentParser:
     command(_coverage, "--out")
     command(_correct, "--corrections", "--out")
     command(_edit, "--edits", "--out")
-    command(_deliver, "--records", "--delivery", "--out")
-    command(
-        _stream, "--inbox", "--out", "--interval", "--files-per-batch", "--past-records"
-    ).add_argument("job", choices=[*RECORD_STREAMS, "corrections"])
+    command(_report, "--table", "--period", "--measure", "--save")
+    command(_migrate, "--out", "--sheet", "--to")
+    command(_deliver, *for_records, "--delivery", "--out")
+    pace = ("--interval", "--files-per-batch")
+    stream = command(_stream, "--inbox", "--out", *pace, "--past-records", "--label-column")
+    stream.add_argument("job", choices=[*RECORD_STREAMS, "corrections"])
     query = command(_query, "--data", "--save")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'list'")
     query.add_argument("--out", help="keep the tables that the query stores in this folder")

@@ -132,6 +132,14 @@ def curate_as_of_arrival(records: DataFrame, dictionary: DataFrame, edits: DataF
     return traced.drop(KEY, "since", "until")
 
 
+def corrected_records(records: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The raw records after all corrections; ``correccion_id`` names the one behind a row."""
+    winners = materialize(CORRECTIONS.winners(corrections))
+    untouched = lookup_join(records, winners.select(RECORD_ID), [RECORD_ID], "left_anti")
+    upserts = winners.where(is_upsert()).drop("accion", CORRECTIONS.time)
+    return untouched.unionByName(upserts, allowMissingColumns=True)
+
+
 def apply_corrections(
     curated: DataFrame,
     winners: DataFrame,

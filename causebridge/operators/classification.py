@@ -93,14 +93,19 @@ def one_row_per_code(master: DataFrame) -> DataFrame:
     return first_per_group(master, [STEM_CODE], "row_no").drop("row_no")
 
 
-def master_profile(master: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Counts of codes, chapters, leaves and residual categories; no chapter counts as one."""
-    return master.groupBy(*scope).agg(
+def master_figures() -> list[Column]:
+    """Aggregates for codes, chapters, leaves and residual categories; no chapter counts as one."""
+    return [
         F.count("*").alias("n_codes"),
-        F.count_distinct(F.struct(CHAPTER)).alias("n_caps"),
-        F.count_if("es_hoja").alias("n_hojas"),
-        F.count_if("es_residual").alias("n_residual"),
-    )
+        F.size(F.collect_set(F.struct(CHAPTER))).cast("long").alias("n_caps"),
+        F.count(F.when(F.col("es_hoja"), 1)).alias("n_hojas"),
+        F.count(F.when(F.col("es_residual"), 1)).alias("n_residual"),
+    ]
+
+
+def master_profile(master: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``master_figures`` of each classification."""
+    return master.groupBy(*scope).agg(*master_figures())
 
 
 def sheet_ambiguities(sheet: DataFrame) -> DataFrame:

@@ -5,28 +5,45 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import most_frequent, rollup_level, sum_or_zero
+from causebridge.functions.columns import most_frequent, present, rollup_level, sum_or_zero
 from causebridge.functions.dates import care_month, care_year
 from causebridge.functions.lines import has_key, is_mapped
 from causebridge.operators.curation import coded
-from causebridge.schema import AGGREGATED, CARE_DATE, EXACT, FACILITY, KEY, PRECISION, PROXY, ZONE
+from causebridge.schema import (
+    AGGREGATED,
+    CARE_DATE,
+    CODE,
+    EXACT,
+    FACILITY,
+    KEY,
+    PRECISION,
+    PROXY,
+    ZONE,
+)
 
 
 def _weight(weight_col: str | None) -> Column:
     return F.col(weight_col) if weight_col else F.lit(1)
 
 
+def coverage_figures(code_col: str = CODE, weight_col: str | None = None) -> list[Column]:
+    """Aggregates for the total, mapped and unmapped records, and the mapped fraction."""
+    weight = _weight(weight_col)
+    total, mapped = sum_or_zero(weight), sum_or_zero(weight, present(code_col))
+    return [
+        total.alias("total"),
+        mapped.alias("mapped"),
+        (total - mapped).alias("unmapped"),
+        (mapped / F.when(total != 0, total)).alias("coverage"),
+    ]
+
+
 def coverage(curated: DataFrame, weight_col: str | None = None) -> DataFrame:
-    """One row with the total, mapped and unmapped records, and the mapped fraction.
+    """The ``coverage_figures`` as one row.
 
     ``weight_col`` names the number of records that a row stands for, if it is a total.
     """
-    weight = _weight(weight_col)
-    return curated.agg(
-        sum_or_zero(weight).alias("total"),
-        sum_or_zero(weight, is_mapped()).alias("mapped"),
-        sum_or_zero(weight, ~is_mapped()).alias("unmapped"),
-    ).withColumn("coverage", F.try_divide("mapped", "total"))
+    return curated.agg(*coverage_figures(weight_col=weight_col))
 
 
 def coverage_by_precision(curated: DataFrame, weight_col: str | None = None) -> DataFrame:
@@ -74,7 +91,7 @@ def coverage_drop_alerts(
     """
     unknown_key = F.when(has_key() & ~is_mapped(), F.col(KEY)).alias("unknown_key")
     months = (
-        coded(records.dropna(subset=[FACILITY, CARE_DATE]), resolver)
+        coded(records.where(present(FACILITY, CARE_DATE)), resolver)
         .groupBy(FACILITY, care_month(), unknown_key)
         .agg(F.count("*").alias("records"), F.count_if(is_mapped()).alias("mapped"))
         .groupBy(FACILITY, "month_start")

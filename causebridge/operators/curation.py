@@ -1,5 +1,7 @@
 """Attaching the resolver to records: row by row, or to totals per label."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ from causebridge.schema import ATTRIBUTES, COUNT, KEY, LABEL, require_columns
 CLASH_SUFFIX = "_right"
 
 
-def attribute_names(record_columns: list[str]) -> dict[str, str]:
+def attribute_names(
+    record_columns: list[str], attributes: Sequence[str] = ATTRIBUTES
+) -> dict[str, str]:
     """The name that each attribute gets next to these columns, which Spark compares caselessly."""
     taken = {name.lower() for name in record_columns}
     names = {}
-    for attribute in ATTRIBUTES:
+    for attribute in attributes:
         names[attribute] = attribute
         while names[attribute] in taken:
             names[attribute] += CLASH_SUFFIX

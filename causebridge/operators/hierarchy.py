@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import sum_or_zero, sums
+from causebridge.functions.columns import present, sum_or_zero, sums
 from causebridge.functions.dates import care_year
 from causebridge.functions.lines import is_clinical
 from causebridge.functions.text import title_indent
@@ -16,7 +16,7 @@ ROWS_PER_PAGE = 4096
 
 
 def _tree_rows(sheet: DataFrame) -> DataFrame:
-    return sheet.dropna(subset=["title"])
+    return sheet.where(present("title"))
 
 
 def ancestor_links(sheet: DataFrame, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
@@ -78,7 +78,7 @@ def hierarchy_rollup(records: DataFrame, resolver: DataFrame, sheet: DataFrame)
     options = by_code.union(by_chapter).join(resolver.select(CODE), CODE, "left_semi")
     seats = first_per_group(options, [CODE], "choice", "row_no")
     return (
-        visit_tally(records.dropna(subset=[CARE_DATE]), resolver, care_year())
+        visit_tally(records.where(present(CARE_DATE)), resolver, care_year())
         .where(is_clinical())
         .groupBy("year", CODE)
         .agg(*sums("visits"))

@@ -15,6 +15,7 @@ BROADCAST_LIMIT_SETTING = "spark.causebridge.broadcastLimitBytes"
 
 _BROADCAST_LIMIT = 64 * 2**20
 _BYTES_PER_FIELD = 16
+_STREAM_SALTS = 16
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -65,7 +66,14 @@ def lookup_join(
 
     if fits_broadcast(lookup):
         return join(facts, F.broadcast(lookup))
-    hot = None if facts.isStreaming else find_hot_keys(facts, keys)
+    if facts.isStreaming:
+        # A stream cannot be searched for hot keys in advance, so every key is split.
+        salt = F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(_STREAM_SALTS))
+        copy = F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1)))
+        matches &= F.col("_salt") == F.col("_copy")
+        salted = join(facts.withColumn("_salt", salt), lookup.withColumn("_copy", copy))
+        return salted.drop("_salt", "_copy")
+    hot = find_hot_keys(facts, keys)
     if hot is None:
         return join(facts, lookup)
     hot_facts, other_facts = hot.split(facts, keys)

@@ -5,7 +5,6 @@ spellings cover nearly all records.
 """
 
 import math
-from posixpath import basename
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -48,13 +47,13 @@ def common_spellings(records: DataFrame, label_col: str = LABEL) -> DataFrame:
 
 
 def _cross_section(records: DataFrame) -> DataFrame:
-    """The rows of evenly spaced files, so that filling the cache costs the same for any table."""
-    paths = sorted(records.inputFiles())
-    if len(paths) <= FILES_TO_FILL_CACHE:
+    """The rows of some files, drawn by name, so that filling the cache has a bounded cost."""
+    one_in = math.ceil(len(records._jdf.inputFiles()) / FILES_TO_FILL_CACHE)
+    if one_in <= 1:
         return records
-    names = [basename(path) for path in paths[:: math.ceil(len(paths) / FILES_TO_FILL_CACHE)]]
     try:
-        return records.where(records.metadataColumn("_metadata")["file_name"].isin(names))
+        name = records.metadataColumn("_metadata")["file_name"]
+        return records.where(F.xxhash64(name) % one_in == 0)
     except AnalysisException:
         # Rows that went through a union or an aggregate no longer know their file.
         return records

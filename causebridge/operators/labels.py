@@ -7,6 +7,7 @@ from causebridge.functions.columns import (
     evaluated_once,
     most_frequent,
     names_that_hold,
+    present,
     sum_or_zero,
     sums,
 )
@@ -28,7 +29,7 @@ from causebridge.sources.scratch import materialize
 
 def normalization_trace(records: DataFrame) -> DataFrame:
     """Each non-null spelling as ``text_0``, with its text after step n as ``text_n``."""
-    trace = spelling_counts(records.dropna(subset=[LABEL])).withColumnRenamed(LABEL, "text_0")
+    trace = spelling_counts(records.where(present(LABEL))).withColumnRenamed(LABEL, "text_0")
     for number, step in enumerate(NORMALIZATION_STEPS, 1):
         trace = trace.withColumn(f"text_{number}", step(f"text_{number - 1}"))
     return trace
@@ -81,7 +82,7 @@ def fragile_labels(records: DataFrame) -> DataFrame:
     }
     verdict = evaluated_once(F.struct(*(holds.alias(name) for name, holds in flags.items())))
     return (
-        label_keys(records.dropna(subset=[LABEL]))
+        label_keys(records.where(present(LABEL)))
         .withColumn("uncut", normalize_label(LABEL, before_cut))
         .select(LABEL, KEY, "records", verdict.alias("flags"))
         .select(LABEL, KEY, "records", "flags.*")

@@ -1,9 +1,11 @@
-"""Checking a new release of the classification before the dictionary is moved to it."""
+"""Checking a new release of the classification and moving the dictionary to it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import names_that_hold, sums
+from causebridge.functions.columns import names_that_hold, present, sums
 from causebridge.functions.text import trim_white_space
 from causebridge.operators.classification import (
     has_bad_depth,
@@ -13,9 +15,11 @@ from causebridge.operators.classification import (
 )
 from causebridge.operators.curation import tally
 from causebridge.operators.ordering import first_per_group
-from causebridge.schema import CHAPTER, CODE, STEM_CODE
+from causebridge.operators.resolver import with_break_risk
+from causebridge.schema import BREAK_RISK, CHAPTER, CODE, HIGH_RISK, STEM_CODE
 
 COMPARED_FIELDS = ("descripcion", CHAPTER, "es_hoja", "es_residual")
+MIGRATION_COLUMNS = ("previous_code", "status")
 
 
 def _is_odd_flag(cell: str) -> Column:
@@ -72,7 +76,7 @@ def release_diff(old_master: DataFrame, new_master: DataFrame) -> DataFrame:
         _entries(old_master, "old")
         .join(_entries(new_master, "new"), STEM_CODE, "full")
         .withColumn("change", change)
-        .dropna(subset=["change"])
+        .where(present("change"))
         .select(
             STEM_CODE,
             "change",
@@ -86,15 +90,41 @@ def release_diff(old_master: DataFrame, new_master: DataFrame) -> DataFrame:
 def release_impact(
     records: DataFrame, resolver: DataFrame, old_master: DataFrame, new_master: DataFrame
 ) -> DataFrame:
-    """What a new release does to each dictionary code, and how many records that touches.
+    """The ``code_moves`` of the dictionary, and how many records each touches."""
+    usage = tally(records, resolver).groupBy(CODE).agg(*sums("records"))
+    moves = code_moves(resolver, old_master, new_master).join(usage, CODE, "left")
+    return moves.withColumn("records", F.zeroifnull("records"))
+
+
+def migrated_dictionary(
+    dictionary: DataFrame, old_master: DataFrame, new_master: DataFrame, break_codes: Sequence[str]
+) -> DataFrame:
+    """The entries with their codes in a new release; a removed code stays, as no heir is known.
+
+    Each keeps its ``previous_code`` and that code's ``status``, ``outside`` if the old release
+    lacks it. It states its break risk, which becomes high if its cause changes chapter.
+    """
+    entries = with_break_risk(dictionary.drop(*MIGRATION_COLUMNS), break_codes)
+    moved = entries.join(code_moves(entries, old_master, new_master), CODE, "left")
+    return moved.withColumns(
+        {
+            "previous_code": F.col(CODE),
+            "status": F.coalesce("status", F.lit("outside")),
+            CODE: F.coalesce("new_code", CODE),
+            BREAK_RISK: F.when(F.col("series_break"), HIGH_RISK).otherwise(F.col(BREAK_RISK)),
+        }
+    ).select(*entries.columns, *MIGRATION_COLUMNS)
+
+
+def code_moves(entries: DataFrame, old_master: DataFrame, new_master: DataFrame) -> DataFrame:
+    """What a new release does to each of the entries' codes that the old one holds.
 
     A code that disappears is followed to its successor through its foundation URI.
     """
-    usage = tally(records, resolver).groupBy(CODE).agg(*sums("records"))
-    in_use = resolver.select(F.col(CODE).alias(STEM_CODE))
+    in_use = entries.select(F.col(CODE).alias(STEM_CODE))
     heirs = _entries(new_master, "heir").select("heir", "heir.uri_foundation")
     successors = first_per_group(
-        heirs.dropna(subset=["uri_foundation"]), ["uri_foundation"], f"heir.{STEM_CODE}"
+        heirs.where(present("uri_foundation")), ["uri_foundation"], f"heir.{STEM_CODE}"
     )
     survives = F.col("new").isNotNull()
     status = F.when(~survives, "removed").when(F.col("same").isNull(), "recoded").otherwise("kept")
@@ -103,7 +133,6 @@ def release_impact(
         .join(_entries(new_master, "same"), STEM_CODE, "left")
         .join(successors, F.col("old.uri_foundation") == F.col("uri_foundation"), "left")
         .withColumns({CODE: F.col(STEM_CODE), "new": F.coalesce("same", "heir")})
-        .join(usage, CODE, "left")
         .select(
             CODE,
             status.alias("status"),
@@ -111,6 +140,5 @@ def release_impact(
             *_both_values(CHAPTER),
             F.when(survives, _differs("descripcion")).alias("retitled"),
             F.when(survives, _differs(CHAPTER)).alias("series_break"),
-            F.zeroifnull("records").alias("records"),
         )
     )

@@ -48,6 +48,12 @@ def break_risk(break_codes: Sequence[str] = SERIES_BREAK_CODES) -> Column:
     return F.when(F.col(CODE).isin(list(break_codes)), HIGH_RISK).otherwise(LOW_RISK)
 
 
+def with_break_risk(entries: DataFrame, break_codes: Sequence[str]) -> DataFrame:
+    """Add each entry's ``break_risk``, unless it states its own, as it does after a migration."""
+    stated = [BREAK_RISK] if BREAK_RISK in entries.columns else []
+    return entries.withColumn(BREAK_RISK, F.coalesce(*stated, break_risk(break_codes)))
+
+
 def keyed_entries(dictionary: DataFrame) -> DataFrame:
     """The dictionary with the key of each entry's label."""
     return with_key(dictionary, "glosa_original")
@@ -85,9 +91,8 @@ def build_resolver(
     Official names are added only if a ``master`` is given; most reports do without them. The
     winning entry's ``orden``, and any further dictionary columns, come last.
     """
-    resolver = winning_entries(dictionary).withColumns(
-        {PRECISION: precision_level(), BREAK_RISK: break_risk(break_codes)}
-    )
+    entries = winning_entries(dictionary).withColumn(PRECISION, precision_level())
+    resolver = with_break_risk(entries, break_codes)
     if master is not None:
         resolver = with_official_names(resolver, master)
     standard = [name for name in RESOLVER_COLUMNS if name in resolver.columns]
@@ -109,15 +114,21 @@ def check_unique_keys(resolver: DataFrame) -> None:
         raise InvalidDataError(f"the resolver has {repeated['count']} rows for {repeated[KEY]!r}")
 
 
+def resolver_figures() -> list[Column]:
+    """Aggregates for keys, each precision level, and keys at risk of a series break."""
+    tests = {
+        "n_keys": F.lit(True),
+        "n_exactos": F.col(PRECISION) == EXACT,
+        "n_agregados": F.col(PRECISION) == AGGREGATED,
+        "n_proxy": F.col(PRECISION) == PROXY,
+        "n_riesgo": F.col(BREAK_RISK) == HIGH_RISK,
+    }
+    return [F.count(F.when(test, 1)).alias(name) for name, test in tests.items()]
+
+
 def resolver_profile(resolver: DataFrame) -> DataFrame:
-    """Counts of keys, of each precision level and of keys at risk of a series break."""
-    return resolver.agg(
-        F.count("*").alias("n_keys"),
-        F.count_if(F.col(PRECISION) == EXACT).alias("n_exactos"),
-        F.count_if(F.col(PRECISION) == AGGREGATED).alias("n_agregados"),
-        F.count_if(F.col(PRECISION) == PROXY).alias("n_proxy"),
-        F.count_if(F.col(BREAK_RISK) == HIGH_RISK).alias("n_riesgo"),
-    )
+    """The ``resolver_figures`` as one row."""
+    return resolver.agg(*resolver_figures())
 
 
 def ignored_entries(dictionary: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import named
+from causebridge.functions.columns import named, row_hash
 from causebridge.functions.dates import STUDY_PERIOD, StudyPeriod
 from causebridge.functions.lines import has_key
+from causebridge.operators.joins import fits_broadcast
 from causebridge.operators.keys import common_spellings, with_cached_key
 from causebridge.operators.skew import find_hot_keys
 from causebridge.schema import AGE_BANDS, ARRIVAL, CARE_DATE, COUNT, FACILITY, KEY, RECORD_ID
@@ -20,16 +21,29 @@ def _line_columns(records: DataFrame) -> list[Column]:
 def line_hash(records: DataFrame) -> Column:
     """A hash, as ``line_hash``, that together with the record id stands for a whole line.
 
-    It has to tell apart only the few lines that share an id, for which 64 bits are ample. Spark's
-    hash skips nulls, so where they stand is hashed too.
+    It has to tell apart only the few lines that share an id, for which 64 bits are ample.
     """
-    line = _line_columns(records)
-    return F.xxhash64(*line, *(column.isNull() for column in line)).alias("line_hash")
+    return row_hash(*_line_columns(records)).alias("line_hash")
 
 
 def mark_repeats(records: DataFrame) -> DataFrame:
     """The same rows with ``is_repeat``, false for exactly one earliest arrival of each line.
 
+    The repeated ids are found from the id column. If they fit a broadcast, only their rows are
+    shuffled; otherwise one shuffle of all rows is the cheaper way.
+    """
+    uses = records.groupBy(RECORD_ID).count()
+    repeated = materialize(uses.where(F.col("count") > 1).select(F.col(RECORD_ID).alias("_id")))
+    if not fits_broadcast(repeated):
+        return _compared(records)
+    ids, is_listed = F.broadcast(repeated), F.equal_null(RECORD_ID, "_id")
+    single = records.join(ids, is_listed, "left_anti").withColumn("is_repeat", F.lit(False))
+    return single.union(_compared(records.join(ids, is_listed, "left_semi")))
+
+
+def _compared(records: DataFrame) -> DataFrame:
+    """Rank the copies of each line by arrival.
+
     The rows of a hot id are ranked within each input partition first, so that only one copy per
     partition goes on to meet the others.
     """
@@ -48,7 +62,9 @@ def mark_repeats(records: DataFrame) -> DataFrame:
     return ranked(other_rows.union(finalists)).union(heats.where("is_repeat"))
 
 
-def screen_records(records: DataFrame, period: StudyPeriod = STUDY_PERIOD) -> DataFrame:
+def screen_records(
+    records: DataFrame, period: StudyPeriod = STUDY_PERIOD, spellings: DataFrame | None = None
+) -> DataFrame:
     """Every record with ``reasons``: the rules it breaks, separated by commas; null if none."""
     count = F.col(COUNT)
     rules = {
@@ -60,7 +76,7 @@ def screen_records(records: DataFrame, period: StudyPeriod = STUDY_PERIOD) -> Da
         "repeat": F.col("is_repeat"),
     }
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    keyed = with_cached_key(mark_repeats(records), spellings=common_spellings(records))
+    keyed = with_cached_key(mark_repeats(records), spellings=spellings or common_spellings(records))
     return keyed.select(*map(named, records.columns), F.nullif(reasons, F.lit("")).alias("reasons"))
 
 

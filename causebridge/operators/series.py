@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import sum_or_zero, sums
+from causebridge.functions.columns import present, sum_or_zero, sums
 from causebridge.functions.dates import (
     STUDY_PERIOD,
     StudyPeriod,
@@ -99,7 +99,7 @@ def series_break_bridge(records: DataFrame, resolver: DataFrame, master: DataFra
     )
     is_old, moved = F.col("side") == "old", F.col("moved")
     return (
-        visit_tally(records.dropna(subset=[CARE_DATE]), chapters, care_year())
+        visit_tally(records.where(present(CARE_DATE)), chapters, care_year())
         .where(is_clinical() & F.col("old").isNotNull())
         .withColumn("moved", F.col("old") != F.col("new"))
         .unpivot(["year", "visits", "moved"], ["old", "new"], "side", CHAPTER)
@@ -122,7 +122,7 @@ def wording_changeover(records: DataFrame, resolver: DataFrame) -> DataFrame:
     A day's wording is the one with the most records, the smallest among equals.
     """
     uses = (
-        coded(records.dropna(subset=[FACILITY, CARE_DATE]), rival_wordings(resolver))
+        coded(records.where(present(FACILITY, CARE_DATE)), rival_wordings(resolver))
         .where(is_mapped())
         .groupBy(FACILITY, CODE, CARE_DATE, KEY)
         .count()
@@ -152,7 +152,7 @@ def operational_activity(records: DataFrame, resolver: DataFrame) -> DataFrame:
     # One bit per day of the month counts distinct dates without a second shuffle.
     days = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, day({CARE_DATE}))")))
     lines = (
-        coded(records.dropna(subset=[FACILITY, CARE_DATE]), resolver)
+        coded(records.where(present(FACILITY, CARE_DATE)), resolver)
         .where(is_administrative() | is_clinical())
         .groupBy(FACILITY, care_month(), F.when(is_administrative(), F.col(KEY)).alias(KEY))
         .agg(sum_or_zero(COUNT).alias("amount"), days.cast("long").alias("days_reported"))
@@ -161,7 +161,7 @@ def operational_activity(records: DataFrame, resolver: DataFrame) -> DataFrame:
     month = Window.partitionBy(FACILITY, "month_start")
     return (
         lines.withColumn("clinical_visits", F.sum(clinical).over(month))
-        .dropna(subset=[KEY])
+        .where(present(KEY))
         .withColumn("per_clinical_visit", F.try_divide("amount", "clinical_visits"))
     )
 
@@ -179,7 +179,7 @@ def comparable_year_change(
         usable.groupBy(FACILITY, care_year())
         .agg(F.count_distinct(CARE_DATE).alias("report_days"))
         .withColumn("report_days_before", F.sum("report_days").over(year_before))
-        .dropna(subset=["report_days_before"])
+        .where(present("report_days_before"))
     )
     exposure = panel.groupBy("year").agg(
         F.count("*").alias("facilities"), *sums("report_days", "report_days_before")

@@ -69,11 +69,12 @@ def near_labels(unknown: DataFrame, resolver: DataFrame, max_distance: int) -> D
         )
     )
     places = pieces.select("key_length", "place").distinct()
+    measured = unknown.withColumn("key_length", F.length(KEY))
+    probes = lookup_join(measured, places, ["key_length"], "inner").withColumn(
+        "text", F.substr(KEY, "place.start", "place.width")
+    )
     return (
-        unknown.withColumn("key_length", F.length(KEY))
-        .join(places, "key_length")
-        .withColumn("text", F.substr(KEY, "place.start", "place.width"))
-        .join(pieces, ["key_length", "place", "text"])
+        lookup_join(probes, pieces, ["key_length", "place", "text"], "inner")
         .select(KEY, "records", "candidate", CODE)
         .distinct()
         .withColumn("distance", evaluated_once(F.levenshtein(KEY, "candidate", max_distance)))

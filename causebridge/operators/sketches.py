@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import rollup_level, sums
+from causebridge.functions.columns import present, rollup_level, sums
 from causebridge.functions.dates import care_year
 from causebridge.functions.lines import has_key, is_clinical, is_mapped
 from causebridge.operators.curation import coded
@@ -63,7 +63,7 @@ def frequent_unmapped(records: DataFrame, resolver: DataFrame, share: float = 0.
     combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     leaders = F.call_function("approx_top_k_estimate", combined, reported)
     return (
-        coded(records.dropna(subset=[CARE_DATE]), resolver)
+        coded(records.where(present(CARE_DATE)), resolver)
         .where(has_key() & ~is_mapped())
         .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
         .groupBy(care_year(), "merger")

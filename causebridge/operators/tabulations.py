@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import rollup_level, sum_or_zero, sums
+from causebridge.functions.columns import present, rollup_level, sum_or_zero, sums
 from causebridge.functions.dates import care_year
 from causebridge.functions.lines import is_clinical
 from causebridge.operators.curation import coded, tally, visit_tally
@@ -51,7 +51,7 @@ def annual_code_table(records: DataFrame, resolver: DataFrame) -> DataFrame:
     """Yearly clinical visits per code, with subtotals per chapter and year."""
     nesting = ["year", CHAPTER_NAME, CODE]
     table = (
-        visit_tally(records.dropna(subset=[CARE_DATE]), resolver, care_year())
+        visit_tally(records.where(present(CARE_DATE)), resolver, care_year())
         .where(is_clinical())
         .groupingSets([nesting[:1], nesting[:2], nesting], *nesting)
         .agg(
@@ -111,7 +111,7 @@ def top_causes(records: DataFrame, resolver: DataFrame, count: int = 5) -> DataF
     """Each facility's leading specific causes per year, and their share of its clinical visits."""
     facility_year = [FACILITY, "year"]
     titled = (
-        coded(records.dropna(subset=[FACILITY, CARE_DATE]), resolver)
+        coded(records.where(present(FACILITY, CARE_DATE)), resolver)
         .where(is_clinical())
         .groupBy(FACILITY, care_year(), CODE, "es_residual", CODE_TITLE)
         .agg(sum_or_zero(COUNT).alias("visits"))

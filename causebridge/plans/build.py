@@ -10,24 +10,24 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from causebridge.errors import MissingInputError
 from causebridge.operators.classification import (
     build_master,
     check_depths,
-    master_profile,
+    master_figures,
     sheet_ambiguities,
 )
-from causebridge.operators.coverage import coverage
+from causebridge.operators.coverage import coverage_figures
 from causebridge.operators.curation import attribute_names, curate
 from causebridge.operators.resolver import (
     build_resolver,
     check_entries,
     check_unique_keys,
     ignored_entries,
-    resolver_profile,
+    resolver_figures,
     unresolved_codes,
 )
 from causebridge.operators.workbooks import latest_accepted_sheet
@@ -50,6 +50,8 @@ log = logging.getLogger(__name__)
 
 Figures = dict[str, Any]
 
+_TINY_BYTES = 2**22
+
 
 @scratch_scope()
 def master_stage(
@@ -70,13 +72,15 @@ def master_stage(
             workbooks = require_columns(source, WORKBOOK_SCHEMA.names, classification)
             workbook_id, sheet = latest_accepted_sheet(workbooks)
         else:
-            workbook_id, sheet = None, require_columns(source, SHEET_SCHEMA.names, classification)
+            require_columns(source, SHEET_SCHEMA.names, classification)
+            workbook_id, sheet = None, _unshuffled_if_tiny(source, classification)
             if strict_depths:
                 check_depths(sheet)
         store_findings(warehouse, "sheet_ambiguities", sheet_ambiguities(sheet))
-        table.overwrite(build_master(sheet), made_from | {"workbook_id": workbook_id})
-    origin = {"workbook_id": table.current().notes["workbook_id"]}
-    return origin | report_figures("master", master_profile(table.read()))
+        notes = made_from | {"workbook_id": workbook_id}
+        table.overwrite(build_master(sheet), notes, figures=master_figures())
+    stored = table.current()
+    return {"workbook_id": stored.notes["workbook_id"]} | _logged("master", stored.figures)
 
 
 def resolver_stage(
@@ -91,24 +95,25 @@ def resolver_stage(
     Ignored entries and unresolved codes are reported, but do not fail the stage.
     """
     spark, table = warehouse.spark, warehouse.resolver
-    master_version = warehouse.master.current()
-    master = warehouse.master.read(master_version)
+    master_version, master = warehouse.master.current(), warehouse.master.read()
     if dictionary is None:
         source = hashlib.sha256(bundled_dictionary_csv()).hexdigest()
     else:
         source = fingerprint(spark, dictionary)
     made_from = {"source": source, "break_codes": list(break_codes), UPSTREAM: master_version.id}
     if not (resume and _is_current(table, made_from)):
-        entries = read_dictionary(spark, dictionary)
+        entries = _unshuffled_if_tiny(read_dictionary(spark, dictionary), dictionary)
         check_entries(entries)
         store_findings(warehouse, "ignored_entries", ignored_entries(entries))
-        unresolved = unresolved_codes(build_resolver(entries), master)
-        count = store_findings(warehouse, "unresolved_codes", unresolved)
-        location = dictionary and files.absolute(spark, dictionary)
-        notes = made_from | {"dictionary": location, "n_unresolved": count}
-        table.overwrite(build_resolver(entries, master, break_codes), notes)
-    findings = {"n_unresolved": table.current().notes["n_unresolved"]}
-    return report_figures("resolver", resolver_profile(table.read())) | findings
+        notes = made_from | {"dictionary": dictionary and files.absolute(spark, dictionary)}
+        lookup = _unshuffled_if_tiny(master, warehouse.master.path)
+        resolver = build_resolver(entries, lookup, break_codes)
+        table.overwrite(resolver, notes, figures=resolver_figures())
+    stored, report = table.current(), warehouse.report("unresolved_codes")
+    if not _is_current(report, {UPSTREAM: stored.id}):
+        unresolved = unresolved_codes(table.read(), master)
+        store_findings(warehouse, "unresolved_codes", unresolved, {UPSTREAM: stored.id})
+    return _logged("resolver", stored.figures) | {"n_unresolved": report.current().figures["rows"]}
 
 
 def curate_stage(
@@ -120,11 +125,15 @@ def curate_stage(
     source = fingerprint(spark, records)
     made_from = {"source": source, LABEL_NOTE: label_col, UPSTREAM: resolver_version.id}
     if not (resume and _is_current(table, made_from)):
-        raw = read_parquet(spark, records, [label_col])
-        resolver = warehouse.resolver.read(resolver_version)
+        raw = read_parquet(spark, records, [label_col], open_schema=True)
+        resolver = _unshuffled_if_tiny(warehouse.resolver.read(), warehouse.resolver.path)
         check_unique_keys(resolver)
-        notes = made_from | {NAMES_NOTE: attribute_names(raw.columns)}
-        table.overwrite(curate(raw, resolver, label_col), notes)
+        names = attribute_names(raw.columns)
+        notes, figures = made_from | {NAMES_NOTE: names}, coverage_figures(names[CODE])
+        table.overwrite(curate(raw, resolver, label_col), notes, figures=figures)
+    # An update since the build leaves no figures, and the table is counted.
+    if counted := table.current().figures:
+        return _logged("coverage", counted)
     return report_figures("coverage", stored_coverage(warehouse))
 
 
@@ -151,27 +160,37 @@ def run_build(
 
 def stored_coverage(warehouse: Warehouse) -> DataFrame:
     """The coverage of the stored curated table; fails if that is missing or unfinished."""
-    version = warehouse.curated.current()
-    code = F.col(version.notes[NAMES_NOTE][CODE]).alias(CODE)
-    return coverage(warehouse.curated.read(version).select(code))
+    code_col = warehouse.curated.current().notes[NAMES_NOTE][CODE]
+    return warehouse.curated.read().agg(*coverage_figures(code_col))
 
 
-def store_findings(warehouse: Warehouse, name: str, findings: DataFrame) -> int:
+def store_findings(
+    warehouse: Warehouse, name: str, findings: DataFrame, notes: Notes | None = None
+) -> int:
     """Store a report under ``reports``, warn if it has rows, and return their number."""
-    seen, report = Observation(), warehouse.report(name)
-    report.overwrite(findings.observe(seen, F.count("*").alias("rows")))
-    if count := seen.get["rows"]:
+    report = warehouse.report(name)
+    stored = report.overwrite(findings, notes, figures=[F.count("*").alias("rows")])
+    if count := stored.figures["rows"]:
         log.warning("%s: %d rows, listed in %s", name, count, report.path)
     return count
 
 
 def report_figures(title: str, summary: DataFrame) -> Figures:
     """Log and return the values of a one-row summary."""
-    figures = summary.first().asDict()
+    return _logged(title, summary.first().asDict())
+
+
+def _logged(title: str, figures: Figures) -> Figures:
     log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in figures.items()))
     return figures
 
 
+def _unshuffled_if_tiny(rows: DataFrame, path: str | None) -> DataFrame:
+    """One task reads a tiny input anyway. Told so, Spark plans no shuffles, each a job, for it."""
+    is_tiny = path is not None and 0 < files.size_of(rows.sparkSession, path) <= _TINY_BYTES
+    return rows.coalesce(1) if is_tiny else rows
+
+
 def _is_current(table: StoredTable, made_from: Notes) -> bool:
     current = table.exists() and made_from.items() <= table.current().notes.items()
     if current:

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from causebridge.functions.columns import sum_or_zero, sums
 from causebridge.functions.dates import care_month
 from causebridge.operators.changes import CORRECTIONS, apply_corrections, rejected_changes
-from causebridge.plans.upsert import files_holding, upsert
-from causebridge.plans.warehouse import LABEL_NOTE, NAMES_NOTE, Warehouse
+from causebridge.operators.joins import lookup_join
+from causebridge.plans.upsert import upsert
+from causebridge.plans.warehouse import LABEL_NOTE, NAMES_NOTE, UPSTREAM, Warehouse
 from causebridge.schema import CODE, COUNT, RECORD_ID
 from causebridge.sources.scratch import materialize, scratch_scope
 
 MONTHLY_TOTALS = "monthly_totals"
+# The table of what the latest merge did to the totals, and the curated table's note that names it.
+TOTALS_CHANGE = "totals_change"
 
 
 @scratch_scope()
@@ -20,21 +23,31 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
 
     The last correction applied to each record is remembered, deletions included. Corrections may
     therefore come in any batches and order, or twice: an older one never undoes a newer one.
-    Only files that hold a corrected record are rewritten. A merge that stops leaves the earlier
-    table readable, and is completed by running it again.
+    The first merge sorts a large table into folders by ranges of ids; later ones read and rewrite
+    only the folders of their own ids. A merge that stops leaves the earlier table readable, and is
+    completed by running it again.
     """
-    table, applied = warehouse.curated, warehouse.applied_corrections
-    base, resolver = warehouse.curated_version(), warehouse.read_resolver()
+    table, base = warehouse.curated, warehouse.curated_version()
+    applied, resolver = warehouse.applied_corrections(), warehouse.read_resolver()
     upsert(warehouse.rejected_corrections, rejected_changes(corrections), [CORRECTIONS.id])
     winners = materialize(CORRECTIONS.winners(corrections))
     if applied.exists():
-        winners = materialize(CORRECTIONS.not_yet_applied(winners, applied.read()))
+        earlier = applied.read_holding(winners.select(RECORD_ID))
+        winners = materialize(CORRECTIONS.not_yet_applied(winners, earlier))
         if winners.isEmpty():
             return
-    touched = files_holding(table, base, winners.select(RECORD_ID))
-    label_col, attributes = base.notes[LABEL_NOTE], base.notes[NAMES_NOTE].values()
-    rows = apply_corrections(table.read(base, touched), winners, resolver, label_col, attributes)
-    table.rewrite(base, touched, rows)
+
+    def corrected(rows: DataFrame) -> DataFrame:
+        attributes = base.notes[NAMES_NOTE].values()
+        return apply_corrections(rows, winners, resolver, base.notes[LABEL_NOTE], attributes)
+
+    ids, notes = winners.select(RECORD_ID), {}
+    if warehouse.table(MONTHLY_TOTALS).exists():
+        outgoing = materialize(lookup_join(table.read_holding(ids), ids, [RECORD_ID], "left_semi"))
+        change = monthly_totals(corrected(outgoing)).union(monthly_totals(outgoing, sign=-1))
+        step = {UPSTREAM: base.id, "leads_to": base.next(None).id}
+        notes[TOTALS_CHANGE] = warehouse.table(TOTALS_CHANGE).overwrite(change, step).id
+    table.update(ids, corrected, notes)
     upsert(applied, winners.select(RECORD_ID, CORRECTIONS.time, CORRECTIONS.id), [RECORD_ID])
 
 
@@ -52,25 +65,17 @@ def refresh_monthly_totals(warehouse: Warehouse) -> None:
     """Bring the stored monthly totals in step with the curated table.
 
     The totals note the version they reflect, so a refresh can be repeated, or missed and caught
-    up, without counting anything twice. It reads only the files that came or went since, unless
-    the whole table is fewer files than those.
+    up, without counting anything twice. One merge behind, they add its change and read no record.
     """
-    curated, totals = warehouse.curated, warehouse.table(MONTHLY_TOTALS)
-    now = curated.current()
-    reflects = totals.current().notes if totals.exists() else {}
-    rows = monthly_totals(curated.read(now))
-    if reflects.get("build_id") == now.build_id:
-        if reflects["number"] == now.number:
-            return
-        then = curated.version(reflects["number"])
-        came, went = now.file_names - then.file_names, then.file_names - now.file_names
-        if len(came) + len(went) < len(now.files):
-            rows = (
-                totals.read()
-                .union(monthly_totals(curated.read(now, came)))
-                .union(monthly_totals(curated.read(then, went), sign=-1))
-                .groupBy("month_start", CODE)
-                .agg(*sums("records", "corrected", "visits"))
-                .where(F.col("records") > 0)
-            )
-    totals.replace(rows, {"build_id": now.build_id, "number": now.number})
+    now, totals = warehouse.curated.current(), warehouse.table(MONTHLY_TOTALS)
+    reflected = totals.current().notes[UPSTREAM] if totals.exists() else None
+    if reflected == now.id:
+        return
+    change = warehouse.table(TOTALS_CHANGE)
+    fitting = (now.notes.get(TOTALS_CHANGE), {UPSTREAM: reflected, "leads_to": now.id})
+    if change.exists() and (change.current().id, change.current().notes) == fitting:
+        summed = totals.read().union(change.read()).groupBy("month_start", CODE)
+        rows = summed.agg(*sums("records", "corrected", "visits")).where(F.col("records") > 0)
+    else:
+        rows = monthly_totals(warehouse.curated.read())
+    totals.replace(rows, {UPSTREAM: now.id})

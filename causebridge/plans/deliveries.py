@@ -12,9 +12,9 @@ from causebridge.functions.columns import sum_or_zero
 from causebridge.functions.dates import arrival_date, care_year
 from causebridge.operators.curation import curate
 from causebridge.operators.keys import common_spellings
-from causebridge.schema import ARRIVAL, CODE, COUNT
+from causebridge.schema import ARRIVAL, CODE, COUNT, LABEL
 from causebridge.sources import files
-from causebridge.sources.scratch import materialize, scratch_scope
+from causebridge.sources.scratch import materialize, scratch_folder, scratch_scope
 from causebridge.sources.tables import COMPRESSION
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,10 @@ class DeliveryTable:
         self.path = path
         self._receipts = files.join(path, "_deliveries")
 
+    def exists(self) -> bool:
+        """Whether a load has ever been started here."""
+        return files.exists(self.spark, self._receipts)
+
     def loaded(self) -> list[int]:
         """The numbers of the deliveries that are completely stored, in ascending order."""
         names = files.names_in(self.spark, self._receipts)
@@ -46,6 +50,7 @@ class DeliveryTable:
         records: DataFrame,
         resolver: DataFrame,
         spellings: DataFrame | None = None,
+        label_col: str = LABEL,
     ) -> bool:
         """Curate and add one delivery. Returns false, and changes nothing, if it is a replay."""
         if files.exists(self.spark, self._receipt(delivery)):
@@ -53,7 +58,8 @@ class DeliveryTable:
             return False
         if clash := set(PARTITION_COLUMNS) & {name.lower() for name in records.columns}:
             raise InvalidDataError(f"rename the record columns {sorted(clash)}, which name folders")
-        rows = curate(records, resolver, spellings=spellings).withColumns(
+        files.make_folder(self.spark, self._receipts)
+        rows = curate(records, resolver, label_col, spellings).withColumns(
             {"year": care_year(), "delivery": F.lit(delivery).cast("long")}
         )
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(
@@ -81,12 +87,21 @@ class DeliveryTable:
 
 
 @scratch_scope()
-def backfill(table: DeliveryTable, records: DataFrame, resolver: DataFrame) -> None:
-    """Load a history of records as one delivery per year of arrival, oldest first."""
-    years = records.agg(F.array_sort(F.collect_set(F.year(arrival_date())))).first()[0]
-    spellings = materialize(common_spellings(records))
-    for year in years:
-        table.load(year, arrivals_in(records, year), resolver, spellings)
+def backfill(
+    table: DeliveryTable, records: DataFrame, resolver: DataFrame, label_col: str = LABEL
+) -> None:
+    """Load a history of records as one delivery per year of arrival, oldest first.
+
+    One pass splits the history, so that each load reads only its own year.
+    """
+    spark, split = table.spark, files.join(scratch_folder(table.spark), "history")
+    spellings = materialize(common_spellings(records, label_col))
+    dated = records.withColumn("arrival_year", F.year(arrival_date()))
+    dated.write.partitionBy("arrival_year").parquet(split)
+    folders = (name.partition("=") for name in files.names_in(spark, split))
+    for year in sorted(int(value) for _, _, value in folders if value):
+        arrivals = spark.read.schema(records.schema).parquet(f"{split}/arrival_year={year}")
+        table.load(year, arrivals, resolver, spellings, label_col)
 
 
 def arrivals_in(records: DataFrame, year: int) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from causebridge.functions.columns import named, sum_or_zero, sums
 from causebridge.operators.changes import merge_dictionary, rejected_changes
 from causebridge.operators.curation import curate
+from causebridge.operators.joins import lookup_join
 from causebridge.operators.keys import with_key
 from causebridge.operators.resolver import check_entries
 from causebridge.plans.build import Figures, resolver_stage, store_findings
 from causebridge.plans.warehouse import LABEL_NOTE, NAMES_NOTE, UPSTREAM, Warehouse
 from causebridge.schema import ATTRIBUTES, CODE, COUNT, KEY, SERIES_BREAK_CODES
 from causebridge.sources.dictionary import read_dictionary
-from causebridge.sources.scratch import materialize, scratch_scope
-from causebridge.sources.tables import distinct_file_names, file_name
+from causebridge.sources.scratch import scratch_scope
 
 
 def apply_dictionary_edits(
@@ -39,38 +39,33 @@ def apply_dictionary_edits(
 def recurate(warehouse: Warehouse) -> DataFrame:
     """Update the curated table to the stored resolver; return the stored report of what moved.
 
-    The raw records are not needed. Changes are found on totals per file and label, and only
-    files with a changed record are rewritten. An update that stops leaves the earlier table
-    readable.
+    The raw records are not needed. Changes are found on totals per label, and if there are none
+    nothing is rewritten. The earlier table stays readable until the new one is complete.
     """
     table, base = warehouse.curated, warehouse.curated.current()
-    resolver_version = warehouse.resolver_version()
-    resolver = warehouse.resolver.read(resolver_version)
+    resolver, notes = warehouse.read_resolver(), {UPSTREAM: warehouse.resolver_version().id}
     label_col, stored_as = base.notes[LABEL_NOTE], base.notes[NAMES_NOTE]
-    stored = table.read(base)
+    stored = table.read()
 
     old = F.struct(*(F.col(stored_as[name]).alias(name) for name in ATTRIBUTES))
     count = F.col(COUNT) if COUNT in stored.columns else F.lit(0)
     labels = (
-        stored.withColumn("_file", file_name())
-        .groupBy("_file", named(label_col), *stored_as.values())
+        stored.groupBy(named(label_col), *stored_as.values())
         .agg(F.count("*").alias("records"), sum_or_zero(count).alias("visits"))
-        .select("_file", named(label_col), old.alias("old"), "records", "visits")
+        .select(named(label_col), old.alias("old"), "records", "visits")
     )
-    changed = materialize(
-        with_key(labels, label_col)
-        .drop(named(label_col))
-        .join(resolver, KEY, "left")
+    changed = (
+        lookup_join(with_key(labels, label_col).drop(named(label_col)), resolver, [KEY])
         .where(F.col("old") != F.struct(*ATTRIBUTES))
-        .groupBy("_file", F.col("old")[CODE].alias("old_code"), F.col(CODE).alias("new_code"))
+        .groupBy(F.col("old")[CODE].alias("old_code"), F.col(CODE).alias("new_code"))
         .agg(*sums("records", "visits"))
     )
     # Stored first: once the table is updated, nothing is left to tell what changed.
     report = warehouse.report("recuration", f"{base.build_id}-{base.number + 1}")
-    report.overwrite(changed.groupBy("old_code", "new_code").agg(*sums("records", "visits")))
-
-    touched = distinct_file_names(changed)
-    records = table.read(base, touched).drop(*stored_as.values())
-    fresh = curate(records, resolver, label_col).select(*map(named, stored.columns))
-    table.rewrite(base, touched, fresh, {UPSTREAM: resolver_version.id})
+    report.overwrite(changed)
+    if report.read().isEmpty():
+        table.annotate(notes)
+    else:
+        fresh = curate(stored.drop(*stored_as.values()), resolver, label_col)
+        table.replace(fresh.select(*map(named, stored.columns)), notes)
     return report.read()

@@ -16,8 +16,7 @@ SCREENED = "screened_records"
 def store_screened(warehouse: Warehouse, records: DataFrame) -> dict[str, int]:
     """Store the records as accepted or quarantined; store and return the counts per reason.
 
-    One pass writes both folders, so the records are shuffled once and the two always add up to
-    the input.
+    One write makes both folders, so the two always add up to the input.
     """
     verdict = F.when(F.col("reasons").isNull(), "accepted").otherwise("quarantined")
     warehouse.table(SCREENED).overwrite(screen_records(records), folders={"verdict": verdict})
@@ -30,9 +29,9 @@ def store_screened(warehouse: Warehouse, records: DataFrame) -> dict[str, int]:
 
 def accepted_records(warehouse: Warehouse) -> DataFrame:
     """The stored records that break no rule, as they came."""
-    return warehouse.table(SCREENED).read().where(F.col("reasons").isNull()).drop("reasons")
+    return warehouse.table(SCREENED).read(["verdict=accepted"]).drop("reasons")
 
 
 def quarantined_records(warehouse: Warehouse) -> DataFrame:
     """The stored records that break a rule, whole and with their ``reasons``."""
-    return warehouse.table(SCREENED).read().where(F.col("reasons").isNotNull())
+    return warehouse.table(SCREENED).read(["verdict=quarantined"])

@@ -1,28 +1,24 @@
-"""Replacing rows by key in a stored table, at the cost of only the files that hold them."""
+"""Replacing rows by key in a stored table, at the cost of only the folders that hold them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from causebridge.operators.joins import lookup_join
-from causebridge.sources.tables import StoredTable, Version, distinct_file_names, file_name
+from causebridge.sources.tables import StoredTable
 
 
-def files_holding(
-    table: StoredTable, version: Version, keys: DataFrame, nulls_match: bool = False
-) -> set[str]:
-    """The names of the files with a row that matches one of ``keys``; reads only key columns."""
-    located = table.read(version).select(*keys.columns, file_name())
-    matches = lookup_join(located, keys, keys.columns, "left_semi", nulls_match=nulls_match)
-    return distinct_file_names(matches)
+def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Add ``rows`` in place of any stored rows with their keys. Doing it twice changes nothing.
 
+    The first key decides a row's folder.
+    """
+
+    def merged(stored: DataFrame) -> DataFrame:
+        kept = lookup_join(stored, rows.select(*keys), keys, "left_anti", nulls_match=True)
+        return kept.unionByName(rows)
 
-def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Add ``rows`` in place of any stored rows with their keys. Doing it twice changes nothing."""
     if not table.exists():
         table.overwrite(rows.hint("rebalance"))
     elif not rows.isEmpty():
-        base, incoming = table.current(), rows.select(*keys)
-        touched = files_holding(table, base, incoming, nulls_match=True)
-        kept = lookup_join(table.read(base, touched), incoming, keys, "left_anti", nulls_match=True)
-        table.rewrite(base, touched, kept.unionByName(rows).hint("rebalance"))
+        table.update(rows.select(keys[0]), merged)

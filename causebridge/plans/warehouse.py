@@ -1,11 +1,15 @@
 """The output folder of a build, and where each table lies in it."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from causebridge.errors import StaleTableError
 from causebridge.sources import files
 from causebridge.sources.tables import StoredTable, Version
 
+log = logging.getLogger(__name__)
+
 # The note in which a table names the version of the earlier stage that it was made from.
 UPSTREAM = "upstream"
 # The curated table's notes of its label column, and of the name under which each attribute lies.
@@ -22,8 +26,6 @@ class Warehouse:
         self.dictionary = self.table("dictionary")
         self.resolver = self.table("resolver")
         self.curated = self.table("curated")
-        # Inside the curated table, so that a rebuild from raw records also forgets what was merged.
-        self.applied_corrections = self.table("curated", "_corrections", "applied")
         self.rejected_corrections = self.report("rejected_corrections")
 
     def path(self, *names: str) -> str:
@@ -38,21 +40,30 @@ class Warehouse:
         """A table of findings that a job leaves for people to read."""
         return self.table("reports", *names)
 
+    def applied_corrections(self) -> StoredTable:
+        """The corrections merged into this build of the curated table; a rebuild has none."""
+        return self.table("applied_corrections", self.curated.current().build_id)
+
     def resolver_version(self) -> Version:
         """The resolver's version; fails unless it is finished and made from the current master."""
         return _made_from(self.resolver, self.master.current())
 
     def read_resolver(self) -> DataFrame:
         """The stored resolver, if it is finished and up to date."""
-        return self.resolver.read(self.resolver_version())
+        self.resolver_version()
+        return self.resolver.read()
 
     def curated_version(self) -> Version:
         """The curated table's version; fails unless it and both earlier stages are up to date."""
         return _made_from(self.curated, self.resolver_version())
 
     def read_curated(self) -> DataFrame:
-        """The stored curated table, if it is finished and up to date."""
-        return self.curated.read(self.curated_version())
+        """The last finished curated table, with a warning if an earlier stage is newer."""
+        try:
+            self.curated_version()
+        except StaleTableError as lag:
+            log.warning("%s", lag)
+        return self.curated.read()
 
 
 def _made_from(table: StoredTable, upstream: Version) -> Version:

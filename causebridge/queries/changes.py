@@ -1,14 +1,39 @@
-"""Corrections to the records and edits to the dictionary."""
+"""Corrections to the records, edits to the dictionary, and new releases of the classification."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from causebridge.operators import changes
+from causebridge.operators.releases import MIGRATION_COLUMNS
+from causebridge.operators.resolver import build_resolver
+from causebridge.plans.analysis import DATASET, build_analysis_dataset
 from causebridge.plans.build import master_stage
 from causebridge.plans.corrections import merge_corrections
 from causebridge.plans.edits import apply_dictionary_edits, recurate
+from causebridge.plans.migration import migrate
+from causebridge.plans.reports import audit_table
+from causebridge.plans.warehouse import Warehouse
 from causebridge.queries.build import built_warehouse
-from causebridge.queries.inputs import CORRECTIONS, DICTIONARY, EDITS, SHEET, Inputs, open_warehouse
-from causebridge.schema import ARRIVAL, LABEL, RECORD_ID, RESOLVER_COLUMNS
+from causebridge.queries.inputs import (
+    CORRECTIONS,
+    DICTIONARY,
+    DRAFT,
+    EDITS,
+    RECORDS,
+    SHEET,
+    Inputs,
+    open_warehouse,
+)
+from causebridge.schema import (
+    ARRIVAL,
+    BREAK_RISK,
+    CHAPTER_NAME,
+    CODE,
+    CODE_TITLE,
+    LABEL,
+    RECORD_ID,
+    RESOLVER_COLUMNS,
+)
+from causebridge.sources.scratch import materialize
 
 
 def corrections_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,3 +73,35 @@ def curate_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     records = inputs.records.select(RECORD_ID, ARRIVAL, LABEL)
     return changes.curate_as_of_arrival(records, inputs.read(DICTIONARY), inputs.read(EDITS))
+
+
+def curated_table_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Name the record ids for which the stored curated table differs from today's sources."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = built_warehouse(inputs, out_dir)
+    entries = changes.merge_dictionary(inputs.read(DICTIONARY), inputs.read(EDITS))
+    sources = inputs.records, inputs.read(CORRECTIONS)
+    resolver = materialize(build_resolver(entries, inputs.master))
+    return audit_table(warehouse, warehouse.curated.path, *sources, resolver)
+
+
+def analysis_dataset_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store daily clinical counts for analysts, free of repeats, subtotals and doubled wordings."""
+    warehouse, path = open_warehouse(spark, out_dir), Inputs(spark, data_dir).path
+    build_analysis_dataset(warehouse, *map(path, (RECORDS, CORRECTIONS, DICTIONARY, EDITS, SHEET)))
+    return warehouse.table(DATASET).read()
+
+
+def release_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the build again under the draft release, and give each record's old and new code."""
+    inputs = Inputs(spark, data_dir)
+    earlier = built_warehouse(inputs, out_dir)
+    migrated = Warehouse(spark, earlier.path("next_release"))
+    migrate(earlier, inputs.path(DRAFT), migrated)
+    return migrated.read_curated().select(
+        RECORD_ID, LABEL, CODE, CODE_TITLE, CHAPTER_NAME, BREAK_RISK, *MIGRATION_COLUMNS
+    )

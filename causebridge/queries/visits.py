@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from causebridge import schema
-from causebridge.operators import curation, hierarchy, peers, tabulations
+from causebridge.operators import curation, hierarchy, outliers, peers, tabulations
 from causebridge.queries.inputs import Inputs, open_warehouse
 
 CLINICAL_EXTRACT = (
@@ -70,3 +70,9 @@ def facility_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the facilities into five peer groups by their mix of causes."""
     inputs = Inputs(spark, data_dir)
     return peers.cluster_mixes(peers.facility_mixes(inputs.records, inputs.resolver))
+
+
+def peer_coding_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the facilities with far more unmapped or residual lines than their peer group."""
+    inputs, clusters = Inputs(spark, data_dir), facility_mix_clusters(spark, data_dir)
+    return outliers.coding_outliers(inputs.records, inputs.resolver, clusters)

@@ -3,9 +3,8 @@
 import json
 import uuid
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -42,9 +41,31 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def input_paths(df: DataFrame) -> list[str]:
-    """The sorted files that ``df`` reads, spelt as ``absolute`` spells them and not as URIs."""
-    return sorted(unquote(uri).replace(":///", ":/", 1) for uri in df.inputFiles())
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder; 0 if there is none."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
+
+
+def stamp_of(spark: SparkSession, path: str) -> str:
+    """A file's full path, size and time of modification."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that must not exist yet."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -1,59 +1,68 @@
-"""Stored Parquet tables that are never seen half-written.
+"""Stored tables: plain, current folders of zstd Parquet that are never left half-written.
 
-A table starts as an ordinary folder of zstd Parquet files. A marker in ``_versions``, written
-last, says that it is complete. An update writes replacements for just the files it changes into
-``_changes`` and then publishes the next marker, which lists the files in force. An update that
-stops therefore leaves the earlier table readable. A table has one writer at a time.
+New rows are first written beside the table, in ``_work``. Then the intent to swap them in is
+recorded, and they are moved into place together with a small marker file. A job that stops before
+the intent leaves the earlier table as it was; one that stops after it is finished by whoever opens
+the table next. What a swap replaces is kept in ``_work``. A table has one writer at a time.
 """
 
+import math
+import posixpath
 import uuid
-from bisect import bisect_left
-from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass
-from posixpath import basename
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from causebridge.errors import BuildError, MissingInputError, StaleTableError
+from causebridge.functions.columns import named
 from causebridge.schema import require_columns
 from causebridge.sources import files
 
 COMPRESSION = "zstd"
+FOLDER_BYTES_SETTING = "spark.causebridge.folderBytes"
+# The partition column of a table that is updated by key and has outgrown one folder.
+KEY_RANGE = "key_range"
 
 Notes = dict[str, Any]
 
+_FOLDER_BYTES = 2**28
+_MAX_FOLDERS = 2**16
+_BYTES_PER_ID = 16
+_MARKER = "_version.json"
+
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state of a table. ``build_id`` changes only when it is overwritten."""
+    """One complete state of a table. ``build_id`` changes only when it is overwritten.
+
+    ``figures`` were measured while it was written. If there are several ``folders``, the SQL
+    expression ``spread_by``, modulo their number, gives each row's.
+    """
 
     build_id: str
     number: int
     schema: dict[str, Any]
-    files: list[str]
     notes: Notes
+    figures: dict[str, Any] = field(default_factory=dict)
+    folders: int = 1
+    spread_by: str | None = None
 
     @property
     def id(self) -> str:
         return f"{self.build_id}/{self.number}"
 
-    @property
-    def file_names(self) -> set[str]:
-        return {basename(path) for path in self.files}
-
+    def next(self, notes: Notes | None) -> "Version":
+        return replace(self, number=self.number + 1, notes=self.notes | (notes or {}), figures={})
 
-def file_name() -> Column:
-    """The name of the file that holds a stored row, as ``_file``."""
-    return F.col("_metadata.file_name").alias("_file")
-
-
-def distinct_file_names(rows: DataFrame) -> set[str]:
-    """The values of ``file_name()`` among ``rows``: at most one per file of the table."""
-    return {row["_file"] for row in rows.select("_file").distinct().collect()}
+    def folder_columns(self) -> dict[str, Column]:
+        if self.folders == 1:
+            return {}
+        return {KEY_RANGE: F.pmod(F.expr(self.spread_by), F.lit(self.folders))}
 
 
 class StoredTable:
@@ -62,109 +71,152 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        parent, name = posixpath.split(str(path).rstrip("/"))
+        self.work_folder = posixpath.join(parent, "_work", name)
+        self._intent = files.join(self.work_folder, "intent.json")
 
     def exists(self) -> bool:
         """Whether a complete version has been stored."""
-        return self._has_version(0)
-
-    def version(self, number: int) -> Version:
-        """An earlier or the current version; they are numbered from 0 without gaps."""
-        return Version(**files.read_json(self.spark, self._marker(number)))
+        self._finish_swap()
+        return files.exists(self.spark, files.join(self.path, _MARKER))
 
     def current(self) -> Version:
-        """The latest complete version. Fails if the table is missing or was never finished."""
+        """The stored version. Fails if the table is missing or was never finished."""
         if not self.exists():
             raise MissingInputError(f"no finished table at {self.path}")
-        absent = 1
-        while self._has_version(absent):
-            absent *= 2
-        count = bisect_left(
-            range(absent), True, lo=absent // 2 + 1, key=lambda n: not self._has_version(n)
-        )
-        return self.version(count - 1)
-
-    def read(
-        self, version: Version | None = None, only: Collection[str] | None = None
-    ) -> DataFrame:
-        """The rows of a version, by default the current one, or of ``only`` the named files."""
-        version = version or self.current()
-        paths = [
-            files.join(self.path, path)
-            for path in version.files
-            if only is None or basename(path) in only
-        ]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return Version(**files.read_json(self.spark, files.join(self.path, _MARKER)))
+
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those in the named subfolders, in which case no other is even listed."""
+        schema = StructType.fromJson(self.current().schema)
+        paths = [self.path] if folders is None else [files.join(self.path, f) for f in folders]
+        present = [path for path in paths if files.exists(self.spark, path)]
+        return self.spark.read.schema(schema).parquet(*present).select(*map(named, schema.names))
+
+    def read_holding(self, keys: DataFrame) -> DataFrame:
+        """The rows of the folders that can hold ``keys``, a column as it is given to ``update``."""
+        return self.read(_folders_holding(self.current(), keys))
 
     def overwrite(
         self,
         rows: DataFrame,
         notes: Notes | None = None,
         folders: dict[str, Column] | None = None,
+        figures: Sequence[Column] = (),
     ) -> Version:
-        """Start the table afresh as a plain Parquet folder, one file per task.
+        """Start the table afresh, one file per task, and measure the aggregates ``figures``.
 
         ``folders`` sorts the files into subfolders by values that the table itself does not keep.
         """
-        inside = files.absolute(self.spark, self.path) + "/"
-        if any(f"{path}/".startswith(inside) for path in files.input_paths(rows)):
-            raise BuildError(f"overwriting {self.path} would destroy the input of the same job")
-        folders = folders or {}
-        rows.withColumns(folders).write.parquet(
-            self.path, mode="overwrite", partitionBy=list(folders), compression=COMPRESSION
-        )
-        written = self._data_files(self.path, rows.schema, depth=len(folders))
-        return self._publish(
-            Version(uuid.uuid4().hex, 0, rows.schema.jsonValue(), written, notes or {})
-        )
+        if not self.exists() and files.names_in(self.spark, self.path):
+            raise BuildError(f"{self.path} holds files that are not a stored table")
+        version = Version(uuid.uuid4().hex, 0, {}, notes or {})
+        return self._swap_in(*self._stage(rows, version, folders or {}, figures))
 
-    def rewrite(
-        self, base: Version, replaced: Collection[str], rows: DataFrame, notes: Notes | None = None
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> Version:
+        """Store ``rows``, which may be derived from the table, as its next version."""
+        if not self.exists():
+            return self.overwrite(rows, notes)
+        base = self.current()
+        return self._swap_in(*self._stage(rows, base.next(notes), base.folder_columns()), base)
+
+    def annotate(self, notes: Notes) -> Version:
+        """Publish the same rows with other notes."""
+        base = self.current()
+        return self._swap_in(uuid.uuid4().hex, base.next(notes), base, only=[])
+
+    def update(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], notes: Notes | None = None
     ) -> Version:
-        """Publish the version after ``base``, with ``rows`` in place of the ``replaced`` files.
+        """Pass just the folders that can hold ``keys``, always the same column, through ``change``.
 
-        ``rows`` may bring new columns, which read as null from the files that stay.
+        ``change`` may add and remove only rows with those keys. The whole table is rewritten only
+        if it gains a column or needs twice as many folders, as a fresh build does at first.
         """
-        folder = files.join(self.path, "_changes", uuid.uuid4().hex)
-        rows.write.parquet(folder, compression=COMPRESSION)
-        in_force = [path for path in base.files if basename(path) not in replaced]
-        in_force += self._data_files(folder, rows.schema, depth=2)
-        notes = base.notes | (notes or {})
-        return self._publish(
-            Version(base.build_id, base.number + 1, rows.schema.jsonValue(), in_force, notes)
+        base = self.current()
+        version, touched = base.next(notes), _folders_holding(base, keys)
+        if grown := self._wider_layout(version, touched, keys):
+            version, touched = grown, None
+        rows = change(self.read(touched))
+        if touched is not None and rows.columns != StructType.fromJson(base.schema).names:
+            rows, touched = change(self.read()), None
+        folders = version.folder_columns()
+        gathered = rows.withColumns(folders).hint("rebalance", *folders).drop(*folders)
+        return self._swap_in(*self._stage(gathered, version, folders), base, touched)
+
+    def _wider_layout(
+        self, version: Version, touched: list[str] | None, keys: DataFrame
+    ) -> Version | None:
+        """Folders of the target size: by ranges of an integer key, or else by its hash."""
+        target = int(self.spark.conf.get(FOLDER_BYTES_SETTING, str(_FOLDER_BYTES)))
+        examples = [self.path] if touched is None else [files.join(self.path, f) for f in touched]
+        if not examples or files.size_of(self.spark, examples[0]) <= 2 * target:
+            return None
+        count = min(math.ceil(files.size_of(self.spark, self.path) / target), _MAX_FOLDERS)
+        if count < 2 * version.folders:
+            return None
+        (key,) = keys.schema
+        spread_by = f"xxhash64(`{key.name}`)"
+        if isinstance(key.dataType, IntegralType):
+            spread_by = f"zeroifnull(`{key.name}`) div {max(target // _BYTES_PER_ID, 1)}"
+        return replace(version, folders=count, spread_by=spread_by)
+
+    def _stage(
+        self,
+        rows: DataFrame,
+        version: Version,
+        folders: dict[str, Column],
+        figures: Sequence[Column] = (),
+    ) -> tuple[str, Version]:
+        swap, seen = uuid.uuid4().hex, Observation()
+        watched = rows.observe(seen, *figures) if figures else rows
+        watched.withColumns(folders).write.parquet(
+            self._in_swap(swap, "new"), partitionBy=list(folders), compression=COMPRESSION
         )
+        measured = dict(seen.get) if figures else {}
+        return swap, replace(version, schema=rows.schema.jsonValue(), figures=measured)
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Swap in ``rows``, which may be derived from the table, without a moment of absence."""
-        if not self.exists():
-            return self.overwrite(rows, notes)
-        base = self.current()
-        return self.rewrite(base, base.file_names, rows, notes)
-
-    def superseded_files(self, keep_versions: int = 2) -> list[str]:
-        """The files that the latest ``keep_versions`` no longer use; nothing here deletes them."""
-        versions = [self.version(number) for number in range(self.current().number + 1)]
-        in_use = {path for version in versions[-max(keep_versions, 1) :] for path in version.files}
-        unused = {path for version in versions for path in version.files} - in_use
-        return sorted(files.join(self.path, path) for path in unused)
-
-    def _marker(self, number: int) -> str:
-        return files.join(self.path, "_versions", f"{number:010d}.json")
-
-    def _has_version(self, number: int) -> bool:
-        return files.exists(self.spark, self._marker(number))
-
-    def _data_files(self, folder: str, schema: StructType, depth: int) -> list[str]:
-        """The files in ``folder``, which lie ``depth`` folders deep, relative to the table."""
-        paths = files.input_paths(self.spark.read.schema(schema).parquet(folder))
-        return ["/".join(path.split("/")[-1 - depth :]) for path in paths]
-
-    def _publish(self, version: Version) -> Version:
-        try:
-            files.publish_json(self.spark, self._marker(version.number), asdict(version))
-        except FileExistsError as error:
-            raise StaleTableError(f"{self.path} was changed by another job") from error
+    def _swap_in(
+        self,
+        swap: str,
+        version: Version,
+        base: Version | None = None,
+        only: list[str] | None = None,
+    ) -> Version:
+        """Exchange the whole folder, or ``only`` some subfolders, for what is staged."""
+        if base and self.current() != base:
+            raise StaleTableError(f"{self.path} was changed by another job")
+        files.publish_json(self.spark, self._in_swap(swap, "new", _MARKER), asdict(version))
+        names = [[]] if only is None else [[name] for name in (*only, _MARKER)]
+        moves = [(name, files.exists(self.spark, files.join(self.path, *name))) for name in names]
+        files.publish_json(self.spark, self._intent, {"swap": swap, "moves": moves})
+        self._finish_swap()
         return version
 
+    def _finish_swap(self) -> None:
+        """Carry out a recorded intent. Each move can tell whether it was made before."""
+        if not files.exists(self.spark, self._intent):
+            return
+        intent = files.read_json(self.spark, self._intent)
+        for name, replaces in intent["moves"]:
+            old, new = (self._in_swap(intent["swap"], side, *name) for side in ("old", "new"))
+            if replaces and not files.exists(self.spark, old):
+                files.move(self.spark, files.join(self.path, *name), old)
+            if files.exists(self.spark, new):
+                files.move(self.spark, new, files.join(self.path, *name))
+        files.move(self.spark, self._intent, self._in_swap(intent["swap"], "done.json"))
+
+    def _in_swap(self, swap: str, *names: str) -> str:
+        return files.join(self.work_folder, swap, *names)
+
+
+def _folders_holding(version: Version, keys: DataFrame) -> list[str] | None:
+    """The subfolders for ``keys``, a bounded number; ``None`` if the table has none."""
+    if version.folders == 1:
+        return None
+    numbers = keys.select(*version.folder_columns().values()).distinct().collect()
+    return [f"{KEY_RANGE}={number}" for (number,) in sorted(numbers)]
+
 
 def load(spark: SparkSession, path: str, file_format: str, **options: Any) -> DataFrame:
     """``spark.read.load``, with a missing or empty location reported as a missing input."""
@@ -176,17 +228,19 @@ def load(spark: SparkSession, path: str, file_format: str, **options: Any) -> Da
         raise
 
 
-def read_parquet(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, required: Iterable[str] = (), open_schema: bool = False
+) -> DataFrame:
     """Read a Parquet file, a folder of them or a stored table, with the columns it has.
 
-    Where files differ, the result has the columns of them all, null where a file lacks one.
+    With ``open_schema`` every file's footer is read, and the result has the columns of them all.
     """
     table = StoredTable(spark, path)
     if table.exists():
         return require_columns(table.read(), required, path)
     if files.exists(spark, files.join(path, "_temporary")):
         raise MissingInputError(f"{path} is being written, or its writer stopped")
-    return require_columns(load(spark, path, "parquet", mergeSchema=True), required, path)
+    return require_columns(load(spark, path, "parquet", mergeSchema=open_schema), required, path)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -194,6 +248,8 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     table = StoredTable(spark, path)
     if table.exists():
         return table.current().id
+    if files.is_file(spark, path):
+        return files.stamp_of(spark, path)
     listing = load(spark, path, "binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return "{}:{}".format(*listing.agg(F.count("*"), digest).first())

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from causebridge.schema import SHEET_HEADERS, WORKBOOK_SCHEMA, require_columns
 from causebridge.session import ship_with_tasks
-from causebridge.sources import files, xlsx
+from causebridge.sources import xlsx
 from causebridge.sources.tables import load, read_parquet
 
 UNREADABLE, MISSING_HEADER = "unreadable", "missing_header"
@@ -33,13 +34,16 @@ def read_classification(spark: SparkSession, path: str) -> DataFrame:
     found = load(
         spark, path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]"
     )
-    paths = files.input_paths(found)
-    if not paths:
+    listed = len(found._jdf.inputFiles())
+    if not listed:
         return read_parquet(spark, path)
-    # Spark's scan passes over empty files, which should be reported like any other bad upload.
-    names = spark.createDataFrame(pa.table({"path": paths}))
-    empty = names.join(found.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    return found.unionByName(empty, allowMissingColumns=True).select(
+    if found.count() < listed:
+        # Spark's scan passes over empty files, which should be reported like any other bad upload.
+        paths = [unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()]
+        names = spark.createDataFrame(pa.table({"path": paths}))
+        empty = names.join(found.select("path"), "path", "left_anti")
+        found = found.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    return found.select(
         F.xxhash64("path").alias("workbook_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").alias("published_at"),

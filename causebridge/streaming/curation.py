@@ -20,7 +20,8 @@ def start_curation(warehouse: Warehouse, feed: Feed, resolver: DataFrame) -> Str
     The job keeps no state and shuffles nothing. The file sink's log makes it exactly-once.
     """
     check_unique_keys(resolver)
-    curated = curate(feed.read(warehouse.spark, RECORD_SCHEMA), resolver, spellings=feed.spellings)
+    records = feed.read(warehouse.spark, RECORD_SCHEMA)
+    curated = curate(records, resolver, feed.label_col, feed.spellings)
     writer = feed.writer(curated, warehouse, CURATED_STREAM)
     return writer.start(warehouse.path(CURATED_STREAM), "parquet", compression=COMPRESSION)
 

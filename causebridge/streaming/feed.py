@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from causebridge.plans.warehouse import Warehouse
+from causebridge.schema import LABEL
 from causebridge.sources import files
 from causebridge.sources.scratch import materialize, scratch_scope
 
@@ -35,10 +36,13 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
     spellings: DataFrame | None = None
+    label_col: str = LABEL
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The arriving rows as a stream with a declared schema."""
-        reader = spark.readStream.schema(schema)
+        """The arriving rows as a stream with a declared schema, its label called ``label_col``."""
+        label = StructField(self.label_col, StringType())
+        fields = [label if field.name == LABEL else field for field in schema]
+        reader = spark.readStream.schema(StructType(fields))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Spark would otherwise skip a file that was last modified over a week before the newest.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from causebridge.functions.columns import sum_or_zero, sums
+from causebridge.functions.columns import present, sum_or_zero, sums
 from causebridge.functions.dates import STUDY_PERIOD, StudyPeriod, arrival_date, care_week
 from causebridge.functions.lines import has_key, is_clinical, is_mapped
 from causebridge.operators.coverage import precision_counts
@@ -17,7 +17,7 @@ from causebridge.operators.screening import line_hash
 from causebridge.operators.skew import distinct_stream
 from causebridge.plans.upsert import upsert
 from causebridge.plans.warehouse import Warehouse
-from causebridge.schema import ARRIVAL, CODE, COUNT, FACILITY, KEY, RECORD_ID, RECORD_SCHEMA
+from causebridge.schema import ARRIVAL, CODE, COUNT, FACILITY, KEY, LABEL, RECORD_ID, RECORD_SCHEMA
 from causebridge.streaming.feed import Feed, start_revisions
 
 DAILY_COVERAGE = "daily_coverage"
@@ -26,9 +26,13 @@ WORK_LIST = "label_work_list"
 WEEKLY_SERIES = "weekly_series"
 
 
+def _records(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    return feed.read(warehouse.spark, RECORD_SCHEMA).withColumnRenamed(feed.label_col, LABEL)
+
+
 def start_coverage(warehouse: Warehouse, feed: Feed, resolver: DataFrame) -> StreamingQuery:
     """Keep ``daily_coverage``: records by precision per UTC day of arrival, one state row each."""
-    records = coded(feed.read(warehouse.spark, RECORD_SCHEMA), resolver, feed.spellings)
+    records = coded(_records(warehouse, feed), resolver, feed.spellings)
     days = records.groupBy(arrival_date()).agg(*precision_counts())
     store = partial(upsert, warehouse.table(DAILY_COVERAGE), keys=["arrival_date"])
     return start_revisions(feed.writer(days, warehouse, DAILY_COVERAGE), store, warehouse.spark)
@@ -37,7 +41,7 @@ def start_coverage(warehouse: Warehouse, feed: Feed, resolver: DataFrame) -> Str
 def work_list(sightings: DataFrame, raise_after: int) -> DataFrame:
     """One row per key, from its sightings per facility, and when enough facilities had used it."""
     adopters = top_per_group(
-        sightings.dropna(subset=[FACILITY]), [KEY], ["first_seen"], raise_after, "place"
+        sightings.where(present(FACILITY)), [KEY], ["first_seen"], raise_after, "place"
     )
     raised = adopters.where(F.col("place") == raise_after)
     keys = sightings.groupBy(KEY).agg(
@@ -55,10 +59,10 @@ def start_work_list(
     """Keep ``label_work_list``: unknown keys, raised once ``raise_after`` facilities used them.
 
     State is held per key and facility, so a key that every facility uses is spread over all
-    state partitions. Only the keys that a batch touches are summed up again.
+    state partitions. Only the keys of a batch are summed up again, from the folders that hold them.
     """
     sightings = (
-        coded(feed.read(warehouse.spark, RECORD_SCHEMA), resolver, feed.spellings)
+        coded(_records(warehouse, feed), resolver, feed.spellings)
         .where(has_key() & ~is_mapped())
         .groupBy(KEY, FACILITY)
         .agg(
@@ -71,7 +75,8 @@ def start_work_list(
     def store(revised: DataFrame) -> None:
         stored = warehouse.table(LABEL_SIGHTINGS)
         upsert(stored, revised, [KEY, FACILITY])
-        touched = lookup_join(stored.read(), revised.select(KEY).distinct(), [KEY], "left_semi")
+        keys = revised.select(KEY).distinct()
+        touched = lookup_join(stored.read_holding(keys), keys, [KEY], "left_semi")
         upsert(warehouse.table(WORK_LIST), work_list(touched, raise_after), [KEY])
 
     return start_revisions(feed.writer(sightings, warehouse, WORK_LIST), store, warehouse.spark)
@@ -85,7 +90,7 @@ def start_weekly_series(
     A line can be sent again at any time, so the state keeps the id and hash of every clinical
     line in the period.
     """
-    records = feed.read(warehouse.spark, RECORD_SCHEMA).where(period.covers_record())
+    records = _records(warehouse, feed).where(period.covers_record())
     lines = (
         coded(records, resolver, feed.spellings)
         .where(is_clinical())

@@ -14,6 +14,7 @@ from causebridge.schema import RECORD_SCHEMA
 from causebridge.session import create_session
 from causebridge.sources.dictionary import bundled_dictionary
 from causebridge.sources.scratch import materialize
+from causebridge.sources.tables import FOLDER_BYTES_SETTING
 from tests import awkward
 from tests.support import record, settings, write_file
 
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data sets")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -75,6 +78,13 @@ def built(finished_build, warehouse) -> Warehouse:
     return warehouse
 
 
+@pytest.fixture
+def small_folders(spark):
+    """Makes tables that are updated by key spread over folders of about 2 KB, or 128 ids."""
+    with settings(spark, {FOLDER_BYTES_SETTING: 2048}):
+        yield
+
+
 @pytest.fixture(params=["broadcast", "shuffle", "hot keys"])
 def any_route(request, spark):
     """Runs a test as on small data, as if no lookup fitted a broadcast, and as if keys were hot."""

@@ -209,6 +209,26 @@ def assert_matches_sql(df, statement: str, data_dir) -> None:
         assert all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_plain_and_current(table) -> None:
+    """Spark's and PyArrow's own readers find in the folder exactly what the library does."""
+    own = table.read()
+    assert rows_of(table.spark.read.parquet(table.path), *own.columns) == rows_of(own)
+    assert pq.read_table(table.path).num_rows == own.count()
+
+
+@contextmanager
+def damaged(paths):
+    """Files that are corrupted on purpose, so that reading them fails, and then restored."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"damaged")
+    yield
+    for path, content in contents.items():
+        assert path.read_bytes() == b"damaged"
+        path.write_bytes(content)
+
+
 def _is_close(a, b) -> bool:
     both_floats = isinstance(a, float) and isinstance(b, float)
     return math.isclose(a, b, abs_tol=1e-9) if both_floats else a == b

@@ -11,7 +11,7 @@ from causebridge.plans.build import (
     run_build,
     stored_coverage,
 )
-from causebridge.queries.build import full_build, resolver_build
+from causebridge.queries.build import curate_records, full_build, resolver_build
 from causebridge.queries.inputs import DICTIONARY, DRAFT, RECORDS, SHEET
 from causebridge.queries.sql import statements
 from causebridge.schema import CODE, CODE_TITLE
@@ -31,6 +31,14 @@ def test_a_full_build_reports_on_what_it_stored_and_can_be_repeated(spark, odd,
     assert [warehouse.report(name).read().count() for name in reports] == [2, 4, 4]
 
 
+def test_three_stages_take_few_jobs(spark, odd):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "counted build")
+    curate_records(spark, odd.data_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("counted build")) <= 21
+
+
 def test_every_stage_fails_without_its_input(odd, warehouse, tmp_path):
     attempts = [
         lambda: master_stage(warehouse, str(tmp_path / "absent.xlsx")),
@@ -63,13 +71,13 @@ def test_a_bad_depth_does_not_stop_a_query_that_only_looks_codes_up(spark, tmp_p
 def test_a_restart_keeps_finished_stages_and_redoes_the_rest(odd, warehouse):
     sheet, records, dictionary = map(odd.path, (SHEET, RECORDS, DICTIONARY))
     run_build(warehouse, sheet, records)
+    older = rows_of(warehouse.read_curated())
     resolver_stage(warehouse, dictionary, resume=True)
-    with pytest.raises(StaleTableError):
-        warehouse.read_curated()
     with stop_before_publishing("curated"):
         curate_stage(warehouse, records, resume=True)
-    with pytest.raises(MissingInputError):
-        warehouse.read_curated()
+    with pytest.raises(StaleTableError):
+        warehouse.curated_version()
+    assert rows_of(warehouse.read_curated()) == older
 
     finished = warehouse.master.current(), warehouse.resolver.current()
     run_build(warehouse, sheet, records, dictionary, resume=True)

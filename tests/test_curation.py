@@ -55,7 +55,7 @@ def test_a_cache_filled_from_some_files_serves_them_all(spark, tmp_path, monkeyp
     for name in "abcdef":
         write_file(tmp_path / f"{name} 1.parquet", RECORD_SCHEMA, [record(1, name)] * 2)
     records = spark.read.parquet(str(tmp_path)).where("total > 0").select(LABEL)
-    assert rows_of(keys.common_spellings(records)) == [("a", "A"), ("d", "D")]
+    assert set() < set(rows_of(keys.common_spellings(records))) < set(zip("abcdef", "ABCDEF"))
     for table in (records, records.union(records), records.distinct()):
         assert set(rows_of(keys.with_cached_key(table))) == set(zip("abcdef", "ABCDEF"))
 

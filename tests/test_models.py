@@ -3,19 +3,25 @@
 from datetime import date
 from itertools import product
 from random import Random
-from statistics import mean
+from statistics import mean, median
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from causebridge.operators import peers
+from causebridge.operators.classifier import predict_codes, train_model
 from causebridge.operators.form_structure import infer_form_structure
+from causebridge.operators.outliers import coding_outliers
+from causebridge.operators.reviews import coder_agreement
 from causebridge.operators.trends import detect_series_breaks
 from causebridge.plans.suggestions import evaluate_model, suggest_codes
 from causebridge.queries.inputs import REVIEWS, Inputs
+from causebridge.queries.quality import form_structure_inference
 from causebridge.queries.suggestions import HOLDOUT_START, label_code_classifier
-from causebridge.schema import CODE, KEY
+from causebridge.queries.visits import facility_mix_clusters, peer_coding_outliers
+from causebridge.schema import CODE, KEY, LABEL
+from causebridge.sources.scratch import materialize
 from tests import awkward
 from tests.support import mistype, plain_key, record, records_labelled, records_of, rows_of
 
@@ -69,6 +75,31 @@ def test_a_label_reviewed_endlessly_does_not_crowd_out_its_code(spark, resolver,
     assert rows_of(suggestions, "suggested_code") == [("BA41",)] * 2
 
 
+def test_a_wording_keeps_its_code_beside_thousands_of_spellings_of_another(spark, resolver):
+    random, wording = Random(3), "COVID-19, virus identificado"
+    spellings = set()
+    while len(spellings) < 5000:
+        spellings.add(mistype(random, wording, 2))
+    rows = [(number, label, "RA01.0") for number, label in enumerate(sorted(spellings))]
+    reviews = spark.createDataFrame(rows, ["revision_id", "glosa_causa", "codigo_asignado"])
+    keys = spark.createDataFrame([("COVID 19 CONFIRMADO",), ("COVID 19 CONFIRMDO",)], [KEY])
+    predictions = predict_codes(keys, materialize(train_model(resolver, reviews)))
+    assert rows_of(predictions, "predicted_code") == [("RA01.0",)] * 2
+
+
+def test_no_coder_establishes_their_own_verdict(spark):
+    votes = [(1, "A"), (1, "A"), (1, "A"), (2, "B"), (3, "B"), (4, None), (None, "B")]
+    rows = [(number, coder, "Tos", code) for number, (coder, code) in enumerate(votes)]
+    reviews = spark.createDataFrame(rows, ["revision_id", "revisor_id", LABEL, "codigo_asignado"])
+    assert rows_of(coder_agreement(reviews.union(reviews))) == [
+        (1, 3, 0, 3, 0.0),
+        (2, 1, 0, 0, None),
+        (3, 1, 0, 0, None),
+        (4, 1, 1, 0, None),
+        (None, 1, 0, 1, 1.0),
+    ]
+
+
 def clusters_of(spark, points, **options):
     rows = [(number, 1, point) for number, point in enumerate(points.tolist())]
     mixes = spark.createDataFrame(rows, "establecimiento long, visits long, mix array<double>")
@@ -97,10 +128,10 @@ def test_clusters_are_as_good_as_the_best_of_all_divisions(spark):
     assert squared_error(points, labels) == pytest.approx(best)
 
 
-def test_a_small_sample_still_finds_rare_outlying_groups(spark):
-    truth = np.repeat(np.arange(5), [2000, 500, 3, 2, 1])
+def test_rare_outlying_groups_are_found_among_ten_thousand_mixes(spark):
+    truth = np.repeat(np.arange(5), [8000, 2000, 3, 2, 1])
     points = np.eye(5)[truth] + np.random.default_rng(2).normal(0, 0.002, (len(truth), 5))
-    labels, distances = clusters_of(spark, points, sample_size=200)
+    labels, distances = clusters_of(spark, points)
     assert_settled(points, labels, distances)
     assert (labels == truth + 1).all()
 
@@ -118,6 +149,35 @@ def test_a_mix_counts_only_positive_clinical_visits(spark, resolver):
     assert rows_of(mixes) == [(1, 4, [0, 0.25, 0, 0.75, 0, 0])]
 
 
+def test_outliers_are_judged_by_the_exact_median_and_spread_of_the_others(spark, resolver):
+    random, members = Random(4), {1: range(1), 2: range(1, 3), 3: range(3, 10), 4: range(10, 18)}
+    misses = {facility: random.randrange(4) for facility in range(18)} | {5: 90}
+    rows = [
+        record(1, label, establecimiento=facility)
+        for facility, count in misses.items()
+        for label in ["Influenza"] * 10 + [None] * count
+    ]
+    pairs = [(facility, number) for number, group in members.items() for facility in group]
+    clusters = spark.createDataFrame(pairs, "establecimiento long, cluster_no int")
+    found = sorted(coding_outliers(records_of(spark, rows), resolver, clusters).collect())
+    for facility, number in pairs[1:]:
+        others = [misses[n] / (misses[n] + 10) for n in members[number] if n != facility]
+        spread = median(abs(share - median(others)) for share in others)
+        row = found[facility]
+        assert (row.peers, row.peer_unmapped, row.unmapped_spread) == pytest.approx(
+            (len(others), median(others), spread)
+        )
+    assert found[0][2] == 0 and found[0][6:] == (None,) * 6
+    assert found[5].unmapped_outlier and not found[5].residual_outlier
+
+
+def test_the_sample_facilities_are_clustered_and_compared(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    clusters = rows_of(facility_mix_clusters(spark, folder), "establecimiento", "cluster_no")
+    assert list(dict.fromkeys(number for _, number in clusters)) == [1, 2, 3, 4, 5]
+    assert rows_of(peer_coding_outliers(spark, folder), "establecimiento", "cluster_no") == clusters
+
+
 @pytest.mark.parametrize(
     ("counts", "month"), [([1] * 8 + [9] * 9, 9), ([7] * 17, 7), ([1] * 5 + [9] * 6, None)]
 )
@@ -141,7 +201,8 @@ def test_subtotals_and_their_parts_are_recovered_from_noisy_forms(spark, any_rou
             total = count if random.random() > 0.01 else random.choice([None, -1, 999])
             rows += [record(len(rows), label, formulario_id=form, total=total)] * (1 + form % 2)
     found = infer_form_structure(records_of(spark, rows))
-    assert rows_of(found, KEY, "es_total", "grupo", "part_of") == [
+    assert set(rows_of(found.where("NOT judged"), "forms", "es_total")) == {(1, None)}
+    assert rows_of(found.where("judged"), KEY, "es_total", "grupo", "part_of") == [
         *((line, False, "FIRST", whole) for line in "ABC" for whole in ("FIRST", "FIRST, OLD")),
         ("DESK", False, None, None),
         ("FIRST", True, "FIRST", None),
@@ -151,10 +212,22 @@ def test_subtotals_and_their_parts_are_recovered_from_noisy_forms(spark, any_rou
     ]
 
 
+def test_a_rare_form_is_learnt_among_many_forms_and_thousands_of_lines(spark):
+    kind = "CASE WHEN id < 60 THEN 'new' WHEN id < 20060 THEN 'old' ELSE string(id % 700) END"
+    counts = ["1 + pmod(hash(id), 9) AS a", "1 + pmod(hash(-id), 9) AS b"]
+    forms = spark.range(20_060 + 700 * 15).selectExpr("id AS formulario_id", f"{kind} k", *counts)
+    lines = "stack(3, 'a ' || k, a, 'b ' || k, b, 'sum ' || k, a + b) AS (glosa_causa, total)"
+    found = rows_of(infer_form_structure(forms.selectExpr("formulario_id", lines)), KEY, "part_of")
+    assert len(found) == 3 * 702
+    assert {("A NEW", "SUM NEW"), ("B NEW", "SUM NEW"), ("SUM NEW", None)} <= set(found)
+    assert all(whole == f"SUM {key[2:]}" for key, whole in found if not key.startswith("SUM"))
+
+
 def test_the_learnt_structure_agrees_with_the_dictionary_it_never_saw(spark, data_root):
     inputs = Inputs(spark, str(data_root / "sf0.01"))
     truth = {row[KEY]: row for row in inputs.resolver.where(f"{CODE} <> 'OP00'").collect()}
-    found = [row for row in infer_form_structure(inputs.records).collect() if row[KEY] in truth]
+    learnt = form_structure_inference(spark, inputs.data_dir).where("judged")
+    found = [row for row in learnt.collect() if row[KEY] in truth]
     flags = {row[KEY]: row.es_total == truth[row[KEY]].es_total for row in found}
     groups = {
         row[KEY]: row.grupo in truth

@@ -11,7 +11,7 @@ from causebridge.operators.curation import curate
 from causebridge.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
 from causebridge.operators.ordering import top_per_group, with_running_totals
 from causebridge.operators.screening import mark_repeats
-from causebridge.operators.skew import find_hot_keys
+from causebridge.operators.skew import find_hot_keys, salted_join
 from causebridge.queries import coverage, series
 from tests.support import in_order, instant, record, records_of, rows_of, settings
 
@@ -36,6 +36,16 @@ def test_lookup_join_equals_a_plain_join(spark, any_route, how, nulls_match):
     )
 
 
+@pytest.mark.parametrize("any_route", ["hot keys"], indirect=True)
+def test_a_salted_join_splits_the_hot_key_and_equals_a_plain_join(spark, any_route):
+    facts = spark.range(0, 90, 1, 9).selectExpr("id", "if(id % 2 = 0, 1, nullif(id, 7)) AS k")
+    lookup = spark.range(70).selectExpr("id div 2 AS k", "-id AS v")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = salted_join(facts, lookup, ["k"], "left")
+        assert rows_of(joined) == rows_of(facts.join(lookup, "k", "left"))
+        assert len({task for k, task in rows_of(joined, "k", F.spark_partition_id()) if k == 1}) > 1
+
+
 def test_only_the_heavy_key_is_routed_apart(spark):
     rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id) AS k")
     hot_rows, other_rows = find_hot_keys(rows, ["k"]).split(rows, ["k"])
@@ -98,6 +108,11 @@ def test_the_study_period_reaches_the_scan(spark, odd, plan_of):
     assert "GreaterThanOrEqual(fecha,2019-01-01), LessThanOrEqual(fecha,2025-12-31)" in plan
 
 
+@pytest.mark.parametrize("query", [coverage.coverage_drop_alerts, series.operational_activity])
+def test_null_filters_reach_the_scan(spark, odd, plan_of, query):
+    assert "IsNotNull(establecimiento), IsNotNull(fecha)" in plan_of(query(spark, odd.data_dir))
+
+
 def test_top_rows_are_cut_before_the_shuffle(odd, plan_of):
     plan = plan_of(top_per_group(odd.records, ["zona"], ["registro_id"], 3, "place"))
     assert "row_number(), 3, Partial" in plan

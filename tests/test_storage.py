@@ -1,14 +1,16 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import DEFAULT, patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from causebridge.errors import BuildError, MissingInputError, StaleTableError
 from causebridge.plans.upsert import upsert
+from causebridge.sources import files
 from causebridge.sources.scratch import materialize, shared_folder
-from causebridge.sources.tables import fingerprint, read_parquet
-from tests.support import rows_of
+from causebridge.sources.tables import FOLDER_BYTES_SETTING, KEY_RANGE, fingerprint, read_parquet
+from tests.support import assert_plain_and_current, damaged, rows_of, settings
 
 
 @pytest.fixture
@@ -24,34 +26,65 @@ def test_a_new_table_is_plain_zstd_parquet(table):
     assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, table, any_route):
-    before = table.current()
+def test_an_upsert_reaches_outside_readers(spark, table, any_route):
     upsert(table, spark.sql("VALUES (NULL, 1), (9L, 1) AS t(k, v)"), ["k"])
     assert rows_of(table.read()) == [*((k, 0) for k in range(5)), (9, 1), (None, 1)]
-    assert len(before.file_names & table.current().file_names) == 2
-    assert rows_of(read_parquet(spark, table.path)) == rows_of(table.read())
+    assert_plain_and_current(table)
 
 
-def test_the_latest_version_is_found_and_earlier_ones_stay_readable(table):
-    for number in range(1, 7):
-        table.replace(table.read().selectExpr("k", "v + 1 AS v"))
-        assert table.current().number == number
-    assert table.read(table.version(2)).first()["v"] == 2
+def numbered(spark, key, ids, value):
+    return spark.range(*ids, numPartitions=1).selectExpr(f"{key} AS k", f"sha(id || {value}) AS v")
 
 
-def test_superseded_files_are_listed_once_no_kept_version_uses_them(table):
-    first = sorted(map(str, Path(table.path).glob("*.parquet")))
-    table.replace(table.read())
-    assert table.superseded_files() == []
-    table.replace(table.read())
-    assert table.superseded_files() == first
+@pytest.mark.parametrize("key", ["id", "string(id)"])
+def test_a_grown_table_is_updated_one_folder_at_a_time(spark, warehouse, small_folders, key):
+    table = warehouse.table("grown")
+    for ids in ((0, 300), (300, 600)):
+        upsert(table, numbered(spark, key, ids, 0), ["k"])
+    change = numbered(spark, key, (7, 8), 1)
+    (folder,) = rows_of(spark.read.parquet(table.path).join(change, "k"), KEY_RANGE)[0]
+    parts = Path(table.path).glob("*/*.parquet")
+    with damaged(part for part in parts if part.parent.name != f"{KEY_RANGE}={folder}"):
+        upsert(table, change, ["k"])
+    assert table.read().count() == 600
+    assert table.read().intersect(change).count() == 1
+    assert_plain_and_current(table)
+
+
+@pytest.mark.parametrize("layout", ["flat", "folders"])
+def test_a_swap_that_stops_at_any_move_is_finished_by_the_next_reader(spark, table, layout):
+    with settings(spark, {FOLDER_BYTES_SETTING: 32} if layout == "folders" else {}):
+        keys = spark.sql("VALUES (0L), (2L) AS t(k)")
+        table.update(keys, lambda rows: rows)
+    for stop in range(3 if layout == "flat" else 7):
+        moves = [*[DEFAULT] * stop, InterruptedError]
+        stopping = patch.object(files, "move", wraps=files.move, side_effect=moves)
+        with stopping, pytest.raises(InterruptedError):
+            table.update(keys, lambda rows: rows.selectExpr("k", "if(k IN (0, 2), v + 1, v) AS v"))
+        assert [v for _, v in rows_of(table.read())] == [stop + 1, 0, stop + 1, 0, 0, 0]
+    assert_plain_and_current(table)
+
+
+def test_a_failed_rebuild_leaves_the_earlier_table(table):
+    before = table.current(), rows_of(table.read())
+    with pytest.raises(Exception, match="one task fails"):
+        table.overwrite(table.read().selectExpr("if(k = 3, raise_error('one task fails'), 1) AS v"))
+    assert (table.current(), rows_of(table.read())) == before
+    assert_plain_and_current(table)
+
+
+def test_a_table_is_opened_as_one_folder_and_its_marker_names_no_file(table):
+    assert "InMemoryFileIndex(1 paths)" in table.read()._jdf.queryExecution().toString()
+    assert "part-" not in Path(table.path, "_version.json").read_text()
 
 
 def test_a_writer_that_was_overtaken_fails(table):
-    base = table.current()
-    table.replace(table.read())
+    def overtaken(rows):
+        table.annotate({"by": "another job"})
+        return rows
+
     with pytest.raises(StaleTableError):
-        table.rewrite(base, set(), table.read())
+        table.update(table.read().select("k"), overtaken)
 
 
 def test_files_without_a_marker_are_not_a_table(spark, warehouse):
@@ -60,10 +93,12 @@ def test_files_without_a_marker_are_not_a_table(spark, warehouse):
         warehouse.table("half").read()
 
 
-def test_a_table_is_not_overwritten_from_itself(table):
-    with pytest.raises(BuildError, match="destroy"):
-        table.overwrite(table.read())
+def test_a_table_can_be_overwritten_from_itself_but_other_files_are_left_alone(table, warehouse):
+    table.overwrite(table.read())
     assert table.read().count() == 6
+    table.read().write.parquet(warehouse.path("raw"))
+    with pytest.raises(BuildError, match="not a stored table"):
+        warehouse.table("raw").overwrite(table.read())
 
 
 def test_missing_empty_and_unfinished_inputs_are_refused(spark, tmp_path):

@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from causebridge.plans.corrections import MONTHLY_TOTALS, monthly_totals
+from causebridge.plans.corrections import MONTHLY_TOTALS, monthly_totals, refresh_monthly_totals
 from causebridge.queries.inputs import RECORDS
 from causebridge.queries.sql import statements
 from causebridge.schema import CODE, CORRECTION_SCHEMA, RECORD_ID, RECORD_SCHEMA
@@ -16,6 +16,7 @@ from causebridge.streaming.feed import Feed
 from tests import awkward
 from tests.support import (
     assert_matches_sql,
+    assert_plain_and_current,
     correction,
     rows_of,
     stop_before_publishing,
@@ -31,7 +32,8 @@ def deliver(inbox, part):
     os.utime(path, (modified, modified))
 
 
-def test_curation_appends_every_row_once_across_restarts(spark, odd, warehouse, tmp_path):
+@pytest.mark.parametrize("any_route", ["broadcast", "shuffle"], indirect=True)
+def test_curation_appends_each_row_once_across_restarts(spark, odd, warehouse, tmp_path, any_route):
     inbox = tmp_path / "inbox"
     for parts in ([0], [1, 2], []):
         for part in parts:
@@ -54,6 +56,7 @@ def test_a_batch_stored_twice_counts_once(odd, warehouse, tmp_path, start, table
 
     def catch_up():
         start(warehouse, Feed(str(inbox), 1), odd.named_resolver).awaitTermination()
+        assert_plain_and_current(warehouse.table(table))
 
     def upsert_then_stop(*args, **options):
         upsert(*args, **options)
@@ -77,7 +80,8 @@ def test_late_corrections_neither_overwrite_nor_revive(built, tmp_path):
     older += [correction(5, 1, "upsert", 4, glosa_causa="Neumonía"), correction(6, 1, None, 3)]
 
     write_file(tmp_path / "inbox" / "a.parquet", CORRECTION_SCHEMA, newer)
-    with stop_before_publishing(f"{MONTHLY_TOTALS}/_versions/0000000001", StreamingQueryException):
+    refresh_monthly_totals(built)
+    with stop_before_publishing(f"{MONTHLY_TOTALS}/intent", StreamingQueryException):
         start_corrections(built, feed).awaitTermination()
     write_file(tmp_path / "inbox" / "b.parquet", CORRECTION_SCHEMA, older)
     start_corrections(built, feed).awaitTermination()

@@ -2,15 +2,12 @@
 
 import json
 from datetime import date
-from functools import reduce
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from causebridge.cli import main
-from causebridge.errors import MissingInputError, StaleTableError
+from causebridge.errors import MissingInputError
 from causebridge.operators.curation import curate
 from causebridge.plans import screening
 from causebridge.plans.corrections import (
@@ -22,9 +19,13 @@ from causebridge.plans.corrections import (
 from causebridge.plans.deliveries import DeliveryTable, backfill, delivery_summary
 from causebridge.plans.edits import apply_dictionary_edits, recurate
 from causebridge.schema import CODE, CORRECTION_SCHEMA, EDIT_SCHEMA, RECORD_ID, RECORD_SCHEMA
+from causebridge.sources.scratch import materialize
+from causebridge.sources.tables import KEY_RANGE
 from causebridge.streaming.curation import CURATED_STREAM
 from tests.support import (
+    assert_plain_and_current,
     correction,
+    damaged,
     edit,
     frame,
     instant,
@@ -47,14 +48,13 @@ def test_corrections_give_the_same_table_late_or_twice(built):
         correction(6, 9, "delete", 2),
         correction(7, 9, "hold", 3),
     ]
-    untouched = built.curated.current().file_names
     merge(built, *newer)
     merge(built, correction(8, 1, "upsert", 2), correction(9, 1, "upsert", 77, glosa_causa=None))
     merged = built.curated.current()
     merge(built, *newer)
 
     assert built.curated.current() == merged
-    assert len(untouched & merged.file_names) == 1
+    assert_plain_and_current(built.curated)
     assert rows_of(built.read_curated(), RECORD_ID, CODE, "correccion_id") == [
         (1, "CA40", 5),
         (3, "CA00", None),
@@ -64,12 +64,12 @@ def test_corrections_give_the_same_table_late_or_twice(built):
     assert rows_of(built.rejected_corrections.read(), "correccion_id") == [(7,)]
 
 
-@pytest.mark.parametrize("place", ["curated/_versions", "_corrections/applied"])
+@pytest.mark.parametrize("place", ["_work/curated/intent", "applied_corrections"])
 def test_a_stopped_merge_leaves_a_whole_table_and_can_be_completed(built, place):
     refresh_monthly_totals(built)
     with stop_before_publishing(place):
         merge(built, correction(1, 1, "upsert", 1, total=50))
-    assert built.read_curated().count() == (5 if place == "curated/_versions" else 4)
+    assert built.read_curated().count() == (5 if place == "_work/curated/intent" else 4)
     merge(built, correction(1, 1, "upsert", 1, total=50))
     refresh_monthly_totals(built)
     assert rows_of(built.read_curated(), RECORD_ID, "total") == [(1, 50), (2, 1), (3, 1), (4, 1)]
@@ -77,17 +77,24 @@ def test_a_stopped_merge_leaves_a_whole_table_and_can_be_completed(built, place)
     assert rows_of(totals) == rows_of(monthly_totals(built.read_curated()))
 
 
-def test_totals_follow_a_small_change_without_reading_the_other_files(built):
-    before = built.curated.replace(reduce(DataFrame.union, [built.read_curated()] * 3))
+def test_a_one_record_batch_touches_only_its_own_folders(spark, built, small_folders):
+    merge(built, *(correction(n, 1, "upsert", n, zona=str(n**7)) for n in range(1000)))
     refresh_monthly_totals(built)
-    replaced = {min(before.file_names)}
-    undated = built.curated.read(before, replaced).withColumn("fecha", F.lit(None).cast("date"))
-    after = built.curated.rewrite(before, replaced, undated)
-    expected = rows_of(monthly_totals(built.read_curated()))
-    for path in set(before.files) & set(after.files):
-        Path(built.curated.path, path).write_bytes(b"damaged on purpose, so that reading it fails")
+    merge(built, correction(2000, 2, "delete", 999))
     refresh_monthly_totals(built)
-    assert rows_of(built.table(MONTHLY_TOTALS).read()) == expected
+    tables = (built.curated, built.applied_corrections())
+    assert all(table.current().folders > 1 for table in tables)
+    with damaged(p for t in tables for p in Path(t.path).glob(f"{KEY_RANGE}=[!0]*/*.parquet")):
+        merge(built, correction(2001, 3, "upsert", 5, fecha=None, total=50))
+        refresh_monthly_totals(built)
+    totals = built.table(MONTHLY_TOTALS)
+    assert rows_of(totals.read(), "month_start", "records", "visits") == [
+        (date(2022, 3, 1), 998, 998),
+        (None, 1, 50),
+    ]
+    assert rows_of(totals.read()) == rows_of(monthly_totals(built.read_curated()))
+    for table in (*tables, totals):
+        assert_plain_and_current(table)
 
 
 def test_a_merge_leaves_no_scratch_tables_behind(spark, built):
@@ -101,24 +108,24 @@ def test_edits_reach_the_curated_table_without_the_raw_records(spark, built):
     moment = instant(2024, 1, 1)
     changes = [edit(1, moment, "upsert", 50, "Tos", "CA00"), edit(2, moment, "propose", 1, "", "")]
     edits = frame(spark, EDIT_SCHEMA, changes)
-    before = built.curated.current()
+    before = rows_of(built.read_curated())
+    raw = materialize(built.read_curated().select(RECORD_SCHEMA.names))
     apply_dictionary_edits(built, edits)
     assert rows_of(built.report("ignored_edits").read(), "edicion_id") == [(2,)]
     with stop_before_publishing("curated"):
         recurate(built)
-    assert built.curated.current() == before
-    with pytest.raises(StaleTableError):
-        built.read_curated()
+    assert rows_of(built.read_curated()) == before
 
     assert rows_of(recurate(built)) == [(None, "CA00", 1, 1)]
-    fresh = curate(built.curated.read(before).select(RECORD_SCHEMA.names), built.read_resolver())
+    fresh = curate(raw, built.read_resolver())
     assert rows_of(built.read_curated()) == rows_of(fresh)
-    assert len(before.file_names & built.curated.current().file_names) == 1
+    assert_plain_and_current(built.curated)
 
     once = rows_of(built.read_resolver())
     apply_dictionary_edits(built, edits)
     assert rows_of(built.read_resolver()) == once
     assert recurate(built).isEmpty()
+    assert built.curated_version().number == 2
 
 
 def test_deliveries_survive_stops_replays_and_late_rows(spark, resolver, tmp_path):
