@@ -19,13 +19,13 @@ from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from causebridge.llm import columns
 from causebridge.llm.batches import offsets_of, slices
 from causebridge.llm.rows import chosen_documents
-from causebridge.llm.shingles import commonness_table, prefix_of, shingle_sets
+from causebridge.llm.shingles import MARGIN_ONE_IN, commonness_table, prefix_of, shingle_sets
 from causebridge.llm.signature_tree import Link, build_tree, find_links, leaves_of
 from causebridge.llm.storage import keeps_only_its_result, stored
 from causebridge.operators.components import connected_components, relabelled
@@ -33,6 +33,7 @@ from causebridge.operators.skew import salted_join
 
 # Large neighbourhoods put one text in so many into a second block, which ties their blocks together.
 _BRIDGE_ONE_IN = 8
+_BAND_RATIO = 1.0625
 _LINKS_PER_BATCH = 65_536
 _PROFILES = "doc_id long, digest binary, size long, prefix array<long>"
 _TILE = ("leader", "block", "partner")
@@ -126,7 +127,8 @@ class _Search:
         rows = docs.select(columns.doc_id(), columns.digest(), columns.text())
         self.profiles = stored(_profiles(rows, similarity))
         self.distinct = stored(_distinct_texts(self.profiles))
-        self.members = self._with_blocks(stored(_neighbourhoods(self.profiles, self.distinct)))
+        members = _neighbourhoods(self.profiles, self.distinct, similarity.percent)
+        self.members = self._with_blocks(stored(members))
         wanted = self.distinct.join(self.members, "node", "left_semi")
         texts = rows.select("digest", "text").dropDuplicates(["digest"])
         self.texts = stored(texts.join(wanted, "digest").select("node", "text"))
@@ -182,8 +184,7 @@ class _Search:
         heaviest = F.max_by("clan", F.struct("load", "clan")).alias("main_clan")
         marked = salted_join(members.drop("blocks"), clans, by_component, "left")
         marked = salted_join(marked, clans.groupBy("leader").agg(heaviest), ["leader"], "left")
-        size_band = F.floor(F.log(1.125, F.col("size")))
-        shelved = stored(marked.withColumn("shelf", F.xxhash64(size_band, "clan")))
+        shelved = stored(marked.withColumn("shelf", F.xxhash64(_size_band(F.col("size")), "clan")))
         shelves = shelved.groupBy(*by_shelf).agg(F.ceil(F.sum(self._load()) / 2**16).alias("blocks"))
         block = F.xxhash64("shelf", _dealt_block(3))
         return salted_join(shelved, shelves, by_shelf).withColumn("block", block)
@@ -215,26 +216,60 @@ def _distinct_texts(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _neighbourhoods(profiles: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``leader, node, size, reach`` for each text and each leader of one of its prefix shingles.
+def _neighbourhoods(profiles: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """``leader, node, size, reach`` for each text and each neighbourhood that it belongs to.
 
-    ``reach`` counts the text's shingles from the first such one on. It bounds the overlap of the
-    links whose first common shingle has this leader, which are those that must be found here.
+    A text's ``reach`` at a shingle counts its shingles from there on. If that is the first one
+    which it shares with another text, it bounds their overlap, and so the other's size. Each text
+    therefore calls at the size bands of the smaller texts that it could link with, and counts only
+    where it meets one.
     """
-    postings = profiles.select(
-        F.xxhash64("digest").alias("key"), "size", F.posexplode("prefix").alias("place", "shingle")
+    size, reach, band = F.col("size"), F.col("reach"), F.col("band")
+    smallest = _needed(size, percent)
+    largest = F.least(size, F.floor((100 + percent) * reach / percent) - size)
+    calls = (
+        _shared_postings(profiles, percent)
+        .where(largest >= smallest)
+        .withColumn("band", F.explode(F.sequence(_size_band(smallest), _size_band(largest))))
     )
-    spread = postings.groupBy("shingle").agg(
-        F.min("key").alias("leader"), F.max("key").alias("last"), F.count("*").alias("rows")
+    is_host = (largest == size) & (band == _size_band(size))
+    cells = calls.groupBy("shingle", "band").agg(
+        F.min("key").alias("first"), F.count("*").alias("rows"), F.max(is_host).alias("has_host")
     )
-    shared = stored(spread.where(F.col("leader") != F.col("last")).drop("last"))
-    reaching = postings.select("shingle", "key", (F.col("size") - F.col("place")).alias("reach"))
-    led = salted_join(reaching, shared, ["shingle"], sizes=shared)
-    members = led.groupBy("key", "leader").agg(F.max("reach").alias("reach"))
+    leader = F.min("first").over(Window.partitionBy("shingle"))
+    met = stored(cells.where("has_host AND rows > 1").withColumn("leader", leader))
+    led = salted_join(calls, met, ["shingle", "band"], sizes=met)
+    members = led.groupBy("key", "leader").agg(F.max(reach).alias("reach"))
     nodes = distinct.select(F.xxhash64("digest").alias("key"), "node", "size")
     return members.join(nodes, "key").drop("key")
 
 
+@keeps_only_its_result
+def _shared_postings(profiles: DataFrame, percent: int) -> DataFrame:
+    """The prefix shingles that different texts share, for the texts with enough for a link."""
+    size = F.col("size")
+    postings = profiles.select(
+        F.xxhash64("digest").alias("key"), size, F.posexplode("prefix").alias("place", "shingle")
+    ).select("shingle", "key", size, (size - F.col("place")).alias("reach"))
+    spread = postings.groupBy("shingle").agg(
+        (F.min("key") != F.max("key")).alias("is_shared"), F.count("*").alias("rows")
+    )
+    shared = stored(spread.where("is_shared"))
+    found = salted_join(postings, shared, ["shingle"], "left_semi", sizes=shared).distinct()
+    least_margin = F.floor(_needed(_needed(size, percent), percent) / MARGIN_ONE_IN)
+    counted = found.withColumn("count", F.count("*").over(Window.partitionBy("key")))
+    return counted.where(F.col("count") > least_margin).drop("count")
+
+
+def _needed(size: Column, percent: int) -> Column:
+    """The least overlap of a text with any that it links to, and so that one's least size."""
+    return F.ceil(size * percent / 100)
+
+
+def _size_band(size: Column) -> Column:
+    return F.floor(F.log(_BAND_RATIO, size))
+
+
 def _dealt_block(draw: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(draw), "leader", "node"), F.col("blocks"))
 

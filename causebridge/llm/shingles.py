@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from causebridge.llm.batches import lower_words, scrambled, slices
 
+# A prefix has a margin of one shingle for so many that a link needs.
+MARGIN_ONE_IN = 25
+
 _ORDER_SLOTS = 2**22
 _ORDER_SAMPLE_ONE_IN = 32
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -58,7 +61,10 @@ def commonness_table(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def prefix_of(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> np.ndarray:
-    """A set's rarest shingles, so many that the prefixes of any two linked sets share one."""
+    """A set's rarest shingles: all that a link can do without, one more, and a margin.
+
+    So the prefixes of two linked sets share one shingle more than the smaller of their margins.
+    """
     needed = -(-percent * len(shingles) // 100)
     order = np.argsort(commonness[shingles % len(commonness)], kind="stable")
-    return shingles[order[: len(shingles) - needed + 1]]
+    return shingles[order[: len(shingles) - needed + 1 + needed // MARGIN_ONE_IN]]

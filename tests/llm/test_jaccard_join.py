@@ -16,7 +16,7 @@ from causebridge.llm.jaccard_join import (
     near_duplicate_groups,
     similar_pairs,
 )
-from causebridge.llm.shingles import prefix_of, shingle_sets
+from causebridge.llm.shingles import MARGIN_ONE_IN, prefix_of, shingle_sets
 from causebridge.llm.signature_tree import build_tree, find_links, leaves_of
 from tests.llm.support import bag, documents, odd_rows, prose, stated, table, words
 
@@ -70,6 +70,14 @@ def test_linked_sets_share_a_prefix_token_under_any_order(sets, commonness):
         assert first & second or not linked(a, b)
 
 
+@given(st.integers(1, 400), st.integers(0, 100), st.integers(0, 100))
+def test_prefixes_share_their_margin_even_if_all_differences_come_first(common, left, right):
+    a, b = ({*range(1000, 1000 + common), *own} for own in (range(left), range(500, 500 + right)))
+    if linked(a, b):
+        first, second = (set(prefix_of(np.array(sorted(one)), np.zeros(1), 80)) for one in (a, b))
+        assert len(first & second) > -(-80 * min(len(a), len(b)) // 100) // MARGIN_ONE_IN
+
+
 def test_near_copies_and_shared_passages_take_linear_work():
     copies = [{*range(100), 1000 + n} for n in range(512)]
     quoting = [{*range(50), *range(1000 * n, 1000 * n + 50)} for n in range(1, 513)]
