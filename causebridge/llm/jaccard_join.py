@@ -31,9 +31,11 @@ from causebridge.llm.storage import keeps_only_its_result, stored
 from causebridge.operators.components import connected_components, relabelled
 from causebridge.operators.skew import salted_join
 
-# Large neighbourhoods put one text in so many into a second block, which ties their blocks together.
+# One text in so many goes into a second block too, which ties a neighbourhood's blocks together.
 _BRIDGE_ONE_IN = 8
 _BAND_RATIO = 1.0625
+# Loads are whole numbers, so that their sums do not depend on the order of the rows.
+_FULL_BLOCK = 2**16
 _LINKS_PER_BATCH = 65_536
 _PROFILES = "doc_id long, digest binary, size long, prefix array<long>"
 _TILE = ("leader", "block", "partner")
@@ -60,7 +62,9 @@ DEFAULT_SIMILARITY = Similarity()
 
 
 @keeps_only_its_result
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
+) -> DataFrame:
     """One row per input row: ``doc_id, digest, n_shingles, component_id, is_first``.
 
     ``component_id`` is the smallest ``doc_id`` reachable by links, and ``is_first`` marks one row
@@ -167,25 +171,31 @@ class _Search:
         return stored(tiles.sortWithinPartitions(*_TILE).mapInArrow(search, "a long, b long"))
 
     def _load(self) -> Column:
-        """The share of a block that a text fills, in 1/65536; at least four texts fit into one."""
+        """The share of a block that a text fills; at least four texts fit into one."""
         limits = self.similarity
         share = F.greatest(F.col("size") / limits.block_shingles, F.lit(1 / limits.block_texts))
-        return F.ceil(F.least(share, F.lit(1 / 4)) * 2**16)
+        return F.ceil(F.least(share, F.lit(1 / 4)) * _FULL_BLOCK)
+
+    def _blocks_needed(self) -> Column:
+        return F.ceil(F.sum(self._load()) / _FULL_BLOCK).alias("blocks")
 
     def _with_blocks(self, members: DataFrame) -> DataFrame:
-        loads = members.groupBy("leader").agg(F.ceil(F.sum(self._load()) / 2**16).alias("blocks"))
+        loads = members.groupBy("leader").agg(self._blocks_needed())
         return stored(salted_join(members, loads, ["leader"]))
 
     def _sorted_into_blocks(self, members: DataFrame) -> DataFrame:
-        """Blocks of like sizes; a component that fills a quarter of one is a ``clan`` with its own."""
+        """Blocks of like sizes. A ``clan``, a component that fills a quarter of one, has its own.
+
+        A ``shelf`` is one size band of one clan, or of the texts in none.
+        """
         by_component, by_shelf = ["leader", "component"], ["leader", "shelf"]
         clans = members.groupBy(*by_component).agg(F.sum(self._load()).alias("load"))
-        clans = clans.where(F.col("load") > 2**14).withColumn("clan", F.col("component"))
+        clans = clans.where(F.col("load") > _FULL_BLOCK / 4).withColumn("clan", F.col("component"))
         heaviest = F.max_by("clan", F.struct("load", "clan")).alias("main_clan")
         marked = salted_join(members.drop("blocks"), clans, by_component, "left")
         marked = salted_join(marked, clans.groupBy("leader").agg(heaviest), ["leader"], "left")
         shelved = stored(marked.withColumn("shelf", F.xxhash64(_size_band(F.col("size")), "clan")))
-        shelves = shelved.groupBy(*by_shelf).agg(F.ceil(F.sum(self._load()) / 2**16).alias("blocks"))
+        shelves = shelved.groupBy(*by_shelf).agg(self._blocks_needed())
         block = F.xxhash64("shelf", _dealt_block(3))
         return salted_join(shelved, shelves, by_shelf).withColumn("block", block)
 
@@ -309,7 +319,8 @@ def _search_tiles(
         for batch in slices(batches):
             tiles = zip(*(batch[name].to_pylist() for name in _TILE))
             sides, labels = batch["is_partner"].to_pylist(), batch["component"].to_pylist()
-            yield from zip(tiles, sides, labels, shingle_sets(batch["text"], similarity.shingle_words))
+            sets = shingle_sets(batch["text"], similarity.shingle_words)
+            yield from zip(tiles, sides, labels, sets)
 
     for _, tile in groupby(rows(), lambda row: row[0]):
         _, sides, labels, sets = zip(*tile)

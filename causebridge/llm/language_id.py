@@ -32,10 +32,10 @@ _MIN_LANDMARKS_PER_LANGUAGE = 4
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``max_examples`` whole texts are learnt from, equally many for each language."""
+    """At most ``examples_per_language`` whole texts of each language are learnt from."""
 
     longest_ngram: int = 4
-    max_examples: int = 8192
+    examples_per_language: int = 1000
     landmarks: int = 256
     ridge: float = 1e-5
     max_languages: int = 512
@@ -61,15 +61,20 @@ def fit_languages(docs: DataFrame, training: Training = DEFAULT_TRAINING) -> Lan
     """Learn from the rows that have a ``lang`` and a letter; repeated texts count once."""
     lang = F.col("lang").cast("string")
     labelled = docs.where(lang.isNotNull()).select(lang.alias("lang"), columns.text())
-    labelled = labelled.where(_has_letter(F.col("text")))
-    counts = labelled.groupBy("lang").count().orderBy("lang").limit(training.max_languages + 1)
-    sizes = dict(counts.collect())
-    if len(sizes) > training.max_languages:
-        raise ValueError(f"more than {training.max_languages} languages; raise max_languages")
-    languages, weights = tuple(sizes), np.zeros((2**_HASH_BITS, 0), np.float32)
-    if languages:
-        with scratch_scope():
-            weights = _solved(stored(_examples(labelled, sizes, training)), languages, training)
+    drawn = labelled.where(_has_letter(F.col("text"))).withColumn(
+        "lot", F.xxhash64(F.lit(training.seed), "text")
+    )
+    with scratch_scope():
+        # The lots alone decide which texts are drawn, so only those texts are shuffled.
+        distinct, quota = drawn.select("lang", "lot").distinct(), training.examples_per_language
+        lots = stored(top_per_group(distinct, ["lang"], ["lot"], quota, "rank"))
+        names = lots.where(F.col("rank") == 1).take(training.max_languages + 1)
+        if len(names) > training.max_languages:
+            raise ValueError(f"more than {training.max_languages} languages; raise max_languages")
+        languages, weights = tuple(sorted(row.lang for row in names)), np.zeros((0, 0))
+        if languages:
+            examples = stored(drawn.join(F.broadcast(lots), ["lang", "lot"]).distinct())
+            weights = _solved(examples, languages, training)
     return LanguageModel(languages, training.longest_ngram, weights)
 
 
@@ -103,17 +108,6 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _examples(labelled: DataFrame, sizes: dict[str, int], training: Training) -> DataFrame:
-    """The sample, ranked within each language by lot.
-
-    The lots alone decide which texts are drawn, so only those texts are shuffled.
-    """
-    quota = max(training.max_examples // len(sizes), 1)
-    drawn = labelled.withColumn("lot", F.xxhash64(F.lit(training.seed), "text"))
-    lots = top_per_group(drawn.select("lang", "lot").distinct(), ["lang"], ["lot"], quota, "rank")
-    return drawn.join(F.broadcast(lots), ["lang", "lot"]).distinct()
-
-
 def _solved(examples: DataFrame, languages: tuple[str, ...], training: Training) -> np.ndarray:
     """Solve (K'K + ridge * n * L) c = K'Y, with K from examples to landmarks and L among those."""
     longest = training.longest_ngram
@@ -137,7 +131,7 @@ def _solved(examples: DataFrame, languages: tuple[str, ...], training: Training)
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, landmarks = np.zeros((count, width)), landmark_columns()
         for batch in _small_batches(batches):
-            kernel = _products(_presence(batch["text"], longest), landmarks, used).astype(np.float64)
+            kernel = _products(_presence(batch["text"], longest), landmarks, used)
             targets = np.equal.outer(batch["lang"].to_pylist(), languages)
             total += kernel.T @ np.hstack([kernel, targets])
         cells = np.flatnonzero(np.triu(total))

@@ -34,6 +34,8 @@ from causebridge.operators.skew import estimated_sizes, salted_join
 _END, _OTHER, _FIRST_WORD = 0, 1, 2
 # With the number of head words, this bounds the broadcast.
 _HEAD_WORD_BYTES = 64
+# A word rarer than one token in so many is never in the head, which bounds the sort for it.
+_HEAD_CANDIDATES = 2**22
 _SYMBOLS_AT_ONCE = 2**18
 _ENCODED = (
     "doc_id long, held_out boolean, symbols binary, n_head long, head_log double,"
@@ -92,7 +94,7 @@ def score_documents(
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, perplexity``.
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of add-one word
-    counts alone. A null or empty text is just its end. Repeated rows each count and are each scored.
+    counts alone. A null or empty text is just its end. Repeated rows are each counted and scored.
     Without training rows no token is known; no rows in, no rows out.
     """
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
@@ -134,8 +136,7 @@ def count_words(texts: DataFrame, training: Training) -> Vocabulary:
     counts = stored(partial.groupBy(word).agg(F.sum(count).alias("count")))
     totals = counts.agg(F.sum(F.when(word == "", count)), F.sum(count), F.count("*")).first()
     documents, tokens, types = (total or 0 for total in totals)
-    # Words below this count are too many to sort and too rare to be worth a broadcast.
-    least = max(2, tokens // (16 * training.head_words))
+    least = max(2, tokens // _HEAD_CANDIDATES)
     frequent = counts.where((count >= least) & F.octet_length(word).between(1, _HEAD_WORD_BYTES))
     head = frequent.orderBy(count.desc(), word).limit(training.head_words).toArrow()
     emitted = min(len(head), training.emitted_words)
@@ -241,4 +242,6 @@ def _tail_sums(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     uses = encoded.select("row", F.explode("tail").alias("word"))
     known = salted_join(uses, vocabulary.counts, ["word"], sizes=estimated_sizes(uses, ["word"]))
     log_count = F.log10(F.col("count") + 1)
-    return known.groupBy("row").agg(F.count("*").alias("n_tail"), F.sum(log_count).alias("tail_log"))
+    return known.groupBy("row").agg(
+        F.count("*").alias("n_tail"), F.sum(log_count).alias("tail_log")
+    )

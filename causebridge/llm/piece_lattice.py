@@ -63,7 +63,8 @@ class Lattice:
         solved = [self._best_paths(distinct[run]) for run in runs(sizes, _BYTES_AT_ONCE)]
         paths = pa.chunked_array(solved, pa.list_(pa.int32())).combine_chunks()
         ids = paths.take(fragments.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+        first_fragments = np.searchsorted(cuts, offsets)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_fragments), ids.values)
 
     def transfer_matrices(self, chunks: list[tuple[bytes, bytes, bytes]]) -> list[Matrix]:
         """For chunks with the text before and after, the best score from each state to each.
@@ -79,7 +80,8 @@ class Lattice:
         for run in runs(np.array([len(start[2]) for start in starts]), _BYTES_AT_ONCE):
             numbers, states, strings, sizes = zip(*starts[run])
             best, last, origins = self._forward(pa.array(strings), [piece for piece, _ in states])
-            for number, state, size, origin, limit in zip(numbers, states, sizes, origins, origins[1:]):
+            extents = pairwise(origins)
+            for number, state, size, (origin, limit) in zip(numbers, states, sizes, extents):
                 boundary = origin + size - state[1]
                 for node in range(boundary, limit):
                     if best[node] > -math.inf and node - self._lengths[last[node]] < boundary:
@@ -121,7 +123,8 @@ class Lattice:
         is_gap = data != _WALL[0]
         is_gap[np.concatenate(starts)] = False
         gaps = np.flatnonzero(is_gap)
-        return np.concatenate([*starts, gaps]), np.concatenate([*pieces, self._byte_ids[data[gaps]]])
+        fillers = self._byte_ids[data[gaps]]
+        return np.concatenate([*starts, gaps]), np.concatenate([*pieces, fillers])
 
     def _forward(
         self, strings: pa.Array, previous: list[int] | int
@@ -154,7 +157,8 @@ class Lattice:
             nodes, goals = nodes[under_way], goals[under_way]
             on_path[nodes] = True
             nodes = nodes - self._lengths[last[nodes]]
-        return pa.ListArray.from_arrays(offsets_of(on_path)[origins], last[on_path].astype(np.int32))
+        ids = last[on_path].astype(np.int32)
+        return pa.ListArray.from_arrays(offsets_of(on_path)[origins], ids)
 
 
 class _Neighbours:
@@ -202,7 +206,8 @@ class _Neighbours:
             symbols = [char.encode() for char in self._model.surfaces[piece].decode()]
             stages = self._histories[piece] = []
             while not stages or stages[-1][0] > -math.inf:
-                scores = [*(self._model.merge_score(a + b) for a, b in pairwise(symbols)), -math.inf]
+                scores = [self._model.merge_score(a + b) for a, b in pairwise(symbols)]
+                scores.append(-math.inf)
                 stages.append((max(scores), symbols[0], symbols[-1]))
                 at = scores.index(max(scores))
                 symbols[at : at + 2] = [b"".join(symbols[at : at + 2])]

@@ -7,7 +7,7 @@ DataFrame functions alone, so judging needs no shuffle.
 """
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
@@ -92,7 +92,8 @@ def fit_references(
     for lang, rows in groupby(bins, lambda row: row.lang):
         shares = {(row.is_class, row.bin): row.share / row.weight for row in rows}
         classes = [shares.pop((True, name)) for name in CHARACTER_CLASSES]
-        references.append(Reference(lang, classes, [word for _, word in shares], [*shares.values()]))
+        words = [word for _, word in shares]
+        references.append(Reference(lang, classes, words, list(shares.values())))
     return references
 
 
@@ -103,9 +104,10 @@ def assess_quality(
 
     The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier line) and ``n_repeat_words`` (words in three-word windows that occur more
-    than once). ``base_failed`` marks too few or too many repeated words. ``class_distance`` is that to
-    the nearest reference, and ``word_distance`` that to the one with the most words in the text, so
-    ``lang`` is not needed. They are null, and fail nothing, below their guards or with no references.
+    than once). ``base_failed`` marks too few words, or too many repeated ones. ``class_distance``
+    is that to the nearest reference, and ``word_distance`` that to the one with the most words in
+    the text, so ``lang`` is not needed. Below their guards, or without references, they are null
+    and fail nothing.
 
     A null text is empty, and fails. Repeated rows are judged alike; no rows in, no rows out.
     """

@@ -73,6 +73,6 @@ def _repeated(rows: DataFrame, most: int) -> DataFrame:
     times, start = F.col("times").cast("long"), F.col("_start")
     runs = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), times - 1, F.lit(_RUN))))
     if most > _RUN:
-        runs = runs.repartition(F.xxhash64(F.to_json(F.struct("*"))))
+        runs = runs.repartition(F.to_json(F.struct(*runs.columns)))
     copy = F.explode(F.sequence(start, F.least(start + _RUN, times) - 1))
     return runs.withColumn("copy", copy).drop("_start", "times")

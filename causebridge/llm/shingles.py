@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from causebridge.llm.batches import lower_words, scrambled, slices
+from causebridge.llm.batches import lower_words, slices
 
 # A prefix has a margin of one shingle for so many that a link needs.
 MARGIN_ONE_IN = 25

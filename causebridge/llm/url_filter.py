@@ -70,8 +70,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     """Each input row as the struct ``row``, with ``host, path, rule, verdict, block_probability``.
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends before ``?`` or ``#``.
-    Both are empty if the URL is null or has no ``://``. The longest fitting rule decides, of equally
-    long ones the first. Without one ``rule`` is null, and a probability above a half blocks.
+    Both are empty if the URL is null or has no ``://``. The longest fitting rule decides, of
+    equally long ones the first. Without one ``rule`` is null, and a probability over a half blocks.
     Repeated rows are judged alike; no rows in, no rows out.
     """
     host, path, rule = F.col("host"), F.col("path"), F.col("rule")
@@ -107,9 +107,10 @@ def _with_features(parts: DataFrame) -> DataFrame:
 
     def buckets(field: str) -> Column:
         marked = F.concat(F.lit("^"), F.lower(field), F.lit("$"))
-        ngrams = [F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _NGRAM_LENGTHS]
+        patterns = [F.lit(f"(?s)(?=(.{{{length}}}))") for length in _NGRAM_LENGTHS]
+        ngrams = F.concat(*(F.regexp_extract_all(marked, pattern) for pattern in patterns))
         return F.array_distinct(
-            F.transform(F.concat(*ngrams), lambda g: F.pmod(F.hash(F.lit(field), g), F.lit(_BUCKETS)))
+            F.transform(ngrams, lambda ngram: F.pmod(F.hash(F.lit(field), ngram), F.lit(_BUCKETS)))
         )
 
     return parts.withColumns({f"{field}_buckets": buckets(field) for field in _FIELDS})
@@ -144,7 +145,7 @@ def _loss_and_gradient(examples: DataFrame, model: UrlModel) -> np.ndarray:
     loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - blocked * margin
     terms = [(F.col(f"{field}_buckets"), error * _scale(field)) for field in _FIELDS]
     terms += [(F.lit([_BUCKETS]), error), (F.lit([_LOSS]), loss)]
-    listed = F.array(*(F.struct(cells.alias("cells"), value.alias("value")) for cells, value in terms))
+    listed = F.array(*(F.struct(at.alias("cells"), value.alias("value")) for at, value in terms))
     scored = examples.withColumn("margin", _margin(model)).select(F.inline(listed))
     sums = scored.select(F.explode("cells").alias("cell"), "value").groupBy("cell").sum("value")
     return np.bincount(*zip(*sums.collect()), minlength=_LOSS + 1)

@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -27,5 +29,12 @@ def hot_keys(spark):
 
 
 @pytest.fixture(scope="session")
-def pieces():
-    return standard_pieces()
+def tokenizer_dir() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the vocabularies")
+    return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(scope="session")
+def pieces(tokenizer_dir):
+    return standard_pieces(tokenizer_dir)

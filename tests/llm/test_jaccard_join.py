@@ -92,7 +92,8 @@ def test_shingle_sets_have_the_overlaps_of_the_word_sequences():
     texts = ["", "a", "A  b", "a b", "a b c d", "a b c d e", "a a a a a a a", "É", "é", prose(1)]
     hashed = [set(one.tolist()) for one in shingle_sets(pa.array(["skipped", *texts])[1:], 5)]
     exact = [shingles(text) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
+    for own, true in zip(hashed, exact):
+        assert [len(own & other) for other in hashed] == [len(true & other) for other in exact]
 
 
 def test_groups_are_exact_when_every_neighbourhood_is_cut_into_blocks(spark, hot_keys):

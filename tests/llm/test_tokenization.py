@@ -1,4 +1,3 @@
-import os
 import random
 from functools import reduce
 from itertools import pairwise
@@ -29,8 +28,8 @@ RUNS = [" " * 333, "a" * 301, "=" * 257 + "x", "ab" * 150, "theinternationalisat
 
 
 @pytest.fixture(scope="module")
-def model_file() -> Path:
-    return Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL_FILE)
+def model_file(tokenizer_dir) -> Path:
+    return Path(tokenizer_dir, queries.PIECE_MODEL_FILE)
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +61,8 @@ def best_score(model, text: str) -> float:
     best = [0.0]
     for end in range(1, len(text) + 1):
         pieces = ((start, text[start:end].encode()) for start in range(max(end - 16, 0), end))
-        best.append(max(best[at] + model.scores[model.ids[p]] for at, p in pieces if p in model.ids))
+        known = [(start, model.ids[piece]) for start, piece in pieces if piece in model.ids]
+        best.append(max(best[start] + model.scores[piece] for start, piece in known))
     return best[-1]
 
 
