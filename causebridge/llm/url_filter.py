@@ -23,7 +23,8 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _FIELDS = ("host", "path")
 _NGRAM_LENGTHS = (3, 4, 5)
 _BUCKETS = 2**15
-_LOSS = _BUCKETS + 1
+# The cells that follow the buckets in a vector of sums.
+_BIAS, _LOSS = _BUCKETS, _BUCKETS + 1
 _RULES = "array<struct<verdict: string, host: string, path: string>>"
 
 
@@ -45,7 +46,7 @@ class UrlModel:
 
 
 def fit_url_model(
-    labelled: DataFrame, max_examples: int = 100_000, ridge: float = 1e-3, passes: int = 16
+    labelled: DataFrame, max_examples: int = 100_000, ridge: float = 1e-5, passes: int = 16
 ) -> UrlModel:
     """Learn from at most ``max_examples`` distinct rows of ``url`` and boolean ``blocked``.
 
@@ -55,15 +56,21 @@ def fit_url_model(
     sample = distinct.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_examples)
     with scratch_scope():
         examples = stored(_with_features(_with_parts(sample)))
-        count = examples.count()
+        count, start = examples.count(), np.zeros(_BUCKETS + 1)
+        if not count:
+            return _model(start)
+        # Weights are measured in units of their curvature, so rare and common ones converge alike.
+        squares = [(F.col(f"{field}_buckets"), _scale(field) ** 2) for field in _FIELDS]
+        curvature = _cell_sums(examples, [*squares, (F.lit([_BIAS]), F.lit(1.0))])[:_LOSS]
+        units = (curvature / count / 4 + ridge) ** -0.5
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            sums = _loss_and_gradient(examples, _model(point)) / count
-            penalised = np.append(point[:-1], 0)
-            return sums[-1] + ridge / 2 * penalised @ penalised, sums[:-1] + ridge * penalised
+            sums = _gradient_and_loss(examples, _model(point * units)) / count
+            penalised = np.append((point * units)[:_BIAS], 0)
+            loss = sums[_LOSS] + ridge / 2 * penalised @ penalised
+            return loss, (sums[:_LOSS] + ridge * penalised) * units
 
-        start = np.zeros(_BUCKETS + 1)
-        return _model(_minimised(objective, start, passes) if count else start)
+        return _model(_minimised(objective, start, passes) * units)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -135,20 +142,24 @@ def _sigmoid(margin: Column) -> Column:
 
 
 def _model(point: np.ndarray) -> UrlModel:
-    return UrlModel(point[:-1].round(6).tolist(), round(float(point[-1]), 6))
+    return UrlModel(point[:_BIAS].round(4).tolist(), round(float(point[_BIAS]), 4))
 
 
-def _loss_and_gradient(examples: DataFrame, model: UrlModel) -> np.ndarray:
+def _gradient_and_loss(examples: DataFrame, model: UrlModel) -> np.ndarray:
     """Sums over the examples: the gradient by bucket, then that of the bias, then the loss."""
     margin, blocked = F.col("margin"), F.col("blocked")
     error = _sigmoid(margin) - blocked
     loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - blocked * margin
     terms = [(F.col(f"{field}_buckets"), error * _scale(field)) for field in _FIELDS]
-    terms += [(F.lit([_BUCKETS]), error), (F.lit([_LOSS]), loss)]
+    terms += [(F.lit([_BIAS]), error), (F.lit([_LOSS]), loss)]
+    return _cell_sums(examples.withColumn("margin", _margin(model)), terms)
+
+
+def _cell_sums(examples: DataFrame, terms: Sequence[tuple[Column, Column]]) -> np.ndarray:
+    """Add each term's value to each of its cells, over all examples."""
     listed = F.array(*(F.struct(at.alias("cells"), value.alias("value")) for at, value in terms))
-    scored = examples.withColumn("margin", _margin(model)).select(F.inline(listed))
-    sums = scored.select(F.explode("cells").alias("cell"), "value").groupBy("cell").sum("value")
-    return np.bincount(*zip(*sums.collect()), minlength=_LOSS + 1)
+    cells = examples.select(F.inline(listed)).select(F.explode("cells").alias("cell"), "value")
+    return np.bincount(*zip(*cells.groupBy("cell").sum("value").collect()), minlength=_LOSS + 1)
 
 
 def _minimised(
