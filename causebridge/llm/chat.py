@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from causebridge.llm import columns
 from causebridge.llm.rows import with_running_sums
 from causebridge.llm.storage import keeps_only_its_result, stored
+from causebridge.operators.joins import lookup_join
 from causebridge.operators.skew import salted_join
 
 PART_TURNS = 1024
@@ -40,8 +41,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render the maximal conversations of ``(conv_id, turn, role, text)`` rows.
 
-    Returns ``conv_id, part, n_turns, n_copies, text, loss_spans``. A conversation is one row, part
-    0, unless its turn numbers reach ``part_turns``; then its parts, joined in order, are its text.
+    Returns ``conv_id, first_turn, n_turns, n_copies, text, loss_spans``. A conversation is one row
+    with ``first_turn`` 0, unless it outgrows ``part_turns``. Then it comes in parts, each with the
+    number of turns before it, and their texts in that order are its text.
     ``loss_spans`` are the ``start`` and ``stop``, in code points of the row's text, of each trained
     turn with its closing markup. Of ``n_copies`` equal conversations the smallest id stays.
 
@@ -53,18 +55,18 @@ def format_conversations(
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     messages = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(F.greatest(turn, F.lit(0)) / part_turns).alias("part"),
         turn.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         columns.digest(),
         columns.text(),
     )
+    messages = _with_parts(messages, part_turns)
     in_order = F.sort_array(F.collect_set(F.struct(*_ORDER, "text"))).alias("messages")
     parts = messages.withColumn("digest", F.hex("digest")).groupBy("conv_id", "part").agg(in_order)
     rendered = F.transform("messages", lambda message: F.concat(*_pieces(message, template)))
     return parts.join(_maximal_parts(messages.drop("text")), ["conv_id", "part"]).select(
         "conv_id",
-        "part",
+        "first_turn",
         "n_turns",
         "n_copies",
         F.array_join(rendered, "").alias("text"),
@@ -72,9 +74,23 @@ def format_conversations(
     )
 
 
+def _with_parts(messages: DataFrame, part_turns: int) -> DataFrame:
+    """Add ``part``, which cuts a conversation's order into ranges of bounded size.
+
+    It is a range of turn numbers. Where many rows share those, it is cut further by their digests.
+    """
+    stretch = ["conv_id", "stretch"]
+    ranged = messages.withColumn("stretch", F.floor(F.greatest("turn", F.lit(0)) / part_turns))
+    counted = ranged.groupBy(*stretch).agg(F.floor(F.count("*") / part_turns).alias("cuts"))
+    marked = lookup_join(ranged, stored(counted.where(F.col("cuts") > 1)), stretch)
+    fraction = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("double") / 2**48
+    finer = F.when(F.col("cuts") > 1, F.struct("turn", "role", F.floor(fraction * F.col("cuts"))))
+    return marked.withColumn("part", F.struct("stretch", finer)).drop("stretch", "cuts")
+
+
 @keeps_only_its_result
 def _maximal_parts(messages: DataFrame) -> DataFrame:
-    """The parts of the conversations that no other continues, with ``n_turns`` and ``n_copies``."""
+    """The parts of the conversations that no other continues, with their counts."""
     rolled = stored(_rolling_hashes(stored(messages.distinct())))
     ends = rolled.groupBy("conv_id").agg(F.max("after").alias("prefix"))
     distinct = ends.groupBy("prefix").agg(
@@ -84,7 +100,8 @@ def _maximal_parts(messages: DataFrame) -> DataFrame:
     maximal = distinct.join(continued, "prefix", "left_anti").select(
         "conv_id", F.col("prefix.position").alias("n_turns"), "n_copies"
     )
-    return salted_join(rolled.select("conv_id", "part").distinct(), maximal, ["conv_id"])
+    parts = rolled.groupBy("conv_id", "part").agg(F.min("before.position").alias("first_turn"))
+    return salted_join(parts, maximal, ["conv_id"])
 
 
 def _rolling_hashes(messages: DataFrame) -> DataFrame:

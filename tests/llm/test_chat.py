@@ -56,6 +56,14 @@ def test_odd_turns_are_rendered_with_spans_on_the_answers(spark):
     assert_no_python(rendered)
 
 
+def test_a_hot_conversation_with_few_turn_numbers_comes_in_small_parts(spark):
+    turns = turns_of(spark, [(7, n % 2, "user", f"message {n}") for n in range(400)])
+    parts = sorted(format_conversations(turns, BRACKETS, part_turns=20).collect())
+    (whole,) = format_conversations(turns, BRACKETS).collect()
+    assert max(part.text.count(";") for part in parts) <= 40
+    assert "".join(part.text for part in parts) == whole.text
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert format_conversations(turns_of(spark, [])).count() == 0
 
