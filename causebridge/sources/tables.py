@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from causebridge.errors import BuildError, MissingInputError, StaleTableError
+from causebridge.errors import InvalidDataError, MissingInputError, StaleTableError
 from causebridge.functions.columns import named
 from causebridge.schema import require_columns
 from causebridge.sources import files
@@ -108,8 +108,7 @@ class StoredTable:
 
         ``folders`` sorts the files into subfolders by values that the table itself does not keep.
         """
-        if not self.exists() and files.names_in(self.spark, self.path):
-            raise BuildError(f"{self.path} holds files that are not a stored table")
+        self._finish_swap()
         version = Version(uuid.uuid4().hex, 0, {}, notes or {})
         return self._swap_in(*self._stage(rows, version, folders or {}, figures))
 
@@ -155,6 +154,8 @@ class StoredTable:
         count = min(math.ceil(files.size_of(self.spark, self.path) / target), _MAX_FOLDERS)
         if count < 2 * version.folders:
             return None
+        if KEY_RANGE in map(str.lower, StructType.fromJson(version.schema).names):
+            raise InvalidDataError(f"rename the column {KEY_RANGE}, which must name folders now")
         (key,) = keys.schema
         spread_by = f"xxhash64(`{key.name}`)"
         if isinstance(key.dataType, IntegralType):

@@ -93,12 +93,12 @@ def test_files_without_a_marker_are_not_a_table(spark, warehouse):
         warehouse.table("half").read()
 
 
-def test_a_table_can_be_overwritten_from_itself_but_other_files_are_left_alone(table, warehouse):
-    table.overwrite(table.read())
-    assert table.read().count() == 6
-    table.read().write.parquet(warehouse.path("raw"))
-    with pytest.raises(BuildError, match="not a stored table"):
-        warehouse.table("raw").overwrite(table.read())
+def test_overwriting_destroys_nothing_not_even_its_own_input(spark, warehouse):
+    spark.range(6).write.parquet(warehouse.path("raw"))
+    table = warehouse.table("raw")
+    table.overwrite(spark.read.parquet(table.path).where("id < 2"))
+    (earlier,) = Path(table.work_folder).glob("*/old")
+    assert (table.read().count(), pq.read_table(earlier).num_rows) == (2, 6)
 
 
 def test_missing_empty_and_unfinished_inputs_are_refused(spark, tmp_path):
