@@ -43,17 +43,18 @@ def re_estimated(counts: Tables, unigram: np.ndarray) -> Tables:
 
 def log10_likelihoods(model: Tables, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The exact likelihood of each non-empty sequence, with one state vector each in memory."""
-    order, steps = _by_time(offsets)
+    order, edges = _by_time(offsets)
     scales = np.empty(len(symbols))
-    scales[order] = np.concatenate([scale for _, scale in _forward(model, symbols[order], steps)])
+    for (start, stop), (_, scale) in zip(pairwise(edges), _forward(model, symbols[order], edges)):
+        scales[order[start:stop]] = scale
     return np.add.reduceat(np.log10(scales), offsets[:-1])
 
 
 def expected_counts(model: Tables, symbols: np.ndarray, offsets: np.ndarray) -> Tables:
     """The expectation step of Baum-Welch over non-empty sequences."""
-    order, steps = _by_time(offsets)
-    symbols = symbols[order]
-    forward = list(_forward(model, symbols, steps))
+    order, edges = _by_time(offsets)
+    symbols, steps = symbols[order], list(pairwise(edges))
+    forward = list(_forward(model, symbols, edges))
     occupancy = np.empty((len(model.start), len(symbols)))
     transitions = np.zeros_like(model.transition)
     arriving = np.empty((0, len(model.start)))
@@ -65,26 +66,26 @@ def expected_counts(model: Tables, symbols: np.ndarray, offsets: np.ndarray) ->
         occupancy[:, start:stop] = (alpha * beta).T
         arriving = beta * model.emission.take(symbols[start:stop], axis=0) / scale[:, None]
     emissions = [np.bincount(symbols, weights, len(model.emission)) for weights in occupancy]
-    first = occupancy[:, : steps[0][1]].sum(axis=1)
+    first = occupancy[:, : edges[1]].sum(axis=1)
     return Tables(first, transitions * model.transition, np.stack(emissions, axis=1))
 
 
-def _by_time(offsets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """All positions ordered by time step and then longest sequence first, and each step's range."""
+def _by_time(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions by time step and then longest sequence first, and the steps' offsets."""
     lengths = np.diff(offsets)
     alive = len(lengths) - np.bincount(lengths).cumsum()[:-1]
     edges = offsets_of(alive)
     time = np.repeat(np.arange(len(alive)), alive)
     starts = offsets[np.argsort(-lengths, kind="stable")]
-    return starts[np.arange(edges[-1]) - edges[time]] + time, list(pairwise(edges.tolist()))
+    return starts[np.arange(edges[-1]) - edges[time]] + time, edges
 
 
 def _forward(
-    model: Tables, symbols: np.ndarray, steps: list[tuple[int, int]]
+    model: Tables, symbols: np.ndarray, edges: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per step, the state distributions and the probability of each symbol given those before."""
     prior, ones = model.start[None, :], np.ones(len(model.start))
-    for start, stop in steps:
+    for start, stop in pairwise(edges):
         alpha = prior[: stop - start] * model.emission.take(symbols[start:stop], axis=0)
         scale = alpha @ ones
         alpha /= scale[:, None]
