@@ -61,11 +61,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that must not exist yet."""
+    """Rename a file or folder, unless ``target`` exists, as it does once the move is made."""
     file_system, location = _locate(spark, target)
-    file_system.mkdirs(location.getParent())
-    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
-        raise OSError(f"cannot move {source} to {target}")
+    if not file_system.exists(location):
+        file_system.mkdirs(location.getParent())
+        if not (file_system.rename(_locate(spark, source)[1], location) or exists(spark, target)):
+            raise OSError(f"cannot move {source} to {target}")
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -201,7 +201,7 @@ class StoredTable:
         intent = files.read_json(self.spark, self._intent)
         for name, replaces in intent["moves"]:
             old, new = (self._in_swap(intent["swap"], side, *name) for side in ("old", "new"))
-            if replaces and not files.exists(self.spark, old):
+            if replaces:
                 files.move(self.spark, files.join(self.path, *name), old)
             if files.exists(self.spark, new):
                 files.move(self.spark, new, files.join(self.path, *name))

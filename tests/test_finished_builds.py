@@ -29,6 +29,7 @@ from tests.support import (
     records_labelled,
     rows_of,
     stop_before_publishing,
+    write_file,
 )
 
 
@@ -49,6 +50,12 @@ def test_records_with_only_a_label_give_precision_and_code_counts(spark, built,
     assert main(["report", "--table", built.curated.path, "--measure", "absent"]) == 1
 
 
+def test_an_empty_table_is_built_and_gives_no_report_rows(spark, built, tmp_path):
+    figures = curate_stage(built, write_file(tmp_path / "none.parquet", RECORD_SCHEMA, []))
+    assert figures == {"total": 0, "mapped": 0, "unmapped": 0, "coverage": None}
+    assert report_on_table(spark, built.curated.path).isEmpty()
+
+
 def test_deliveries_and_the_stream_are_reported_under_any_label_column(spark, built, tmp_path):
     records = records_labelled(spark, ["Influenza", "?"]).withColumnRenamed(LABEL, "Causa")
     records.write.parquet(inbox := str(tmp_path / "inbox"))
