@@ -17,7 +17,7 @@ from causebridge.llm.mixing import Mix, Source, mix_sources
 from causebridge.llm.piece_model import PieceModel, load_piece_model
 from causebridge.llm.quality import assess_quality, fit_references
 from causebridge.llm.sharding import assign_shards
-from causebridge.llm.tokenization import decode_ids, encode_documents
+from causebridge.llm.tokenization import encode_documents
 from causebridge.sources import files
 
 SHARDS = 8
@@ -51,14 +51,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token ids, and whether decoding them gives its text back."""
-    model = standard_pieces(tokenizer_dir)
-    decoded_digest = F.unhex(F.sha2(decode_ids(F.col("ids"), model), 256))
-    return encode_documents(read_table(spark, data_dir), model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (decoded_digest == F.col("digest")).alias("round_trip"),
-    )
+    docs, model = read_table(spark, data_dir), standard_pieces(tokenizer_dir)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    encoded = encode_documents(docs, model, verify=True)
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:

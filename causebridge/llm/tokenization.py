@@ -7,12 +7,14 @@ A text of one chunk has no inner boundary, so it is traced back where it is read
 The ids do not depend on the chunk size.
 """
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +36,14 @@ _ARROW_ENTRY = pa.struct(
 
 
 def encode_documents(
-    docs: DataFrame, model: PieceModel, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, model: PieceModel, chunk_bytes: int = CHUNK_BYTES, verify: bool = False
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the ``digest`` of its text, and its token ``ids``.
 
     A null or empty text has no ids. Characters outside the vocabulary become byte pieces. As in
     SentencePiece itself, U+2581 is read as a space. Repeated rows are encoded alike, copies of a
-    giant text only once; no rows in, no rows out.
+    giant text only once; no rows in, no rows out. With ``verify``, ``round_trip`` tells whether
+    the ids decode to the very text.
     """
     margin = max(map(len, model.ids))
     if chunk_bytes < margin:
@@ -56,7 +59,11 @@ def encode_documents(
     spans = _spans(stored(_chunks(giant, chunk_bytes, margin)), model)
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     whole = _traced(spans, model).groupBy("digest").agg(F.flatten(in_order.ids).alias("ids"))
-    return _traced(ordinary, model).unionByName(salted_join(giant.drop("body"), whole, ["digest"]))
+    if verify:
+        decoded_digest = F.unhex(F.sha2(decode_ids(F.col("ids"), model), 256))
+        whole = whole.withColumn("round_trip", decoded_digest == F.col("digest"))
+    giant_rows = salted_join(giant.drop("body"), whole, ["digest"])
+    return _traced(ordinary, model, verify).unionByName(giant_rows)
 
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
@@ -64,19 +71,13 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
 
     Control pieces vanish, and bytes that are not UTF-8 become U+FFFD.
     """
-    surfaces, prefix = pa.array(model.surfaces, pa.binary()), " " if model.leading_space else ""
-
-    def spelt(arrays: pa.ListArray) -> pa.Array:
-        edges = arrays.offsets.to_numpy()
-        data, offsets = flat_bytes(surfaces.take(arrays.flatten()))
-        joined = binary_array(data, offsets[edges - edges[0]]).to_pylist()
-        return pa.array([raw.decode(errors="replace").removeprefix(prefix) for raw in joined])
+    spelt = _decoder(model)
 
     @F.arrow_udf("string")
     def decoded(arrays: pa.Array) -> pa.Array:
         arrays = arrays.fill_null([])
         parts = runs(arrays.value_lengths().to_numpy(), _IDS_AT_ONCE)
-        return pa.chunked_array([spelt(arrays[run]) for run in parts], pa.string()).combine_chunks()
+        return pa.chunked_array((spelt(arrays[run]) for run in parts), pa.string()).combine_chunks()
 
     return decoded(ids)
 
@@ -118,6 +119,18 @@ def _best_middle(left: Matrix, right: Matrix, entering: State, leaving: State) -
     return max(middles, key=lambda middle: left[entering, middle] + right[middle, leaving])
 
 
+def _decoder(model: PieceModel) -> Callable[[pa.ListArray], list[str]]:
+    surfaces, prefix = pa.array(model.surfaces, pa.binary()), " " if model.leading_space else ""
+
+    def spelt(arrays: pa.ListArray) -> list[str]:
+        edges = arrays.offsets.to_numpy()
+        data, offsets = flat_bytes(surfaces.take(arrays.flatten()))
+        joined = binary_array(data, offsets[edges - edges[0]]).to_pylist()
+        return [raw.decode(errors="replace").removeprefix(prefix) for raw in joined]
+
+    return spelt
+
+
 def _lazy_lattice(model: PieceModel) -> Callable[[], Lattice]:
     """Spares a task without rows the building of the tables."""
     return cache(partial(Lattice, model))
@@ -177,12 +190,20 @@ def _spans(chunks: DataFrame, model: PieceModel) -> DataFrame:
     return chunks.join(moves, ["digest", "chunk"]).select("digest", "chunk", span.alias("body"))
 
 
-def _traced(spans: DataFrame, model: PieceModel) -> DataFrame:
-    """Replace each ``body`` by the ``ids`` on its best path."""
+def _traced(spans: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
+    """Replace each ``body`` by the ``ids`` on its best path.
+
+    Whole texts are verified right here, which spares each task a second Python process.
+    """
 
     def traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lazy_lattice(model)
+        lattice, spelt = _lazy_lattice(model), _decoder(model)
         for batch in slices(batches, "body", 2**22):
-            yield batch.drop_columns("body").append_column("ids", lattice().encode(batch["body"]))
-
-    return spans.mapInArrow(traced, f"{spans.drop('body').schema.toDDL()}, ids array<int>")
+            batch = batch.drop_columns("body").append_column("ids", lattice().encode(batch["body"]))
+            if verify:
+                digests = [hashlib.sha256(text.encode()).digest() for text in spelt(batch["ids"])]
+                batch = batch.append_column("round_trip", pc.equal(batch["digest"], pa.array(digests)))
+            yield batch
+
+    added = "ids array<int>, round_trip boolean" if verify else "ids array<int>"
+    return spans.mapInArrow(traced, f"{spans.drop('body').schema.toDDL()}, {added}")
