@@ -41,7 +41,8 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 def standard_pieces(tokenizer_dir: str | None = None) -> PieceModel:
     """The vocabulary of 32,000 pieces in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
-    return load_piece_model(files.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return load_piece_model(files.join(folder, PIECE_MODEL_FILE))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_table(spark, data_dir), held_out=columns.in_fold(7, 2))
 
 
-def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_encoding(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's token ids, and whether decoding them gives its text back."""
     docs, model = read_table(spark, data_dir), standard_pieces(tokenizer_dir)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")

@@ -137,7 +137,7 @@ def _lazy_lattice(model: PieceModel) -> Callable[[], Lattice]:
 
 
 def _chunks(giant: DataFrame, size: int, margin: int) -> DataFrame:
-    """The chunks of each distinct text with ``margin`` bytes on both sides, dealt over all tasks."""
+    """The chunks of each distinct text, with ``margin`` bytes on both sides, over all tasks."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "body"):
@@ -202,7 +202,8 @@ def _traced(spans: DataFrame, model: PieceModel, verify: bool = False) -> DataFr
             batch = batch.drop_columns("body").append_column("ids", lattice().encode(batch["body"]))
             if verify:
                 digests = [hashlib.sha256(text.encode()).digest() for text in spelt(batch["ids"])]
-                batch = batch.append_column("round_trip", pc.equal(batch["digest"], pa.array(digests)))
+                is_intact = pc.equal(batch["digest"], pa.array(digests))
+                batch = batch.append_column("round_trip", is_intact)
             yield batch
 
     added = "ids array<int>, round_trip boolean" if verify else "ids array<int>"
