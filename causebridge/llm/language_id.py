@@ -66,14 +66,14 @@ def fit_languages(docs: DataFrame, training: Training = DEFAULT_TRAINING) -> Lan
     )
     with scratch_scope():
         # The lots alone decide which texts are drawn, so only those texts are shuffled.
-        distinct, quota = drawn.select("lang", "lot").distinct(), training.examples_per_language
-        lots = stored(top_per_group(distinct, ["lang"], ["lot"], quota, "rank"))
-        names = lots.where(F.col("rank") == 1).take(training.max_languages + 1)
-        if len(names) > training.max_languages:
+        lots = stored(drawn.select("lang", "lot").distinct())
+        sizes = dict(lots.groupBy("lang").count().take(training.max_languages + 1))
+        if len(sizes) > training.max_languages:
             raise ValueError(f"more than {training.max_languages} languages; raise max_languages")
-        languages, weights = tuple(sorted(row.lang for row in names)), np.zeros((0, 0))
+        languages, weights = tuple(sorted(sizes)), np.zeros((0, 0))
         if languages:
-            examples = stored(drawn.join(F.broadcast(lots), ["lang", "lot"]).distinct())
+            winners = _lowest_lots(lots, sizes, training.examples_per_language)
+            examples = stored(drawn.join(F.broadcast(winners), ["lang", "lot"]).distinct())
             weights = _solved(examples, languages, training)
     return LanguageModel(languages, training.longest_ngram, weights)
 
@@ -108,6 +108,14 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
+def _lowest_lots(lots: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
+    """Each language's ``quota`` lowest lots with their ``rank``; few others reach the sort."""
+    enough = quota + 6 * quota**0.5 + 20
+    size = columns.constant(sizes, "map<string, long>")[F.col("lang")]
+    hopeful = lots.where((F.col("lot") / 2.0**64 + 0.5) * size <= enough)
+    return top_per_group(hopeful, ["lang"], ["lot"], quota, "rank")
+
+
 def _solved(examples: DataFrame, languages: tuple[str, ...], training: Training) -> np.ndarray:
     """Solve (K'K + ridge * n * L) c = K'Y, with K from examples to landmarks and L among those."""
     longest = training.longest_ngram
