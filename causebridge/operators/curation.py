@@ -65,7 +65,7 @@ def tally(
     totals = records.groupBy(LABEL, *by).agg(
         F.count("*").alias("records"), *(value.alias(name) for name, value in measures.items())
     )
-    return with_key(totals).join(resolver, KEY, "left")
+    return lookup_join(with_key(totals), resolver, [KEY])
 
 
 def visit_tally(records: DataFrame, resolver: DataFrame, *by: Column | str) -> DataFrame:

@@ -50,12 +50,14 @@ def step_effects(records: DataFrame, resolver: DataFrame) -> DataFrame:
         for number in range(1, last + 1)
     ]
     known_without = resolver.select(F.col(KEY).alias("key_without"), F.lit(True).alias("survives"))
-    effects = (
+    changes = (
         normalization_trace(records)
         .select("records", F.col(f"text_{last}").alias(KEY), F.inline(F.array(*trials)))
         .where("changed")
-        .join(resolver.select(KEY, CODE), KEY, "left")
-        .join(known_without, "key_without", "left")
+    )
+    matched = lookup_join(changes, resolver.select(KEY, CODE), [KEY])
+    effects = (
+        lookup_join(matched, known_without, ["key_without"])
         .groupBy("step")
         .agg(
             F.sum("records").alias("records_changed"),

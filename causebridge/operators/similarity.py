@@ -33,11 +33,9 @@ def loose_matches(unknown: DataFrame, resolver: DataFrame) -> DataFrame:
         .where(F.col("loose") != "")
         .withColumn("ambiguous", F.min(CODE).over(alike) != F.max(CODE).over(alike))
     )
-    return (
-        unknown.withColumn("loose", evaluated_once(loose_form(KEY)))
-        .join(candidates, "loose")
-        .select(KEY, "candidate", CODE, "records", "ambiguous")
-    )
+    loosened = unknown.withColumn("loose", evaluated_once(loose_form(KEY)))
+    matches = lookup_join(loosened, candidates, ["loose"], "inner")
+    return matches.select(KEY, "candidate", CODE, "records", "ambiguous")
 
 
 def near_labels(unknown: DataFrame, resolver: DataFrame, max_distance: int) -> DataFrame:

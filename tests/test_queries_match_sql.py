@@ -28,10 +28,12 @@ def test_on_awkward_data_in_another_time_zone(spark, odd, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "collapse_by_code",
         "curate_as_of_arrival",
         "curate_with_reviews",
         "form_code_collisions",
         "label_variants",
+        "loose_match_candidates",
         "record_validation",
         "subtotal_reconciliation",
     ],
