@@ -62,7 +62,7 @@ def infer_form_structure(records: DataFrame) -> DataFrame:
         .withColumn("judged", F.col("forms") >= MIN_FORMS)
     )
     usage = lines.where("judged").select("line", "forms")
-    sightings = materialize(_with_possible_parts(_meetings(cells, usage), usage))
+    sightings = materialize(_with_possible_parts(cells, usage))
     parts = materialize(_fitted_parts(sightings))
     subtotals = materialize(parts.join(_agreements(sightings, parts, usage), "whole"))
 
@@ -76,32 +76,62 @@ def infer_form_structure(records: DataFrame) -> DataFrame:
     return described.select(KEY, "forms", "judged", is_total, "grupo", "part_of", "agreement")
 
 
-def _meetings(cells: DataFrame, usage: DataFrame) -> DataFrame:
-    """Any two judged lines of a form: ``whole`` with its ``total``, ``part`` with its ``count``."""
-    known = lookup_join(cells.withColumn("line", F.xxhash64(KEY)), usage, ["line"], "left_semi")
-    gathered = F.collect_list(F.struct("line", "count")).alias("cells")
-    forms = materialize(spread(known.drop(KEY), FORM).groupBy(FORM).agg(gathered))
-    wholes = forms.select(FORM, "cells", F.inline("cells").alias("whole", "total"))
-    pairs = wholes.select(FORM, "whole", "total", F.inline("cells").alias("part", "count"))
-    return pairs.where(F.col("whole") != F.col("part"))
+def _with_possible_parts(cells: DataFrame, usage: DataFrame) -> DataFrame:
+    """One row per line on a form, with the ``cells`` of the lines there that could be its parts.
 
+    A placeholder id can put every line there is on one form. But a pair that meets often enough
+    also meets outside the widest forms, so those are only searched for pairs seen elsewhere.
+    """
+    hashed = cells.select(FORM, F.xxhash64(KEY).alias("line"), "count")
+    known = lookup_join(hashed, usage, ["line"], "left_semi")
+    is_wide = F.col(FORM).isin(_widest_forms(cells, MIN_EVIDENCE - 1))
+    meetings = _meetings(known.where(~is_wide))
+    seen = materialize(_tallied(meetings))
+    wide_meetings = _meetings_of(seen.select(*_PAIR), materialize(known.where(is_wide)))
 
-def _with_possible_parts(meetings: DataFrame, usage: DataFrame) -> DataFrame:
-    """One row per line on a form, with the ``cells`` of the lines there that could be its parts."""
     met = F.col("met")
     possible = (
-        meetings.groupBy(*_PAIR)
-        .agg(F.count("*").alias("met"), F.count_if(F.col("count") > F.col("total")).alias("over"))
+        seen.union(_tallied(wide_meetings))
+        .groupBy(*_PAIR)
+        .agg(*sums("met", "over"))
         .where((met >= MIN_EVIDENCE) & (F.col("over") <= MAX_EXCESS_RATE * met))
         .join(usage.toDF("whole", "forms"), "whole")
         .where(met >= MIN_MEETING_RATE * F.col("forms"))
     )
-    candidates = lookup_join(meetings, materialize(possible.select(*_PAIR)), _PAIR, "left_semi")
-    cells = F.collect_list(F.struct("part", "count")).alias("cells")
-    gathered = candidates.repartition(FORM, "whole").groupBy(FORM, "whole", "total").agg(cells)
+    everywhere = meetings.unionByName(wide_meetings)
+    candidates = lookup_join(everywhere, materialize(possible.select(*_PAIR)), _PAIR, "left_semi")
+    parts = F.collect_list(F.struct("part", "count")).alias("cells")
+    gathered = candidates.repartition(FORM, "whole").groupBy(FORM, "whole", "total").agg(parts)
     return gathered.drop(FORM)
 
 
+def _widest_forms(cells: DataFrame, count: int) -> list[int]:
+    widths = cells.groupBy(FORM).agg(F.count("*").alias("lines"))
+    return [row[FORM] for row in widths.orderBy(F.desc("lines"), FORM).take(count)]
+
+
+def _meetings(cells: DataFrame) -> DataFrame:
+    """Any two lines of a form: ``whole`` with its ``total``, ``part`` with its ``count``."""
+    gathered = F.collect_list(F.struct("line", "count")).alias("cells")
+    forms = materialize(spread(cells, FORM).groupBy(FORM).agg(gathered))
+    wholes = forms.select(FORM, "cells", F.inline("cells").alias("whole", "total"))
+    pairs = wholes.select(FORM, "whole", "total", F.inline("cells").alias("part", "count"))
+    return pairs.where(F.col("whole") != F.col("part"))
+
+
+def _meetings_of(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ``_meetings`` of just these pairs, found without gathering any form."""
+    wholes, parts = cells.toDF(FORM, "whole", "total"), cells.toDF(FORM, "part", "count")
+    on_forms = lookup_join(pairs, wholes, ["whole"], "inner")
+    return materialize(lookup_join(on_forms, parts, [FORM, "part"], "inner"))
+
+
+def _tallied(meetings: DataFrame) -> DataFrame:
+    """How often each pair ``met``, and how often the part was ``over`` the whole."""
+    over = F.count_if(F.col("count") > F.col("total"))
+    return meetings.groupBy(*_PAIR).agg(F.count("*").alias("met"), over.alias("over"))
+
+
 def _fitted_parts(sightings: DataFrame) -> DataFrame:
     partial = sightings.sortWithinPartitions("whole").mapInArrow(
         _moments, "whole long, a long, b long, product long, target long"

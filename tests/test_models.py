@@ -4,12 +4,13 @@ from datetime import date
 from itertools import product
 from random import Random
 from statistics import mean, median
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from causebridge.operators import peers
+from causebridge.operators import form_structure, peers
 from causebridge.operators.classifier import predict_codes, train_model
 from causebridge.operators.form_structure import infer_form_structure
 from causebridge.operators.outliers import coding_outliers
@@ -223,6 +224,27 @@ def test_a_rare_form_is_learnt_among_many_forms_and_thousands_of_lines(spark):
     assert all(whole == f"SUM {key[2:]}" for key, whole in found if not key.startswith("SUM"))
 
 
+def test_a_form_id_that_holds_every_line_counts_without_being_paired(spark):
+    kinds = 400
+    placeholder = f"id < {kinds}"
+    forms = spark.range(kinds * 16).selectExpr(
+        f"if({placeholder}, 0, id) AS formulario_id",
+        f"id % {kinds} AS k",
+        "1 + pmod(hash(id), 9) AS a",
+        "1 + pmod(hash(-id), 9) AS b",
+        f"if({placeholder} AND id % 2 = 1, 3, 0) AS slip",
+    )
+    lines = "stack(3, 'a ' || k, a, 'b ' || k, b, 'sum ' || k, a + b + slip) (glosa_causa, total)"
+    with patch.object(form_structure, "_meetings", wraps=form_structure._meetings) as pairing:
+        found = infer_form_structure(forms.selectExpr("formulario_id", lines))
+    assert pairing.call_args.args[0].where("formulario_id = 0").isEmpty()
+    assert set(rows_of(found.where("NOT es_total"), KEY, "part_of", "agreement")) == {
+        (f"{part} {kind}", f"SUM {kind}", 15 / 16 if kind % 2 else 1)
+        for kind in range(kinds)
+        for part in "AB"
+    }
+
+
 def test_the_learnt_structure_agrees_with_the_dictionary_it_never_saw(spark, data_root):
     inputs = Inputs(spark, str(data_root / "sf0.01"))
     truth = {row[KEY]: row for row in inputs.resolver.where(f"{CODE} <> 'OP00'").collect()}
