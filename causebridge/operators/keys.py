@@ -10,9 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import evaluated_once, named
+from causebridge.functions.columns import evaluated_once, named, sums
 from causebridge.functions.text import normalize_label
 from causebridge.schema import KEY, LABEL
+from causebridge.sources.tables import read_parquet
+
+SPELLING_COUNTS_SETTING = "spark.causebridge.spellingCounts"
 
 # Together these bound the broadcast of common spellings at about 30 MB for any input.
 MAX_COMMON_SPELLINGS = 30_000
@@ -36,9 +39,13 @@ def label_keys(records: DataFrame) -> DataFrame:
 
 
 def common_spellings(records: DataFrame, label_col: str = LABEL) -> DataFrame:
-    """The most used spellings with their keys: a cache of bounded size for ``with_cached_key``."""
+    """The most used spellings with their keys: a cache of bounded size for ``with_cached_key``.
+
+    If ``spark.causebridge.spellingCounts`` names a saved result of ``spelling_counts``, they come
+    from there and no record is read. Their keys are made afresh, so an old table only costs speed.
+    """
     return (
-        spelling_counts(_cross_section(records), label_col)
+        _usage(records, label_col)
         .where((F.col("records") > 1) & (F.octet_length(LABEL) <= MAX_COMMON_SPELLING_BYTES))
         .orderBy(F.desc("records"), LABEL)
         .limit(MAX_COMMON_SPELLINGS)
@@ -46,6 +53,13 @@ def common_spellings(records: DataFrame, label_col: str = LABEL) -> DataFrame:
     )
 
 
+def _usage(records: DataFrame, label_col: str) -> DataFrame:
+    spark = records.sparkSession
+    if path := spark.conf.get(SPELLING_COUNTS_SETTING, None):
+        return read_parquet(spark, path, [LABEL, "records"]).groupBy(LABEL).agg(*sums("records"))
+    return spelling_counts(_cross_section(records), label_col)
+
+
 def _cross_section(records: DataFrame) -> DataFrame:
     """The rows of some files, drawn by name, so that filling the cache has a bounded cost."""
     one_in = math.ceil(len(records._jdf.inputFiles()) / FILES_TO_FILL_CACHE)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from causebridge.operators.components import connected_components
 from causebridge.operators.curation import curate
 from causebridge.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
+from causebridge.operators.keys import SPELLING_COUNTS_SETTING
 from causebridge.operators.ordering import top_per_group, with_running_totals
 from causebridge.operators.screening import mark_repeats
 from causebridge.operators.skew import find_hot_keys, salted_join
-from causebridge.queries import coverage, series
+from causebridge.queries import coverage, labels, series, visits
 from tests.support import in_order, instant, record, records_of, rows_of, settings
 
 
@@ -103,6 +104,15 @@ def test_coverage_scans_one_column_once(spark, odd, plan_of):
     assert "ReadSchema: struct<glosa_causa:string>" in plan
 
 
+def test_saved_spelling_counts_spare_a_scan_and_change_no_row(spark, odd, plan_of, tmp_path):
+    counts = labels.normalize_label(spark, odd.data_dir).withColumn("glosa_norm", F.lit("STALE"))
+    counts.union(counts).write.parquet(path := str(tmp_path / "counts"))
+    with settings(spark, {SPELLING_COUNTS_SETTING: path}):
+        extract = visits.clinical_only(spark, odd.data_dir)
+    assert plan_of(extract).count("emergency_records") == 1
+    assert rows_of(extract) == rows_of(visits.clinical_only(spark, odd.data_dir))
+
+
 def test_the_study_period_reaches_the_scan(spark, odd, plan_of):
     plan = plan_of(series.weekly_group_series(spark, odd.data_dir))
     assert "GreaterThanOrEqual(fecha,2019-01-01), LessThanOrEqual(fecha,2025-12-31)" in plan
