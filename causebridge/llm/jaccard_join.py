@@ -104,18 +104,37 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY)
     This grows with the square of a group of near copies, which ``near_duplicate_groups`` does not.
     """
     search = _Search(docs, similarity)
-    small, large = (search.members.where(test) for test in ("blocks = 1", "blocks > 1"))
-    links = search.links_within_blocks(small, spanning=False).union(
-        search.links_between_blocks(large.withColumn("component", F.col("node")), spanning=False)
-    )
     ids = search.distinct.select("node", "first_id")
-    one_end = salted_join(links.distinct(), ids.toDF("a", "x"), ["a"])
+    one_end = salted_join(search.all_links(), ids.toDF("a", "x"), ["a"])
     ends = F.sort_array(F.array("x", "y"))
     return salted_join(one_end, ids.toDF("b", "y"), ["b"]).select(
         ends[0].alias("doc_a"), ends[1].alias("doc_b")
     )
 
 
+@keeps_only_its_result
+def link_counts(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+    """One row per input row: ``doc_id, text_id, n_links``, at the cost of ``similar_pairs``.
+
+    ``text_id`` is the id by which those pairs name the row's text. ``n_links`` counts the other
+    rows that it links to; copies are counted without being paired. A null or blank text keeps its
+    own id and has no link. No rows in, no rows out.
+    """
+    search = _Search(docs, similarity)
+    links = stored(search.all_links())
+    ends = links.toDF("node", "other").unionByName(links.toDF("other", "node"))
+    copies = search.distinct.select(F.col("node").alias("other"), "rows")
+    reached = salted_join(ends, copies, ["other"]).groupBy("node").agg(F.sum("rows").alias("near"))
+    texts = search.distinct.join(reached, "node", "left").select(
+        "digest", "first_id", (F.col("rows") - 1 + F.zeroifnull("near")).alias("n_links")
+    )
+    return salted_join(search.profiles, texts, ["digest"], "left", sizes=search.distinct).select(
+        "doc_id",
+        F.coalesce("first_id", "doc_id").alias("text_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """The first row of each of ``near_duplicate_groups``, with all its columns."""
     firsts = near_duplicate_groups(docs, similarity).where("is_first")
@@ -137,6 +156,13 @@ class _Search:
         texts = rows.select("digest", "text").dropDuplicates(["digest"])
         self.texts = stored(texts.join(wanted, "digest").select("node", "text"))
 
+    def all_links(self) -> DataFrame:
+        """Every link ``a, b`` between two nodes, once."""
+        small, large = (self.members.where(test) for test in ("blocks = 1", "blocks > 1"))
+        unconnected = large.withColumn("component", F.col("node"))
+        links = self.links_within_blocks(small, spanning=False)
+        return links.union(self.links_between_blocks(unconnected, spanning=False)).distinct()
+
     def links_within_blocks(self, members: DataFrame, spanning: bool) -> DataFrame:
         """The links ``a, b`` between nodes that are dealt into one block."""
         first, second = (_dealt_block(draw) for draw in (1, 2))

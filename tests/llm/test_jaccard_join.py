@@ -13,6 +13,7 @@ from causebridge.llm import queries, signature_tree
 from causebridge.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
+    link_counts,
     near_duplicate_groups,
     similar_pairs,
 )
@@ -110,6 +111,19 @@ def test_pairs_are_all_links_between_different_texts(spark):
     assert bag(similar_pairs(documents(spark, families()), Similarity(block_texts=12))) == expected
 
 
+def test_link_counts_include_copies_and_name_each_text_by_its_smallest_id(spark):
+    rows = [(number + 100, text) for number, text in families()] + [row[:2] for row in odd_rows()]
+    sets = [shingles(text) for _, text in rows]
+    expected = Counter()
+    for (doc_id, text), own in zip(rows, sets):
+        if own:
+            text_id = min(number for number, same in rows if same == text and number is not None)
+            expected[doc_id, text_id, sum(linked(own, other) for other in sets) - 1] += 1
+        else:
+            expected[doc_id, doc_id, 0] += 1
+    assert bag(link_counts(documents(spark, rows))) == expected
+
+
 def test_odd_rows_and_the_exact_threshold(spark, folder_with):
     tokens = [f"w{n}" for n in range(104)]
     borderline = [(20, " ".join(tokens)), (21, " ".join(tokens[:84])), (22, " ".join(tokens[21:]))]
