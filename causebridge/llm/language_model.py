@@ -30,6 +30,7 @@ from causebridge.llm.batches import (
 )
 from causebridge.llm.storage import keeps_only_its_result, stored
 from causebridge.operators.skew import estimated_sizes, salted_join
+from causebridge.sources.scratch import scratch_scope
 
 _END, _OTHER, _FIRST_WORD = 0, 1, 2
 # With the number of head words, this bounds the broadcast.
@@ -86,6 +87,30 @@ class Vocabulary:
         return np.concatenate([[end, other], words]).astype(np.float64)
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A trained model: the words that it knows, and the probabilities of its states."""
+
+    vocabulary: Vocabulary
+    tables: hmm.Tables
+
+
+def fit_language_model(docs: DataFrame, training: Training = DEFAULT_TRAINING) -> LanguageModel:
+    """Learn from every row, for ``score_with_model``. The counts lie in a scratch table."""
+    texts = _texts(docs, held_out=F.lit(False))
+    vocabulary = count_words(texts, training)
+    with scratch_scope():
+        tables = train(stored(encode(texts, vocabulary)), vocabulary, training)
+    return LanguageModel(vocabulary, tables)
+
+
+@keeps_only_its_result
+def score_with_model(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score another corpus, exactly as ``score_documents`` scores the rows that it holds out."""
+    encoded = stored(encode(_texts(docs, held_out=F.lit(True)), model.vocabulary))
+    return _scores(encoded, model).drop("held_out")
+
+
 @keeps_only_its_result
 def score_documents(
     docs: DataFrame, held_out: Column, training: Training = DEFAULT_TRAINING
@@ -97,13 +122,22 @@ def score_documents(
     counts alone. A null or empty text is just its end. Repeated rows are each counted and scored.
     Without training rows no token is known; no rows in, no rows out.
     """
-    is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    texts = docs.select(columns.doc_id(), is_held_out, columns.text())
+    texts = _texts(docs, held_out)
     vocabulary = count_words(texts.where(~F.col("held_out")), training)
     encoded = stored(encode(texts, vocabulary))
-    model = train(encoded.where(~F.col("held_out")), vocabulary, training)
+    tables = train(encoded.where(~F.col("held_out")), vocabulary, training)
+    return _scores(encoded, LanguageModel(vocabulary, tables))
+
+
+def _texts(docs: DataFrame, held_out: Column) -> DataFrame:
+    is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    return docs.select(columns.doc_id(), is_held_out, columns.text())
+
 
-    scored = _with_likelihood(encoded.drop("tail"), model)
+def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """The likelihood of each text's symbols, times that of spelling out its other words."""
+    vocabulary = model.vocabulary
+    scored = _with_likelihood(encoded.drop("tail"), model.tables)
     joined = scored.join(_tail_sums(encoded, vocabulary), "row", "left")
     tail_log, n_tokens = F.zeroifnull("tail_log"), F.col("n_tokens")
     counts_log = F.col("head_log") + tail_log + math.log10(vocabulary.documents + 1)

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from causebridge.llm import hmm, queries
 from causebridge.llm.batches import offsets_of
-from causebridge.llm.language_model import Training, score_documents
+from causebridge.llm.language_model import (
+    Training,
+    fit_language_model,
+    score_documents,
+    score_with_model,
+)
 from tests.llm.support import LANGUAGES, documents, odd_rows, prose, words
 
 SEQUENCES = [[0], [1, 2, 0, 3, 3], [2, 2], [3, 1, 0, 0, 2]]
@@ -56,6 +61,23 @@ def test_scaling_keeps_a_long_sequence_from_underflowing():
     assert found == pytest.approx([-20_000])
 
 
+def test_baum_welch_recovers_the_model_that_made_the_sequences():
+    transition = np.array([[0.95, 0.05], [0.1, 0.9]])
+    emission = np.array([[0.6, 0.05], [0.3, 0.05], [0.05, 0.3], [0.05, 0.6]])
+    generator, state, drawn = np.random.default_rng(0), 0, []
+    for _ in range(20_000):
+        drawn.append(generator.choice(4, p=emission[:, state]))
+        state = generator.choice(2, p=transition[state])
+    symbols, offsets = np.array(drawn), np.arange(0, 20_001, 100)
+
+    model = hmm.initial_model(UNIGRAM, 2, seed=0)
+    for _ in range(60):
+        model = hmm.re_estimated(hmm.expected_counts(model, symbols, offsets), UNIGRAM)
+    order = np.argsort(-model.emission[0])
+    assert model.emission[:, order] == pytest.approx(emission, abs=0.02)
+    assert model.transition[order][:, order] == pytest.approx(transition, abs=0.02)
+
+
 def counted_by_hand(rows: list[tuple]) -> list[tuple]:
     texts = [
         (n, n is not None and zlib.crc32(b"%d" % n) % 7 == 2, [*words(text, lower=True), ""])
@@ -99,6 +121,18 @@ def test_states_learn_the_languages_whatever_is_broadcast(spark):
         assert row.score == pytest.approx(same.score)
 
 
+def test_a_fitted_model_scores_another_corpus_as_if_it_were_held_out(spark):
+    clean = [(n, prose(n, 80)) for n in range(10, 40)]
+    crawl = [(1, None), (2, ""), (3, prose(3)), (4, prose(4, lang="cc"))]
+    training = Training(3, 2, emitted_words=20, head_words=50)
+    model = fit_language_model(documents(spark, clean), training)
+    apart = sorted(score_with_model(documents(spark, crawl), model).collect())
+    together = score_documents(documents(spark, clean + crawl, 5), F.col("doc_id") < 10, training)
+    expected = sorted(together.where("held_out").drop("held_out").collect())
+    assert np.array(apart) == pytest.approx(np.array(expected))
+    assert apart[2].perplexity < apart[3].perplexity
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "never seen"), (2, None)]])
 def test_nothing_to_learn_from(spark, rows):
     scores = score_documents(documents(spark, rows), F.lit(True), Training(iterations=1)).collect()
