@@ -5,6 +5,10 @@ but the last return the columns that they were given. Null and empty texts go in
 repeated rows in the second, and an empty table stays empty throughout.
 """
 
+import json
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +17,10 @@ from causebridge.llm.jaccard_join import drop_near_duplicates
 from causebridge.llm.mixing import mixed_documents
 from causebridge.llm.quality import drop_low_quality, fit_references
 from causebridge.llm.queries import read_table, standard_mix, standard_pieces
+from causebridge.llm.stages import store_stages
 from causebridge.llm.storage import stored
 from causebridge.llm.tokenization import encode_documents
+from causebridge.session import create_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Keep every stage's result in a folder, and print their numbers of rows as JSON."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder for one table per stage")
+    parser.add_argument("--resume", action="store_true", help="keep finished, up-to-date stages")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or create_session()
+    print(json.dumps(store_stages(spark, STAGES, args.data, args.out, args.resume)))
+
+
+if __name__ == "__main__":
+    main()
