@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from causebridge.llm import columns, hmm
@@ -31,6 +31,7 @@ from causebridge.llm.batches import (
 from causebridge.llm.storage import keeps_only_its_result, stored
 from causebridge.operators.skew import estimated_sizes, salted_join
 from causebridge.sources.scratch import scratch_scope
+from causebridge.sources.tables import StoredTable
 
 _END, _OTHER, _FIRST_WORD = 0, 1, 2
 # With the number of head words, this bounds the broadcast.
@@ -96,7 +97,7 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, training: Training = DEFAULT_TRAINING) -> LanguageModel:
-    """Learn from every row, for ``score_with_model``. The counts lie in a scratch table."""
+    """Learn from every row, for ``score_with_model``. It lasts as long as the application."""
     texts = _texts(docs, held_out=F.lit(False))
     vocabulary = count_words(texts, training)
     with scratch_scope():
@@ -104,6 +105,25 @@ def fit_language_model(docs: DataFrame, training: Training = DEFAULT_TRAINING) -
     return LanguageModel(vocabulary, tables)
 
 
+def save_language_model(model: LanguageModel, path: str) -> None:
+    """Store the word counts as a table, with the states' bounded probabilities in its marker."""
+    vocabulary = model.vocabulary
+    notes = {
+        "head_words": len(vocabulary.head),
+        "emitted_words": vocabulary.emitted,
+        "tables": [table.tolist() for table in model.tables],
+    }
+    StoredTable(vocabulary.counts.sparkSession, path).overwrite(vocabulary.counts, notes)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """A saved model, which gives the very same scores. Fails if saving it never finished."""
+    table = StoredTable(spark, path)
+    notes = table.current().notes
+    vocabulary = _vocabulary(table.read(), notes["head_words"], notes["emitted_words"])
+    return LanguageModel(vocabulary, hmm.Tables(*map(np.array, notes["tables"])))
+
+
 @keeps_only_its_result
 def score_with_model(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Score another corpus, exactly as ``score_documents`` scores the rows that it holds out."""
@@ -166,15 +186,18 @@ def count_words(texts: DataFrame, training: Training) -> Vocabulary:
             yield pa.record_batch({"word": pa.array([""], words.type), "count": [len(batch)]})
 
     partial = texts.select("text").mapInArrow(counted, "word string, count long")
+    counts = stored(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    return _vocabulary(counts, training.head_words, training.emitted_words)
+
+
+def _vocabulary(counts: DataFrame, head_words: int, emitted_words: int) -> Vocabulary:
     count, word = F.col("count"), F.col("word")
-    counts = stored(partial.groupBy(word).agg(F.sum(count).alias("count")))
     totals = counts.agg(F.sum(F.when(word == "", count)), F.sum(count), F.count("*")).first()
     documents, tokens, types = (total or 0 for total in totals)
     least = max(2, tokens // _HEAD_CANDIDATES)
     frequent = counts.where((count >= least) & F.octet_length(word).between(1, _HEAD_WORD_BYTES))
-    head = frequent.orderBy(count.desc(), word).limit(training.head_words).toArrow()
-    emitted = min(len(head), training.emitted_words)
-    return Vocabulary(counts, head, emitted, documents, tokens, types)
+    head = frequent.orderBy(count.desc(), word).limit(head_words).toArrow()
+    return Vocabulary(counts, head, min(len(head), emitted_words), documents, tokens, types)
 
 
 def encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:

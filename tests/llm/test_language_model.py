@@ -12,6 +12,8 @@ from causebridge.llm.batches import offsets_of
 from causebridge.llm.language_model import (
     Training,
     fit_language_model,
+    load_language_model,
+    save_language_model,
     score_documents,
     score_with_model,
 )
@@ -121,7 +123,7 @@ def test_states_learn_the_languages_whatever_is_broadcast(spark):
         assert row.score == pytest.approx(same.score)
 
 
-def test_a_fitted_model_scores_another_corpus_as_if_it_were_held_out(spark):
+def test_a_fitted_model_scores_another_corpus_as_if_it_were_held_out(spark, tmp_path):
     clean = [(n, prose(n, 80)) for n in range(10, 40)]
     crawl = [(1, None), (2, ""), (3, prose(3)), (4, prose(4, lang="cc"))]
     training = Training(3, 2, emitted_words=20, head_words=50)
@@ -132,6 +134,10 @@ def test_a_fitted_model_scores_another_corpus_as_if_it_were_held_out(spark):
     assert np.array(apart) == pytest.approx(np.array(expected))
     assert apart[2].perplexity < apart[3].perplexity
 
+    save_language_model(model, path := str(tmp_path / "model"))
+    loaded = load_language_model(spark, path)
+    assert sorted(score_with_model(documents(spark, crawl), loaded).collect()) == apart
+
 
 @pytest.mark.parametrize("rows", [[], [(1, "never seen"), (2, None)]])
 def test_nothing_to_learn_from(spark, rows):
