@@ -18,6 +18,7 @@ from causebridge.functions.columns import evaluated_once
 from causebridge.llm import columns
 from causebridge.llm.rows import chosen_documents, lot_bucket, with_copy_numbers, with_running_sums
 from causebridge.llm.storage import stored
+from causebridge.operators.skew import salted_join
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
@@ -25,6 +26,9 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 # Weights are set per source in the application, so their number is checked before it is collected.
 MAX_SOURCES = 2**18
 
+# A span is cut from runs of so many words, so that it never has to carry a whole long text.
+_RUN_WORDS = 1024
+_SPACED_WORD = f"[^{columns.WHITE_SPACE}]+[{columns.WHITE_SPACE}]*"
 _SOURCES = "source string, number int, source_size long, target double, quota long"
 
 
@@ -92,6 +96,31 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return chosen_documents(docs, choice, also_by=["source"])
 
 
+def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The training stream itself: ``slot, source, n_words, passages``, to be read by ``slot``.
+
+    A block's ``passages`` are ``doc_id, word_from, text`` in order. Each word keeps the white space
+    after it, so a document's passages give back its text from the first word on. Only a source's
+    last block can be short. A text without words is in no block; no rows in, no rows out.
+    """
+    spans, words, first = stored(mix.spans), F.col("words"), F.col("run") * _RUN_WORDS
+    touched = F.expr(f"sequence(word_from div {_RUN_WORDS}, (word_to - 1) div {_RUN_WORDS})")
+    visits = spans.withColumn("run", F.explode(touched))
+    start, stop = F.greatest("word_from", first), F.least("word_to", first + _RUN_WORDS)
+    cutting = F.array_join(F.slice(words, start - first + 1, stop - start), "").alias("text")
+    blocks = (
+        salted_join(visits, _word_runs(docs), ["digest", "run"])
+        .groupBy("slot", "source")
+        .agg(
+            F.sum(stop - start).alias("n_words"),
+            F.sort_array(
+                F.collect_list(F.struct("at", "run", "doc_id", "word_from", cutting))
+            ).alias("cuttings"),
+        )
+    )
+    return blocks.select("slot", "source", "n_words", _passages(F.col("cuttings")))
+
+
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: Fraction, max_epochs: float
 ) -> dict[Source, Fraction]:
@@ -143,6 +172,32 @@ def source_schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
     )
 
 
+def _word_runs(docs: DataFrame) -> DataFrame:
+    """Each distinct text as numbered runs of ``words``, with the white space that follows each."""
+    texts = docs.select(columns.digest(), columns.text()).dropDuplicates(["digest"])
+    spaced = texts.withColumn("words", F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(_RUN_WORDS))
+    runs = F.transform(starts, lambda start: F.slice("words", start, _RUN_WORDS))
+    listed = spaced.select("digest", F.posexplode(runs).alias("run", "words"))
+    return listed.withColumn("run", F.col("run").cast("long"))
+
+
+def _passages(cuttings: Column) -> Column:
+    """Join the sorted cuttings of each span, which share their place ``at`` in the block."""
+
+    def is_first(cutting: Column, i: Column) -> Column:
+        return ~F.equal_null(F.get(cuttings, i - 1).at, cutting.at)
+
+    def passage(start: Column, stop: Column) -> Column:
+        first, own = cuttings[start], F.slice(cuttings, start + 1, stop - start)
+        text = F.array_join(own.text, "").alias("text")
+        return F.struct(first.doc_id.alias("doc_id"), first.word_from.alias("word_from"), text)
+
+    starts = F.array_compact(F.transform(cuttings, lambda one, i: F.when(is_first(one, i), i)))
+    stops = F.array_append(F.slice(starts, 2, F.size(cuttings)), F.size(cuttings))
+    return F.zip_with(starts, stops, passage).alias("passages")
+
+
 def _sized(docs: DataFrame) -> DataFrame:
     """The documents without their texts; ``row`` identifies each once the result is stored."""
     size = F.size(columns.words(columns.text())).cast("long").alias("size")

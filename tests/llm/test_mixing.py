@@ -8,7 +8,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from causebridge.llm import queries
-from causebridge.llm.mixing import capped_targets, mix_sources, mixed_documents, source_schedule
+from causebridge.llm.mixing import (
+    capped_targets,
+    mix_sources,
+    mixed_blocks,
+    mixed_documents,
+    source_schedule,
+)
 from tests.llm.support import bag, documents, odd_rows, words
 
 
@@ -59,6 +65,24 @@ def test_spans_fill_equal_blocks_and_meet_each_target(spark):
         assert sum(row.taken for row in rows if row.source == source) == target
 
 
+@pytest.mark.parametrize("rows", [[], [*odd_rows(), (9, " a\n\nb\t c ", None, "web")]])
+def test_blocks_hold_every_text_of_a_full_epoch_with_its_white_space(spark, rows, hot_keys):
+    docs = documents(spark, rows)
+    mix = mix_sources(docs, lambda sources: dict.fromkeys(sources, 1), 1, 1, block_words=1500)
+    blocks = sorted(mixed_blocks(docs, mix).collect())
+    assert [block.slot for block in blocks] == list(range(len(blocks)))
+    texts, last_of = defaultdict(list), {block.source: block.slot for block in blocks}
+    for block in blocks:
+        assert block.n_words == sum(len(words(passage.text)) for passage in block.passages)
+        assert block.n_words == 1500 or block.slot == last_of[block.source]
+        for doc_id, word_from, text in block.passages:
+            read = texts[doc_id, block.source]
+            read.append((read.pop() if word_from else "") + text)
+    assert Counter((*key, text) for key, read in texts.items() for text in read) == Counter(
+        (doc_id, source, text.lstrip(" ")) for doc_id, text, _, source in rows if words(text)
+    )
+
+
 def test_odd_rows_are_mixed_alike_in_any_order(spark, folder_with):
     mixed = bag(queries.source_mixing(spark, folder_with(odd_rows())))
     assert mixed == bag(queries.source_mixing(spark, folder_with(odd_rows()[::-1])))
