@@ -5,6 +5,7 @@ deliveries. Texts are never shuffled, and all copies of a text make a single loo
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from causebridge.llm import columns
-from causebridge.llm.batches import flat_bytes
+from causebridge.llm.batches import binary_array, flat_bytes
 from causebridge.llm.perfect_hash import as_keys, build_levels, slots_of
 from causebridge.llm.rows import chosen_documents, with_copy_numbers
-from causebridge.llm.storage import stored
+from causebridge.llm.storage import keeps_only_its_result, stored
 from causebridge.operators.skew import salted_join
 
 SHARD_DIGESTS = 2**17
@@ -35,6 +36,23 @@ def build_index(history: DataFrame, shard_digests: int = SHARD_DIGESTS) -> DataF
     return _index(stored(_fingerprints(history)), shard_digests)
 
 
+@keeps_only_its_result
+def extend_index(
+    index: DataFrame, delivery: DataFrame, shard_digests: int = SHARD_DIGESTS
+) -> DataFrame:
+    """A new index that also holds the texts of ``delivery``; the earlier texts are not needed.
+
+    A known text keeps its winner, and a new one gets the row that ``find_duplicates`` keeps. The
+    shards are rebuilt from their digests, and become more as they fill. Either input may be empty.
+    """
+    known = index.select("digests", "winners").mapInArrow(_entries, "doc_id long, digest binary")
+    both = known.withColumn("is_known", F.lit(True)).unionByName(
+        _fingerprints(delivery).withColumn("is_known", F.lit(False))
+    )
+    winner = F.max(F.struct("is_known", "doc_id")).doc_id.alias("doc_id")
+    return _index(stored(both.groupBy("digest").agg(winner)), shard_digests)
+
+
 def find_duplicates(
     docs: DataFrame, index: DataFrame | None = None, shard_digests: int = SHARD_DIGESTS
 ) -> DataFrame:
@@ -104,6 +122,15 @@ def _build_shard(groups: pa.Table) -> pa.Table:
     )
 
 
+def _entries(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The winner and the digest in every slot."""
+    for batch in shards:
+        for digests, winners in zip(batch["digests"], batch["winners"]):
+            keys = as_keys(digests.as_py())
+            listed = binary_array(keys.ravel(), keys.shape[1] * np.arange(len(keys) + 1))
+            yield pa.record_batch({"doc_id": winners.values, "digest": listed})
+
+
 def _answers(groups: DataFrame, at_most: int, index: DataFrame, shard_digests: int) -> DataFrame:
     """Look up ``at_most`` so many groups; if they outnumber the index, its shards are copied."""
     shards = index.agg(F.max("shards")).first()[0] or _MIN_SHARDS

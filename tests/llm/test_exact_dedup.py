@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from causebridge.llm import queries
-from causebridge.llm.exact_dedup import build_index, drop_duplicates, find_duplicates
+from causebridge.llm.exact_dedup import build_index, drop_duplicates, extend_index, find_duplicates
 from causebridge.llm.perfect_hash import as_keys, build_levels, slots_of
 from tests.llm.support import bag, documents, odd_rows, stated, table
 
@@ -44,6 +44,17 @@ def test_a_saved_index_removes_repeats_and_new_texts_group_apart(spark, tmp_path
     }
 
 
+@pytest.mark.parametrize(("old", "new"), [(600, 900), (0, 5), (5, 0)])
+def test_an_extended_index_keeps_its_winners_and_learns_new_texts(spark, old, new):
+    history = [(number or None, f"text {number}") for number in range(old)]
+    delivery = [(1000 + number, f"text {number // 2}") for number in range(2 * new)]
+    index = extend_index(build_index(documents(spark, history)), documents(spark, delivery), 3)
+    later = [(5000 + number, f"text {number}") for number in range(max(old, new) + 1)]
+    winners = {text: doc_id for doc_id, text in later + delivery + history}
+    verdicts = find_duplicates(documents(spark, later), index)
+    assert set(bag(verdicts, "doc_id", "keep_id")) == {(n, winners[text]) for n, text in later}
+
+
 def test_the_filter_returns_whole_rows_and_the_same_one_of_any_tie(spark):
     rows = [(1, "a", "aa"), (2, "a", "cc"), (2, "a", "bb"), (3, None), (3, ""), (None, "b")]
     docs = documents(spark, rows)
