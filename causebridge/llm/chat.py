@@ -6,31 +6,36 @@ last hash occurs before the end of another is a prefix of it. Only hashes take p
 the texts are shuffled once, to be rendered.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from causebridge.llm import columns
-from causebridge.llm.rows import with_running_sums
 from causebridge.llm.storage import keeps_only_its_result, stored
 from causebridge.operators.joins import lookup_join
 from causebridge.operators.skew import salted_join
 
 PART_TURNS = 1024
 
-_ORDER = ("turn", "role", "digest")
+_PART = ["conv_id", "part"]
 _LANES = ("hash_1", "hash_2")
 
 
 @dataclass(frozen=True)
 class Template:
-    """The markup around each turn, by default ChatML, and the roles whose turns are learnt."""
+    """The markup around each turn, by default ChatML, and the roles whose turns are learnt.
+
+    ``reserved`` lists the strings that a tokenizer would take for the edge of a turn.
+    """
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
     after_text: str = "<|im_end|>\n"
     trained_roles: tuple[str, ...] = ("assistant",)
+    reserved: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
 
 
 CHATML = Template()
@@ -41,39 +46,39 @@ def format_conversations(
 ) -> DataFrame:
     """Render the maximal conversations of ``(conv_id, turn, role, text)`` rows.
 
-    Returns ``conv_id, first_turn, n_turns, n_copies, text, loss_spans``. A conversation is one row
-    with ``first_turn`` 0, unless it outgrows ``part_turns``. Then it comes in parts, each with the
-    number of turns before it, and their texts in that order are its text.
+    Returns ``conv_id, first_turn, n_turns, n_copies, text, loss_spans, has_markup``. A conversation
+    is one row with ``first_turn`` 0, unless it outgrows ``part_turns``. Then it comes in parts,
+    each with the number of turns before it, and their texts in that order are its text.
     ``loss_spans`` are the ``start`` and ``stop``, in code points of the row's text, of each trained
     turn with its closing markup. Of ``n_copies`` equal conversations the smallest id stays.
 
     Conversations are compared by roles and texts in order; turn numbers only give that order. A
     null text is empty, a null role is ``unknown``, and a null turn counts as -1. Repeated rows
     count once; different rows with one turn number all stay, ordered by role and digest. Rows
-    without a ``conv_id`` belong to no conversation. Markup inside a text is left as it is.
+    without a ``conv_id`` belong to no conversation. A reserved string inside a role or text could
+    pass for another speaker's turn; it is left as it is, and the row is marked ``has_markup``.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     messages = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        turn.alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-        columns.digest(),
         columns.text(),
     )
     messages = _with_parts(messages, part_turns)
-    in_order = F.sort_array(F.collect_set(F.struct(*_ORDER, "text"))).alias("messages")
-    parts = messages.withColumn("digest", F.hex("digest")).groupBy("conv_id", "part").agg(in_order)
-    rendered = F.transform("messages", lambda message: F.concat(*_pieces(message, template)))
-    return parts.join(_maximal_parts(messages.drop("text")), ["conv_id", "part"]).select(
-        "conv_id",
-        "first_turn",
-        "n_turns",
-        "n_copies",
-        F.array_join(rendered, "").alias("text"),
-        _loss_spans(F.col("messages"), template).alias("loss_spans"),
+    parts = messages.groupBy(*_PART).agg(
+        F.collect_set(F.struct("turn", "role", "text")).alias("messages")
+    )
+    return _rendered(parts.join(_maximal_parts(messages), _PART), template).select(
+        "conv_id", "first_turn", "n_turns", "n_copies", "text", "loss_spans", "has_markup"
     )
 
 
+def _digest(text: Column) -> Column:
+    """128 bits that stand for a text, as one bigint per lane."""
+    lanes = (F.xxhash64(F.lit(lane), F.sha2(text, 256)).alias(lane) for lane in _LANES)
+    return F.struct(*lanes).alias("digest")
+
+
 def _with_parts(messages: DataFrame, part_turns: int) -> DataFrame:
     """Add ``part``, which cuts a conversation's order into ranges of bounded size.
 
@@ -83,7 +88,7 @@ def _with_parts(messages: DataFrame, part_turns: int) -> DataFrame:
     ranged = messages.withColumn("stretch", F.floor(F.greatest("turn", F.lit(0)) / part_turns))
     counted = ranged.groupBy(*stretch).agg(F.floor(F.count("*") / part_turns).alias("cuts"))
     marked = lookup_join(ranged, stored(counted.where(F.col("cuts") > 1)), stretch)
-    fraction = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("double") / 2**48
+    fraction = _digest(F.col("text"))[_LANES[0]] / 2.0**64 + 0.5
     finer = F.when(F.col("cuts") > 1, F.struct("turn", "role", F.floor(fraction * F.col("cuts"))))
     return marked.withColumn("part", F.struct("stretch", finer)).drop("stretch", "cuts")
 
@@ -91,56 +96,105 @@ def _with_parts(messages: DataFrame, part_turns: int) -> DataFrame:
 @keeps_only_its_result
 def _maximal_parts(messages: DataFrame) -> DataFrame:
     """The parts of the conversations that no other continues, with their counts."""
-    rolled = stored(_rolling_hashes(stored(messages.distinct())))
-    ends = rolled.groupBy("conv_id").agg(F.max("after").alias("prefix"))
-    distinct = ends.groupBy("prefix").agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "role", _digest(F.col("text")))))
+    parts = _with_positions(stored(messages.groupBy(*_PART).agg(in_order.alias("turns"))))
+    rolled = _with_rolling_hashes(parts)
+    ends = rolled.where(F.col("first_turn") + F.col("size") == F.col("n_turns"))
+    distinct = ends.groupBy(F.element_at("prefixes", -1).alias("prefix")).agg(
+        F.min("conv_id").alias("conv_id"),
+        F.min("n_turns").alias("n_turns"),
+        F.count("*").alias("n_copies"),
     )
-    continued = rolled.select(F.col("before").alias("prefix")).distinct()
-    maximal = distinct.join(continued, "prefix", "left_anti").select(
-        "conv_id", F.col("prefix.position").alias("n_turns"), "n_copies"
+    continued = rolled.select(F.explode(F.slice("prefixes", 1, "size")).alias("prefix")).distinct()
+    maximal = stored(distinct.join(continued, "prefix", "left_anti").drop("prefix"))
+    sizes = parts.where("is_cut").groupBy("conv_id").agg(F.count("*").alias("rows"))
+    return salted_join(parts.select(*_PART, "first_turn"), maximal, ["conv_id"], sizes=sizes)
+
+
+def _with_positions(parts: DataFrame) -> DataFrame:
+    """Add the turns in a part (``size``), before it (``first_turn``) and in all (``n_turns``).
+
+    Only a conversation that ``is_cut`` into several parts needs an entry in the lookup.
+    """
+    sized = parts.withColumn("size", F.size("turns"))
+    whole = Window.partitionBy("conv_id")
+    positions = sized.select(
+        *_PART,
+        "size",
+        _before_part(F.sum("size")).alias("first_turn"),
+        F.sum("size").over(whole).alias("n_turns"),
+    )
+    cut = stored(positions.where(F.col("size") < F.col("n_turns")).drop("size"))
+    return lookup_join(sized, cut, _PART).withColumns(
+        {
+            "is_cut": F.col("n_turns").isNotNull(),
+            "first_turn": F.zeroifnull("first_turn"),
+            "n_turns": F.coalesce("n_turns", "size"),
+        }
     )
-    parts = rolled.groupBy("conv_id", "part").agg(F.min("before.position").alias("first_turn"))
-    return salted_join(parts, maximal, ["conv_id"])
 
 
-def _rolling_hashes(messages: DataFrame) -> DataFrame:
-    """The length and 128-bit hash of the conversation ``before`` and ``after`` each turn.
+def _with_rolling_hashes(parts: DataFrame) -> DataFrame:
+    """Add ``prefixes``: the conversation's 128-bit hash before the part and after each turn of it.
 
-    The hash is a sum of terms for each turn at its position, so the parts of a very long
-    conversation are summed in different tasks.
+    The hash is the XOR of a term for each turn at its position. So it does not depend on where a
+    conversation is cut, and the parts of a very long one are hashed in different tasks.
     """
 
-    def running(rows: DataFrame, amounts: dict[str, Column]) -> DataFrame:
-        return with_running_sums(rows, ["conv_id"], F.col("part"), _ORDER, amounts)
-
-    terms = {
-        lane: F.xxhash64(F.lit(lane), "position", "role", "digest").cast("decimal(19)")
-        for lane in _LANES
-    }
-    summed = running(stored(running(messages, {"position": F.lit(1)})), terms)
-    steps = {"position": F.lit(1), **terms}
-    before = F.struct(*((F.col(name) - step).alias(name) for name, step in steps.items()))
-    return summed.select("conv_id", "part", before.alias("before"), F.struct(*steps).alias("after"))
-
-
-def _pieces(message: Column, template: Template) -> tuple[Column, Column]:
-    """A rendered turn as its header and its body."""
-    header = F.concat(F.lit(template.before_role), message["role"], F.lit(template.after_role))
-    return header, F.concat(message["text"], F.lit(template.after_text))
-
-
-def _loss_spans(messages: Column, template: Template) -> Column:
-    def add(state: Column, message: Column) -> Column:
-        header, body = _pieces(message, template)
-        start = state["length"] + F.length(header)
-        stop = start + F.length(body)
-        longer = F.array_append(state["spans"], F.struct(start.alias("start"), stop.alias("stop")))
-        is_trained = message["role"].isin(*template.trained_roles)
-        spans = F.when(is_trained, longer).otherwise(state["spans"])
-        return F.struct(stop.alias("length"), spans.alias("spans"))
-
-    nothing = columns.constant(
-        {"length": 0, "spans": []}, "length int, spans array<struct<start: int, stop: int>>"
+    def terms(lane: str) -> Column:
+        def term(turn: Column, i: Column) -> Column:
+            return F.xxhash64(F.lit(lane), F.col("first_turn") + i, turn.role, turn.digest)
+
+        return F.transform("turns", term)
+
+    def earlier(lane: str) -> Column:
+        total = F.aggregate(lane, F.lit(0).cast("long"), Column.bitwiseXOR)
+        return _before_part(F.bit_xor(total)).alias(lane)
+
+    termed = parts.withColumns({lane: terms(lane) for lane in _LANES})
+    starts = termed.where("is_cut").select(*_PART, F.struct(*map(earlier, _LANES)).alias("start"))
+    started = lookup_join(termed, stored(starts), _PART).withColumns(
+        {lane: F.array_prepend(lane, F.zeroifnull(F.col("start")[lane])) for lane in _LANES}
+    )
+    rolled = (columns.accumulated(F.col(lane), Column.bitwiseXOR).alias(lane) for lane in _LANES)
+    return started.withColumn("prefixes", F.arrays_zip(*rolled))
+
+
+def _before_part(total: Column) -> Column:
+    """An aggregate over the earlier parts of the same conversation; null for the first."""
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    return total.over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _rendered(parts: DataFrame, template: Template) -> DataFrame:
+    """Add ``text``, ``loss_spans`` and ``has_markup``, from each part's set of ``messages``."""
+
+    def marked_up(message: Column) -> Column:
+        header = F.concat(F.lit(template.before_role), message.role, F.lit(template.after_role))
+        return F.struct(
+            message.turn.alias("turn"),
+            message.role.alias("role"),
+            _digest(message.text),
+            F.concat(header, message.text, F.lit(template.after_text)).alias("text"),
+            (F.length(message.text) + len(template.after_text)).alias("body_length"),
+        )
+
+    def span(turn: Column, stop: Column) -> Column:
+        ends = F.struct((stop - turn.body_length).alias("start"), stop.alias("stop"))
+        return F.when(turn.role.isin(*template.trained_roles), ends)
+
+    def holds_markup(message: Column) -> Column:
+        fields = (message.role, message.text)
+        found = (field.contains(string) for field in fields for string in template.reserved)
+        return reduce(operator.or_, found, F.lit(False))
+
+    ordered = parts.withColumn("turns", F.sort_array(F.transform("messages", marked_up)))
+    measured = ordered.withColumn("lengths", F.transform("turns.text", F.length))
+    stops = columns.accumulated(F.col("lengths"), operator.add)
+    return measured.withColumns(
+        {
+            "text": F.array_join("turns.text", ""),
+            "loss_spans": F.array_compact(F.zip_with("turns", stops, span)),
+            "has_markup": F.exists("messages", holds_markup),
+        }
     )
-    return F.aggregate(messages, nothing, add)["spans"]

@@ -1,6 +1,7 @@
 """Column expressions that the corpus operators share."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column
@@ -50,3 +51,19 @@ def count_at_most(ascending: Column, length: int, value: Column) -> Column:
         return F.when(fits, count + stride).otherwise(count)
 
     return F.aggregate(strides, F.lit(0), advance)
+
+
+def accumulated(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it; ``combine`` must be associative.
+
+    The stride doubles in each pass, which takes n log n steps where appending would take n * n.
+    """
+    strides = F.filter(F.lit([1 << bit for bit in range(31)]), lambda step: step < F.size(values))
+
+    def widen(partial: Column, stride: Column) -> Column:
+        def with_earlier(value: Column, i: Column) -> Column:
+            return F.when(i >= stride, combine(partial[i - stride], value)).otherwise(value)
+
+        return F.transform(partial, with_earlier)
+
+    return F.aggregate(strides, values, widen)
