@@ -11,9 +11,9 @@ from causebridge.operators.keys import with_key
 from causebridge.operators.resolver import check_entries
 from causebridge.plans.build import Figures, resolver_stage, store_findings
 from causebridge.plans.warehouse import LABEL_NOTE, NAMES_NOTE, UPSTREAM, Warehouse
-from causebridge.schema import ATTRIBUTES, CODE, COUNT, KEY, SERIES_BREAK_CODES
+from causebridge.schema import ATTRIBUTES, CODE, COUNT, KEY, LABEL, RECORD_ID, SERIES_BREAK_CODES
 from causebridge.sources.dictionary import read_dictionary
-from causebridge.sources.scratch import scratch_scope
+from causebridge.sources.scratch import materialize, scratch_scope
 
 
 def apply_dictionary_edits(
@@ -40,7 +40,8 @@ def recurate(warehouse: Warehouse) -> DataFrame:
     """Update the curated table to the stored resolver; return the stored report of what moved.
 
     The raw records are not needed. Changes are found on totals per label, and if there are none
-    nothing is rewritten. The earlier table stays readable until the new one is complete.
+    nothing is rewritten. Of a table in folders by id, only those with a changed record are. The
+    earlier table stays readable until the new one is complete.
     """
     table, base = warehouse.curated, warehouse.curated.current()
     resolver, notes = warehouse.read_resolver(), {UPSTREAM: warehouse.resolver_version().id}
@@ -52,20 +53,25 @@ def recurate(warehouse: Warehouse) -> DataFrame:
     labels = (
         stored.groupBy(named(label_col), *stored_as.values())
         .agg(F.count("*").alias("records"), sum_or_zero(count).alias("visits"))
-        .select(named(label_col), old.alias("old"), "records", "visits")
-    )
-    changed = (
-        lookup_join(with_key(labels, label_col).drop(named(label_col)), resolver, [KEY])
-        .where(F.col("old") != F.struct(*ATTRIBUTES))
-        .groupBy(F.col("old")[CODE].alias("old_code"), F.col(CODE).alias("new_code"))
-        .agg(*sums("records", "visits"))
+        .select(named(label_col).alias(LABEL), old.alias("old"), "records", "visits")
     )
+    recoded = lookup_join(with_key(labels), resolver, [KEY])
+    changed = materialize(recoded.where(F.col("old") != F.struct(*ATTRIBUTES)))
+    moves = changed.groupBy(F.col("old")[CODE].alias("old_code"), F.col(CODE).alias("new_code"))
+
+    def curated_again(rows: DataFrame) -> DataFrame:
+        fresh = curate(rows.drop(*stored_as.values()), resolver, label_col)
+        return fresh.select(*map(named, rows.columns))
+
     # Stored first: once the table is updated, nothing is left to tell what changed.
     report = warehouse.report("recuration", f"{base.build_id}-{base.number + 1}")
-    report.overwrite(changed)
+    report.overwrite(moves.agg(*sums("records", "visits")))
     if report.read().isEmpty():
         table.annotate(notes)
+    elif base.folders == 1:
+        table.replace(curated_again(stored), notes)
     else:
-        fresh = curate(stored.drop(*stored_as.values()), resolver, label_col)
-        table.replace(fresh.select(*map(named, stored.columns)), notes)
+        ids = stored.select(RECORD_ID, named(label_col).alias(LABEL))
+        moved = lookup_join(ids, changed.select(LABEL), [LABEL], "left_semi", nulls_match=True)
+        table.update(moved.select(RECORD_ID), curated_again, notes)
     return report.read()

@@ -128,6 +128,25 @@ def test_edits_reach_the_curated_table_without_the_raw_records(spark, built):
     assert built.curated_version().number == 2
 
 
+def test_an_edit_rewrites_only_the_folders_whose_records_change(spark, built, small_folders):
+    def data_files():
+        return set(Path(built.curated.path).glob("*/*.parquet"))
+
+    merge(built, *(correction(n, 1, "upsert", n, zona=str(n**7)) for n in range(5, 1000)))
+    merge(built, correction(2000, 2, "upsert", 130, glosa_causa=" - TOS (R05)"))
+    raw, before = materialize(built.read_curated().select(RECORD_SCHEMA.names)), data_files()
+    addition = edit(1, instant(2024, 1, 1), "upsert", 50, "Tos", "CA00")
+    apply_dictionary_edits(built, frame(spark, EDIT_SCHEMA, [addition]))
+
+    assert rows_of(recurate(built)) == [(None, "CA00", 2, 2)]
+    rewritten = {path.parent.name for path in before ^ data_files()}
+    assert rewritten == {f"{KEY_RANGE}=0", f"{KEY_RANGE}=1"}
+    assert built.curated.current().folders > len(rewritten)
+    fresh = curate(raw, built.read_resolver())
+    assert rows_of(built.read_curated(), *fresh.columns) == rows_of(fresh)
+    assert_plain_and_current(built.curated)
+
+
 def test_deliveries_survive_stops_replays_and_late_rows(spark, resolver, tmp_path):
     table = DeliveryTable(spark, str(tmp_path / "delivered"))
     first = records_of(spark, [record(1), record(1)])
