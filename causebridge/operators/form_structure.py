@@ -31,8 +31,6 @@ from causebridge.sources.scratch import materialize
 MIN_FORMS = 10
 # Forms on which a part must have met its subtotal, and sums that a subtotal needs per part.
 MIN_EVIDENCE = 3
-# The share of a subtotal's own forms on which a part must occur.
-MIN_MEETING_RATE = 0.002
 # How often a part may exceed its subtotal, through typing errors.
 MAX_EXCESS_RATE = 0.05
 # A misspelt line drops out of the sum, so a sum this close to the subtotal still agrees.
@@ -95,8 +93,6 @@ def _with_possible_parts(cells: DataFrame, usage: DataFrame) -> DataFrame:
         .groupBy(*_PAIR)
         .agg(*sums("met", "over"))
         .where((met >= MIN_EVIDENCE) & (F.col("over") <= MAX_EXCESS_RATE * met))
-        .join(usage.toDF("whole", "forms"), "whole")
-        .where(met >= MIN_MEETING_RATE * F.col("forms"))
     )
     everywhere = meetings.unionByName(wide_meetings)
     candidates = lookup_join(everywhere, materialize(possible.select(*_PAIR)), _PAIR, "left_semi")

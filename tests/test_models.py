@@ -224,6 +224,23 @@ def test_a_rare_form_is_learnt_among_many_forms_and_thousands_of_lines(spark):
     assert all(whole == f"SUM {key[2:]}" for key, whole in found if not key.startswith("SUM"))
 
 
+def test_a_new_line_is_learnt_under_a_subtotal_that_many_other_forms_share(spark):
+    forms = spark.range(100_060).selectExpr(
+        "id AS formulario_id",
+        "1 + pmod(hash(id), 9) AS a",
+        "1 + pmod(hash(-id), 9) AS b",
+        "if(id < 60, 1 + id % 9, 0) AS c",
+    )
+    lines = "stack(4, 'a', a + 0L, 'b', b + 0L, 'new', c, 'sum', a + b + c) (glosa_causa, total)"
+    found = infer_form_structure(forms.selectExpr("formulario_id", lines))
+    assert rows_of(found, KEY, "forms", "grupo", "part_of", "agreement") == [
+        ("A", 100_060, "SUM", "SUM", 1),
+        ("B", 100_060, "SUM", "SUM", 1),
+        ("NEW", 60, "SUM", "SUM", 1),
+        ("SUM", 100_060, "SUM", None, None),
+    ]
+
+
 def test_a_form_id_that_holds_every_line_counts_without_being_paired(spark):
     kinds = 400
     placeholder = f"id < {kinds}"
