@@ -3,13 +3,13 @@
 Two histograms describe a text: the shares of six classes of characters, and the shares of a
 language's commonest words. Each is compared with the language references by Jensen-Shannon
 distance, from 0 (equal) to 1 (nothing in common). A document is judged within its own row, by
-DataFrame functions alone, so judging needs no shuffle.
+DataFrame functions alone. The references of the commonest languages go to every task; any others
+meet their documents in a join.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from causebridge.functions.columns import evaluated_once
 from causebridge.llm import columns
 from causebridge.llm.storage import stored
+from causebridge.operators.joins import lookup_join
 from causebridge.operators.ordering import top_per_group
 
 CHARACTER_CLASSES = ("letter", "space", "capital", "digit", "punctuation", "symbol")
@@ -48,6 +49,14 @@ class Reference:
     shares: list[float]
 
 
+class References(list[Reference]):
+    """The references that every task gets, and a table of the ``others``, if there are any."""
+
+    def __init__(self, shared: Iterable[Reference], others: DataFrame | None = None):
+        super().__init__(shared)
+        self.others = others
+
+
 @dataclass(frozen=True)
 class Limits:
     """When a text fails.
@@ -74,27 +83,26 @@ def fit_references(
     common_words: int = 32,
     max_languages: int = 256,
     limits: Limits = DEFAULT_LIMITS,
-) -> list[Reference]:
-    """References for the ``max_languages`` commonest values of ``lang``, null among them.
+) -> References:
+    """A reference for every value of ``lang``, null among them.
+
+    Those of the ``max_languages`` commonest are collected, and the others stay in a stored table.
 
     Every document that looks like prose counts, and each counts alike. Short, repetitive and
     symbol-laden texts do not, so no amount of junk can become the norm. A language's common words
     are its most frequent ones of up to six characters, as they are written.
     """
     texts = docs.select(F.col("lang").cast("string").alias("lang"), columns.text())
-    totals = stored(_summed_shares(_with_classes(_with_words(texts)), common_words, limits))
-    # A document's class shares add up to one unit, so their sum counts the documents.
-    weights = totals.where("is_class").groupBy("lang").agg(F.sum("share").alias("weight"))
-    largest = weights.orderBy(F.desc("weight"), "lang").limit(max_languages).toDF("name", "weight")
-    bins = totals.join(F.broadcast(largest), F.equal_null("lang", "name")).collect()
-    bins.sort(key=lambda row: (row.lang is None, row.lang or "", row.rank))
-    references = []
-    for lang, rows in groupby(bins, lambda row: row.lang):
-        shares = {(row.is_class, row.bin): row.share / row.weight for row in rows}
-        classes = [shares.pop((True, name)) for name in CHARACTER_CLASSES]
-        words = [word for _, word in shares]
-        references.append(Reference(lang, classes, words, list(shares.values())))
-    return references
+    totals = _summed_shares(_with_classes(_with_words(texts)), common_words, limits)
+    table = stored(_mean_shares(totals))
+    largest = table.orderBy(F.desc("weight"), "lang").take(max_languages + 1)
+    shared = [Reference(*row[1:]) for row in largest[:max_languages]]
+    shared.sort(key=lambda reference: (reference.lang is None, reference.lang or ""))
+    if len(largest) == len(shared):
+        return References(shared)
+    names = columns.constant([reference.lang for reference in shared], "array<string>")
+    is_shared = F.exists(names, lambda name: F.equal_null(name, "lang"))
+    return References(shared, table.where(~is_shared).drop("weight"))
 
 
 def assess_quality(
@@ -106,14 +114,17 @@ def assess_quality(
     that equal an earlier line) and ``n_repeat_words`` (words in three-word windows that occur more
     than once). ``base_failed`` marks too few words, or too many repeated ones. ``class_distance``
     is that to the nearest reference, and ``word_distance`` that to the one with the most words in
-    the text, so ``lang`` is not needed. Below their guards, or without references, they are null
-    and fail nothing.
+    the text. Below their guards, or without references, they are null and fail nothing. ``lang`` is
+    needed only if the references have ``others``: a row is then compared with its own one too.
 
     A null text is empty, and fails. Repeated rows are judged alike; no rows in, no rows out.
     """
     texts = docs.select(F.struct("*").alias("row"), columns.text())
+    has_others = isinstance(references, References) and references.others is not None
+    if has_others:
+        texts = _with_own_reference(texts, references.others)
     measured = _with_repeats(_with_classes(_with_words(texts)))
-    compared = _with_distances(measured, references, limits)
+    compared = _with_distances(measured, references, has_others, limits)
     n_words = F.col("n_words")
     base_failed = (n_words < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
@@ -218,9 +229,16 @@ def _with_repeats(texts: DataFrame) -> DataFrame:
     )
 
 
-def _with_word_shares(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``word_shares``, a map from the text's words in ``vocabulary`` to their shares."""
-    common = F.sort_array(F.filter("words", lambda word: word.isin(*vocabulary)))
+def _with_own_reference(texts: DataFrame, others: DataFrame) -> DataFrame:
+    """Add ``own``, the reference for the row's ``lang``; null if ``others`` has none."""
+    labelled = texts.withColumn("lang", F.col("row.lang").cast("string"))
+    own = others.select("lang", F.struct("classes", "words", "shares").alias("own"))
+    return lookup_join(labelled, own, ["lang"], nulls_match=True)
+
+
+def _with_word_shares(texts: DataFrame, is_common: Callable[[Column], Column]) -> DataFrame:
+    """Add ``word_shares``, a map from the text's common words to their shares."""
+    common = F.sort_array(F.filter("words", is_common))
     starts = F.transform("present", lambda word: F.array_position("common", word))
     runs = (
         texts.withColumn("common", common)
@@ -232,7 +250,13 @@ def _with_word_shares(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     return runs.withColumn("word_shares", evaluated_once(F.map_from_arrays("present", shares)))
 
 
-def _with_distances(texts: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
+def _with_distances(
+    texts: DataFrame, references: Sequence[Reference], has_own: bool, limits: Limits
+) -> DataFrame:
+    def is_common(word: Column) -> Column:
+        is_shared = word.isin(*vocabulary)
+        return is_shared | F.array_contains("own.words", word) if has_own else is_shared
+
     def with_rest(shares: Column) -> Column:
         return F.array_append(shares, F.greatest(1 - _total(shares), F.lit(0.0)))
 
@@ -244,12 +268,14 @@ def _with_distances(texts: DataFrame, references: Sequence[Reference], limits: L
         return jensen_shannon_distance(with_rest(own), with_rest(reference.shares))
 
     known = columns.constant([asdict(reference) for reference in references], _REFERENCES)
+    if has_own:
+        known = F.concat(known, F.array_compact(F.array("own")))
     vocabulary = sorted({word for reference in references for word in reference.words})
     enough_chars = F.col("n_chars") >= limits.class_guard_chars
     enough_words = F.col("n_words") >= limits.word_guard_words
     overlaps = F.transform(known, lambda other: F.size(F.array_intersect(other.words, "present")))
     likeliest = F.filter(known, lambda _, i: F.col("overlaps")[i] == F.array_max("overlaps"))
-    counted = _with_word_shares(texts, vocabulary).withColumn("overlaps", overlaps)
+    counted = _with_word_shares(texts, is_common).withColumn("overlaps", overlaps)
     return counted.withColumns(
         {
             "class_distance": F.when(enough_chars, F.array_min(F.transform(known, by_classes))),
@@ -277,3 +303,23 @@ def _summed_shares(texts: DataFrame, common_words: int, limits: Limits) -> DataF
     most = max(common_words, len(CHARACTER_CLASSES))
     ranked = top_per_group(totals, ["lang", "is_class"], [F.desc("share"), "bin"], most, "rank")
     return ranked.where(F.col("is_class") | (F.col("rank") <= common_words))
+
+
+def _mean_shares(totals: DataFrame) -> DataFrame:
+    """One row per language: its ``weight``, and then the fields of its ``Reference``."""
+    is_class, weight = F.col("is_class"), F.col("weight")
+    classes = F.collect_list(F.when(is_class, F.struct("bin", "share")))
+    words = F.collect_list(F.when(~is_class, F.struct("rank", "bin", "share")))
+    gathered = totals.groupBy("lang").agg(
+        # A document's class shares add up to one unit, so their sum counts the documents.
+        F.sum(F.when(is_class, F.col("share"))).alias("weight"),
+        F.map_from_entries(classes).alias("by_class"),
+        F.sort_array(words).alias("by_rank"),
+    )
+    return gathered.select(
+        weight,
+        "lang",
+        F.array(*(F.col("by_class")[name] / weight for name in CHARACTER_CLASSES)).alias("classes"),
+        F.col("by_rank.bin").alias("words"),
+        F.transform("by_rank.share", lambda share: share / weight).alias("shares"),
+    )

@@ -75,7 +75,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and verdict, against references from the corpus itself."""
     docs = read_table(spark, data_dir)
-    verdicts = assess_quality(docs.select("doc_id", "text"), fit_references(docs))
+    verdicts = assess_quality(docs.select("doc_id", "text", "lang"), fit_references(docs))
     return verdicts.select("row.doc_id", *verdicts.columns[1:])
 
 

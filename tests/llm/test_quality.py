@@ -83,6 +83,15 @@ def test_junk_goes_and_prose_stays_even_if_junk_is_the_majority(spark):
     assert sorted(bag(kept, "doc_id", "kept")) == [(row[0], "kept") for row in CLEAN + mislabelled]
 
 
+def test_prose_stays_in_more_languages_than_go_to_every_task(spark, folder_with):
+    common = [(n, prose(n, 200), f"dialect {n // 2}") for n in range(2 * 256)]
+    rare = [(1000, prose(1, 2000, "bb"), "bb"), (1001, prose(2, 2000, "cc"), None)]
+    junk = [(1002, prose(3, 2000, "bb").upper(), "bb")]
+    verdicts = queries.quality_rules(spark, folder_with(common + rare + junk))
+    expected = [(row[0], row not in junk) for row in common + rare + junk]
+    assert sorted(bag(verdicts, "doc_id", "kept")) == expected
+
+
 def test_without_references_only_the_counts_decide(spark):
     docs = documents(spark, [(1, JUNK[0]), (2, None)])
     assert fit_references(docs) == []
