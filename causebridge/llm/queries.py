@@ -95,13 +95,11 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a uniform shuffle into shards of equally many rows."""
     content = columns.text().cast("binary")
-    summaries = read_table(spark, data_dir).select(
+    placed = assign_shards(read_table(spark, data_dir), SHARDS)
+    return placed.select("row.doc_id", "row.text", "shard", "slot").select(
         "doc_id",
         (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
-    )
-    return assign_shards(summaries, SHARDS).select(
-        "row.*",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from causebridge.llm.columns import constant, count_at_most
 from causebridge.llm.rows import lot_bucket, with_copy_numbers, with_running_sums
 from causebridge.llm.storage import stored
+from causebridge.operators.joins import lookup_join
 
 _PART_ROWS = 2**20
 _MIN_PARTS = 1024
@@ -28,13 +29,13 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     Shard sizes differ by one at most, the larger ones first. The result depends on the rows and the
     seed, not on their partitioning. Any columns and values will do: repeated rows each get a slot,
-    and with fewer rows than shards the last shards stay empty.
+    and with fewer rows than shards the last shards stay empty. ``rows`` is read more than once.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    numbered = with_copy_numbers(rows.select(F.struct("*").alias("row")))
+    numbered = _numbered(rows.select(F.struct("*").alias("row")))
     lot = F.xxhash64(F.lit(seed), F.to_json("row"), "copy")
-    dealt = stored(_dealt(numbered.select("row", lot.alias("lot")), shards, seed))
+    dealt = stored(_dealt(numbered.select("row", lot.alias("lot")), rows.count(), shards, seed))
     placed = with_running_sums(dealt, ["shard"], lot_bucket("lot"), ["lot"], {"place": F.lit(1)})
     return placed.select("row", "shard", (F.col("place") - 1).alias("slot"))
 
@@ -63,9 +64,20 @@ def communication_matrix(part_sizes: Sequence[int], shards: int, seed: int) -> n
     return matrix
 
 
-def _dealt(drawn: DataFrame, shards: int, seed: int) -> DataFrame:
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``with_copy_numbers``, but only rows whose hash repeats are shuffled and stored for it."""
+    marked = rows.withColumn("mark", F.xxhash64(F.to_json("row")))
+    repeats = stored(marked.groupBy("mark").count().where("count > 1").select("mark"))
+    single, repeated = (
+        lookup_join(marked, repeats, ["mark"], how).select("row")
+        for how in ("left_anti", "left_semi")
+    )
+    return single.withColumn("copy", F.lit(0).cast("long")).union(with_copy_numbers(repeated))
+
+
+def _dealt(drawn: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
     """The rows with their shards, and with new lots for the second permutation."""
-    wanted_parts = max(_MIN_PARTS, drawn.count() // _PART_ROWS)
+    wanted_parts = max(_MIN_PARTS, total // _PART_ROWS)
     parts = max(1, min(wanted_parts, _MAX_CELLS // shards))
     parted = drawn.withColumn("part", F.pmod("lot", F.lit(parts)).cast("int"))
     counts = dict(parted.groupBy("part").count().collect())

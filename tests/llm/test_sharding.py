@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter
 from math import comb
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -38,6 +39,12 @@ def test_odd_rows_each_get_a_slot_without_gaps(spark, folder_with):
     assert queries.sharding(spark, folder_with([])).count() == 0
 
 
+def test_the_query_shards_whole_documents(spark, folder_with):
+    with patch.object(queries, "assign_shards", wraps=assign_shards) as shuffling:
+        queries.sharding(spark, folder_with(odd_rows()))
+    assert bag(shuffling.call_args.args[0]) == Counter(odd_rows())
+
+
 def test_the_shuffle_forgets_the_order_and_depends_only_on_the_seed(spark):
     def places(partitions: int, seed: int) -> np.ndarray:
         placed = assign_shards(spark.range(0, 6000, 1, partitions), 3, seed)
