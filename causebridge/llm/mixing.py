@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from causebridge.functions.columns import evaluated_once
 from causebridge.llm import columns
-from causebridge.llm.rows import chosen_documents, lot_bucket, with_copy_numbers, with_running_sums
+from causebridge.llm.rows import lot_bucket, ordered_documents, with_copy_numbers, with_running_sums
 from causebridge.llm.storage import stored
 from causebridge.operators.skew import salted_join
 
@@ -37,8 +37,10 @@ class Mix:
     """What a mix takes.
 
     ``documents`` has one row per input row: ``doc_id, digest, source, size, source_size, target,
-    taken``. ``spans`` says what to read: block ``slot`` holds, from its word ``at`` on, the words
-    ``word_from`` up to ``word_to`` of ``doc_id, digest, source``, in that source's ``epoch``.
+    taken``, the ascending ``slots`` that hold its words, and as ``starts`` the ``slot, at`` where
+    each of its epochs begins. ``spans`` says what to read: block ``slot`` holds, from its word
+    ``at`` on, the words ``word_from`` up to ``word_to`` of ``doc_id, digest, source``, in that
+    source's ``epoch``.
     """
 
     documents: DataFrame
@@ -76,11 +78,17 @@ def mix_sources(
     spans = _block_spans(planned, block_words, seed).join(
         source_schedule(spark, blocks), ["number", "block"]
     )
-    taken = spans.groupBy("row").agg(F.sum(F.col("word_to") - F.col("word_from")).alias("taken"))
+    start = F.when(F.col("word_from") == 0, F.struct("slot", "at"))
+    taken = spans.groupBy("row").agg(
+        F.sum(F.col("word_to") - F.col("word_from")).alias("taken"),
+        F.sort_array(F.collect_set("slot")).alias("slots"),
+        F.sort_array(F.collect_list(start)).alias("starts"),
+    )
     documents = planned.join(taken, "row", "left").fillna({"taken": 0})
+    places = [F.coalesce(name, F.array()).alias(name) for name in ("slots", "starts")]
     document = ["doc_id", "digest", "source"]
     return Mix(
-        documents.select(*document, "size", "source_size", "target", "taken"),
+        documents.select(*document, "size", "source_size", "target", "taken", *places),
         spans.select("slot", "at", *document, "epoch", "word_from", "word_to"),
     )
 
@@ -89,11 +97,13 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs``, each as often as ``mix`` takes it, with all their columns.
 
     Texts stay whole: the one document at which a source's target ends counts if half is taken.
+    The rows are in the order in which the schedule begins them, so the sources are interleaved.
     """
     used = mix.documents.where(F.col("taken") > 0)
-    times = F.sum(F.round(F.col("taken") / F.col("size")).cast("long")).alias("times")
-    choice = stored(used.groupBy("doc_id", "digest", "source").agg(times))
-    return chosen_documents(docs, choice, also_by=["source"])
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    place = F.explode(F.slice("starts", 1, times)).alias("place")
+    choice = used.select("doc_id", "digest", "source", place)
+    return ordered_documents(docs, choice, also_by=["source"])
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:

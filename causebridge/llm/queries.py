@@ -87,9 +87,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mix takes from every document."""
+    """How many words the standard mix takes from every document, and in which slots."""
     documents = standard_mix(read_table(spark, data_dir)).documents
-    return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return documents.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,14 +56,25 @@ def chosen_documents(docs: DataFrame, choice: DataFrame, also_by: Sequence[str]
     ``choice`` names a row by ``doc_id``, ``digest`` and the columns ``also_by``; nulls match. Rows
     that agree in all of those are one document, and the same one of them stands for it in any run.
     """
-    key = F.struct(columns.doc_id(), columns.digest(), *also_by).alias("key")
-    rest = F.to_json(F.col("row").withField("text", F.col("row.text").isNull()))
-    distinct = first_per_group(docs.select(key, F.struct("*").alias("row")), ["key"], rest)
+    distinct = _distinct_documents(docs, also_by)
     named = choice.select(F.struct("doc_id", "digest", *also_by).alias("key"), "times")
     wanted = stored(named.where(F.col("times") > 0))
     return _repeated(distinct.join(wanted, "key"), _most_times(wanted)).select("row.*")
 
 
+def ordered_documents(docs: DataFrame, choice: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """As ``chosen_documents``, but one row for each of ``choice``, sorted by its ``place``."""
+    wanted = stored(choice.select(F.struct("doc_id", "digest", *also_by).alias("key"), "place"))
+    placed = _distinct_documents(docs, also_by).join(wanted, "key")
+    return placed.orderBy("place").select("row.*")
+
+
+def _distinct_documents(docs: DataFrame, also_by: Sequence[str]) -> DataFrame:
+    key = F.struct(columns.doc_id(), columns.digest(), *also_by).alias("key")
+    rest = F.to_json(F.col("row").withField("text", F.col("row.text").isNull()))
+    return first_per_group(docs.select(key, F.struct("*").alias("row")), ["key"], rest)
+
+
 def _most_times(rows: DataFrame) -> int:
     return rows.agg(F.max("times")).first()[0] or 0
 

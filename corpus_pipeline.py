@@ -39,7 +39,7 @@ def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document never, once or twice, so that the sources meet their target weights."""
+    """Each document never, once or twice, in an order that keeps the sources at their weights."""
     return mixed_documents(docs, standard_mix(docs))
 
 

@@ -75,7 +75,8 @@ def words(text: str | None, lower: bool = False) -> list[str]:
 
 
 def bag(df, *names: str) -> Counter:
-    return Counter(map(tuple, (df.select(*names) if names else df).collect()))
+    rows = (df.select(*names) if names else df).collect()
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows)
 
 
 def stated(name: str, documents: pa.Table) -> Counter:

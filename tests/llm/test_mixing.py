@@ -103,3 +103,24 @@ def test_mixed_documents_are_whole_rows_as_often_as_they_are_taken(spark):
     mixed = mixed_documents(docs, mix)
     assert mixed.columns == docs.columns
     assert bag(mixed, "doc_id", "source", "copy") == expected
+
+
+def test_mixed_documents_come_in_the_order_of_the_schedule(spark):
+    docs = documents(spark, corpus() + corpus()[:9])
+    mix = mix_sources(docs, {"hot": 2, "small": 1, None: 1}, 1.5, block_words=16)
+    sizes, taken = {row[0]: len(words(row[1])) for row in corpus()}, defaultdict(list)
+    for span in sorted(mix.spans.collect()):
+        if span.word_from == 0:
+            taken[span.source].append([span.slot, span.at, span.doc_id, 0])
+        taken[span.source][-1][3] = span.word_to
+    uses = sorted(use for own in taken.values() for use in own)
+    expected = [doc_id for _, _, doc_id, count in uses if 2 * count >= sizes[doc_id]]
+    assert [row.doc_id for row in mixed_documents(docs, mix).collect()] == expected
+
+
+def test_the_query_lists_the_slots_of_each_document(spark, folder_with):
+    folder, expected = folder_with(corpus()), {row[0]: set() for row in corpus()}
+    for span in queries.standard_mix(queries.read_table(spark, folder)).spans.collect():
+        expected[span.doc_id].add(span.slot)
+    found = {row.doc_id: row.slots for row in queries.source_mixing(spark, folder).collect()}
+    assert found == {doc_id: sorted(slots) for doc_id, slots in expected.items()}
