@@ -13,9 +13,11 @@ Shingles are compared as 64-bit hashes; two texts of n shingles meet a collision
 of about n * n / 2**64.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from functools import partial
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +65,7 @@ DEFAULT_SIMILARITY = Similarity()
 
 @keeps_only_its_result
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, count_links: bool = False
 ) -> DataFrame:
     """One row per input row: ``doc_id, digest, n_shingles, component_id, is_first``.
 
@@ -71,6 +73,8 @@ def near_duplicate_groups(
     with that id per component. A-Z are lower-cased. A text with too few words has one shingle; a
     null or blank one has none and links with nothing. A null id loses to any other. Repeated rows
     link like any copies; no rows in, no rows out.
+
+    ``count_links`` adds the ``n_links`` of ``link_counts``, for which every link must be found.
     """
     search = _Search(docs, similarity)
     components = connected_components(search.links_within_blocks(search.members, spanning=True))
@@ -87,13 +91,16 @@ def near_duplicate_groups(
     firsts = distinct.groupBy("component").agg(
         first.first_id.alias("component_id"), first.node.alias("first_row")
     )
-    verdicts = salted_join(distinct.select("digest", "component"), firsts, ["component"])
+    counts = ["n_links"] if count_links else []
+    texts = search.with_link_counts(distinct) if count_links else distinct
+    verdicts = salted_join(texts.select("digest", "component", *counts), firsts, ["component"])
     return salted_join(search.profiles, verdicts, ["digest"], "left", sizes=distinct).select(
         "doc_id",
         "digest",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("first_row", "row") == F.col("row")).alias("is_first"),
+        *(F.zeroifnull(name).alias(name) for name in counts),
     )
 
 
@@ -114,20 +121,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY)
 
 @keeps_only_its_result
 def link_counts(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """One row per input row: ``doc_id, text_id, n_links``, at the cost of ``similar_pairs``.
+    """One row per input row: ``doc_id, text_id, n_links``, by the search of ``similar_pairs``.
 
     ``text_id`` is the id by which those pairs name the row's text. ``n_links`` counts the other
     rows that it links to; copies are counted without being paired. A null or blank text keeps its
     own id and has no link. No rows in, no rows out.
     """
     search = _Search(docs, similarity)
-    links = stored(search.all_links())
-    ends = links.toDF("node", "other").unionByName(links.toDF("other", "node"))
-    copies = search.distinct.select(F.col("node").alias("other"), "rows")
-    reached = salted_join(ends, copies, ["other"]).groupBy("node").agg(F.sum("rows").alias("near"))
-    texts = search.distinct.join(reached, "node", "left").select(
-        "digest", "first_id", (F.col("rows") - 1 + F.zeroifnull("near")).alias("n_links")
-    )
+    texts = search.with_link_counts(search.distinct).select("digest", "first_id", "n_links")
     return salted_join(search.profiles, texts, ["digest"], "left", sizes=search.distinct).select(
         "doc_id",
         F.coalesce("first_id", "doc_id").alias("text_id"),
@@ -163,6 +164,29 @@ class _Search:
         links = self.links_within_blocks(small, spanning=False)
         return links.union(self.links_between_blocks(unconnected, spanning=False)).distinct()
 
+    def with_link_counts(self, distinct: DataFrame) -> DataFrame:
+        """Add ``n_links`` to the distinct texts. Tiles count their links, so no pair is listed."""
+        small, large = (self.members.where(test) for test in ("blocks = 1", "blocks > 1"))
+        only = F.lit(0).cast("long")
+        meetings = small.withColumns({"block": only, "partner": only, "is_partner": F.lit(False)})
+        meetings = meetings.select(*_TILE, "is_partner", "node")
+        if not large.isEmpty():
+            between = self._meetings_of_blocks(large.withColumn("component", F.col("node")))
+            meetings = meetings.union(between.select(meetings.columns))
+        homes = F.collect_list(F.struct("leader", "reach")).alias("homes")
+        texts = self.texts.join(self.members.groupBy("node").agg(homes), "node")
+        texts = texts.join(self.distinct.select("node", "rows"), "node")
+        tiles = salted_join(meetings, texts, ["node"]).repartition(*_TILE)
+        similarity = self.similarity
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _count_tiles(batches, similarity)
+
+        found = stored(tiles.sortWithinPartitions(*_TILE).mapInArrow(count, "node long, near long"))
+        reached = found.groupBy("node").agg(F.sum("near").alias("near"))
+        n_links = F.col("rows") - 1 + F.zeroifnull("near")
+        return distinct.join(reached, "node", "left").withColumn("n_links", n_links).drop("near")
+
     def links_within_blocks(self, members: DataFrame, spanning: bool) -> DataFrame:
         """The links ``a, b`` between nodes that are dealt into one block."""
         first, second = (_dealt_block(draw) for draw in (1, 2))
@@ -175,6 +199,9 @@ class _Search:
 
     def links_between_blocks(self, members: DataFrame, spanning: bool) -> DataFrame:
         """The links ``a, b`` between the ``component`` values within whole neighbourhoods."""
+        return self._links(self._meetings_of_blocks(members), spanning)
+
+    def _meetings_of_blocks(self, members: DataFrame) -> DataFrame:
         placed = stored(self._sorted_into_blocks(members))
         pairs = stored(_block_pairs(placed, self.similarity.percent))
         ends = F.explode(F.array_distinct(F.array("block", "partner"))).alias("own")
@@ -182,7 +209,7 @@ class _Search:
         residents = placed.select("leader", F.col("block").alias("own"), "node", "component")
         meetings = salted_join(visits, residents, ["leader", "own"])
         is_partner = F.col("own") != F.col("block")
-        return self._links(stored(meetings.withColumn("is_partner", is_partner)), spanning)
+        return stored(meetings.withColumn("is_partner", is_partner))
 
     def _links(self, meetings: DataFrame, spanning: bool) -> DataFrame:
         meetings = meetings.select(*_TILE, "is_partner", "component", "node")
@@ -336,20 +363,70 @@ def _block_pairs(placed: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _search_tiles(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity, spanning: bool
-) -> Iterator[Link]:
-    """Traverse each tile, a block or a pair of blocks whose rows arrive together."""
+def _tiles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, *names: str
+) -> Iterator[tuple]:
+    """Each tile, a block or a pair of blocks whose rows arrive together.
+
+    It is given as its leader, its shingle sets, and the values of the columns ``names``.
+    """
 
     def rows() -> Iterator[tuple]:
         for batch in slices(batches):
             tiles = zip(*(batch[name].to_pylist() for name in _TILE))
-            sides, labels = batch["is_partner"].to_pylist(), batch["component"].to_pylist()
             sets = shingle_sets(batch["text"], similarity.shingle_words)
-            yield from zip(tiles, sides, labels, sets)
+            yield from zip(tiles, sets, *(batch[name].to_pylist() for name in names))
 
-    for _, tile in groupby(rows(), lambda row: row[0]):
-        _, sides, labels, sets = zip(*tile)
-        leaves = list(zip(sides, leaves_of(sets, labels)))
-        trees = [build_tree([leaf for at, leaf in leaves if at == side]) for side in set(sides)]
-        yield from find_links(trees[0], trees[-1], similarity.percent, spanning)
+    for (leader, *_), tile in groupby(rows(), lambda row: row[0]):
+        _, *values = zip(*tile)
+        yield leader, *values
+
+
+def _traverse(
+    sets: Sequence[np.ndarray],
+    sides: Sequence[bool],
+    labels: Sequence[int],
+    percent: int,
+    spanning: bool,
+) -> Iterator[Link]:
+    leaves = list(zip(sides, leaves_of(sets, labels)))
+    trees = [build_tree([leaf for at, leaf in leaves if at == side]) for side in set(sides)]
+    return find_links(trees[0], trees[-1], percent, spanning)
+
+
+def _search_tiles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, spanning: bool
+) -> Iterator[Link]:
+    for _, sets, sides, labels in _tiles(batches, similarity, "is_partner", "component"):
+        yield from _traverse(sets, sides, labels, similarity.percent, spanning)
+
+
+def _count_tiles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """Per tile and ``node``, how many rows of other texts are ``near`` it.
+
+    Two texts can meet in several neighbourhoods. Their link counts in that with the smallest leader
+    among those where both reaches allow it, since there their pair of blocks is never pruned.
+    """
+    percent = similarity.percent
+    tiles = _tiles(batches, similarity, "is_partner", "node", "rows", "homes")
+    for leader, sets, sides, nodes, copies, homes in tiles:
+        links = _traverse(sets, sides, range(len(sets)), percent, spanning=False)
+        a, b = np.fromiter(chain.from_iterable(links), np.int64).reshape(-1, 2).T
+        sizes = np.array([len(one) for one in sets])
+        reaches = defaultdict(partial(np.zeros_like, sizes))
+        for text, own in enumerate(homes):
+            for home in own:
+                if home["leader"] <= leader:
+                    reaches[home["leader"]][text] = home["reach"]
+        for other, reach in reaches.items():
+            overlap = np.minimum(reach[a], reach[b])
+            allowed = (100 + percent) * overlap >= percent * (sizes[a] + sizes[b])
+            counts_here = allowed if other == leader else ~allowed
+            a, b = a[counts_here], b[counts_here]
+        if len(a):
+            near, weights = np.zeros_like(sizes), np.array(copies)
+            np.add.at(near, a, weights[b])
+            np.add.at(near, b, weights[a])
+            yield pa.record_batch([np.array(nodes), near], names=["node", "near"])

@@ -108,6 +108,6 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the smallest id among the near duplicates that it is connected to."""
-    groups = near_duplicate_groups(read_table(spark, data_dir))
-    return groups.select("doc_id", "n_shingles", "component_id")
+    """Every document with the smallest id that it is connected to, and its number of links."""
+    groups = near_duplicate_groups(read_table(spark, data_dir), count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")

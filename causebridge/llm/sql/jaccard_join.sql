@@ -18,11 +18,14 @@ WITH RECURSIVE tokens AS (
 ), links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.line = a JOIN sizes y ON y.line = b
     WHERE 100 * common >= 80 * (x.size + y.size - common)
+), degrees AS (
+    SELECT a AS line, count(*) AS n_links FROM links WHERE a <> b GROUP BY a
 ), reached(line, doc_id) AS (
     SELECT line, doc_id FROM worded
     UNION SELECT b, doc_id FROM reached JOIN links ON a = line
 )
 SELECT any_value(w.doc_id) AS doc_id, coalesce(any_value(size), 0) AS n_shingles,
-    min(r.doc_id) AS component_id
+    min(r.doc_id) AS component_id, coalesce(any_value(n_links), 0) AS n_links
 FROM worded w JOIN reached r USING (line) LEFT JOIN sizes USING (line)
+    LEFT JOIN degrees USING (line)
 GROUP BY line

@@ -124,13 +124,20 @@ def test_link_counts_include_copies_and_name_each_text_by_its_smallest_id(spark)
     assert bag(link_counts(documents(spark, rows))) == expected
 
 
+def test_each_link_counts_once_however_many_blocks_hold_it(spark):
+    sets = [(number, shingles(text)) for number, text in families()]
+    expected = Counter((n, sum(linked(own, other) for _, other in sets) - 1) for n, own in sets)
+    groups = near_duplicate_groups(documents(spark, families()), TINY_BLOCKS, count_links=True)
+    assert bag(groups, "doc_id", "n_links") == expected
+
+
 def test_odd_rows_and_the_exact_threshold(spark, folder_with):
     tokens = [f"w{n}" for n in range(104)]
     borderline = [(20, " ".join(tokens)), (21, " ".join(tokens[:84])), (22, " ".join(tokens[21:]))]
     rows = odd_rows() + borderline
     groups = bag(queries.jaccard_join(spark, folder_with(rows)))
     assert groups == stated("jaccard_join", table(rows))
-    assert {(21, 80, 20), (22, 79, 22), (2, 0, 2)} <= groups.keys()
+    assert {(21, 80, 20, 1), (22, 79, 22, 0), (2, 0, 2, 0)} <= groups.keys()
 
 
 def test_the_sample_corpus_matches_the_sql(spark, data_root):
