@@ -14,12 +14,12 @@ def with_row_ids(df: DataFrame, id_col: str) -> DataFrame:
     return materialize(df.withColumn(id_col, F.monotonically_increasing_id()))
 
 
-def spread(df: DataFrame, id_col: str) -> DataFrame:
-    """Partition by id over all cores.
+def spread(df: DataFrame, id_col: str, at_least: int = 1) -> DataFrame:
+    """Partition by id over all cores, into ``at_least`` so many partitions.
 
     Adaptive execution sizes partitions by bytes, which says little about the work of exploding
     them. Aggregates and windows on the same id then need no further shuffle.
     """
     spark = df.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(partitions, spark.sparkContext.defaultParallelism), id_col)
+    return df.repartition(max(partitions, spark.sparkContext.defaultParallelism, at_least), id_col)

@@ -7,10 +7,16 @@ however few they are among all. Three steps follow, each an aggregate over those
 2. Least squares, with weights between 0 and 1, explains each line by its possible parts.
 3. The parts with a weight near 1 are added up on every form, and the line is a subtotal if that
    sum usually agrees with it.
+
+Meetings far outnumber records, so they are not shuffled or stored. Forms are dealt into blocks of
+a steady size, and each step adds up a block's meetings in the task that finds them.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +27,7 @@ from causebridge.functions.columns import sums
 from causebridge.functions.lines import has_key
 from causebridge.operators.fanout import spread
 from causebridge.operators.joins import lookup_join
-from causebridge.operators.keys import with_cached_key
+from causebridge.operators.keys import label_keys, with_cached_key
 from causebridge.operators.ordering import first_per_group
 from causebridge.schema import COUNT, FORM, KEY
 from causebridge.session import ship_with_tasks
@@ -40,10 +46,63 @@ MIN_AGREEMENT = 0.6
 # Fractions become whole multiples of this, so that their sums are exact in any order.
 _SCALE = 256
 _PAIR = ["whole", "part"]
+# These two bound a task's memory and change no result.
+_BLOCK_MEETINGS = 10_000_000
+_DENSE_PARTS = 96
 
 ship_with_tasks(__name__)
 
 
+class _Sightings(NamedTuple):
+    """One line's ``totals`` on some forms, and the ``counts`` of its ``parts`` on them.
+
+    ``rows`` ascends. With ``columns``, it gives each count's place in ``totals`` and ``parts``.
+    """
+
+    totals: np.ndarray
+    parts: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
+
+
+_Measure = Callable[[_Sightings], np.ndarray]
+
+
+@dataclass(frozen=True)
+class _Evidence:
+    """``forms`` in ``blocks``, the ``pairs`` that meet in each, and the widest forms' meetings."""
+
+    forms: DataFrame
+    blocks: int
+    pairs: DataFrame
+    wide_meetings: DataFrame
+
+    def about(self, pairs: DataFrame) -> "_Evidence":
+        """The evidence on just these pairs."""
+        kept = lookup_join(self.pairs.select("block", *_PAIR), pairs, _PAIR, "left_semi")
+        wide = lookup_join(self.wide_meetings, pairs, _PAIR, "left_semi")
+        return replace(self, pairs=materialize(kept), wide_meetings=materialize(wide))
+
+    def measured(self, measure: _Measure, *names: str) -> DataFrame:
+        """Partial sums per ``whole``; ``measure`` gives a row of integers for each of ``names``."""
+        names = ("whole", *names)
+        schema = ", ".join(f"{name} long" for name in names)
+
+        def in_block(forms: pa.Table, pairs: pa.Table) -> pa.Table:
+            return _measured(_block_sightings(forms, pairs), measure, names)
+
+        def on_wide_forms(meetings: pa.Table) -> pa.Table:
+            return _measured([_listed_sightings(meetings)], measure, names)
+
+        forms, pairs = (
+            spread(rows, "block", self.blocks).groupBy("block")
+            for rows in (self.forms.drop(FORM), self.pairs)
+        )
+        wide = self.wide_meetings.groupBy("whole").applyInArrow(on_wide_forms, schema)
+        return forms.cogroup(pairs).applyInArrow(in_block, schema).union(wide)
+
+
 def infer_form_structure(records: DataFrame) -> DataFrame:
     """One row per key and subtotal that includes it; ``part_of`` is null if none does.
 
@@ -51,18 +110,16 @@ def infer_form_structure(records: DataFrame) -> DataFrame:
     for one on too few ``forms``. ``es_total`` and ``grupo`` draft a line's dictionary entry.
     ``agreement`` is the share of forms on which the subtotal matches the sum of its parts.
     """
-    on_forms = with_cached_key(records.where(F.col(FORM).isNotNull() & (F.col(COUNT) > 0)))
-    largest = F.max(COUNT).alias("count")
-    cells = materialize(on_forms.where(has_key()).groupBy(FORM, KEY).agg(largest))
-    lines = materialize(
-        cells.groupBy(KEY, F.xxhash64(KEY).alias("line"))
-        .agg(F.count("*").alias("forms"))
-        .withColumn("judged", F.col("forms") >= MIN_FORMS)
-    )
+    on_forms = records.where(F.col(FORM).isNotNull() & (F.col(COUNT) > 0))
+    line, largest = F.xxhash64(KEY).alias("line"), F.max(COUNT).alias("count")
+    cells = materialize(with_cached_key(on_forms).where(has_key()).groupBy(FORM, line).agg(largest))
+    names = label_keys(on_forms).where(has_key()).select(KEY, line).distinct()
+    sizes = cells.groupBy("line").agg(F.count("*").alias("forms"))
+    lines = materialize(names.join(sizes, "line").withColumn("judged", F.col("forms") >= MIN_FORMS))
     usage = lines.where("judged").select("line", "forms")
-    sightings = materialize(_with_possible_parts(cells, usage))
-    parts = materialize(_fitted_parts(sightings))
-    subtotals = materialize(parts.join(_agreements(sightings, parts, usage), "whole"))
+    evidence = _with_possible_parts(cells, usage)
+    parts = materialize(_fitted_parts(evidence))
+    subtotals = materialize(parts.join(_agreements(evidence, parts, usage), "whole"))
 
     def name_of(column: str, name: str) -> DataFrame:
         return lines.where("judged").select("line", KEY).toDF(column, name)
@@ -74,44 +131,40 @@ def infer_form_structure(records: DataFrame) -> DataFrame:
     return described.select(KEY, "forms", "judged", is_total, "grupo", "part_of", "agreement")
 
 
-def _with_possible_parts(cells: DataFrame, usage: DataFrame) -> DataFrame:
-    """One row per line on a form, with the ``cells`` of the lines there that could be its parts.
+def _with_possible_parts(cells: DataFrame, usage: DataFrame) -> _Evidence:
+    """The evidence on each line and those that could be its parts.
 
     A placeholder id can put every line there is on one form. But a pair that meets often enough
     also meets outside the widest forms, so those are only searched for pairs seen elsewhere.
     """
-    hashed = cells.select(FORM, F.xxhash64(KEY).alias("line"), "count")
-    known = lookup_join(hashed, usage, ["line"], "left_semi")
-    is_wide = F.col(FORM).isin(_widest_forms(cells, MIN_EVIDENCE - 1))
-    meetings = _meetings(known.where(~is_wide))
-    seen = materialize(_tallied(meetings))
-    wide_meetings = _meetings_of(seen.select(*_PAIR), materialize(known.where(is_wide)))
+    widths = materialize(cells.groupBy(FORM).agg(F.count("*").alias("lines")))
+    widest = widths.orderBy(F.desc("lines"), FORM).take(MIN_EVIDENCE - 1)
+    is_wide = F.col(FORM).isin([row[FORM] for row in widest])
+    (meetings,) = widths.where(~is_wide).agg(F.sum(F.pow("lines", 2))).first()
+    blocks = math.ceil((meetings or 1) / _BLOCK_MEETINGS)
+
+    known = lookup_join(cells, usage, ["line"], "left_semi")
+    gathered = F.collect_list(F.struct("line", "count")).alias("cells")
+    forms = spread(known.where(~is_wide), FORM, blocks).groupBy(FORM).agg(gathered)
+    forms = materialize(forms.withColumn("block", F.pmod(F.xxhash64(FORM), F.lit(blocks))))
+    seen = materialize(_tallied(_meetings(spread(forms, "block", blocks)), "block"))
+    tallies = materialize(seen.groupBy(*_PAIR).agg(*sums("met", "over")))
+    wide_meetings = _meetings_of(tallies.select(*_PAIR), materialize(known.where(is_wide)))
 
     met = F.col("met")
     possible = (
-        seen.union(_tallied(wide_meetings))
+        tallies.union(_tallied(wide_meetings))
         .groupBy(*_PAIR)
         .agg(*sums("met", "over"))
         .where((met >= MIN_EVIDENCE) & (F.col("over") <= MAX_EXCESS_RATE * met))
     )
-    everywhere = meetings.unionByName(wide_meetings)
-    candidates = lookup_join(everywhere, materialize(possible.select(*_PAIR)), _PAIR, "left_semi")
-    parts = F.collect_list(F.struct("part", "count")).alias("cells")
-    gathered = candidates.repartition(FORM, "whole").groupBy(FORM, "whole", "total").agg(parts)
-    return gathered.drop(FORM)
-
+    return _Evidence(forms, blocks, seen, wide_meetings).about(materialize(possible.select(*_PAIR)))
 
-def _widest_forms(cells: DataFrame, count: int) -> list[int]:
-    widths = cells.groupBy(FORM).agg(F.count("*").alias("lines"))
-    return [row[FORM] for row in widths.orderBy(F.desc("lines"), FORM).take(count)]
 
-
-def _meetings(cells: DataFrame) -> DataFrame:
+def _meetings(forms: DataFrame) -> DataFrame:
     """Any two lines of a form: ``whole`` with its ``total``, ``part`` with its ``count``."""
-    gathered = F.collect_list(F.struct("line", "count")).alias("cells")
-    forms = materialize(spread(cells, FORM).groupBy(FORM).agg(gathered))
-    wholes = forms.select(FORM, "cells", F.inline("cells").alias("whole", "total"))
-    pairs = wholes.select(FORM, "whole", "total", F.inline("cells").alias("part", "count"))
+    wholes = forms.select("block", "cells", F.inline("cells").alias("whole", "total"))
+    pairs = wholes.select("block", "whole", "total", F.inline("cells").alias("part", "count"))
     return pairs.where(F.col("whole") != F.col("part"))
 
 
@@ -122,76 +175,172 @@ def _meetings_of(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     return materialize(lookup_join(on_forms, parts, [FORM, "part"], "inner"))
 
 
-def _tallied(meetings: DataFrame) -> DataFrame:
+def _tallied(meetings: DataFrame, *by: str) -> DataFrame:
     """How often each pair ``met``, and how often the part was ``over`` the whole."""
     over = F.count_if(F.col("count") > F.col("total"))
-    return meetings.groupBy(*_PAIR).agg(F.count("*").alias("met"), over.alias("over"))
-
-
-def _fitted_parts(sightings: DataFrame) -> DataFrame:
-    partial = sightings.sortWithinPartitions("whole").mapInArrow(
-        _moments, "whole long, a long, b long, product long, target long"
-    )
-    equations = partial.groupBy("whole", "a", "b").agg(*sums("product", "target"))
-    return equations.groupBy("whole").applyInArrow(_solve, "whole long, part long")
-
-
-def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero normal equations, on fractions of the whole so that no large form dominates."""
-    for batch in batches:
-        wholes = batch["whole"].to_numpy()
-        changes = np.flatnonzero(wholes[1:] != wholes[:-1]) + 1
-        for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
-            rows = batch[start:stop]
-            parts, counts = (field.to_numpy() for field in rows["cells"].flatten().flatten())
-            names, columns = np.unique(parts, return_inverse=True)
-            forms = np.repeat(np.arange(len(rows)), rows["cells"].value_lengths())
-            table = np.zeros((len(rows), len(names)))
-            fractions = np.minimum(counts / rows["total"].to_numpy()[forms], 2)
-            table[forms, columns] = np.rint(fractions * _SCALE)
-            products = (table.T @ table).astype(np.int64)
-            a, b = products.nonzero()
-            targets = (a == b) * table.sum(axis=0).astype(np.int64)[a] * _SCALE
-            values = [np.full(len(a), wholes[start]), names[a], names[b], products[a, b], targets]
-            yield pa.record_batch(values, ["whole", "a", "b", "product", "target"])
+    return meetings.groupBy(*by, *_PAIR).agg(F.count("*").alias("met"), over.alias("over"))
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position in these runs, the number of its run and the position itself."""
+    runs = np.arange(len(starts)).repeat(lengths)
+    return runs, np.arange(len(runs)) + (starts + lengths - lengths.cumsum()).repeat(lengths)
+
+
+def _block_sightings(forms: pa.Table, pairs: pa.Table) -> Iterator[tuple[int, _Sightings]]:
+    """Each whole of ``pairs`` with its sightings on ``forms``."""
+    if not len(pairs):
+        return
+    cells = forms["cells"].combine_chunks()
+    hashes, counts = (field.to_numpy(zero_copy_only=False) for field in cells.flatten().flatten())
+    widths = cells.value_lengths().to_numpy()
+    form_starts, form_of = widths.cumsum() - widths, np.arange(len(widths)).repeat(widths)
+    names, lines, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+    by_line, line_ends = np.argsort(lines, kind="stable"), uses.cumsum()
+
+    pairs = pairs.sort_by("whole")
+    wholes, parts = (np.searchsorted(names, pairs[name].to_numpy()) for name in _PAIR)
+    column_of = np.full(len(names), -1)
+    for start, stop in pairwise([*np.unique(wholes, return_index=True)[1], len(wholes)]):
+        whole, own_parts = wholes[start], parts[start:stop]
+        own = by_line[line_ends[whole] - uses[whole] : line_ends[whole]]
+        rows, beside = _runs(form_starts[form_of[own]], widths[form_of[own]])
+        column_of[own_parts] = np.arange(len(own_parts))
+        columns = column_of[lines[beside]]
+        column_of[own_parts] = -1
+        (kept,) = (columns >= 0).nonzero()
+        found = rows[kept], columns[kept], counts[beside[kept]]
+        yield names[whole], _Sightings(counts[own], names[own_parts], *found)
+
+
+def _listed_sightings(meetings: pa.Table) -> tuple[int, _Sightings]:
+    """The one whole of these meetings, with its sightings."""
+    listed = meetings.sort_by(FORM).select([FORM, "whole", "total", "part", "count"])
+    forms, wholes, totals, parts, counts = (column.to_numpy() for column in listed)
+    _, firsts, rows = np.unique(forms, return_index=True, return_inverse=True)
+    names, columns = np.unique(parts, return_inverse=True)
+    return wholes[0], _Sightings(totals[firsts], names, rows, columns, counts)
+
+
+def _measured(
+    sightings: Iterable[tuple[int, _Sightings]], measure: _Measure, names: tuple[str, ...]
+) -> pa.Table:
+    found = {whole: measure(seen) for whole, seen in sightings}
+    wholes = np.fromiter(found, np.int64).repeat([values.shape[1] for values in found.values()])
+    nothing = np.empty((len(names) - 1, 0), np.int64)
+    return pa.table([wholes, *np.hstack([nothing, *found.values()])], names)
+
+
+def _fitted_parts(evidence: _Evidence) -> DataFrame:
+    partial = evidence.measured(_moments, "a", "b", "product", "target")
+    # A block's sums are already combined, so combining them before the shuffle would only spill.
+    terms = partial.repartition(evidence.blocks, "whole", "a", "b")
+    equations = terms.groupBy("whole", "a", "b").agg(*sums("product", "target"))
+    per_line = spread(equations, "whole", evidence.blocks).groupBy("whole")
+    return per_line.applyInArrow(_solve, "whole long, part long")
+
+
+def _moments(seen: _Sightings) -> np.ndarray:
+    """The non-zero normal equations, on fractions of the whole so that no large form dominates.
+
+    They are symmetric, so only those with ``a <= b`` are given.
+    """
+    fractions = np.rint(np.minimum(seen.counts / seen.totals[seen.rows], 2) * _SCALE)
+    size = len(seen.parts)
+    commonest_first = np.argsort(-np.bincount(seen.columns, minlength=size))
+    names, ranks = seen.parts[commonest_first], commonest_first.argsort()[seen.columns]
+    a, b, products = _common_products(seen.rows, ranks, fractions)
+    if size > _DENSE_PARTS:
+        rare = _rare_products(seen.rows, ranks, fractions)
+        a, b, products = map(np.concatenate, zip((a, b, products), rare))
+    targets = (a == b) * np.bincount(ranks, fractions, size).astype(np.int64)[a] * _SCALE
+    a, b = names[a], names[b]
+    return np.array([np.minimum(a, b), np.maximum(a, b), products.astype(np.int64), targets])
+
+
+def _common_products(rows: np.ndarray, ranks: np.ndarray, values: np.ndarray) -> tuple:
+    """The sums of products among the commonest parts, from a table with a column for each."""
+    width = min(ranks.max() + 1, _DENSE_PARTS)
+    table = np.zeros((rows[-1] + 1, width + 1))
+    table[rows, np.minimum(ranks, width)] = values
+    products = (table.T @ table)[:width, :width]
+    a, b = products.nonzero()
+    a, b = a[a <= b], b[a <= b]
+    return a, b, products[a, b]
+
+
+def _rare_products(rows: np.ndarray, ranks: np.ndarray, values: np.ndarray) -> tuple:
+    """The sums of products with any other part, from just the forms that have it."""
+    size, widths = ranks.max() + 1, np.bincount(rows)
+    (rare,) = (ranks >= _DENSE_PARTS).nonzero()
+    runs, beside = _runs((widths.cumsum() - widths)[rows[rare]], widths[rows[rare]])
+    own = rare[runs]
+    a, b, products = ranks[beside], ranks[own], values[beside] * values[own]
+    kept = (a <= b) & (products > 0)
+    pairs, places = np.unique((a * size + b)[kept], return_inverse=True)
+    return *np.divmod(pairs, size), np.bincount(places, products[kept])
 
 
 def _solve(equations: pa.Table) -> pa.Table:
     """Bounded least squares for one line, by coordinate descent on its sparse equations."""
-    whole, a, b, products, targets = (
-        column.to_numpy() for column in equations.sort_by([("a", "ascending"), ("b", "ascending")])
-    )
-    names, starts = np.unique(a, return_index=True)
-    columns, diagonal = np.searchsorted(names, b), np.flatnonzero(a == b)
-    rows = [slice(*ends) for ends in pairwise([*starts, len(a)])]
+    whole, a, b, products, targets = (column.to_numpy() for column in equations)
+    products, targets = products.astype(float), targets.astype(float)
+    mixed, diagonal = a != b, np.flatnonzero(a == b)
+    diagonal = diagonal[a[diagonal].argsort()]
+    names, squares, targets = a[diagonal], products[diagonal], targets[diagonal]
+    a, b = np.searchsorted(names, a), np.searchsorted(names, b)
+    rows, columns = np.append(a, b[mixed]), np.append(b, a[mixed])
+    order = np.argsort(rows * len(names) + columns)
+    columns, products = columns[order], np.append(products, products[mixed])[order]
+    widths = np.bincount(rows)
+    starts = widths.cumsum() - widths
+    steps = []
+    for wave in _waves(np.argsort(-targets, kind="stable"), np.split(columns, starts[1:])):
+        _, terms = _runs(starts[wave], widths[wave])
+        i, firsts = (wave, widths[wave].cumsum() - widths[wave]) if wave[1:] else (wave[0], None)
+        steps.append((i, products[terms], columns[terms], firsts, targets[i], squares[i]))
     weights, before = np.zeros(len(names)), np.ones(len(names))
     while np.abs(weights - before).max() > 1e-3:
         before = weights.copy()
-        for i in np.argsort(-targets[diagonal], kind="stable"):
-            explained = products[rows[i]] @ weights[columns[rows[i]]]
-            step = (targets[diagonal[i]] - explained) / products[diagonal[i]]
-            weights[i] = min(1, max(0, weights[i] + step))
+        for i, factors, others, firsts, target, square in steps:
+            if firsts is None:
+                weight = weights[i] + (target - factors.dot(weights[others])) / square
+                weights[i] = min(1.0, max(0.0, weight))
+            else:
+                explained = np.add.reduceat(factors * weights[others], firsts)
+                weights[i] = (weights[i] + (target - explained) / square).clip(0.0, 1.0)
     parts = names[weights > 0.5]
     return pa.table({"whole": whole[: len(parts)], "part": parts})
 
 
-def _agreements(sightings: DataFrame, parts: DataFrame, usage: DataFrame) -> DataFrame:
+def _waves(order: np.ndarray, neighbours: list[np.ndarray]) -> list[list[int]]:
+    """Sets of parts that never meet, so that stepping them together equals going in ``order``."""
+    waves, numbers = {}, np.zeros(len(order), np.int64)
+    for part in order.tolist():
+        numbers[part] = numbers[neighbours[part]].max() + 1
+        waves.setdefault(numbers[part], []).append(part)
+    return list(waves.values())
+
+
+def _agreeing(seen: _Sightings) -> np.ndarray:
+    """On how many forms the parts add up to the whole, and on how many of those several do."""
+    added = np.bincount(seen.rows, seen.counts, len(seen.totals))
+    agrees = np.abs(added - seen.totals) <= SUM_TOLERANCE * seen.totals
+    several = np.bincount(seen.rows, minlength=len(seen.totals)) > 1
+    return np.array([[agrees.sum()], [(agrees & several).sum()]])
+
+
+def _agreements(evidence: _Evidence, parts: DataFrame, usage: DataFrame) -> DataFrame:
     """The lines that several parts really add up to, with the share of forms on which they do."""
-    lists = parts.groupBy("whole").agg(F.collect_list("part").alias("parts"))
-    present = F.filter("cells", lambda cell: F.array_contains("parts", cell.part))
-    added = F.aggregate("present", F.lit(0.0), lambda so_far, cell: so_far + cell["count"])
-    agrees = F.abs(added - F.col("total")) <= SUM_TOLERANCE * F.col("total")
-    true_sums = F.count_if(agrees & (F.size("present") > 1))
+    is_proven = F.col("true_sums") >= MIN_EVIDENCE * F.col("parts")
     return (
-        lookup_join(sightings, lists, ["whole"], "inner")
-        .withColumn("present", present)
+        evidence.about(parts)
+        .measured(_agreeing, "agreeing", "true_sums")
         .groupBy("whole")
-        .agg(
-            F.count_if(agrees).alias("agreeing"),
-            (true_sums >= MIN_EVIDENCE * F.max(F.size("parts"))).alias("is_proven"),
-        )
+        .agg(*sums("agreeing", "true_sums"))
+        .join(parts.groupBy("whole").agg(F.count("*").alias("parts")), "whole")
         .join(usage.toDF("whole", "forms"), "whole")
-        .where(F.col("is_proven") & (F.col("agreeing") >= MIN_AGREEMENT * F.col("forms")))
+        .where(is_proven & (F.col("agreeing") >= MIN_AGREEMENT * F.col("forms")))
         .select("whole", (F.col("agreeing") / F.col("forms")).alias("agreement"))
     )
 

@@ -262,6 +262,33 @@ def test_a_form_id_that_holds_every_line_counts_without_being_paired(spark):
     }
 
 
+def forms_of_twelve_parts(spark):
+    counts = "transform(sequence(0, 11), n -> pmod(hash(id, n), 9)) AS counts"
+    lines = "posexplode(array_append(counts, aggregate(counts, 0, (a, b) -> a + b))) AS (n, total)"
+    cells = spark.range(400).selectExpr("id", counts).selectExpr("id AS formulario_id", lines)
+    return cells.withColumn(LABEL, F.expr("if(n = 12, 'sum', 'line ' || n)"))
+
+
+def test_what_is_stored_grows_with_the_lines_and_not_with_their_meetings(spark):
+    def cells_in(table):
+        lists = [F.size(name) for name, kind in table.dtypes if kind.startswith("array")]
+        return table.agg(F.sum(sum(lists, F.lit(1)))).first()[0] or 0
+
+    records = forms_of_twelve_parts(spark)
+    with patch.object(form_structure, "materialize", wraps=materialize) as storing:
+        infer_form_structure(records)
+    assert max(cells_in(call.args[0]) for call in storing.call_args_list) <= 1.1 * records.count()
+
+
+def test_small_blocks_and_sparse_products_give_the_whole_structure(spark):
+    with patch.multiple(form_structure, _BLOCK_MEETINGS=10_000, _DENSE_PARTS=4):
+        found = infer_form_structure(forms_of_twelve_parts(spark))
+    assert rows_of(found, KEY, "part_of", "agreement") == [
+        *sorted((f"LINE {n}", "SUM", 1) for n in range(12)),
+        ("SUM", None, None),
+    ]
+
+
 def test_the_learnt_structure_agrees_with_the_dictionary_it_never_saw(spark, data_root):
     inputs = Inputs(spark, str(data_root / "sf0.01"))
     truth = {row[KEY]: row for row in inputs.resolver.where(f"{CODE} <> 'OP00'").collect()}
