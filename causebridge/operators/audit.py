@@ -2,65 +2,96 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from causebridge.functions.columns import named, row_hash, sums
+from causebridge.functions.columns import named, present, row_hash
+from causebridge.operators.fanout import partitions_for
 from causebridge.operators.joins import lookup_join
+from causebridge.operators.skew import HotKeys, find_hot_keys, in_one_shuffle
 from causebridge.schema import ATTRIBUTES, RECORD_ID, require_columns
 from causebridge.sources.scratch import materialize
 
 _COUNTS = ("stored_rows", "expected_rows")
+# 1 for a stored row and -1 for an expected one.
+_SIGN = "_sign"
 
 
 def compare_tables(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """One row per record id whose rows differ in the columns of ``expected``, with the ``finding``.
 
     That is ``missing``, ``surplus``, ``record_differs`` or ``coding_differs``. ``changed_columns``
-    names the columns whose sets of values differ. Sums of 64-bit row hashes find the ids first, so
-    only the rows of those are shuffled whole. Every step is an aggregate, which a hot id survives.
+    names the columns whose sets of values differ. Sums of 64-bit row hashes give the findings first.
+    A dictionary edit moves many ids between the same two codings, which fix their changed columns,
+    so only the rows of one such id, and those of the otherwise altered ids, are shuffled whole.
     """
     names = expected.columns
     require_columns(stored, names, "the stored table")
-    both = _side(stored, names, 1, 0).union(_side(expected, names, 0, 1))
-    sign = F.col("stored_rows") - F.col("expected_rows")
-    balance = F.sum(row_hash(*map(named, names)).cast("decimal(19)") * sign).alias("balance")
-    per_id = both.groupBy(RECORD_ID).agg(*sums(*_COUNTS), balance)
-    differing = materialize(per_id.where((F.col("balance") != 0) | (sign != 0)).drop("balance"))
-    rows = materialize(lookup_join(both, differing.select(RECORD_ID), [RECORD_ID], "left_semi"))
-
-    record_columns = [named(name) for name in names if name not in ATTRIBUTES]
-    unbalanced = rows.groupBy(*record_columns).agg(*sums(*_COUNTS)).where(sign != 0)
-    altered = unbalanced.select(RECORD_ID, F.lit(True).alias("altered")).distinct()
-    absence = F.when(F.col("stored_rows") == 0, "missing").when(
-        F.col("expected_rows") == 0, "surplus"
-    )
-    difference = F.when(F.col("altered"), "record_differs").otherwise("coding_differs")
-    return (
-        differing.join(altered, RECORD_ID, "left")
-        .join(_changed_columns(rows, names), RECORD_ID, "left")
-        .select(
-            RECORD_ID,
-            F.coalesce(absence, difference).alias("finding"),
-            *_COUNTS,
-            F.when(absence.isNull(), F.concat_ws(",", "changed")).alias("changed_columns"),
-        )
+    both = _side(stored, names, 1).union(_side(expected, names, -1))
+    hot = find_hot_keys(both, [RECORD_ID])
+    record = row_hash(*(named(name) for name in names if name not in ATTRIBUTES))
+    coding = row_hash(F.lit(0), *(named(name) for name in names if name in ATTRIBUTES))
+    hashes = both.select(RECORD_ID, _SIGN, record.alias("record"), coding.alias("coding"))
+    usual = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(partitions_for(2 * stored.count()), usual)
+    differing = materialize(in_one_shuffle(hashes, [RECORD_ID], hot, _findings, partitions))
+
+    recoded, others = differing.where(present("recoding")), differing.where(~present("recoding"))
+    examples = materialize(recoded.groupBy("recoding").agg(F.min(RECORD_ID).alias(RECORD_ID)))
+    ids = others.where(F.least(*_COUNTS) > 0).select(RECORD_ID).union(examples.select(RECORD_ID))
+    rows = materialize(lookup_join(both, materialize(ids), [RECORD_ID], "left_semi"))
+    changed = materialize(_changed_columns(rows, names, hot))
+    shared = examples.join(changed, RECORD_ID).drop(RECORD_ID)
+    described = others.join(changed, RECORD_ID, "left").unionByName(
+        lookup_join(recoded, shared, ["recoding"])
     )
+    listed = F.when(F.least(*_COUNTS) > 0, F.concat_ws(",", "changed"))
+    return described.select(RECORD_ID, "finding", *_COUNTS, listed.alias("changed_columns"))
+
+
+def _side(rows: DataFrame, names: Sequence[str], sign: int) -> DataFrame:
+    return rows.select(*map(named, names), F.lit(sign).alias(_SIGN))
+
 
+def _unbalanced(digest: Column) -> Column:
+    """Aggregate: the sides' hashes have different sums, taken in halves so as not to overflow."""
+    halves = (F.shiftright(bits, 32) for bits in (digest, F.shiftleft(digest, 32)))
+    high, low = (F.sum(half * F.col(_SIGN)) for half in halves)
+    return (high != 0) | (low != 0)
 
-def _side(rows: DataFrame, names: Sequence[str], *counts: int) -> DataFrame:
-    return rows.select(*map(named, names), *(F.lit(n).alias(c) for n, c in zip(counts, _COUNTS)))
+
+def _findings(hashes: DataFrame) -> DataFrame:
+    """The ids that differ. ``recoding`` stands for the two codings, if all else is the same."""
+    sides = F.col(_SIGN) > 0, F.col(_SIGN) < 0
+    stored, expected = map(F.count_if, sides)
+    altered = (stored != expected) | _unbalanced(F.col("record"))
+    finding = (
+        F.when(stored == 0, "missing")
+        .when(expected == 0, "surplus")
+        .when(altered, "record_differs")
+        .when(_unbalanced(F.xxhash64("record", "coding")), "coding_differs")
+    )
+    old, new = (F.when(side, F.col("coding")) for side in sides)
+    is_uniform = (F.min(old) == F.max(old)) & (F.min(new) == F.max(new))
+    recoding = F.when(~altered & is_uniform, F.xxhash64(F.min(old), F.min(new)))
+    per_id = hashes.groupBy(RECORD_ID).agg(finding, stored, expected, recoding)
+    return per_id.toDF(RECORD_ID, "finding", *_COUNTS, "recoding").where(present("finding"))
 
 
-def _changed_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def _changed_columns(rows: DataFrame, names: Sequence[str], hot: HotKeys | None) -> DataFrame:
     """Per id, the columns with a value that only one side has, in their order."""
     values = F.array(*(row_hash(named(name)) for name in names))
     places = F.sort_array(F.collect_set("place"))
-    return (
-        rows.select(RECORD_ID, *_COUNTS, F.posexplode(values).alias("place", "value"))
-        .groupBy(RECORD_ID, "place", "value")
-        .agg(*sums(*_COUNTS))
-        .where(F.least(*_COUNTS) == 0)
-        .groupBy(RECORD_ID)
-        .agg(F.transform(places, lambda place: F.lit(list(names))[place]).alias("changed"))
-    )
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select(RECORD_ID, _SIGN, F.posexplode(values).alias("place", "value"))
+            .groupBy(RECORD_ID, "place", "value")
+            .agg((F.min(_SIGN) == F.max(_SIGN)).alias("is_one_sided"))
+            .where("is_one_sided")
+            .groupBy(RECORD_ID)
+            .agg(F.transform(places, lambda place: F.lit(list(names))[place]).alias("changed"))
+        )
+
+    partitions = partitions_for(rows.count() * len(names))
+    return in_one_shuffle(rows, [RECORD_ID], hot, compared, partitions)

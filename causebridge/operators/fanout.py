@@ -5,6 +5,13 @@ from pyspark.sql import functions as F
 
 from causebridge.sources.scratch import materialize
 
+_TASK_ROWS = 500_000
+
+
+def partitions_for(rows: int) -> int:
+    """How many partitions keep each task's share of so many rows the same at any size."""
+    return rows // _TASK_ROWS + 1
+
 
 def with_row_ids(df: DataFrame, id_col: str) -> DataFrame:
     """Add a unique number that later steps shuffle in place of a text of any length.

@@ -16,6 +16,8 @@ BROADCAST_LIMIT_SETTING = "spark.causebridge.broadcastLimitBytes"
 _BROADCAST_LIMIT = 64 * 2**20
 _BYTES_PER_FIELD = 16
 _STREAM_SALTS = 16
+# The sieve's broadcast stays near 40 MB. It holds back most unknown keys among 20 million known.
+_SIEVE_WORDS = 2**20
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -51,7 +53,8 @@ def lookup_join(
     are split: those with a hot key stay in place and meet just their part of the lookup, and the
     rest, whose keys are all light, go through a shuffle join. ``how`` is any join type that is
     decided per fact row: inner, left, left_semi or left_anti. The lookup is computed more than
-    once, so it should be cheap or stored.
+    once, so it should be cheap or stored. A semi or anti join on integers does not shuffle the
+    facts that a sieve of the lookup's keys rules out.
     """
     aliases = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
     lookup = lookup.withColumnsRenamed(aliases)
@@ -73,9 +76,39 @@ def lookup_join(
         matches &= F.col("_salt") == F.col("_copy")
         salted = join(facts.withColumn("_salt", salt), lookup.withColumn("_copy", copy))
         return salted.drop("_salt", "_copy")
-    hot = find_hot_keys(facts, keys)
-    if hot is None:
-        return join(facts, lookup)
-    hot_facts, other_facts = hot.split(facts, keys)
-    hot_lookup, _ = hot.split(lookup, list(aliases.values()))
-    return join(hot_facts, broadcast_if_small(hot_lookup)).union(join(other_facts, lookup))
+
+    def shuffled(rows: DataFrame) -> DataFrame:
+        hot = find_hot_keys(rows, keys)
+        if hot is None:
+            return join(rows, lookup)
+        hot_rows, other_rows = hot.split(rows, keys)
+        hot_lookup, _ = hot.split(lookup, list(aliases.values()))
+        return join(hot_rows, broadcast_if_small(hot_lookup)).union(join(other_rows, lookup))
+
+    known = lookup.select(*aliases.values())
+    fields = [*facts.select(*map(named, keys)).schema, *known.schema]
+    on_integers = all(isinstance(field.dataType, T.IntegralType) for field in fields)
+    if how not in ("left_semi", "left_anti") or not on_integers:
+        return shuffled(facts)
+    possible, ruled_out = _sifted(facts, keys, known)
+    return shuffled(possible) if how == "left_semi" else shuffled(possible).union(ruled_out)
+
+
+def _sifted(facts: DataFrame, keys: Sequence[str], known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts whose keys may be among the ``known`` ones, and those whose keys surely are not.
+
+    Every known key sets four bits in one word of a table of bounded size, which is broadcast.
+    """
+
+    def place(names: Sequence[str]) -> tuple[Column, Column]:
+        digest = F.xxhash64(*(named(name).cast("long") for name in names))
+        shifts = (F.shiftright(digest, at).bitwiseAND(63).cast("int") for at in (40, 46, 52, 58))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+        return F.pmod(digest, F.lit(_SIEVE_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = place(known.columns)
+    sieve = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = place(keys)
+    marked = facts.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).drop(*sieve.columns), marked.where(~passes).drop(*sieve.columns)

@@ -93,17 +93,23 @@ def salted_join(
 
 
 def in_one_shuffle(
-    df: DataFrame, keys: Sequence[str], hot: HotKeys | None, steps: Callable[[DataFrame], DataFrame]
+    df: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys | None,
+    steps: Callable[[DataFrame], DataFrame],
+    partitions: int | None = None,
 ) -> DataFrame:
     """Run ``steps``, a chain of aggregates that all group by at least ``keys``.
 
     Ordinary keys are partitioned once, after which no step shuffles. Hot keys keep Spark's own
-    plan, in which every step combines rows before a shuffle of its own.
+    plan, in which every step combines rows before a shuffle of its own. Without a number of
+    ``partitions``, Spark chooses it.
     """
+    layout = [partitions, *keys] if partitions else keys
     if hot is None:
-        return steps(df.repartition(*keys))
+        return steps(df.repartition(*layout))
     hot_rows, other_rows = hot.split(df, keys)
-    return steps(other_rows.repartition(*keys)).union(steps(hot_rows))
+    return steps(other_rows.repartition(*layout)).union(steps(hot_rows))
 
 
 def distinct_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,12 +1,14 @@
 """Reports, audits and migrations of a stored table, and the analysts' dataset."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from causebridge.cli import main
 from causebridge.errors import MissingInputError
+from causebridge.operators import audit
 from causebridge.plans import analysis
 from causebridge.plans.build import curate_stage
 from causebridge.plans.deliveries import DeliveryTable
@@ -88,6 +90,29 @@ def test_an_audit_finds_faults_that_no_correction_explains(spark, built):
     assert built.curated.current() == version
 
 
+def test_ids_that_were_recoded_alike_are_compared_by_column_once(spark, any_route):
+    def table(recoded, mixed):
+        rows = [(n, "a", *recoded[n % 2]) for n in range(200)]
+        rows += [(200 + n, *row, None) for n, lines in enumerate(mixed) for row in lines.split()]
+        columns = f"{RECORD_ID} long, zona string, {CODE} string, es_total boolean"
+        return materialize(spark.createDataFrame(rows, columns))
+
+    stored = table([("X", True), ("X", None)], ["aX bY", "aX bY", "aX", "aX " * 9, "aX bY"])
+    expected = table([("Y", True), ("Y", False)], ["aY bX", "aX bZ", "bY", "aX " * 8, "bY aX"])
+    with patch.object(audit, "_changed_columns", wraps=audit._changed_columns) as by_column:
+        found = audit.compare_tables(stored, expected)
+    assert rows_of(found) == [
+        *((n, "coding_differs", 1, 1, f"{CODE},es_total" if n % 2 else CODE) for n in range(200)),
+        (200, "coding_differs", 2, 2, ""),
+        (201, "coding_differs", 2, 2, CODE),
+        (202, "record_differs", 1, 1, f"zona,{CODE}"),
+        (203, "record_differs", 9, 8, ""),
+    ]
+    assert set(rows_of(by_column.call_args.args[0], RECORD_ID)) == {
+        (n,) for n in (0, 1, 200, 201, 202, 203)
+    }
+
+
 def test_a_migration_leaves_the_earlier_build_and_can_be_repeated(spark, warehouse, tmp_path):
     inputs, target = Inputs(spark, str(tmp_path)), Warehouse(spark, str(tmp_path / "next"))
     labels = ["Infarto", "Ictus", "Tos", "Traslados", "?"]

@@ -2,10 +2,12 @@
 
 from itertools import accumulate
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from causebridge.operators import joins
 from causebridge.operators.components import connected_components
 from causebridge.operators.curation import curate
 from causebridge.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
@@ -37,6 +39,19 @@ def test_lookup_join_equals_a_plain_join(spark, any_route, how, nulls_match):
     )
 
 
+@pytest.mark.parametrize("any_route", ["shuffle"], indirect=True)
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_facts_that_cannot_match_stay_out_of_the_shuffle(spark, any_route, how):
+    facts = spark.range(-1000, 1000).selectExpr("id", "nullif(id, 7) AS k")
+    lookup = spark.range(-1000, 1000, 100).selectExpr("int(id) AS k")
+    expected = rows_of(facts.join(lookup, "k", how), "id", "k")
+    with patch.object(joins, "find_hot_keys", wraps=find_hot_keys) as routing:
+        assert rows_of(lookup_join(facts, lookup, ["k"], how)) == expected
+    assert routing.call_args.args[0].count() == 20
+    with patch.object(joins, "_SIEVE_WORDS", 1):
+        assert rows_of(lookup_join(facts, lookup, ["k"], how)) == expected
+
+
 @pytest.mark.parametrize("any_route", ["hot keys"], indirect=True)
 def test_a_salted_join_splits_the_hot_key_and_equals_a_plain_join(spark, any_route):
     facts = spark.range(0, 90, 1, 9).selectExpr("id", "if(id % 2 = 0, 1, nullif(id, 7)) AS k")
