@@ -9,7 +9,8 @@ the table next. What a swap replaces is kept in ``_work``. A table has one write
 import math
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -25,6 +26,7 @@ from causebridge.sources import files
 
 COMPRESSION = "zstd"
 FOLDER_BYTES_SETTING = "spark.causebridge.folderBytes"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # The partition column of a table that is updated by key and has outgrown one folder.
 KEY_RANGE = "key_range"
 
@@ -33,6 +35,10 @@ Notes = dict[str, Any]
 _FOLDER_BYTES = 2**28
 _MAX_FOLDERS = 2**16
 _BYTES_PER_ID = 16
+_OPEN_FILES = 32
+# An update merges files that would be smaller than this on average into pieces of so many rows.
+_SMALL_FILE_BYTES = 2**21
+_PIECE_ROWS = 500_000
 _MARKER = "_version.json"
 
 
@@ -130,18 +136,31 @@ class StoredTable:
         """Pass just the folders that can hold ``keys``, always the same column, through ``change``.
 
         ``change`` may add and remove only rows with those keys. The whole table is rewritten only
-        if it gains a column or needs twice as many folders, as a fresh build does at first.
+        if it gains a column or needs twice as many folders, as a fresh build does at first. Rows
+        are written by the task that reads them, and shuffled only to avoid many small files.
         """
         base = self.current()
         version, touched = base.next(notes), _folders_holding(base, keys)
         if grown := self._wider_layout(version, touched, keys):
             version, touched = grown, None
-        rows = change(self.read(touched))
+        rows = change(stored := self.read(touched))
         if touched is not None and rows.columns != StructType.fromJson(base.schema).names:
-            rows, touched = change(self.read()), None
+            rows, touched = change(stored := self.read()), None
         folders = version.folder_columns()
-        gathered = rows.withColumns(folders).hint("rebalance", *folders).drop(*folders)
-        return self._swap_in(*self._stage(gathered, version, folders), base, touched)
+        if self._would_scatter(stored, touched, version.folders if grown else 1):
+            (key,) = map(named, keys.columns)
+            written = len(touched) if touched else version.folders
+            pieces = stored.select(key).union(keys).count() // (written * _PIECE_ROWS) + 1
+            places = folders | {"_piece": F.pmod(F.xxhash64(key, F.lit(0)), F.lit(pieces))}
+            gathered = rows.withColumns(places).hint("rebalance", written * pieces, *places)
+            rows = gathered.drop(*places)
+        return self._swap_in(*self._stage(rows, version, folders), base, touched)
+
+    def _would_scatter(self, stored: DataFrame, touched: list[str] | None, ways: int) -> bool:
+        """Whether splitting each file of ``stored`` so many ``ways`` leaves too many files."""
+        paths = [self.path] if touched is None else [files.join(self.path, f) for f in touched]
+        size = sum(files.size_of(self.spark, path) for path in paths)
+        return ways >= _OPEN_FILES or size <= len(stored.inputFiles()) * ways * _SMALL_FILE_BYTES
 
     def _wider_layout(
         self, version: Version, touched: list[str] | None, keys: DataFrame
@@ -171,9 +190,10 @@ class StoredTable:
     ) -> tuple[str, Version]:
         swap, seen = uuid.uuid4().hex, Observation()
         watched = rows.observe(seen, *figures) if figures else rows
-        watched.withColumns(folders).write.parquet(
-            self._in_swap(swap, "new"), partitionBy=list(folders), compression=COMPRESSION
-        )
+        with unsorted_writes(rows.sparkSession):
+            watched.withColumns(folders).write.parquet(
+                self._in_swap(swap, "new"), partitionBy=list(folders), compression=COMPRESSION
+            )
         measured = dict(seen.get) if figures else {}
         return swap, replace(version, schema=rows.schema.jsonValue(), figures=measured)
 
@@ -211,6 +231,23 @@ class StoredTable:
         return files.join(self.work_folder, swap, *names)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open in each of its folders, unless the session has its own limit.
+
+    By default Spark first sorts all of a task's rows by folder, at many times their stored size.
+    It still does so for the rows that remain once a task has reached the limit.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def _folders_holding(version: Version, keys: DataFrame) -> list[str] | None:
     """The subfolders for ``keys``, a bounded number; ``None`` if the table has none."""
     if version.folders == 1:

@@ -7,7 +7,7 @@ import pytest
 
 from causebridge.errors import BuildError, MissingInputError, StaleTableError
 from causebridge.plans.upsert import upsert
-from causebridge.sources import files
+from causebridge.sources import files, tables
 from causebridge.sources.scratch import materialize, shared_folder
 from causebridge.sources.tables import FOLDER_BYTES_SETTING, KEY_RANGE, fingerprint, read_parquet
 from tests.support import assert_plain_and_current, damaged, rows_of, settings
@@ -51,6 +51,32 @@ def test_a_grown_table_is_updated_one_folder_at_a_time(spark, warehouse, small_f
     assert_plain_and_current(table)
 
 
+@pytest.mark.parametrize("folder_bytes", [2**28, 3 * 2**20])
+def test_an_update_does_not_shuffle_the_rows_of_large_files(spark, warehouse, folder_bytes):
+    table, change = warehouse.table("large"), numbered(spark, "id", (7, 8), 1)
+    table.overwrite(numbered(spark, "id", (0, 350_000), 0))
+    staging = patch.object(table, "_stage", wraps=table._stage)
+    with settings(spark, {FOLDER_BYTES_SETTING: folder_bytes}), staging as stage:
+        upsert(table, change, ["k"])
+    plan = stage.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
+    assert table.current().folders == (1 if folder_bytes == 2**28 else 3)
+    assert table.read().count() == 350_000
+    assert rows_of(table.read().where("k = 7")) == rows_of(change)
+
+
+def test_small_files_are_merged_in_pieces_of_a_steady_size(spark, warehouse):
+    table = warehouse.table("scattered")
+    table.overwrite(numbered(spark, "id", (0, 4000), 0).repartition(40))
+    unmerged = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    with unmerged, patch.object(tables, "_PIECE_ROWS", 250):
+        upsert(table, numbered(spark, "id", (7, 8), 1), ["k"])
+    sizes = [pq.read_metadata(part).num_rows for part in Path(table.path).glob("*.parquet")]
+    assert sum(sizes) == 4000
+    assert len(sizes) <= 17
+    assert max(sizes) <= 5 * 250
+
+
 @pytest.mark.parametrize("layout", ["flat", "folders"])
 def test_a_swap_that_stops_at_any_move_is_finished_by_the_next_reader(spark, table, layout):
     with settings(spark, {FOLDER_BYTES_SETTING: 32} if layout == "folders" else {}):
