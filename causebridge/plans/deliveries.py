@@ -15,7 +15,7 @@ from causebridge.operators.keys import common_spellings
 from causebridge.schema import ARRIVAL, CODE, COUNT, LABEL
 from causebridge.sources import files
 from causebridge.sources.scratch import materialize, scratch_folder, scratch_scope
-from causebridge.sources.tables import COMPRESSION
+from causebridge.sources.tables import COMPRESSION, unsorted_writes
 
 log = logging.getLogger(__name__)
 
@@ -62,9 +62,9 @@ class DeliveryTable:
         rows = curate(records, resolver, label_col, spellings).withColumns(
             {"year": care_year(), "delivery": F.lit(delivery).cast("long")}
         )
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path, mode="overwrite", partitionBy=PARTITION_COLUMNS, compression=COMPRESSION
-        )
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(self.path, partitionBy=PARTITION_COLUMNS, compression=COMPRESSION)
         files.publish_json(self.spark, self._receipt(delivery), {"schema": rows.schema.jsonValue()})
         return True
 
@@ -97,7 +97,8 @@ def backfill(
     spark, split = table.spark, files.join(scratch_folder(table.spark), "history")
     spellings = materialize(common_spellings(records, label_col))
     dated = records.withColumn("arrival_year", F.year(arrival_date()))
-    dated.write.partitionBy("arrival_year").parquet(split)
+    with unsorted_writes(dated.sparkSession):
+        dated.write.parquet(split, partitionBy="arrival_year")
     folders = (name.partition("=") for name in files.names_in(spark, split))
     for year in sorted(int(value) for _, _, value in folders if value):
         arrivals = spark.read.schema(records.schema).parquet(f"{split}/arrival_year={year}")

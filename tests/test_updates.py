@@ -3,8 +3,10 @@
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from causebridge.cli import main
 from causebridge.errors import MissingInputError
@@ -20,7 +22,7 @@ from causebridge.plans.deliveries import DeliveryTable, backfill, delivery_summa
 from causebridge.plans.edits import apply_dictionary_edits, recurate
 from causebridge.schema import CODE, CORRECTION_SCHEMA, EDIT_SCHEMA, RECORD_ID, RECORD_SCHEMA
 from causebridge.sources.scratch import materialize
-from causebridge.sources.tables import KEY_RANGE
+from causebridge.sources.tables import KEY_RANGE, OPEN_FILES_SETTING
 from causebridge.streaming.curation import CURATED_STREAM
 from tests.support import (
     assert_plain_and_current,
@@ -32,6 +34,7 @@ from tests.support import (
     record,
     records_of,
     rows_of,
+    settings,
     stop_before_publishing,
     write_file,
 )
@@ -180,6 +183,28 @@ def test_a_backfill_splits_history_at_the_turn_of_the_utc_year(spark, resolver,
     assert rows_of(table.read(), "recibido_en", "delivery") == list(zip(arrivals, (2022, 2023)))
 
 
+def test_deliveries_go_into_their_folders_unsorted_in_any_session(spark, resolver, tmp_path):
+    write, plans = DataFrameWriter.parquet, []
+
+    def planned(writer, path, **options):
+        if "history" in path or "delivered" in path:
+            plans.append(spark.sql("EXPLAIN INSERT INTO probe SELECT id, id FROM range(2)").first())
+        write(writer, path, **options)
+
+    spark.range(2).selectExpr("id", "id AS k").write.parquet(f"{tmp_path}/probe", partitionBy="k")
+    spark.read.parquet(f"{tmp_path}/probe").createOrReplaceTempView("probe")
+    years = [1980 + n % 40 for n in range(80)]
+    records = records_of(spark, [record(fecha=date(year, 1, 1)) for year in years]).coalesce(1)
+    table = DeliveryTable(spark, str(tmp_path / "delivered"))
+    planning = patch.object(DataFrameWriter, "parquet", planned)
+    with settings(spark, {OPEN_FILES_SETTING: 0}), planning:
+        spark.conf.unset(OPEN_FILES_SETTING)
+        backfill(table, records, resolver)
+        assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    assert [("WriteFiles" in plan, "Sort" in plan) for (plan,) in plans] == [(True, False)] * 2
+    assert rows_of(table.read(), "year") == [(year,) for year in sorted(years)]
+
+
 def test_accepted_and_quarantined_records_add_up_to_the_input(odd, warehouse):
     counts = screening.store_screened(warehouse, odd.records)
     accepted = screening.accepted_records(warehouse)
