@@ -100,8 +100,11 @@ def test_shingle_sets_have_the_overlaps_of_the_word_sequences():
 def test_groups_are_exact_when_every_neighbourhood_is_cut_into_blocks(spark, hot_keys):
     groups = near_duplicate_groups(documents(spark, families()), TINY_BLOCKS)
     expected = stated("jaccard_join", table(families()))
-    assert bag(groups, "doc_id", "n_shingles", "component_id") == expected
-    assert 20 < len({component for _, _, component in expected}) < 60
+    components = Counter(row[:3] for row in expected.elements())
+    assert bag(groups, "doc_id", "n_shingles", "component_id") == components
+    assert 20 < len({component for _, _, component in components}) < 60
+    counted = near_duplicate_groups(documents(spark, families()), TINY_BLOCKS, count_links=True)
+    assert bag(counted, "doc_id", "n_shingles", "component_id", "n_links") == expected
 
 
 def test_pairs_are_all_links_between_different_texts(spark):
